@@ -19,3 +19,6 @@ class ModelError(PlumecastError):
 
 class NoSequencesError(PlumecastError):
     """No city has enough rows to give a training sequence."""
+
+    def __str__(self) -> str:
+        return "no city has enough rows for a training sequence; check the period and the window length"

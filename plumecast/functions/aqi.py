@@ -43,11 +43,16 @@ def sub_index(value: str, edges: Sequence[float], levels: Sequence[float] = LEVE
 
     The slope is divided out first. The index is truncated later, so another order would be off by one at times.
     """
-    segments = " ".join(
-        f"WHEN ({value}) <= {high} THEN {(top - bottom) / (high - low)!r}D * (({value}) - {low}) + {bottom}"
-        for (low, high), (bottom, top) in zip(pairwise(edges), pairwise(levels), strict=True)
+    pieces = zip(pairwise(edges), pairwise(levels), strict=True)
+    off_scale = (0, 0, levels[-1])
+    lines = [off_scale, *[((top - bottom) / (high - low), low, bottom) for (low, high), (bottom, top) in pieces]]
+    within = " ".join(f"WHEN ({value}) <= {high} THEN {number}" for number, high in enumerate(edges[1:], start=1))
+    line = f"CASE WHEN ({value}) < {edges[0]} THEN 0 {within} ELSE 0 END"
+    # Looking the line up, rather than spelling out each one, keeps six of these small enough for the JIT compiler.
+    slope, low, bottom = (
+        f"get(array({', '.join(f'{number!r}D' for number in numbers)}), {line})" for numbers in zip(*lines, strict=True)
     )
-    return F.expr(f"CASE WHEN ({value}) < {edges[0]} OR ({value}) > {edges[-1]} THEN {levels[-1]}D {segments} END")
+    return F.expr(f"{slope} * (({value}) - {low}) + {bottom}")
 
 
 def composite_aqi(defaults: Mapping[str, float] = DEFAULTS) -> Column:

@@ -54,12 +54,3 @@ def local_time(text: Column) -> Column:
     well_formed = _is(text, rf"{DAY}T{MINUTE}(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))")
     clock, zone = text.substr(1, 16).try_cast("timestamp_ntz"), text.substr(17, 6)
     return F.when(well_formed, F.convert_timezone(F.when(well_formed, zone), F.lit(LOCAL_ZONE), clock))
-
-
-def computed_once(value: Column) -> Column:
-    """``value`` behind a one-element generator.
-
-    A filter on a plain projection is pushed down with a copy of all the parsing that it depends on. It cannot pass
-    a generator, so the text is parsed once however the result is filtered.
-    """
-    return F.explode(F.array(value))

@@ -104,7 +104,7 @@ class ModelStore:
         tensors = [(tensor, list(weights.shape), weights.ravel()) for tensor, weights in model.tensors.items()]
         scaler = [(feature, *scale) for feature, scale in model.scaler.items()]
         row = (tensors, scaler, model.steps, list(model.features), model.layers, json.dumps(model.settings))
-        self._store.put(f"{name}@{version}", small_frame(self._store.spark, [row], _SAVED_MODEL))
+        self._store.append(small_frame(self._store.spark, [row], _SAVED_MODEL), f"{name}@{version}")
         return version
 
     def load(self, name: str, version: int | None = None) -> Forecaster:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plumecast.columns import CALENDAR, FEATURES, LAG_FEATURES, ROLLING_FEATURES, ROLLING_SIZES
 from plumecast.functions.aqi import aqi_band, band_style
 from plumecast.functions.dates import calendar_columns
+from plumecast.functions.vectors import attention_pool
 from plumecast.model.forecaster import Forecaster
 from plumecast.model.network import ForwardPass
 from plumecast.model.scoring import as_matrix, map_windows, score_sequences
@@ -105,3 +106,16 @@ def forecast_intervals(indexed: DataFrame, model: Forecaster, coverage: float =
     forecasts = banded.where("actual IS NULL").join(F.broadcast(errors), "band")  # One row per band.
     bounds = ["predicted + offsets[0] AS lower_aqi", "predicted + offsets[1] AS upper_aqi"]
     return forecasts.selectExpr("city", "predicted", "band", "samples", *bounds)
+
+
+def forecast_attention(indexed: DataFrame, model: Forecaster) -> DataFrame:
+    """For each city's next forecast, the attention ``weights`` of its input rows and the ``context`` pooled by them."""
+    tensors, size = model.tensors, model.hidden_size
+
+    def top_states(windows: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
+        return ForwardPass(tensors, windows).states.reshape(-1, windows.shape[-1])
+
+    flat = map_windows(indexed, model.features, model.steps, top_states, ("city", "obs_date"), **_last_window())
+    states = F.expr(f"transform(sequence(0, {model.steps - 1}), step -> slice(outputs, step * {size} + 1, {size}))")
+    pooled = flat.withColumn("pooled", attention_pool(states, F.lit(tensors["attention"])))
+    return pooled.selectExpr("city", "date_add(obs_date, 1) AS forecast_date", "pooled.*")

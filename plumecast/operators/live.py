@@ -64,12 +64,13 @@ def last_of_each_hour(observations: DataFrame) -> DataFrame:
 
 def hourly_envelope(hourly: DataFrame, located: DataFrame) -> DataFrame:
     """Each province's hourly range and mean of the provider's index, from one observation per location and hour."""
-    reported = hourly.where("aqi IS NOT NULL").join(located.select("location_id", "province"), "location_id")
+    served = located.groupBy("location_id", "province").agg(F.expr("count(*) AS cities"))
+    reported = hourly.where("aqi IS NOT NULL").join(served, "location_id")
     return reported.groupBy("province", hour_start("pub_time").alias("hour_start")).agg(
-        F.expr("count(*) AS city_count"),
+        F.expr("sum(cities) AS city_count"),
         F.expr("min(aqi) AS min_aqi"),
         F.expr("max(aqi) AS max_aqi"),
-        F.expr("avg(aqi) AS mean_aqi"),
+        F.expr("sum(aqi * cities) / sum(cities) AS mean_aqi"),
     )
 
 

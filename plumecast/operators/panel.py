@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumecast.columns import AIR, DAY_KEY, WEATHER
-from plumecast.operators.series import distinct_days, in_time_order
+from plumecast.operators.series import by_city, distinct_days, in_time_order
 
 
 def join_weather(air: DataFrame, weather: DataFrame) -> DataFrame:
@@ -35,4 +35,4 @@ def build_panel(air: DataFrame, weather: DataFrame | None = None) -> DataFrame:
     """The panel, or just its air columns if there is no weather. Missing dates are not added."""
     if weather is None:
         return distinct_days(air.select(*DAY_KEY, *AIR))
-    return forward_fill(join_weather(air, weather), WEATHER)
+    return forward_fill(by_city(join_weather(air, weather)), WEATHER)

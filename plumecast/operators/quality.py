@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from plumecast.columns import DAY_KEY, HOURLY_POLLUTANTS, POLLUTANTS
 from plumecast.functions.dates import day_span
+from plumecast.functions.names import canonical_city_name
 from plumecast.operators.series import in_time_order, select_period, whole_series
+from plumecast.operators.versions import current_readings
 from plumecast.periods import Period
 
 
@@ -47,21 +49,22 @@ def series_profile(air: DataFrame, weather: DataFrame, cities: DataFrame) -> Dat
     return listed.join(profile, "city", "full").fillna(0).fillna(False)
 
 
-def station_health(compacted: DataFrame, late_after_hours: int = 2) -> DataFrame:
-    """How complete, punctual and plausible each station's compacted readings are.
+def station_health(feed: DataFrame, late_after_hours: int = 2) -> DataFrame:
+    """How complete, punctual and plausible each station's current readings are.
 
     Silences are measured within each day and then between days, so no task orders all the readings of a station.
     """
-    station = ("city", "station_id")
+    station = ("station_id", "city")
     conditions = {
         "readings": "true",
-        "corrected": "versions > 1",
+        "corrected": "first_received_at < received_at",
         "late": f"first_received_at > timestampadd(HOUR, {late_after_hours}, ts)",
         "with_nulls": " OR ".join(f"{name} IS NULL" for name in HOURLY_POLLUTANTS),
         "with_negatives": " OR ".join(f"{name} < 0" for name in HOURLY_POLLUTANTS),
     }
     days = (
-        compacted.withColumn("day", F.expr("date(ts)"))
+        current_readings(feed, F.expr("min(received_at) AS first_received_at"))
+        .withColumn("day", F.expr("date(ts)"))
         .withColumn("previous", F.lag("ts").over(Window.partitionBy(*station, "day").orderBy("ts")))
         .groupBy(*station, "day")
         .agg(
@@ -73,7 +76,7 @@ def station_health(compacted: DataFrame, late_after_hours: int = 2) -> DataFrame
     )
     return (
         days.withColumn("previous", F.lag("closed").over(Window.partitionBy(*station).orderBy("day")))
-        .groupBy(*station)
+        .groupBy("city", "station_id")
         .agg(
             *[F.expr(f"sum({name}) AS {name}") for name in conditions],
             F.expr("max(greatest(silence, timestampdiff(HOUR, previous, opened))) AS longest_silence"),
@@ -101,3 +104,10 @@ def reconcile_index(computed: DataFrame, stored: DataFrame) -> DataFrame:
             F.expr("min_by(obs_date, if(difference IS NULL, NULL, struct(-abs(difference), obs_date))) AS worst_date"),
         )
     )
+
+
+def name_check(cities: DataFrame) -> DataFrame:
+    """Whether each city's name follows from its short name, and how many other cities share that short name."""
+    sharing = cities.groupBy("short_name").agg(F.expr("count(*) - 1 AS namesakes"))
+    named = cities.join(sharing, "short_name").withColumn("expected_name", canonical_city_name(F.col("short_name")))
+    return named.selectExpr("city", "short_name", "expected_name", "city = expected_name AS is_regular", "namesakes")

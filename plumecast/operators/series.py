@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from plumecast.columns import DAY_KEY
 from plumecast.functions.parsing import finite
 from plumecast.periods import Period
+from plumecast.session import shuffle_partitions
 
 
 def in_time_order(key: str = "city", time: str = "obs_date") -> WindowSpec:
@@ -27,6 +28,15 @@ def whole_series(key: str = "city", time: str = "obs_date") -> WindowSpec:
     return in_time_order(key, time).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def by_city(days: DataFrame) -> DataFrame:
+    """Bring each city's days together, once for all the windows, scoring and bucketed writes that follow.
+
+    The number of partitions is explicit because that work is heavy for the size of the rows: judging by bytes alone,
+    adaptive execution would merge it into a few tasks.
+    """
+    return days.repartition(shuffle_partitions(days.sparkSession), "city")
+
+
 def with_finite_values(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinities into null, so that there is only one kind of missing value."""
     return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})

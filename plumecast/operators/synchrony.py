@@ -45,17 +45,23 @@ class _Comparison:
     eligible: np.ndarray
 
 
-def _compare(tile: pa.Table, min_common_days: int) -> _Comparison:
-    series = tile["series"].combine_chunks()
+def _as_grid(series: pa.ListArray) -> np.ndarray:
+    """The index by city and date, NaN where there is none. A date that only one city has gets no column."""
     points = series.flatten()
-    dates, column = np.unique(points.field("day").to_numpy(), return_inverse=True)
-    values = np.full((len(tile), len(dates)), np.nan)
-    values[pc.list_parent_indices(series).to_numpy(), column] = points.field("aqi").to_numpy()
+    _, date, holders = np.unique(points.field("day").to_numpy(), return_inverse=True, return_counts=True)
+    shared = holders > 1
+    grid, kept = np.full((len(series), shared.sum()), np.nan), shared[date]
+    city, column = pc.list_parent_indices(series).to_numpy(), np.cumsum(shared)[date] - 1
+    grid[city[kept], column[kept]] = points.field("aqi").to_numpy()[kept]
+    return grid
+
 
+def _compare(tile: pa.Table, min_common_days: int) -> _Comparison:
+    values = _as_grid(tile["series"].combine_chunks())
     block, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     # Small whole numbers add up exactly, so a constant series has a variation of exactly zero.
-    level = np.nan_to_num(values - np.nanmin(values, axis=1, keepdims=True))
+    level = np.nan_to_num(values - np.fmin.reduce(values, axis=1, keepdims=True, initial=np.inf))
     present = np.isfinite(values).astype(np.float64)
     x, y, has_x, has_y = level[left], level[right].T, present[left], present[right].T
     count, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y

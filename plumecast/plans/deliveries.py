@@ -11,18 +11,18 @@ from plumecast.periods import HISTORY, Period
 from plumecast.plans.ingest import write_by_city
 from plumecast.plans.inputs import air_days
 from plumecast.session import cached, output_folder, run_together, small_frame, use_all_cores
-from plumecast.sources.daily_files import judge_daily_files, rejected_lines
+from plumecast.sources.daily_files import judge_daily_files, quarantine_lines
 from plumecast.sources.exports import write_table
 from plumecast.sources.store import Store, city_store, read_cities
 from plumecast.sources.tables import read_table
-from plumecast.sources.verdicts import accepted, quarantine
+from plumecast.sources.verdicts import accepted
 
 
 def read_daily_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read delivered CSV files line by line against their schema, and quarantine the bad lines with a reason."""
     out, files = output_folder(spark, output_dir), read_table(spark, data_dir, "daily_files")
     judged = write_table(judge_daily_files(use_all_cores(files)), f"{out}/daily_lines").read()
-    quarantine(spark, out, "daily_files").replace(rejected_lines(judged))
+    quarantine_lines(judged, out)
     return judged.drop("landed_at", "line")
 
 
@@ -39,17 +39,17 @@ def apply_new_files(spark: SparkSession, data_dir: str, output_dir: str) -> Stor
     them again, which changes nothing, because each row remembers the delivery from which it came.
     """
     ledger = Store(spark, f"{output_dir}/applied_files")
-    files, run = use_all_cores(read_table(spark, data_dir, "daily_files")), f"run-{len(ledger.folders)}"
+    files = use_all_cores(read_table(spark, data_dir, "daily_files"))
     if ledger.exists:
         files = files.join(ledger.read(), "file_id", "left_anti")
     with cached(judge_daily_files(files)) as judged:
         store, _ = run_together(
             spark,
             lambda: merged_store(spark, data_dir, output_dir),
-            lambda: quarantine(spark, output_dir, "daily_files").put(run, rejected_lines(judged)),
+            lambda: quarantine_lines(judged, output_dir),
         )
-        store.merge(as_delivered_days(accepted(judged)), settle_deliveries)
-    ledger.put(run, files.select("file_id"))
+        store.merge(as_delivered_days(accepted(judged)), DAY_KEY, settle_deliveries)
+    ledger.append(files.select("file_id"))
     return store
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumecast.columns import DAY_KEY, FEATURES, WINDOW_ROWS
 from plumecast.model.forecaster import CURRENT, load_scaler
@@ -14,7 +16,7 @@ from plumecast.operators.series import select_cities, select_period
 from plumecast.periods import HISTORY, HOLDOUT, Period
 from plumecast.plans.deliveries import apply_new_files
 from plumecast.plans.inputs import air_days, history_panel, isolated_panel, panel_until, whole_panel
-from plumecast.session import cached, output_folder, run_together, small_frame
+from plumecast.session import cached, checkpointed, output_folder, run_together, small_frame
 from plumecast.sources.exports import write_table
 from plumecast.sources.store import Store, city_store, read_cities
 from plumecast.sources.tables import has_table, read_table
@@ -72,31 +74,43 @@ def holdout_features(spark: SparkSession, data_dir: str, period: Period = HOLDOU
     return features.build_features(isolated_panel(spark, data_dir, period), scaler).drop("observed_aqi")
 
 
+def serving_folder(output_dir: str, scaler: scaling.Scaler) -> str:
+    """Where the features under a scaler are kept. Another scaler changes every row, and so gets its own table."""
+    return f"{output_dir}/serving/{hashlib.sha256(repr(sorted(scaler.items())).encode()).hexdigest()[:16]}"
+
+
 def refresh_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = CURRENT
 ) -> DataFrame:
     """Bring a model's stored features up to date with the delivered files, and give the rows that changed.
 
-    Only the cities that hold a row of a file not yet reflected are recomputed, and only rows that differ are
-    replaced. Those include later rows whose lags, means or filled weather moved. On first use the table is built
-    from ``daily_air``.
+    Only cities with a row from a file not yet reflected are recomputed, and only rows that differ are replaced.
+    Those include later rows whose lags, means or filled weather moved. On first use the table is built from
+    ``daily_air``.
     """
     out, scaler = output_folder(spark, output_dir), load_scaler(spark, data_dir, model)
-    folder = f"{out}/serving/{model}"
+    folder = serving_folder(out, scaler)
     store, reflected = city_store(spark, f"{folder}/features"), Store(spark, f"{folder}/reflected_files")
 
     def first_build() -> None:
         if not store.exists:
             store.replace(features.build_features(whole_panel(spark, data_dir), scaler).drop("observed_aqi"))
 
-    days = run_together(spark, lambda: apply_new_files(spark, data_dir, out).read(), first_build)[0]
-    delivered = days.where("file_id IS NOT NULL").select("city", "file_id").distinct()
-    with cached(delivered.join(reflected.read(), "file_id", "left_anti") if reflected.exists else delivered) as news:
-        weather = select_cities(read_table(spark, data_dir, "daily_weather"), news)
-        fresh = features.build_features(panel.build_panel(select_cities(days, news), weather), scaler)
-        changes = write_table(features.changed_features(fresh, read_cities(store, news)), f"{folder}/changes").read()
-        store.upsert(changes.drop("change_kind"), DAY_KEY)
-        reflected.put(f"run-{len(reflected.folders)}", news.select("file_id").distinct())
+    days, _ = run_together(spark, lambda: apply_new_files(spark, data_dir, out).read(), first_build)
+    news = days.where("file_id IS NOT NULL")
+    if reflected.exists:
+        news = news.join(reflected.read(), "file_id", "left_anti")
+    with cached(news.groupBy("city").agg(F.expr("min(obs_date) AS since"))) as touched:
+
+        def affected(rows: DataFrame) -> DataFrame:
+            return rows.join(touched, "city").where("obs_date >= since")
+
+        stored = read_cities(store, touched)
+        air, weather = (select_cities(rows, touched) for rows in (days, read_table(spark, data_dir, "daily_weather")))
+        fresh = features.build_features(panel.build_panel(air, weather), scaler)
+        changes = write_table(features.changed_features(affected(fresh), affected(stored)), f"{folder}/changes").read()
+    store.upsert(changes.drop("change_kind"), DAY_KEY)
+    reflected.append(news.select("file_id").distinct())
     return changes
 
 
@@ -109,8 +123,9 @@ def feature_drift(
 
 def select_best_features(spark: SparkSession, data_dir: str, period: Period = HISTORY, count: int = 10) -> DataFrame:
     """Pick the features most strongly related to the index on the training rows, by their F statistic."""
-    rows = scaling.split_rows(features.build_features(history_panel(spark, data_dir, period)))
-    return features.select_k_best(rows.where("is_training"), k=count)
+    with cached(history_panel(spark, data_dir, period)) as history:
+        rows = scaling.split_rows(features.build_features(history))
+        return checkpointed(features.select_k_best(rows.where("is_training"), k=count))
 
 
 def sliding_sequences(

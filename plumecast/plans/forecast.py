@@ -75,3 +75,8 @@ def forecast_week_ahead(spark: SparkSession, data_dir: str, model: str = CURRENT
 def forecast_intervals(spark: SparkSession, data_dir: str, model: str = CURRENT, coverage: float = 0.9) -> DataFrame:
     """Put a range around every next-day forecast, from the model's past errors at a similar level."""
     return forecasting.forecast_intervals(*whole_series_for(spark, data_dir, model), coverage)
+
+
+def forecast_attention(spark: SparkSession, data_dir: str, model: str = CURRENT) -> DataFrame:
+    """Show which of its last days each city's forecast rests on, and the summary that the model makes of them."""
+    return forecasting.forecast_attention(*whole_series_for(spark, data_dir, model))

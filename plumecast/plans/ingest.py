@@ -24,11 +24,10 @@ from plumecast.sources.responses import (
     fetched_hours,
     fetched_weather,
     judge_responses,
-    rejected_responses,
+    quarantine_responses,
 )
 from plumecast.sources.store import Store, city_store
 from plumecast.sources.tables import read_table
-from plumecast.sources.verdicts import quarantine
 from plumecast.sources.workbooks import workbook_city
 
 log = logging.getLogger(__name__)
@@ -43,7 +42,7 @@ def judged_table(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
 def screened(spark: SparkSession, data_dir: str, source: str, output_dir: str) -> Iterator[DataFrame]:
     """The judged responses of one source, parsed only once, after the rejected ones have gone into quarantine."""
     with cached(judged_table(spark, data_dir, source)) as judged:
-        quarantine(spark, output_dir, f"{source}_responses").replace(rejected_responses(judged))
+        quarantine_responses(judged, source, output_dir)
         yield judged
 
 
@@ -53,7 +52,7 @@ def validate_responses(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     def validate(source: str) -> DataFrame:
         with cached(judged_table(spark, data_dir, source).drop("payload")) as judged:
-            quarantine(spark, out, f"{source}_responses").replace(rejected_responses(judged))
+            quarantine_responses(judged, source, out)
             verdicts = judged.select(F.lit(source).alias("source"), "response_id", "verdict").distinct()
             return write_table(verdicts, f"{out}/verdicts/{source}_responses").read()
 
@@ -104,8 +103,7 @@ def ingest_new_cities(
     The work is committed in waves of about ``cities_per_commit``, each for its own buckets. A stop loses the current
     wave only, and its cities count as not stored. Responses are picked before their bodies are parsed.
     """
-    spark = responses.sparkSession
-    store, rejects = history_store(spark, output_dir), quarantine(spark, output_dir, "air_responses")
+    store = history_store(responses.sparkSession, output_dir)
     with cached(pending_cities(cities, store.read()) if store.exists else cities.select("city")) as pending:
         sizes = sorted(pending.groupBy(store.part()).count().collect())
         waves = max(1, min(len(sizes), math.ceil(sum(size for _, size in sizes) / cities_per_commit)))
@@ -113,8 +111,7 @@ def ingest_new_cities(
             in_wave = store.part().isin([part for part, _ in sizes[wave::waves]])
             picked = select_cities(use_all_cores(responses).where(in_wave), pending)
             with cached(judge_responses(picked, "air")) as judged:
-                known = [rejects.read()] if rejects.exists else []
-                rejects.replace(union_all([*known, rejected_responses(judged)]).distinct())
+                quarantine_responses(judged, "air", output_dir)
                 write_by_city(_daily_rows(judged, period), store)
             log.info("committed wave %d of %d", wave + 1, waves)
     return store

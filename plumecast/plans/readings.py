@@ -26,7 +26,7 @@ def merge_readings(feed: DataFrame, output_dir: str) -> Store:
     spark = feed.sparkSession
     seen = Store(spark, f"{output_dir}/reading_versions", by_day("ts"))
     current = Store(spark, f"{output_dir}/compacted_readings", by_day("ts"), order=READING_KEY)
-    days = seen.merge(feed, versions.distinct_versions)
+    days = seen.merge(feed, READING_KEY, versions.distinct_versions)
     return current.replace_parts(versions.compact_readings(seen.read(days)), days)
 
 
@@ -49,8 +49,7 @@ def rollup_daily_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every station how complete, punctual and plausible its readings are."""
-    feed = read_table(spark, data_dir, "hourly_readings")
-    return quality.station_health(versions.compact_readings(versions.distinct_versions(feed)))
+    return quality.station_health(read_table(spark, data_dir, "hourly_readings"))
 
 
 def reconcile_daily_aqi(spark: SparkSession, data_dir: str) -> DataFrame:

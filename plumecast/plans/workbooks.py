@@ -12,8 +12,8 @@ from plumecast.operators.versions import topmost_days
 from plumecast.session import cached, output_folder, run_together
 from plumecast.sources.exports import write_csv_table, write_table
 from plumecast.sources.tables import read_table
-from plumecast.sources.verdicts import accepted, quarantine
-from plumecast.sources.workbooks import judge_workbooks, read_folder, rejected_sheet_rows
+from plumecast.sources.verdicts import accepted
+from plumecast.sources.workbooks import judge_workbooks, quarantine_sheet_rows, read_folder
 
 
 def read_workbooks(
@@ -29,7 +29,7 @@ def read_workbooks(
         days, _ = run_together(
             spark,
             lambda: write_table(topmost_days(accepted(judged)), f"{out}/workbook_days"),
-            lambda: quarantine(spark, out, "workbooks").replace(rejected_sheet_rows(judged)),
+            lambda: quarantine_sheet_rows(judged, out),
         )
     return days.read()
 

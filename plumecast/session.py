@@ -26,7 +26,6 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
     """Start a session on ``local_cores`` of this machine or, without that, wherever ``spark-submit`` points."""
     options = {
         "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every column expression takes longer than planning the query.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -38,12 +37,12 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not context.master.startswith("local"):
             raise MissingInputError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="plumecast-")
     if not context.getCheckpointDir():

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plumecast.columns import AIR, DAY_KEY, POLLUTANTS
 from plumecast.functions.parsing import SECOND, decimal_number, normalize_date, whole_number
-from plumecast.sources.verdicts import OK, rejected, with_verdict
+from plumecast.sources.verdicts import OK, first_failure, quarantine, rejected, select_parsed
 
 HEADER = "city,date,PM2.5,PM10,O3,SO2,NO2,CO,AQI"
 COLUMNS = (*DAY_KEY, *AIR)
@@ -49,19 +49,20 @@ def judge_daily_files(files: DataFrame) -> DataFrame:
         "aqi": whole_number(text["aqi"]),
     }
     readable = [f"(get(fields, {COLUMNS.index(name)}) = '' OR {name} IS NOT NULL)" for name in POLLUTANTS]
-    judged = with_verdict(
-        lines.withColumns(typed),
+    verdict = first_failure(
         header=F.col("has_header"),
         fields=F.size("fields") == len(COLUMNS),
         key=F.expr("city IS NOT NULL AND obs_date IS NOT NULL"),
         value=F.expr(" AND ".join([*readable, "aqi IS NOT NULL"])),
     )
+    judged = select_parsed(lines.withColumns(typed), "file_id", "landed_at", "line_no", "line", *COLUMNS, verdict)
     values = [f"if(verdict = '{OK}', {name}, NULL) AS {name}" for name in COLUMNS]
     return judged.selectExpr(
         "file_id", "line_no", "verdict", *values, "landed_at", f"if(verdict = '{OK}', NULL, line) AS line"
     )
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
-    """What goes into quarantine: the rejected lines with their text and verdicts."""
-    return rejected(judged).select("file_id", "line_no", "verdict", "line")
+def quarantine_lines(judged: DataFrame, output_dir: str) -> None:
+    """Set the rejected lines aside, with their text and verdicts."""
+    lines = rejected(judged).select("file_id", "landed_at", "line_no", "verdict", "line")
+    quarantine(lines, output_dir, "daily_files", "file_id", "landed_at")

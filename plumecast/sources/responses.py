@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.functions.parsing import calendar_day, clock_minute, decimal_number, local_time, whole_number
-from plumecast.sources.verdicts import OK, accepted, rejected, with_verdict
+from plumecast.sources.verdicts import OK, accepted, first_failure, quarantine, rejected, select_parsed
 
 # What each kind of request asks about.
 REQUEST_KEYS = {"air": "city", "weather": "city", "location": "short_name", "live": "location_id"}
@@ -66,8 +66,9 @@ def _parse(responses: DataFrame, body_schema: str) -> DataFrame:
 
 def _conclude(rows: DataFrame, **checks: Column) -> DataFrame:
     one_object = F.expr("size(frame) = 2 AND get(frame, 0) IS NOT NULL AND get(frame, 1)._end_of_body")
-    judged = with_verdict(rows, http=F.expr("http_status = 200"), json=one_object, **checks)
-    return judged.withColumn("body", F.expr(f"if(verdict = '{OK}', NULL, body)")).drop("frame", "parsed")
+    verdict = first_failure(http=F.expr("http_status = 200"), json=one_object, **checks)
+    judged = select_parsed(rows, *rows.drop("frame", "parsed").columns, verdict)
+    return judged.withColumn("body", F.expr(f"if(verdict = '{OK}', NULL, body)"))
 
 
 def _judge_series(responses: DataFrame, series: _Series) -> DataFrame:
@@ -112,9 +113,9 @@ def judge_responses(responses: DataFrame, source: str) -> DataFrame:
     raise ValueError(f"unknown source {source!r}; expected one of {', '.join(REQUEST_KEYS)}")
 
 
-def rejected_responses(judged: DataFrame) -> DataFrame:
-    """What goes into quarantine: the rejected responses with their bodies and verdicts, each once."""
-    return rejected(judged).drop("payload").distinct()
+def quarantine_responses(judged: DataFrame, source: str, output_dir: str) -> None:
+    """Set the rejected responses aside, with their bodies and verdicts."""
+    quarantine(rejected(judged).drop("payload"), output_dir, f"{source}_responses", "response_id", "fetched_at")
 
 
 def _unzip(judged: DataFrame, series: _Series) -> DataFrame:

@@ -77,10 +77,15 @@ def by_day(moment: str) -> Layout:
     return Layout(f"date({moment})")
 
 
-def by_month(spark: SparkSession, moment: str, key: str = "city") -> Layout:
+def by_month(moment: str) -> Layout:
+    """One partition per calendar month."""
+    return Layout(f"trunc(date({moment}), 'month')")
+
+
+def by_month_and_key(spark: SparkSession, moment: str, key: str = "city") -> Layout:
     """Calendar months, divided further by a hash of ``key`` in a session that is sized for much data."""
     buckets = max(1, shuffle_partitions(spark) // _MONTHS_KEPT)
-    return Layout(f"concat(trunc(date({moment}), 'month'), '_', pmod(hash({key}), {buckets}))")
+    return Layout(f"concat({by_month(moment).expression}, '_', pmod(hash({key}), {buckets}))")
 
 
 class Store:
@@ -154,18 +159,19 @@ class Store:
         kept = {part: folder for part, folder in self._folders.items() if part not in dropped}
         return self._commit(rows.schema, kept | self._write(rows))
 
-    def put(self, name: str, rows: DataFrame) -> Store:
-        """Add ``rows`` as a named partition of a store without a layout. Doing so twice doubles nothing."""
-        return self._commit(rows.schema, self._folders | self._write(rows, name))
+    def append(self, rows: DataFrame, name: str | None = None) -> Store:
+        """Add ``rows`` to a store without a layout, as a partition of their own that can be given a ``name``."""
+        return self._commit(rows.schema, self._folders | self._write(rows, name or str(self._version + 1)))
 
-    def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """Let ``reduce`` settle stored and new rows in the partitions that ``rows`` touch, and return those."""
+    def merge(self, rows: DataFrame, key: Sequence[str], settle: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Let ``settle`` reduce ``rows`` and the stored rows with the same ``key``; return the touched partitions."""
         if not self.exists:
-            return list(self.replace(reduce(rows)).folders)
+            return list(self.replace(settle(rows)).folders)
         with cached(rows):
-            parts = self.parts_of(rows)
-            if parts:
-                self.replace_parts(reduce(self.read(parts).unionByName(rows)), parts)
+            if parts := self.parts_of(rows):
+                stored, keys = self.read(parts), rows.select(*key).distinct()
+                settled = settle(rows.unionByName(stored.join(keys, list(key), "left_semi")))
+                self.replace_parts(settled.unionByName(stored.join(keys, list(key), "left_anti")), parts)
         return parts
 
     def upsert(self, rows: DataFrame, key: Sequence[str], scope: DataFrame | None = None) -> Store:
@@ -176,10 +182,9 @@ class Store:
         if not self.exists:
             return self.replace(rows)
         with cached(rows if scope is None else scope) as replaced:
-            parts = self.parts_of(replaced)
-            if parts:
+            if parts := self.parts_of(replaced):
                 untouched = self.read(parts).join(replaced.select(*key).distinct(), list(key), "left_anti")
-                self.replace_parts(untouched.select(*rows.columns).unionByName(rows), parts)
+                self.replace_parts(rows.unionByName(untouched), parts)
         return self
 
     def _write(self, rows: DataFrame, name: str = "all") -> dict[str, str]:

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumecast.functions.parsing import computed_once
-from plumecast.sources.store import Store
+from plumecast.sources.store import Store, by_month
 
 OK = "ok"
 
 
-def with_verdict(rows: DataFrame, **checks: Column) -> DataFrame:
-    """Add the name of the first check that is false or null, or ``ok`` if all of them hold."""
+def first_failure(**checks: Column) -> Column:
+    """The ``verdict``: the name of the first check that is false or null, or ``ok`` if all of them hold."""
     failures = [F.when(~passed.eqNullSafe(True), reason) for reason, passed in checks.items()]
-    return rows.withColumn("verdict", computed_once(F.coalesce(*failures, F.lit(OK))))
+    return F.coalesce(*failures, F.lit(OK)).alias("verdict")
+
+
+def select_parsed(rows: DataFrame, *columns: str | Column) -> DataFrame:
+    """Like ``select``, but through a generator that gives one row for each.
+
+    A filter on a plain projection is pushed down with a copy of all the parsing that it depends on. It cannot pass
+    a generator, so the text is parsed once, however the result is filtered later.
+    """
+    return rows.select(F.inline(F.array(F.struct(*columns))))
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -27,6 +35,7 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(f"verdict != '{OK}'")
 
 
-def quarantine(spark: SparkSession, output_dir: str, table: str) -> Store:
-    """Where a job keeps the rejected part of an input table."""
-    return Store(spark, f"{output_dir}/quarantine/{table}")
+def quarantine(rejects: DataFrame, output_dir: str, table: str, key: str, landed_at: str) -> None:
+    """Add rejected rows of an input table to its quarantine. A row is kept once, however often it is delivered."""
+    store = Store(rejects.sparkSession, f"{output_dir}/quarantine/{table}", by_month(landed_at))
+    store.merge(rejects, [key], DataFrame.distinct)

@@ -13,8 +13,9 @@ from plumecast.columns import AIR, DAY_KEY, POLLUTANTS
 from plumecast.errors import MissingInputError
 from plumecast.functions.parsing import normalize_date
 from plumecast.session import use_all_cores
+from plumecast.sources.exports import write_table
 from plumecast.sources.files import Folder
-from plumecast.sources.verdicts import rejected, with_verdict
+from plumecast.sources.verdicts import first_failure, rejected
 from plumecast.sources.xlsx import DAMAGE, first_sheet
 
 # A city's file is named <prefix><city><suffix>, and its first row holds these headings.
@@ -98,17 +99,17 @@ def judge_workbooks(files: DataFrame) -> DataFrame:
         *POLLUTANTS,
         F.expr("if(aqi = rint(aqi), try_cast(aqi AS int), NULL) AS aqi"),
     )
-    judged = with_verdict(
-        typed,
+    verdict = first_failure(
         name=F.expr("city IS NOT NULL"),
         format=F.col("readable"),
         columns=F.expr("sheet_row IS NOT NULL"),
         date=F.expr("obs_date IS NOT NULL"),
         aqi=F.expr("aqi IS NOT NULL"),
     )
-    return judged.select("file_name", "sheet_row", "verdict", "date_cell", *DAY_KEY, *AIR)
+    return typed.select("file_name", "sheet_row", verdict, "date_cell", *DAY_KEY, *AIR)
 
 
-def rejected_sheet_rows(judged: DataFrame) -> DataFrame:
-    """What goes into quarantine: unusable files and rejected rows, with their verdicts."""
-    return rejected(judged).select("file_name", "sheet_row", "verdict", "date_cell", *AIR)
+def quarantine_sheet_rows(judged: DataFrame, output_dir: str) -> None:
+    """List the unusable files and rejected rows with their verdicts. A file that has been mended leaves the list."""
+    rows = rejected(judged).select("file_name", "sheet_row", "verdict", "date_cell", *AIR)
+    write_table(rows, f"{output_dir}/quarantine/workbooks")

@@ -14,10 +14,10 @@ from plumecast.operators.series import select_cities, with_finite_values
 from plumecast.operators.versions import as_delivered_days, settle_deliveries
 from plumecast.plans.deliveries import merged_store
 from plumecast.session import cached, output_folder, run_together, use_all_cores
-from plumecast.sources.daily_files import judge_daily_files, rejected_lines
+from plumecast.sources.daily_files import judge_daily_files, quarantine_lines
 from plumecast.sources.store import Store, by_key, city_store
 from plumecast.sources.tables import read_table
-from plumecast.sources.verdicts import accepted, quarantine
+from plumecast.sources.verdicts import accepted
 from plumecast.streaming.runner import Pace, landing, run_batches
 
 
@@ -34,14 +34,14 @@ def stream_panel(spark: SparkSession, data_dir: str, output_dir: str | None = No
     out = f"{output_folder(spark, output_dir)}/stream_panel"
     received, result = city_store(spark, f"{out}/received"), city_store(spark, f"{out}/panel")
 
-    def apply(batch: DataFrame, _: str) -> None:
-        days = received.read(received.merge(with_finite_values(batch), _pair_up)).where("aqi IS NOT NULL")
+    def apply(batch: DataFrame) -> None:
+        days = received.read(received.merge(with_finite_values(batch), DAY_KEY, _pair_up)).where("aqi IS NOT NULL")
         if result.exists:
             days = select_cities(days, batch.select("city").distinct())
         result.upsert(fill_weather(days), ["city"])
 
     air, weather = (landing(spark, data_dir, table, pace) for table in ("daily_air", "daily_weather"))
-    run_batches(air.unionByName(weather, allowMissingColumns=True), apply, f"{out}/checkpoint", pace)
+    run_batches(air.unionByName(weather, allowMissingColumns=True), apply, out, pace)
     return result.read()
 
 
@@ -57,15 +57,15 @@ def stream_forecasts(
         spark, lambda: load_model(spark, data_dir, model), lambda: merged_store(spark, data_dir, out)
     )
     weather = read_table(spark, data_dir, "daily_weather")
-    result, rejects = Store(spark, f"{out}/forecasts", by_key(spark)), quarantine(spark, out, "daily_files")
+    result = Store(spark, f"{out}/forecasts", by_key(spark))
 
-    def apply(batch: DataFrame, name: str) -> None:
+    def apply(batch: DataFrame) -> None:
         with cached(judge_daily_files(use_all_cores(batch))) as judged:
             delivered = as_delivered_days(accepted(judged))
             buckets, _ = run_together(
                 spark,
-                lambda: merged.merge(delivered, settle_deliveries),
-                lambda: rejects.put(name, rejected_lines(judged)),
+                lambda: merged.merge(delivered, DAY_KEY, settle_deliveries),
+                lambda: quarantine_lines(judged, out),
             )
             if result.exists:
                 touched = delivered.select("city").distinct()
@@ -74,5 +74,5 @@ def stream_forecasts(
                 panel = build_panel(merged.read(), weather)
             result.upsert(forecast_next_day(model_inputs(panel, forecaster), forecaster).drop("last_aqi"), ["city"])
 
-    run_batches(landing(spark, data_dir, "daily_files", pace), apply, f"{out}/checkpoint", pace)
+    run_batches(landing(spark, data_dir, "daily_files", pace), apply, out, pace)
     return result.read()

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from plumecast.operators import live
 from plumecast.plans.live import located_cities
 from plumecast.session import cached, output_folder, run_together, use_all_cores
-from plumecast.sources.responses import fetched_observations, judge_responses, poll_outcomes, rejected_responses
+from plumecast.sources.responses import fetched_observations, judge_responses, poll_outcomes, quarantine_responses
 from plumecast.sources.store import Store, by_day, by_key
-from plumecast.sources.verdicts import quarantine
 from plumecast.streaming.runner import Pace, landing, run_batches
 
 
@@ -30,19 +29,19 @@ def stream_live_snapshot(
     The latest observation is kept by location, so a city whose lookup succeeds only later gets it after a restart.
     """
     out = f"{output_folder(spark, output_dir)}/stream_live_snapshot"
-    located, rejects = located_cities(spark, data_dir, out), quarantine(spark, out, "live_responses")
+    located = located_cities(spark, data_dir, out)
     current, result = Store(spark, f"{out}/locations", by_key(spark, "location_id")), Store(spark, f"{out}/snapshot")
 
-    def apply(batch: DataFrame, name: str) -> None:
+    def apply(batch: DataFrame) -> None:
         with cached(_judged(batch)) as judged:
             run_together(
                 spark,
-                lambda: current.merge(fetched_observations(judged), live.current_observations),
-                lambda: rejects.put(name, rejected_responses(judged)),
+                lambda: current.merge(fetched_observations(judged), ["location_id"], live.current_observations),
+                lambda: quarantine_responses(judged, "live", out),
             )
         result.replace(live.snapshot(located, current.read()))
 
-    run_batches(landing(spark, data_dir, "live_responses", pace), apply, f"{out}/checkpoint", pace)
+    run_batches(landing(spark, data_dir, "live_responses", pace), apply, out, pace)
     return result.read()
 
 
@@ -55,11 +54,11 @@ def stream_live_envelope(
     hourly = Store(spark, f"{out}/location_hours", by_day("pub_time"))
     result = Store(spark, f"{out}/envelope", by_day("hour_start"))
 
-    def apply(batch: DataFrame, _: str) -> None:
-        days = hourly.merge(_reported_indices(batch), live.last_of_each_hour)
+    def apply(batch: DataFrame) -> None:
+        days = hourly.merge(_reported_indices(batch), ["location_id"], live.last_of_each_hour)
         result.replace_parts(live.hourly_envelope(hourly.read(days), located), days)
 
-    run_batches(landing(spark, data_dir, "live_responses", pace), apply, f"{out}/checkpoint", pace)
+    run_batches(landing(spark, data_dir, "live_responses", pace), apply, out, pace)
     return result.read()
 
 
@@ -76,15 +75,15 @@ def stream_live_alerts(
     pieces = Store(spark, f"{out}/daily_pieces", by_day("started_at"))
     result = Store(spark, f"{out}/alerts", by_key(spark, "location_id"))
 
-    def apply(batch: DataFrame, _: str) -> None:
+    def apply(batch: DataFrame) -> None:
         with cached(live.publications(_reported_indices(batch))) as news:
-            days = published.merge(news, live.publications)
+            days = published.merge(news, ["location_id", "pub_time"], live.publications)
             pieces.replace_parts(live.daily_alerts(published.read(days)), days)
             touched = news.select("location_id").distinct()
             alerts = live.join_alerts(pieces.read().join(touched, "location_id", "left_semi"))
             result.upsert(alerts, ["location_id"], scope=touched)
 
-    run_batches(landing(spark, data_dir, "live_responses", pace), apply, f"{out}/checkpoint", pace)
+    run_batches(landing(spark, data_dir, "live_responses", pace), apply, out, pace)
     return result.read()
 
 
@@ -96,9 +95,9 @@ def stream_feed_health(
     polls = Store(spark, f"{out}/polls", by_day("fetched_at"))
     result = Store(spark, f"{out}/hours", by_day("hour_start"))
 
-    def apply(batch: DataFrame, _: str) -> None:
-        days = polls.merge(poll_outcomes(_judged(batch)), DataFrame.distinct)
+    def apply(batch: DataFrame) -> None:
+        days = polls.merge(poll_outcomes(_judged(batch)), ["response_id"], DataFrame.distinct)
         result.replace_parts(live.feed_health(polls.read(days)), days)
 
-    run_batches(landing(spark, data_dir, "live_responses", pace), apply, f"{out}/checkpoint", pace)
+    run_batches(landing(spark, data_dir, "live_responses", pace), apply, out, pace)
     return result.read()

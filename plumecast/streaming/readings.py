@@ -8,13 +8,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumecast.columns import DAY_KEY
+from plumecast.columns import DAY_KEY, READING_KEY
 from plumecast.operators.rollup import closed_days, daily_aqi, is_on_time, rolling_aqi
 from plumecast.operators.versions import current_readings, distinct_versions, newest_hours
 from plumecast.session import cached, output_folder, run_together, use_all_cores
-from plumecast.sources.responses import fetched_hours, judge_responses, rejected_responses
-from plumecast.sources.store import Store, by_day, by_month
-from plumecast.sources.verdicts import quarantine
+from plumecast.sources.responses import fetched_hours, judge_responses, quarantine_responses
+from plumecast.sources.store import Store, by_day, by_month_and_key
 from plumecast.streaming.runner import Pace, landing, run_batches
 
 
@@ -25,11 +24,11 @@ def stream_daily_aqi(
     out = f"{output_folder(spark, output_dir)}/stream_daily_aqi"
     readings, result = Store(spark, f"{out}/readings", by_day("ts")), Store(spark, f"{out}/days", by_day("obs_date"))
 
-    def apply(batch: DataFrame, _: str) -> None:
-        days = readings.merge(batch, current_readings)
+    def apply(batch: DataFrame) -> None:
+        days = readings.merge(batch, READING_KEY, current_readings)
         result.replace_parts(daily_aqi(readings.read(days)), days)
 
-    run_batches(landing(spark, data_dir, "hourly_readings", pace), apply, f"{out}/checkpoint", pace)
+    run_batches(landing(spark, data_dir, "hourly_readings", pace), apply, out, pace)
     return result.read()
 
 
@@ -44,16 +43,16 @@ def stream_day_close(
     on_time, late = Store(spark, f"{out}/readings", by_day("ts")), Store(spark, f"{out}/late_rows", by_day("ts"))
     result = Store(spark, f"{out}/days", by_day("obs_date"))
 
-    def apply(batch: DataFrame, _: str) -> None:
+    def apply(batch: DataFrame) -> None:
         touched = run_together(
             spark,
-            lambda: on_time.merge(batch.where(is_on_time(closing_hour)), current_readings),
-            lambda: late.merge(batch.where(~is_on_time(closing_hour)), distinct_versions),
+            lambda: on_time.merge(batch.where(is_on_time(closing_hour)), READING_KEY, current_readings),
+            lambda: late.merge(batch.where(~is_on_time(closing_hour)), READING_KEY, distinct_versions),
         )
         days = set().union(*touched)
         result.replace_parts(closed_days(on_time.read(days), late.read(days)), days)
 
-    run_batches(landing(spark, data_dir, "hourly_readings", pace), apply, f"{out}/checkpoint", pace)
+    run_batches(landing(spark, data_dir, "hourly_readings", pace), apply, out, pace)
     return result.read()
 
 
@@ -69,13 +68,13 @@ def stream_rolling_aqi(
     readings = Store(spark, f"{out}/readings", by_day("ts"))
     result = Store(spark, f"{out}/windows", by_day("window_end"))
 
-    def apply(batch: DataFrame, _: str) -> None:
+    def apply(batch: DataFrame) -> None:
         # A reading lies in windows that end on its own day or the next, and each of those reaches one day back.
-        ending = _and_neighbours(readings.merge(batch, current_readings), 1)
+        ending = _and_neighbours(readings.merge(batch, READING_KEY, current_readings), 1)
         windows = rolling_aqi(readings.read(_and_neighbours(ending, -1)))
         result.replace_parts(windows.where(result.part().isin(ending)), ending)
 
-    run_batches(landing(spark, data_dir, "hourly_readings", pace), apply, f"{out}/checkpoint", pace)
+    run_batches(landing(spark, data_dir, "hourly_readings", pace), apply, out, pace)
     return result.read()
 
 
@@ -84,18 +83,18 @@ def stream_air_ingest(
 ) -> DataFrame:
     """Ingest air responses as they land, and upsert the days that they touch into the daily table."""
     out = f"{output_folder(spark, output_dir)}/stream_air_ingest"
-    hours = Store(spark, f"{out}/hours", by_month(spark, "ts"))
-    result, rejects = Store(spark, f"{out}/days", by_month(spark, "obs_date")), quarantine(spark, out, "air_responses")
+    hours = Store(spark, f"{out}/hours", by_month_and_key(spark, "ts"))
+    result = Store(spark, f"{out}/days", by_month_and_key(spark, "obs_date"))
 
-    def apply(batch: DataFrame, name: str) -> None:
+    def apply(batch: DataFrame) -> None:
         with cached(judge_responses(use_all_cores(batch), "air")) as judged:
-            rejects.put(name, rejected_responses(judged))
+            quarantine_responses(judged, "air", out)
             fetched = fetched_hours(judged)
-            stored = hours.read(hours.merge(fetched, newest_hours))
+            stored = hours.read(hours.merge(fetched, ["city", "ts"], newest_hours))
             if result.exists:
                 touched = fetched.selectExpr("city", "date(ts) AS obs_date").distinct()
                 stored = stored.withColumn("obs_date", F.expr("date(ts)")).join(touched, list(DAY_KEY), "left_semi")
             result.upsert(daily_aqi(stored).withColumnRenamed("readings", "hours"), DAY_KEY)
 
-    run_batches(landing(spark, data_dir, "air_responses", pace), apply, f"{out}/checkpoint", pace)
+    run_batches(landing(spark, data_dir, "air_responses", pace), apply, out, pace)
     return result.read()

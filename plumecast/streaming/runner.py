@@ -29,19 +29,18 @@ def landing(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataF
     return stream_table(spark, data_dir, table, pace.files_per_batch)
 
 
-def run_batches(
-    stream: DataFrame, apply: Callable[[DataFrame, str], None], checkpoint_dir: str, pace: Pace, mode: str = "append"
-) -> None:
-    """Call ``apply`` with every micro-batch and its name, which is the same when the batch is replayed.
+def run_batches(stream: DataFrame, apply: Callable[[DataFrame], None], output_dir: str, pace: Pace) -> None:
+    """Call ``apply`` with every micro-batch, noting the progress in the output folder.
 
     If nothing has ever landed it gets one empty batch, so that the job's tables exist.
     """
+    checkpoint = Folder(stream.sparkSession, f"{output_dir}/checkpoint")
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
-    query = writer.outputMode(mode).option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(lambda batch, _: apply(batch))
+    query = writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if not Folder(stream.sparkSession, checkpoint_dir).names("commits"):
-        apply(empty_frame(stream.sparkSession, stream.schema), "start")
+    if not checkpoint.names("commits"):
+        apply(empty_frame(stream.sparkSession, stream.schema))
