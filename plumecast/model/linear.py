@@ -16,6 +16,7 @@ from plumecast.model.learner import huber_total
 from plumecast.model.scoring import as_matrix, as_vectors
 from plumecast.operators.features import assemble_features, lag_features
 from plumecast.operators.sequences import index_sequences, split_sequences
+from plumecast.operators.series import by_city
 from plumecast.session import cached
 
 # The intercept's constant, and the values of a window's newest rows, from which a city's own model predicts.
@@ -87,7 +88,7 @@ def linear_prediction(coefficients: np.ndarray) -> Column:
 
 def autoregression_rows(days: DataFrame) -> DataFrame:
     """Each day with its recent unscaled values, the next one as ``y``, and the split of the forecaster's sequences."""
-    values = days.selectExpr(*DAY_KEY, "double(aqi) AS aqi")
+    values = by_city(days.selectExpr(*DAY_KEY, "double(aqi) AS aqi"))
     return split_sequences(index_sequences(lag_features(values, lags=LAGS[:-1])))
 
 

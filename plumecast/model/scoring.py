@@ -20,6 +20,7 @@ from plumecast.model.network import ForwardPass, cut_windows
 from plumecast.operators.features import assemble_features, build_features
 from plumecast.operators.scaling import invert_scaler
 from plumecast.operators.sequences import FoldPlan, index_sequences
+from plumecast.operators.series import by_city
 
 # Takes some windows and the kept columns of the rows at which they end; gives numbers as (output, window).
 Kernel = Callable[[np.ndarray, pa.RecordBatch], np.ndarray]
@@ -63,9 +64,9 @@ def map_windows(
     """
     position = F.col("seq_idx")
     start, stop = F.lit(0) if start is None else start, F.col("sequences") if stop is None else stop
-    # After the window functions the rows lie like this already, and Spark then neither shuffles nor sorts again.
     needed = indexed.where((position > start - steps) & (position < stop))
-    ordered = needed.repartition("city").sortWithinPartitions("city", *within, "obs_date")
+    # After the window functions the rows lie like this already, and Spark then neither shuffles nor sorts again.
+    ordered = by_city(needed).sortWithinPartitions("city", *within, "obs_date")
     wanted = (position >= 0) & (position >= start)
     rows = ordered.select(*keep, assemble_features(features).alias("vector"), wanted.alias("wanted"))
 
@@ -116,9 +117,10 @@ def score_folds(indexed: DataFrame, models: Mapping[int, Forecaster], plan: Fold
             outputs[folds == fold] = ForwardPass(tensors[fold], windows[..., folds == fold]).output
         return outputs
 
-    rows, keep = plan.assign(indexed).where(F.col("fold").isin(list(models))), ("fold", *TARGET, "observed_aqi")
-    bounds = F.col("train_end"), F.col("val_end")
-    return with_predictions(map_windows(rows, shared.features, shared.steps, predict, keep, *bounds, ["fold"]), shared)
+    rows, bounds = plan.assign(indexed).where(F.col("fold").isin(list(models))), ("train_end", "val_end")
+    keep = ("fold", *bounds, *TARGET, "observed_aqi")
+    scored = map_windows(rows, shared.features, shared.steps, predict, keep, *map(F.col, bounds), within=["fold"])
+    return with_predictions(scored, shared)
 
 
 def attention_profile(indexed: DataFrame, model: Forecaster) -> DataFrame:

@@ -23,15 +23,19 @@ def calendar_features(rows: DataFrame, day: str = "obs_date") -> DataFrame:
     return rows.withColumns(calendar_columns(day))
 
 
-def lag_features(rows: DataFrame, value: str = "aqi", lags: Sequence[int] = LAGS) -> DataFrame:
+def lag_features(
+    rows: DataFrame, value: str = "aqi", lags: Sequence[int] = LAGS, key: str = "city", time: str = "obs_date"
+) -> DataFrame:
     """Add ``<value>_lag_<k>``: the value k rows earlier."""
-    order, column = in_time_order(), F.col(value)
+    order, column = in_time_order(key, time), F.col(value)
     return rows.withColumns({f"{value}_lag_{lag}": F.lag(column, lag).over(order) for lag in lags})
 
 
-def trailing_means(rows: DataFrame, value: str = "aqi", sizes: Sequence[int] = ROLLING_SIZES) -> DataFrame:
+def trailing_means(
+    rows: DataFrame, value: str = "aqi", sizes: Sequence[int] = ROLLING_SIZES, key: str = "city", time: str = "obs_date"
+) -> DataFrame:
     """Add ``<value>_rolling_<k>``: the mean of the k rows before the current one, null unless all are present."""
-    order, column = in_time_order(), F.col(value)
+    order, column = in_time_order(key, time), F.col(value)
     earlier = {f"_earlier_{lag}": F.lag(column, lag).over(order) for lag in range(1, max(sizes) + 1)}
     means = {f"{value}_rolling_{size}": F.expr(f"({' + '.join(list(earlier)[:size])}) / {size}") for size in sizes}
     return rows.withColumns(earlier).withColumns(means).drop(*earlier)

@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from plumecast.columns import MEASURES, TRAIN_SHARE
 from plumecast.operators.series import in_time_order, whole_series
-from plumecast.session import small_frame
 
 
 class Scale(NamedTuple):
@@ -57,12 +56,6 @@ def fit_scaler(history: DataFrame, columns: Sequence[str] = MEASURES) -> Scaler:
     return as_scaler(training_statistics(history, columns).collect())
 
 
-def scaler_table(spark: SparkSession, scaler: Scaler) -> DataFrame:
-    """A scaler as the rows that ``as_scaler`` reads."""
-    rows = [(feature, *scale) for feature, scale in scaler.items()]
-    return small_frame(spark, rows, "feature string, center double, spread double")
-
-
 def apply_scaler(rows: DataFrame, scaler: Scaler) -> DataFrame:
     """Replace the scaler's columns with their standard scores; a feature without statistics becomes null."""
     scores = {

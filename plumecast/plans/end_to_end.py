@@ -13,6 +13,7 @@ from plumecast.model.forecaster import Forecaster
 from plumecast.model.settings import COMPACT, FULL, TrainingSettings
 from plumecast.model.training import train_forecasters
 from plumecast.operators.panel import build_panel
+from plumecast.operators.series import by_city
 from plumecast.periods import HISTORY, HOLDOUT, WEATHER_COVERAGE, Period
 from plumecast.plans.evaluation import write_holdout_scores
 from plumecast.plans.explore import write_exploration
@@ -62,6 +63,24 @@ def _training_figures(run: TrainingRun) -> dict:
     }
 
 
+def _train_and_test(
+    data_dir: str, days: DataFrame, weather: DataFrame, output_dir: str, holdout: Period, settings: TrainingSettings
+) -> tuple[DataFrame, dict]:
+    """From the daily tables to the saved forecast bundle and the figures of the summary."""
+    spark, candidates = days.sparkSession, [split_candidate(WINDOW_ROWS)]
+    panel = city_store(spark, f"{output_dir}/panel").replace(build_panel(days, weather)).read()
+    with training_data(by_city(panel), WINDOW_ROWS) as (indexed, scaler):
+        (fit,) = train_forecasters(indexed, scaler, candidates, settings, f"{output_dir}/training_state")
+        if not fit.train_sequences:
+            log.warning("the history gives no training sequence, so the forecasts come from untrained weights")
+        run, tested = run_together(
+            spark,
+            lambda: publish_fit(indexed, fit, output_dir),
+            lambda: _holdout_figures(data_dir, weather, fit.model, output_dir, holdout),
+        )
+    return run.bundle, _training_figures(run) | tested
+
+
 def end_to_end_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -82,23 +101,12 @@ def end_to_end_forecast(
         lambda: ingest_new_cities(responses, cities, out, history).read(),
         lambda: ingest_weather(spark, data_dir, out, weather_period),
     )
-
-    def train_and_publish() -> tuple[DataFrame, dict]:
-        panel = city_store(spark, f"{out}/panel").replace(build_panel(days, weather)).read()
-        with training_data(panel, WINDOW_ROWS) as (indexed, scaler):
-            candidates = [split_candidate(WINDOW_ROWS)]
-            (fit,) = train_forecasters(indexed, scaler, candidates, settings, f"{out}/training_state")
-            if not fit.train_sequences:
-                log.warning("the history gives no training sequence, so the forecasts come from untrained weights")
-            run, tested = run_together(
-                spark,
-                lambda: publish_fit(indexed, fit, out),
-                lambda: _holdout_figures(data_dir, weather, fit.model, out, holdout),
-            )
-        write_map(cities, out, out)
-        return run.bundle, _training_figures(run) | tested
-
-    (bundle, figures), _ = run_together(spark, train_and_publish, lambda: write_exploration(days, cities, out))
+    (bundle, figures), _ = run_together(
+        spark,
+        lambda: _train_and_test(data_dir, days, weather, out, holdout, settings),
+        lambda: write_exploration(days, cities, out),
+    )
+    write_map(cities, out, out)
     schema = ", ".join(f"{name} {kind}" for name, kind in _SUMMARY.items())
     write_json_table(small_frame(spark, [list(map(figures.get, _SUMMARY))], schema), f"{out}/summary")
     return bundle.select(

@@ -32,6 +32,10 @@ from plumecast.sources.workbooks import workbook_city
 
 log = logging.getLogger(__name__)
 
+CITIES_PER_COMMIT = 1_000_000
+# Every wave of an incremental ingest scans the responses again, so a very large one gets larger waves, not more.
+MAX_WAVES = 8
+
 
 def judged_table(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """The landed responses of one source, with their verdicts."""
@@ -96,7 +100,7 @@ def ingest_air_history(
 
 
 def ingest_new_cities(
-    responses: DataFrame, cities: DataFrame, output_dir: str, period: Period, cities_per_commit: int = 1_000_000
+    responses: DataFrame, cities: DataFrame, output_dir: str, period: Period, cities_per_commit: int = CITIES_PER_COMMIT
 ) -> Store:
     """Add the history of those ``cities`` that the store lacks.
 
@@ -106,7 +110,7 @@ def ingest_new_cities(
     store = history_store(responses.sparkSession, output_dir)
     with cached(pending_cities(cities, store.read()) if store.exists else cities.select("city")) as pending:
         sizes = sorted(pending.groupBy(store.part()).count().collect())
-        waves = max(1, min(len(sizes), math.ceil(sum(size for _, size in sizes) / cities_per_commit)))
+        waves = max(1, min(MAX_WAVES, len(sizes), math.ceil(sum(size for _, size in sizes) / cities_per_commit)))
         for wave in range(waves):
             in_wave = store.part().isin([part for part, _ in sizes[wave::waves]])
             picked = select_cities(use_all_cores(responses).where(in_wave), pending)
@@ -122,7 +126,7 @@ def resume_air_ingest(
     data_dir: str,
     output_dir: str | None = None,
     period: Period = HISTORY,
-    cities_per_commit: int = 1_000_000,
+    cities_per_commit: int = CITIES_PER_COMMIT,
 ) -> DataFrame:
     """Ingest the cities that have neither a workbook nor a stored history, and give every city's outcome.
 

@@ -34,6 +34,10 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
     return SparkSession.builder.appName("plumecast").config(map=options | (settings or {})).getOrCreate()
 
 
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 
@@ -42,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _on_one_machine(spark):
             raise MissingInputError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="plumecast-")
     if not context.getCheckpointDir():
@@ -73,9 +77,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions for which the session has been sized."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def key_partitions(spark: SparkSession) -> int:
+    """Among how many tasks or buckets to divide keys: the session's shuffle partitions.
+
+    On a single machine, more of them than cores would only make small tasks and files.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, spark.sparkContext.defaultParallelism) if _on_one_machine(spark) else partitions
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

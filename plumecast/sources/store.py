@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumecast.errors import MissingInputError
-from plumecast.session import cached, empty_frame, shuffle_partitions
+from plumecast.session import cached, empty_frame, key_partitions
 from plumecast.sources.files import Folder
 
-# CSV options under which any text survives a round trip: nothing is trimmed, and "" differs from an empty field.
+# CSV options under which any text is read back as written: nothing is trimmed, and "" differs from an empty field.
 _CSV = {"header": True, "encoding": "UTF-8", "escape": '"'}
 WRITE_OPTIONS = {
     "csv": {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
@@ -33,7 +33,8 @@ READ_OPTIONS = {
 }
 
 _PART = "part"
-_MONTHS_KEPT = 36
+# The span of history for which a layout by month and key is sized.
+_TYPICAL_MONTHS = 36
 
 
 @dataclass(frozen=True)
@@ -62,8 +63,8 @@ class Layout:
 
 
 def by_key(spark: SparkSession, key: str = "city") -> Layout:
-    """Hash buckets, as many as the session has shuffle partitions: a folder per key would mean millions of files."""
-    buckets = shuffle_partitions(spark)
+    """Hash buckets of a key. A folder for each key would mean millions of small files."""
+    buckets = key_partitions(spark)
     return Layout(f"pmod(hash({key}), {buckets})", key, buckets)
 
 
@@ -84,7 +85,7 @@ def by_month(moment: str) -> Layout:
 
 def by_month_and_key(spark: SparkSession, moment: str, key: str = "city") -> Layout:
     """Calendar months, divided further by a hash of ``key`` in a session that is sized for much data."""
-    buckets = max(1, shuffle_partitions(spark) // _MONTHS_KEPT)
+    buckets = max(1, key_partitions(spark) // _TYPICAL_MONTHS)
     return Layout(f"concat({by_month(moment).expression}, '_', pmod(hash({key}), {buckets}))")
 
 

@@ -24,22 +24,20 @@ def _reported_indices(responses: DataFrame) -> DataFrame:
 def stream_live_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep every city's current observation up to date. An older publication or a failed poll never replaces it.
-
-    The latest observation is kept by location, so a city whose lookup succeeds only later gets it after a restart.
-    """
+    """Keep every city's current observation up to date. An older publication or a failed poll never replaces it."""
     out = f"{output_folder(spark, output_dir)}/stream_live_snapshot"
     located = located_cities(spark, data_dir, out)
-    current, result = Store(spark, f"{out}/locations", by_key(spark, "location_id")), Store(spark, f"{out}/snapshot")
+    current = Store(spark, f"{out}/locations", by_key(spark, "location_id"))
+    result = Store(spark, f"{out}/snapshot", by_key(spark, "location_id"))
 
     def apply(batch: DataFrame) -> None:
         with cached(_judged(batch)) as judged:
-            run_together(
+            buckets, _ = run_together(
                 spark,
                 lambda: current.merge(fetched_observations(judged), ["location_id"], live.current_observations),
                 lambda: quarantine_responses(judged, "live", out),
             )
-        result.replace(live.snapshot(located, current.read()))
+        result.upsert(live.snapshot(located, current.read(buckets)), ["city"])
 
     run_batches(landing(spark, data_dir, "live_responses", pace), apply, out, pace)
     return result.read()

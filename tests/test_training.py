@@ -86,7 +86,8 @@ def test_weights_depend_on_the_seed_and_not_on_the_partitioning(odd_data, tmp_pa
 
     def model(rows, seed, folder):
         settings = replace(TINY, seed=seed, shards=11)
-        return train_forecasters(rows, scaler, [training.split_candidate(14)], settings, f"{tmp_path}/{folder}")[0].model
+        (fit,) = train_forecasters(rows, scaler, [training.split_candidate(14)], settings, f"{tmp_path}/{folder}")
+        return fit.model
 
     first = model(indexed, 0, "a")
     assert_same_weights(first, model(indexed.repartition(5, F.rand(1)), 0, "b"))
@@ -152,7 +153,8 @@ def test_folds_can_have_their_own_scalers(spark, odd_dir):
 def test_tuning_saves_the_variant_that_validates_best(spark, sample_dir, tmp_path):
     rows = selection.tune_compact_forecaster(spark, sample_dir, str(tmp_path)).collect()
     assert sorted(row[:2] for row in rows) == [(14, "all"), (14, "best"), (30, "all"), (30, "best")]
-    steps = [np.diff(city.aqi)[29:] for _, city in _features_by_city(sample_dir)]
+    features = defined(sample_dir, "build_features").to_pandas().sort_values("obs_date")
+    steps = [np.diff(city.aqi)[29:] for _, city in features.groupby("city")]
     validation = np.concatenate([city[len(city) * 4 // 5 :] for city in steps])
     expected = (sum(map(len, steps)) - len(validation), len(validation), (validation**2).mean())
     assert all(row[2:5] == pytest.approx(expected) for row in rows)
@@ -162,10 +164,6 @@ def test_tuning_saves_the_variant_that_validates_best(spark, sample_dir, tmp_pat
     assert (saved.steps, len(saved.features)) == (chosen.window_rows, {"all": 23, "best": 10}[chosen.feature_set])
 
 
-def _features_by_city(data_dir):
-    return defined(data_dir, "build_features").to_pandas().sort_values("obs_date").groupby("city")
-
-
 def test_fine_tuning_lowers_the_loss_without_seeing_the_test_days(spark, odd_dir, tmp_path):
     tuned = training.fine_tune_forecaster(spark, odd_dir, f"{tmp_path}/a")
     model, models = by_hand.Model(odd_dir), ModelStore(spark, f"{tmp_path}/a")
