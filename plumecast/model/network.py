@@ -90,27 +90,27 @@ class _Layer:
                 np.multiply(show, np.tanh(cell, out=self.squashed[step % kept]), out=self.outputs[step])
 
     def backward(self, d_outputs: np.ndarray, gradients: Tensors) -> np.ndarray:
-        """Record the gradients of the layer's tensors, and return that of its inputs."""
+        """Record the gradients of the layer's tensors, and return those of its gate sums as (gate, step, window)."""
         steps, size, windows = d_outputs.shape
-        d_weights, d_operands = np.zeros_like(self.weights), np.empty_like(self.operands)
-        d_operands[-1] = d_cell = 0
+        d_sums = np.empty((4 * size, steps, windows), d_outputs.dtype)
+        recurrent, d_state, d_cell = self.weights[:, :size].T, 0, 0
         for step in reversed(range(steps)):
             gates, squashed = self.gates[step], self.squashed[step]
             admit, keep, fresh, show = gates
-            d_shown = (d_outputs[step] + d_operands[step + 1, :size]) * show
+            d_shown = (d_outputs[step] + d_state) * show
             d_cell = d_cell + d_shown * (1 - squashed * squashed)
-            d_admitted, d_sums = d_cell * admit, 1 - gates
-            d_sums[0] *= d_admitted * fresh
-            d_sums[1] *= d_cell * self.retained[step]
-            d_sums[2] *= d_admitted * (1 + fresh)
-            d_sums[3] *= d_shown * squashed
-            d_sums = d_sums.reshape(-1, windows)
-            d_weights += d_sums @ self.operands[step].T
-            np.matmul(self.weights.T, d_sums, out=d_operands[step])
+            d_admitted, d_gates = d_cell * admit, 1 - gates
+            d_gates[0] *= d_admitted * fresh
+            d_gates[1] *= d_cell * self.retained[step]
+            d_gates[2] *= d_admitted * (1 + fresh)
+            d_gates[3] *= d_shown * squashed
+            d_sums[:, step] = d_gates = d_gates.reshape(-1, windows)
+            d_state = recurrent @ d_gates
             d_cell *= keep
+        d_weights = d_sums.reshape(4 * size, -1) @ np.hstack(self.operands[:-1]).T
         gradients[f"{self.name}_hidden"], gradients[f"{self.name}_input"] = d_weights[:, :size], d_weights[:, size:-1]
         gradients[f"{self.name}_input_bias"] = gradients[f"{self.name}_hidden_bias"] = d_weights[:, -1]
-        return d_operands[:-1, size:-1]
+        return d_sums
 
 
 class ForwardPass:
@@ -165,7 +165,9 @@ class ForwardPass:
         }
         d_outputs = self.attention[:, None] * d_context + tensors["attention"][:, None] * d_scores[:, None]
         for layer, mask in reversed(self._layers):
-            d_outputs = layer.backward(d_outputs, gradients) * mask
+            d_sums = layer.backward(d_outputs, gradients)
+            if layer.name != "l1":
+                d_outputs = np.tensordot(tensors[f"{layer.name}_input"].T, d_sums, 1).swapaxes(0, 1) * mask
         return gradients
 
 

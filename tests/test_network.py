@@ -95,4 +95,4 @@ def test_stopping_needs_strict_improvement():
 
 
 def test_shards_grow_with_the_data_so_that_each_stays_small():
-    assert [FULL.shard_count(rows, rows * 4 // 5) for rows in (0, 10**4, 10**6, 10**9)] == [1, 2, 8, 4000]
+    assert [FULL.shard_count(rows, rows * 4 // 5) for rows in (0, 2000, 10**4, 10**6, 10**9)] == [1, 2, 8, 8, 4000]

@@ -26,7 +26,7 @@ from tests import by_hand
 from tests.building import copy_tables, tuples
 from tests.comparing import assert_same_rows, defined, run_sql
 
-TINY = replace(FULL, hidden_size=4, learning_rate=0.02, max_epochs=2, shards=3, min_shard_sequences=1)
+TINY = replace(FULL, hidden_size=4, learning_rate=0.02, max_epochs=2, shards=3, min_shard_batches=1)
 
 
 def stored(spark, folder, name):
