@@ -89,7 +89,7 @@ def key_partitions(spark: SparkSession) -> int:
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a scan with fewer splits than cores before costly decoding. Larger scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.isStreaming or scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -18,7 +18,7 @@ from plumecast.sources.daily_files import judge_daily_files, quarantine_lines
 from plumecast.sources.store import Store, by_key, city_store
 from plumecast.sources.tables import read_table
 from plumecast.sources.verdicts import accepted
-from plumecast.streaming.runner import Pace, landing, run_batches
+from plumecast.streaming.runner import Pace, Sink, landing, run_streams
 
 
 def _pair_up(rows: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def stream_panel(spark: SparkSession, data_dir: str, output_dir: str | None = No
         result.upsert(fill_weather(days), ["city"])
 
     air, weather = (landing(spark, data_dir, table, pace) for table in ("daily_air", "daily_weather"))
-    run_batches(air.unionByName(weather, allowMissingColumns=True), apply, out, pace)
+    run_streams(pace, Sink(air.unionByName(weather, allowMissingColumns=True), apply, f"{out}/checkpoint"))
     return result.read()
 
 
@@ -74,5 +74,5 @@ def stream_forecasts(
                 panel = build_panel(merged.read(), weather)
             result.upsert(forecast_next_day(model_inputs(panel, forecaster), forecaster).drop("last_aqi"), ["city"])
 
-    run_batches(landing(spark, data_dir, "daily_files", pace), apply, out, pace)
+    run_streams(pace, Sink(landing(spark, data_dir, "daily_files", pace), apply, f"{out}/checkpoint"))
     return result.read()

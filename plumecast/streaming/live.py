@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumecast.operators import live
 from plumecast.plans.live import located_cities
-from plumecast.session import cached, output_folder, run_together, use_all_cores
+from plumecast.session import cached, output_folder, use_all_cores
 from plumecast.sources.responses import fetched_observations, judge_responses, poll_outcomes, quarantine_responses
 from plumecast.sources.store import Store, by_day, by_key
-from plumecast.streaming.runner import Pace, landing, run_batches
+from plumecast.streaming.runner import Pace, Sink, landing, run_streams
 
 
 def _judged(responses: DataFrame) -> DataFrame:
@@ -24,22 +24,25 @@ def _reported_indices(responses: DataFrame) -> DataFrame:
 def stream_live_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep every city's current observation up to date. An older publication or a failed poll never replaces it."""
-    out = f"{output_folder(spark, output_dir)}/stream_live_snapshot"
-    located = located_cities(spark, data_dir, out)
-    current = Store(spark, f"{out}/locations", by_key(spark, "location_id"))
-    result = Store(spark, f"{out}/snapshot", by_key(spark, "location_id"))
+    """Keep every city's current observation up to date. An older publication or a failed poll never replaces it.
 
-    def apply(batch: DataFrame) -> None:
-        with cached(_judged(batch)) as judged:
-            buckets, _ = run_together(
-                spark,
-                lambda: current.merge(fetched_observations(judged), ["location_id"], live.current_observations),
-                lambda: quarantine_responses(judged, "live", out),
-            )
-        result.upsert(live.snapshot(located, current.read(buckets)), ["city"])
-
-    run_batches(landing(spark, data_dir, "live_responses", pace), apply, out, pace)
+    The state is one observation per location. A second query sets the rejected responses aside.
+    """
+    out = f"{output_folder(spark, output_dir)}/stream_live_snapshot"
+    located, result = located_cities(spark, data_dir, out), Store(spark, f"{out}/snapshot", by_key(spark))
+
+    def publish(changed: DataFrame) -> None:
+        with cached(changed):
+            # State is committed only where the batch is computed, and a join may skip partitions that cannot match.
+            changed.count()
+            result.upsert(live.snapshot(located, changed), ["city"])
+
+    judged = judge_responses(landing(spark, data_dir, "live_responses", pace), "live")
+    run_streams(
+        pace,
+        Sink(live.current_observations(fetched_observations(judged)), publish, f"{out}/checkpoint"),
+        Sink(judged, lambda batch: quarantine_responses(batch, "live", out), f"{out}/quarantine_checkpoint"),
+    )
     return result.read()
 
 
@@ -56,7 +59,7 @@ def stream_live_envelope(
         days = hourly.merge(_reported_indices(batch), ["location_id"], live.last_of_each_hour)
         result.replace_parts(live.hourly_envelope(hourly.read(days), located), days)
 
-    run_batches(landing(spark, data_dir, "live_responses", pace), apply, out, pace)
+    run_streams(pace, Sink(landing(spark, data_dir, "live_responses", pace), apply, f"{out}/checkpoint"))
     return result.read()
 
 
@@ -81,7 +84,7 @@ def stream_live_alerts(
             alerts = live.join_alerts(pieces.read().join(touched, "location_id", "left_semi"))
             result.upsert(alerts, ["location_id"], scope=touched)
 
-    run_batches(landing(spark, data_dir, "live_responses", pace), apply, out, pace)
+    run_streams(pace, Sink(landing(spark, data_dir, "live_responses", pace), apply, f"{out}/checkpoint"))
     return result.read()
 
 
@@ -97,5 +100,5 @@ def stream_feed_health(
         days = polls.merge(poll_outcomes(_judged(batch)), ["response_id"], DataFrame.distinct)
         result.replace_parts(live.feed_health(polls.read(days)), days)
 
-    run_batches(landing(spark, data_dir, "live_responses", pace), apply, out, pace)
+    run_streams(pace, Sink(landing(spark, data_dir, "live_responses", pace), apply, f"{out}/checkpoint"))
     return result.read()

@@ -14,7 +14,7 @@ from plumecast.operators.versions import current_readings, distinct_versions, ne
 from plumecast.session import cached, output_folder, run_together, use_all_cores
 from plumecast.sources.responses import fetched_hours, judge_responses, quarantine_responses
 from plumecast.sources.store import Store, by_day, by_month_and_key
-from plumecast.streaming.runner import Pace, landing, run_batches
+from plumecast.streaming.runner import Pace, Sink, landing, run_streams
 
 
 def stream_daily_aqi(
@@ -28,7 +28,7 @@ def stream_daily_aqi(
         days = readings.merge(batch, READING_KEY, current_readings)
         result.replace_parts(daily_aqi(readings.read(days)), days)
 
-    run_batches(landing(spark, data_dir, "hourly_readings", pace), apply, out, pace)
+    run_streams(pace, Sink(landing(spark, data_dir, "hourly_readings", pace), apply, f"{out}/checkpoint"))
     return result.read()
 
 
@@ -52,7 +52,7 @@ def stream_day_close(
         days = set().union(*touched)
         result.replace_parts(closed_days(on_time.read(days), late.read(days)), days)
 
-    run_batches(landing(spark, data_dir, "hourly_readings", pace), apply, out, pace)
+    run_streams(pace, Sink(landing(spark, data_dir, "hourly_readings", pace), apply, f"{out}/checkpoint"))
     return result.read()
 
 
@@ -74,7 +74,7 @@ def stream_rolling_aqi(
         windows = rolling_aqi(readings.read(_and_neighbours(ending, -1)))
         result.replace_parts(windows.where(result.part().isin(ending)), ending)
 
-    run_batches(landing(spark, data_dir, "hourly_readings", pace), apply, out, pace)
+    run_streams(pace, Sink(landing(spark, data_dir, "hourly_readings", pace), apply, f"{out}/checkpoint"))
     return result.read()
 
 
@@ -96,5 +96,5 @@ def stream_air_ingest(
                 stored = stored.withColumn("obs_date", F.expr("date(ts)")).join(touched, list(DAY_KEY), "left_semi")
             result.upsert(daily_aqi(stored).withColumnRenamed("readings", "hours"), DAY_KEY)
 
-    run_batches(landing(spark, data_dir, "air_responses", pace), apply, out, pace)
+    run_streams(pace, Sink(landing(spark, data_dir, "air_responses", pace), apply, f"{out}/checkpoint"))
     return result.read()

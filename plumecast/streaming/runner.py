@@ -1,9 +1,11 @@
-"""Starting a stream and waiting for it."""
+"""Starting streaming queries and waiting for them."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,23 +26,34 @@ class Pace:
     every: str | None = None
 
 
+class Sink(NamedTuple):
+    """A stream, what to do with each of its micro-batches, and where to note the progress."""
+
+    stream: DataFrame
+    apply: Callable[[DataFrame], object]
+    checkpoint_dir: str
+
+
 def landing(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:
     """The files of an input table as a stream."""
     return stream_table(spark, data_dir, table, pace.files_per_batch)
 
 
-def run_batches(stream: DataFrame, apply: Callable[[DataFrame], None], output_dir: str, pace: Pace) -> None:
-    """Call ``apply`` with every micro-batch, noting the progress in the output folder.
+def run_streams(pace: Pace, *sinks: Sink) -> None:
+    """Run a query for each sink until all have ended, or one fails and thereby stops the others.
 
-    If nothing has ever landed it gets one empty batch, so that the job's tables exist.
+    A batch of an aggregated stream holds the groups that changed. If nothing has ever landed, a sink gets one empty
+    batch, so that its tables exist.
     """
-    checkpoint = Folder(stream.sparkSession, f"{output_dir}/checkpoint")
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda batch, _: apply(batch))
-    query = writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if not checkpoint.names("commits"):
-        apply(empty_frame(stream.sparkSession, stream.schema))
+    with ExitStack() as stack:
+        running = []
+        for stream, apply, checkpoint_dir in sinks:
+            writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _, apply=apply: apply(batch))
+            running.append(writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start())
+            stack.callback(running[-1].stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    for stream, apply, checkpoint_dir in sinks:
+        if not Folder(stream.sparkSession, checkpoint_dir).names("commits"):
+            apply(empty_frame(stream.sparkSession, stream.schema))

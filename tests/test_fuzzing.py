@@ -76,7 +76,8 @@ def judged_bodies(spark, bodies, source):
 @pytest.mark.parametrize("source", CONTENT)
 def test_response_verdicts(spark, source):
     bodies = list(damaged(CONTENT[source][0], 5000))
-    found = {bodies[at]: verdict for at, verdict in tuples(judged_bodies(spark, bodies, source), "response_id", "verdict")}
+    judged = judged_bodies(spark, bodies, source)
+    found = {bodies[number]: verdict for number, verdict in tuples(judged, "response_id", "verdict")}
     assert {body: verdict for body, verdict in found.items() if verdict != response_verdict(body, source)} == {}
     assert len(set(found.values())) >= 3
 

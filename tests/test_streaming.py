@@ -1,5 +1,7 @@
 """Streams end with the batch result, whatever the order, batching and repetition of rows, and despite a stop."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +13,7 @@ from plumecast.definitions import has_definition
 from plumecast.jobs import JOBS
 from plumecast.sources.store import Store
 from plumecast.sources.tables import SCHEMAS
-from plumecast.streaming.live import stream_live_alerts
+from plumecast.streaming.live import stream_live_alerts, stream_live_snapshot
 from plumecast.streaming.runner import Pace
 from tests.building import copy_tables, hour, live_body, tuples, write_tables
 from tests.comparing import assert_same_rows, defined
@@ -70,6 +72,11 @@ def test_a_stream_can_start_before_anything_has_landed(spark, odd_dir, tmp_path,
     assert result.isEmpty() != (name == "stream_forecasts")
 
 
+def test_a_snapshot_stream_survives_an_empty_city_list(spark, odd_dir, tmp_path):
+    copy_tables(odd_dir, tmp_path, "location_responses", "live_responses")
+    assert stream_live_snapshot(spark, write_tables(tmp_path, cities=[])).isEmpty()
+
+
 def test_late_and_revised_answers_join_split_and_withdraw_alerts(spark, tmp_path):
     landing = tmp_path / "live_responses.parquet"
 
@@ -82,3 +89,21 @@ def test_late_and_revised_answers_join_split_and_withdraw_alerts(spark, tmp_path
     assert after(2, (24, 150), (25, 20)) == [(hour(21), hour(27), 3, 150)]
     assert after(3, (24, "NA"), (27, 99)) == [(hour(21), hour(21), 1, 120)]
     assert after(4, (21, 0)) == []
+
+
+def test_a_continuous_stream_picks_up_files_until_it_is_stopped(spark, odd_dir, tmp_path):
+    data_dir, out = with_empty_landing(odd_dir, tmp_path / "in", ["live_responses"]), f"{tmp_path}/out"
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_live_snapshot, spark, data_dir, out, Pace(every="100 milliseconds"))
+        try:
+            while len(spark.streams.active) < 2 and not job.done():
+                time.sleep(0.1)
+            arriving = Path(copy_tables(odd_dir, tmp_path, "live_responses"), "live_responses.parquet")
+            arriving.rename(f"{data_dir}/live_responses.parquet/0.parquet")
+            for query in spark.streams.active:
+                while not any(progress.numInputRows for progress in query.recentProgress):
+                    query.processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(job.result(), defined(odd_dir, "live_snapshot"))
