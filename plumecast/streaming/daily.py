@@ -10,7 +10,7 @@ from plumecast.model.forecaster import CURRENT, load_model
 from plumecast.model.forecasting import forecast_next_day
 from plumecast.model.scoring import model_inputs
 from plumecast.operators.panel import build_panel, fill_weather
-from plumecast.operators.series import select_cities, with_finite_values
+from plumecast.operators.series import by_city, with_finite_values
 from plumecast.operators.versions import as_delivered_days, settle_deliveries
 from plumecast.plans.deliveries import merged_store
 from plumecast.session import cached, output_folder, run_together, use_all_cores
@@ -18,7 +18,7 @@ from plumecast.sources.daily_files import judge_daily_files, quarantine_lines
 from plumecast.sources.store import Store, by_key, city_store
 from plumecast.sources.tables import read_table
 from plumecast.sources.verdicts import accepted
-from plumecast.streaming.runner import Pace, Sink, landing, run_streams
+from plumecast.streaming.runner import Pace, Sink, affected, landing, run_streams
 
 
 def _pair_up(rows: DataFrame) -> DataFrame:
@@ -36,9 +36,7 @@ def stream_panel(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     def apply(batch: DataFrame) -> None:
         days = received.read(received.merge(with_finite_values(batch), DAY_KEY, _pair_up)).where("aqi IS NOT NULL")
-        if result.exists:
-            days = select_cities(days, batch.select("city").distinct())
-        result.upsert(fill_weather(days), ["city"])
+        result.upsert(fill_weather(by_city(affected(days, batch, result))), ["city"])
 
     air, weather = (landing(spark, data_dir, table, pace) for table in ("daily_air", "daily_weather"))
     run_streams(pace, Sink(air.unionByName(weather, allowMissingColumns=True), apply, f"{out}/checkpoint"))
@@ -67,11 +65,8 @@ def stream_forecasts(
                 lambda: merged.merge(delivered, DAY_KEY, settle_deliveries),
                 lambda: quarantine_lines(judged, out),
             )
-            if result.exists:
-                touched = delivered.select("city").distinct()
-                panel = build_panel(select_cities(merged.read(buckets), touched), select_cities(weather, touched))
-            else:
-                panel = build_panel(merged.read(), weather)
+            days = merged.read(buckets if result.exists else None)
+            panel = build_panel(affected(days, delivered, result), affected(weather, delivered, result))
             result.upsert(forecast_next_day(model_inputs(panel, forecaster), forecaster).drop("last_aqi"), ["city"])
 
     run_streams(pace, Sink(landing(spark, data_dir, "daily_files", pace), apply, f"{out}/checkpoint"))

@@ -13,8 +13,8 @@ from plumecast.operators.rollup import closed_days, daily_aqi, is_on_time, rolli
 from plumecast.operators.versions import current_readings, distinct_versions, newest_hours
 from plumecast.session import cached, output_folder, run_together, use_all_cores
 from plumecast.sources.responses import fetched_hours, judge_responses, quarantine_responses
-from plumecast.sources.store import Store, by_day, by_month_and_key
-from plumecast.streaming.runner import Pace, Sink, landing, run_streams
+from plumecast.sources.store import Store, by_day, by_month, by_month_and_key
+from plumecast.streaming.runner import Pace, Sink, affected, landing, run_streams
 
 
 def stream_daily_aqi(
@@ -22,11 +22,11 @@ def stream_daily_aqi(
 ) -> DataFrame:
     """Keep each city's daily index current as station readings, late rows and corrections come in."""
     out = f"{output_folder(spark, output_dir)}/stream_daily_aqi"
-    readings, result = Store(spark, f"{out}/readings", by_day("ts")), Store(spark, f"{out}/days", by_day("obs_date"))
+    readings, result = Store(spark, f"{out}/readings", by_day("ts")), Store(spark, f"{out}/days", by_month("obs_date"))
 
     def apply(batch: DataFrame) -> None:
         days = readings.merge(batch, READING_KEY, current_readings)
-        result.replace_parts(daily_aqi(readings.read(days)), days)
+        result.upsert(daily_aqi(affected(readings.read(days), batch, result)), DAY_KEY)
 
     run_streams(pace, Sink(landing(spark, data_dir, "hourly_readings", pace), apply, f"{out}/checkpoint"))
     return result.read()
@@ -41,7 +41,7 @@ def stream_day_close(
     """
     out = f"{output_folder(spark, output_dir)}/stream_day_close"
     on_time, late = Store(spark, f"{out}/readings", by_day("ts")), Store(spark, f"{out}/late_rows", by_day("ts"))
-    result = Store(spark, f"{out}/days", by_day("obs_date"))
+    result = Store(spark, f"{out}/days", by_month("obs_date"))
 
     def apply(batch: DataFrame) -> None:
         touched = run_together(
@@ -50,7 +50,7 @@ def stream_day_close(
             lambda: late.merge(batch.where(~is_on_time(closing_hour)), READING_KEY, distinct_versions),
         )
         days = set().union(*touched)
-        result.replace_parts(closed_days(on_time.read(days), late.read(days)), days)
+        result.upsert(closed_days(*[affected(store.read(days), batch, result) for store in (on_time, late)]), DAY_KEY)
 
     run_streams(pace, Sink(landing(spark, data_dir, "hourly_readings", pace), apply, f"{out}/checkpoint"))
     return result.read()
@@ -66,13 +66,13 @@ def stream_rolling_aqi(
     """Keep a sliding 24-hour index per city over the station feed, for windows that end every six hours."""
     out = f"{output_folder(spark, output_dir)}/stream_rolling_aqi"
     readings = Store(spark, f"{out}/readings", by_day("ts"))
-    result = Store(spark, f"{out}/windows", by_day("window_end"))
+    result = Store(spark, f"{out}/windows", by_month("window_end"))
 
     def apply(batch: DataFrame) -> None:
         # A reading lies in windows that end on its own day or the next, and each of those reaches one day back.
         ending = _and_neighbours(readings.merge(batch, READING_KEY, current_readings), 1)
-        windows = rolling_aqi(readings.read(_and_neighbours(ending, -1)))
-        result.replace_parts(windows.where(result.part().isin(ending)), ending)
+        windows = rolling_aqi(affected(readings.read(_and_neighbours(ending, -1)), batch, result))
+        result.upsert(windows.where(F.expr("string(date(window_end))").isin(ending)), ["city", "window_end"])
 
     run_streams(pace, Sink(landing(spark, data_dir, "hourly_readings", pace), apply, f"{out}/checkpoint"))
     return result.read()
@@ -89,12 +89,9 @@ def stream_air_ingest(
     def apply(batch: DataFrame) -> None:
         with cached(judge_responses(use_all_cores(batch), "air")) as judged:
             quarantine_responses(judged, "air", out)
-            fetched = fetched_hours(judged)
-            stored = hours.read(hours.merge(fetched, ["city", "ts"], newest_hours))
-            if result.exists:
-                touched = fetched.selectExpr("city", "date(ts) AS obs_date").distinct()
-                stored = stored.withColumn("obs_date", F.expr("date(ts)")).join(touched, list(DAY_KEY), "left_semi")
-            result.upsert(daily_aqi(stored).withColumnRenamed("readings", "hours"), DAY_KEY)
+            months = hours.merge(fetched_hours(judged), ["city", "ts"], newest_hours)
+            days = daily_aqi(affected(hours.read(months), judged, result))
+            result.upsert(days.withColumnRenamed("readings", "hours"), DAY_KEY)
 
     run_streams(pace, Sink(landing(spark, data_dir, "air_responses", pace), apply, f"{out}/checkpoint"))
     return result.read()

@@ -1,4 +1,4 @@
-"""Starting streaming queries and waiting for them."""
+"""What all streaming jobs share: their source, their pace, and starting and awaiting their queries."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumecast.operators.series import select_cities
 from plumecast.session import empty_frame
 from plumecast.sources.files import Folder
+from plumecast.sources.store import Store
 from plumecast.sources.tables import stream_table
 
 
@@ -39,6 +41,11 @@ def landing(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataF
     return stream_table(spark, data_dir, table, pace.files_per_batch)
 
 
+def affected(rows: DataFrame, batch: DataFrame, result: Store) -> DataFrame:
+    """The rows of the cities that a batch mentions. As long as there is no result, all cities are affected."""
+    return select_cities(rows, batch.select("city").distinct()) if result.exists else rows
+
+
 def run_streams(pace: Pace, *sinks: Sink) -> None:
     """Run a query for each sink until all have ended, or one fails and thereby stops the others.
 

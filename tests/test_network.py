@@ -94,5 +94,10 @@ def test_stopping_needs_strict_improvement():
     assert best_epoch(losses) == 2
 
 
+def test_enough_updates_end_training_early():
+    assert [COMPACT.is_finished([0.5], updates) for updates in (149, 150)] == [False, True]
+    assert not FULL.is_finished([0.5], 10**9)
+
+
 def test_shards_grow_with_the_data_so_that_each_stays_small():
     assert [FULL.shard_count(rows, rows * 4 // 5) for rows in (0, 2000, 10**4, 10**6, 10**9)] == [1, 2, 8, 8, 4000]
