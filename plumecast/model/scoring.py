@@ -63,7 +63,8 @@ def map_windows(
     ``outputs``. Where a city's series occurs several times, the columns ``within`` tell the copies apart.
     """
     position = F.col("seq_idx")
-    start, stop = F.lit(0) if start is None else start, F.col("sequences") if stop is None else stop
+    start = F.lit(0) if start is None else start
+    stop = F.col("sequences") if stop is None else stop
     needed = indexed.where((position > start - steps) & (position < stop))
     # After the window functions the rows lie like this already, and Spark then neither shuffles nor sorts again.
     ordered = by_city(needed).sortWithinPartitions("city", *within, "obs_date")
@@ -86,7 +87,7 @@ def map_windows(
     return rows.mapInArrow(run, rows.schema[: len(keep)].add("outputs", ArrayType(DoubleType())))
 
 
-def with_predictions(scored: DataFrame, model: Forecaster) -> DataFrame:
+def _with_predictions(scored: DataFrame, model: Forecaster) -> DataFrame:
     """Turn the network's single output into ``predicted``, in AQI units."""
     return scored.withColumn("predicted", invert_scaler(F.expr("outputs[0]"), model.aqi_scale)).drop("outputs")
 
@@ -104,7 +105,7 @@ def score_sequences(
     def predict(windows: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
         return ForwardPass(tensors, windows).output
 
-    return with_predictions(map_windows(indexed, model.features, model.steps, predict, keep, start, stop), model)
+    return _with_predictions(map_windows(indexed, model.features, model.steps, predict, keep, start, stop), model)
 
 
 def score_folds(indexed: DataFrame, models: Mapping[int, Forecaster], plan: FoldPlan) -> DataFrame:
@@ -120,7 +121,7 @@ def score_folds(indexed: DataFrame, models: Mapping[int, Forecaster], plan: Fold
     rows, bounds = plan.assign(indexed).where(F.col("fold").isin(list(models))), ("train_end", "val_end")
     keep = ("fold", *bounds, *TARGET, "observed_aqi")
     scored = map_windows(rows, shared.features, shared.steps, predict, keep, *map(F.col, bounds), within=["fold"])
-    return with_predictions(scored, shared)
+    return _with_predictions(scored, shared)
 
 
 def attention_profile(indexed: DataFrame, model: Forecaster) -> DataFrame:

@@ -5,6 +5,7 @@ Everything here works row by row, on tables and on streams alike, so no response
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -42,11 +43,12 @@ class _Series:
 
     section: str
     time_column: str
+    read_time: Callable[[Column], Column]
     keys: dict[str, str]
 
 
-_AIR = _Series("hourly", "ts", AIR_KEYS)
-_WEATHER = _Series("daily", "obs_date", WEATHER_KEYS)
+_AIR = _Series("hourly", "ts", clock_minute, AIR_KEYS)
+_WEATHER = _Series("daily", "obs_date", calendar_day, WEATHER_KEYS)
 
 
 def _parse(responses: DataFrame, body_schema: str) -> DataFrame:
@@ -75,7 +77,7 @@ def _judge_series(responses: DataFrame, series: _Series) -> DataFrame:
     value_lists = ", ".join(f"{key} array<double>" for key in series.keys.values())
     rows = _parse(responses, f"{series.section} struct<time array<string>, {value_lists}>, _misfit string")
     section = f"parsed.{series.section}"
-    times = F.transform(f"{section}.time", clock_minute if series is _AIR else calendar_day)
+    times = F.transform(f"{section}.time", series.read_time)
     values = [F.expr(f"{section}.{key} AS {name}") for name, key in series.keys.items()]
     conditions = [
         "parsed._misfit IS NULL",

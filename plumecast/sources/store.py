@@ -8,6 +8,7 @@ does not touch is neither read nor rewritten. Nothing is deleted, and a store ha
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
@@ -33,6 +34,7 @@ READ_OPTIONS = {
 }
 
 _PART = "part"
+_WRITE_FOLDER = re.compile(r"v(\d+)-[0-9a-f]{8}")
 # The span of history for which a layout by month and key is sized.
 _TYPICAL_MONTHS = 36
 
@@ -121,9 +123,15 @@ class Store:
 
     @property
     def folders(self) -> dict[str, str]:
-        """The folder that now holds each partition. All other data folders are superseded."""
+        """The folder that now holds each partition."""
         return {part: f"{self.path}/{folder}" for part, folder in self._folders.items()}
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier or abandoned writes that hold no partition any more, for a retention job to remove."""
+        in_use = {folder.partition("/")[0] for folder in self._folders.values()}
+        written = filter(None, map(_WRITE_FOLDER.fullmatch, Folder(self.spark, self.path).names()))
+        return [f"{self.path}/{name[0]}" for name in written if int(name[1]) <= self._version and name[0] not in in_use]
+
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The table, or some of its partitions, under the schema that was recorded when it was written."""
         if not self.exists:

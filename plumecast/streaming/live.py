@@ -37,7 +37,9 @@ def stream_live_snapshot(
             changed.count()
             result.upsert(live.snapshot(located, changed), ["city"])
 
-    judged = judge_responses(landing(spark, data_dir, "live_responses", pace), "live")
+    # A micro-batch is often a single file, and parsing a body costs far more than moving it to another core.
+    polls = landing(spark, data_dir, "live_responses", pace).repartition(spark.sparkContext.defaultParallelism)
+    judged = judge_responses(polls, "live")
     run_streams(
         pace,
         Sink(live.current_observations(fetched_observations(judged)), publish, f"{out}/checkpoint"),

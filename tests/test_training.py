@@ -21,6 +21,7 @@ from plumecast.operators.sequences import split_sequences
 from plumecast.periods import HISTORY, Period
 from plumecast.plans import selection, training
 from plumecast.plans.inputs import history_panel
+from plumecast.sources.files import Folder
 from plumecast.sources.store import Store
 from tests import by_hand
 from tests.building import copy_tables, tuples
@@ -94,6 +95,23 @@ def test_weights_depend_on_the_seed_and_not_on_the_partitioning(odd_data, tmp_pa
     assert not np.allclose(first.tensors["head1"], model(indexed, 1, "a").tensors["head1"])
 
 
+def test_losing_the_executors_after_every_epoch_changes_nothing(spark, odd_dir, monkeypatch):
+    undisturbed = training.train_forecaster(spark, odd_dir, settings=TINY)
+    environment, publish, losses = spark._jvm.org.apache.spark.SparkEnv.get(), Folder.publish, []
+
+    def publish_and_lose_blocks(folder, name, content):
+        publish(folder, name, content)
+        if name.startswith("state-"):
+            losses.append(list(spark._jsc.getPersistentRDDs()))
+            for cached_id in losses[-1]:
+                environment.blockManager().master().removeRdd(cached_id, True)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    monkeypatch.setattr(Folder, "publish", publish_and_lose_blocks)
+    assert_same_rows(training.train_forecaster(spark, odd_dir, settings=TINY), undisturbed)
+    assert len(losses) == TINY.max_epochs and all(losses)
+
+
 def test_a_resumed_run_equals_an_unbroken_one(spark, odd_dir, tmp_path):
     settings = replace(TINY, learning_rate=1e-3, max_epochs=6)
     resumed = training.resume_training(spark, odd_dir, f"{tmp_path}/a", settings=settings)
