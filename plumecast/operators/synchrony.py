@@ -25,9 +25,10 @@ def _tiles(days: DataFrame, cities: DataFrame, block_cities: int) -> GroupedData
     """One group per province and two of its blocks, with one row for the series of each of their cities."""
     blocks = cities.groupBy("province").agg(F.expr(f"ceil(count(*) / {block_cities}) AS blocks"))
     members = cities.join(blocks, "province").withColumn("block", F.expr("pmod(xxhash64(city), blocks)"))
-    series = days.groupBy("city").agg(F.expr("collect_list(struct(unix_date(obs_date) AS day, aqi)) AS series"))
+    points = days.groupBy("city").agg(F.expr("collect_list(struct(unix_date(obs_date) AS day, aqi)) AS points"))
+    series = points.selectExpr("city", "points.day AS days", "points.aqi AS values")
     copies = series.join(members, "city").selectExpr(
-        "province", "city", "ordinal", "series", "block", "explode(sequence(0, blocks - 1)) AS partner"
+        "province", "city", "ordinal", "days", "values", "block", "explode(sequence(0, blocks - 1)) AS partner"
     )
     placed = copies.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     return placed.groupBy("province", "low", "high")
@@ -45,19 +46,18 @@ class _Comparison:
     eligible: np.ndarray
 
 
-def _as_grid(series: pa.ListArray) -> np.ndarray:
+def _as_grid(days: pa.ListArray, values: pa.ListArray) -> np.ndarray:
     """The index by city and date, NaN where there is none. A date that only one city has gets no column."""
-    points = series.flatten()
-    _, date, holders = np.unique(points.field("day").to_numpy(), return_inverse=True, return_counts=True)
+    _, date, holders = np.unique(days.flatten().to_numpy(), return_inverse=True, return_counts=True)
     shared = holders > 1
-    grid, kept = np.full((len(series), shared.sum()), np.nan), shared[date]
-    city, column = pc.list_parent_indices(series).to_numpy(), np.cumsum(shared)[date] - 1
-    grid[city[kept], column[kept]] = points.field("aqi").to_numpy()[kept]
+    grid, kept = np.full((len(days), shared.sum()), np.nan), shared[date]
+    city, column = pc.list_parent_indices(days).to_numpy(), np.cumsum(shared)[date] - 1
+    grid[city[kept], column[kept]] = values.flatten().to_numpy()[kept]
     return grid
 
 
 def _compare(tile: pa.Table, min_common_days: int) -> _Comparison:
-    values = _as_grid(tile["series"].combine_chunks())
+    values = _as_grid(tile["days"].combine_chunks(), tile["values"].combine_chunks())
     block, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     # Small whole numbers add up exactly, so a constant series has a variation of exactly zero.
