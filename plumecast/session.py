@@ -28,9 +28,16 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
         "spark.ui.enabled": "false",
         # Recording the Python call site of every column expression takes longer than planning the query.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Jobs share many stages, and reusing their generated classes also keeps the JIT compiler's work.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     if local_cores:
-        options |= {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
+        options |= {
+            "spark.master": f"local[{local_cores}]",
+            "spark.sql.shuffle.partitions": str(local_cores),
+            # On a local disk, listing a store's partitions directly is faster than running a job for it.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        }
     return SparkSession.builder.appName("plumecast").config(map=options | (settings or {})).getOrCreate()
 
 
