@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumecast.columns import AIR, DAY_KEY, WEATHER
-from plumecast.operators.series import by_city, distinct_days, in_time_order
+from plumecast.operators.series import by_city, distinct_days, in_time_order, select_cities
 
 
-def join_weather(air: DataFrame, weather: DataFrame) -> DataFrame:
-    """Each distinct air row with the weather of its day, if any. The join reuses the shuffles that remove copies."""
-    days = distinct_days(air.select(*DAY_KEY, *AIR))
-    return days.join(distinct_days(weather.select(*DAY_KEY, *WEATHER)), list(DAY_KEY), "left")
+def join_weather(air: DataFrame, weather: DataFrame, cities: DataFrame | None = None) -> DataFrame:
+    """Each distinct air row, of all cities or of some, with the weather of its day if there is any.
+
+    The join reuses the shuffles that remove copies.
+    """
+    days, weather_days = distinct_days(air.select(*DAY_KEY, *AIR)), distinct_days(weather.select(*DAY_KEY, *WEATHER))
+    if cities is not None:
+        days, weather_days = select_cities(days, cities), select_cities(weather_days, cities)
+    return days.join(weather_days, list(DAY_KEY), "left")
 
 
 def forward_fill(
@@ -31,8 +36,6 @@ def fill_weather(days: DataFrame) -> DataFrame:
     return forward_fill(days.withColumn("weather_filled", had_gap), WEATHER)
 
 
-def build_panel(air: DataFrame, weather: DataFrame | None = None) -> DataFrame:
-    """The panel, or just its air columns if there is no weather. Missing dates are not added."""
-    if weather is None:
-        return distinct_days(air.select(*DAY_KEY, *AIR))
-    return forward_fill(by_city(join_weather(air, weather)), WEATHER)
+def build_panel(air: DataFrame, weather: DataFrame, cities: DataFrame | None = None) -> DataFrame:
+    """The panel of all cities, or of those in ``cities``. Missing dates are not added."""
+    return forward_fill(by_city(join_weather(air, weather, cities)), WEATHER)

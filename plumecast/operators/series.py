@@ -64,7 +64,11 @@ def select_period(rows: DataFrame, period: Period, day: str = "obs_date") -> Dat
 
 
 def select_cities(rows: DataFrame, cities: DataFrame | Sequence[str]) -> DataFrame:
-    """The rows of the cities in a table or in a list of names."""
+    """The rows of the cities in a table or in a list of names.
+
+    Use it on reduced rows: Spark moves it below an aggregate only if the table is small enough to broadcast, so raw
+    rows are never shuffled by city.
+    """
     if isinstance(cities, DataFrame):
         return rows.join(cities.select("city"), "city", "left_semi")
     return rows.where(F.col("city").isin(list(cities)))

@@ -12,7 +12,7 @@ from plumecast.columns import DAY_KEY, FEATURES, WINDOW_ROWS
 from plumecast.model.forecaster import CURRENT, load_scaler
 from plumecast.operators import features, panel, scaling, sequences
 from plumecast.operators.sequences import FoldPlan, index_sequences
-from plumecast.operators.series import select_cities, select_period
+from plumecast.operators.series import select_period
 from plumecast.periods import HISTORY, HOLDOUT, Period
 from plumecast.plans.deliveries import apply_new_files
 from plumecast.plans.inputs import air_days, history_panel, isolated_panel, panel_until, whole_panel
@@ -26,13 +26,12 @@ log = logging.getLogger(__name__)
 
 def build_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join the daily air rows with the weather, fill the weather gaps, and replace the stored panel."""
-    air, weather = read_table(spark, data_dir, "daily_air"), None
     if has_table(spark, data_dir, "daily_weather"):
-        weather = read_table(spark, data_dir, "daily_weather")
+        rows = whole_panel(spark, data_dir)
     else:
         log.warning("%s has no weather table, so the panel gets the air columns only", data_dir)
-    store = city_store(spark, f"{output_folder(spark, output_dir)}/panel")
-    return store.replace(panel.build_panel(air, weather)).read()
+        rows = air_days(spark, data_dir)
+    return city_store(spark, f"{output_folder(spark, output_dir)}/panel").replace(rows).read()
 
 
 def _save_scaler(history: DataFrame, output_dir: str) -> DataFrame:
@@ -105,9 +104,8 @@ def refresh_features(
         def affected(rows: DataFrame) -> DataFrame:
             return rows.join(touched, "city").where("obs_date >= since")
 
-        stored = read_cities(store, touched)
-        air, weather = (select_cities(rows, touched) for rows in (days, read_table(spark, data_dir, "daily_weather")))
-        fresh = features.build_features(panel.build_panel(air, weather), scaler)
+        stored, weather = read_cities(store, touched), read_table(spark, data_dir, "daily_weather")
+        fresh = features.build_features(panel.build_panel(days, weather, touched), scaler)
         changes = write_table(features.changed_features(affected(fresh), affected(stored)), f"{folder}/changes").read()
     store.upsert(changes.drop("change_kind"), DAY_KEY)
     reflected.append(news.select("file_id").distinct())

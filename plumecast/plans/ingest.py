@@ -35,6 +35,7 @@ log = logging.getLogger(__name__)
 CITIES_PER_COMMIT = 1_000_000
 # Every wave of an incremental ingest scans the responses again, so a very large one gets larger waves, not more.
 MAX_WAVES = 8
+MAX_BROADCAST_CITIES = 500_000
 
 
 def judged_table(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
@@ -105,18 +106,23 @@ def ingest_new_cities(
     """Add the history of those ``cities`` that the store lacks.
 
     The work is committed in waves of about ``cities_per_commit``, each for its own buckets. A stop loses the current
-    wave only, and its cities count as not stored. Responses are picked before their bodies are parsed.
+    wave only, and its cities count as not stored.
+
+    If the pending cities are few enough to broadcast, only their responses are parsed. Otherwise cities are picked
+    after the roll-up, because shuffling bodies by city would hand a large city's to a single task.
     """
-    store = history_store(responses.sparkSession, output_dir)
+    store, responses = history_store(responses.sparkSession, output_dir), use_all_cores(responses)
     with cached(pending_cities(cities, store.read()) if store.exists else cities.select("city")) as pending:
         sizes = sorted(pending.groupBy(store.part()).count().collect())
-        waves = max(1, min(MAX_WAVES, len(sizes), math.ceil(sum(size for _, size in sizes) / cities_per_commit)))
+        count = sum(size for _, size in sizes)
+        if count <= MAX_BROADCAST_CITIES:
+            responses = select_cities(responses, F.broadcast(pending))
+        waves = max(1, min(MAX_WAVES, len(sizes), math.ceil(count / cities_per_commit)))
         for wave in range(waves):
             in_wave = store.part().isin([part for part, _ in sizes[wave::waves]])
-            picked = select_cities(use_all_cores(responses).where(in_wave), pending)
-            with cached(judge_responses(picked, "air")) as judged:
+            with cached(judge_responses(responses.where(in_wave), "air")) as judged:
                 quarantine_responses(judged, "air", output_dir)
-                write_by_city(_daily_rows(judged, period), store)
+                write_by_city(select_cities(_daily_rows(judged, period), pending), store)
             log.info("committed wave %d of %d", wave + 1, waves)
     return store
 

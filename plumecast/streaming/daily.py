@@ -65,8 +65,10 @@ def stream_forecasts(
                 lambda: merged.merge(delivered, DAY_KEY, settle_deliveries),
                 lambda: quarantine_lines(judged, out),
             )
-            days = merged.read(buckets if result.exists else None)
-            panel = build_panel(affected(days, delivered, result), affected(weather, delivered, result))
+            if result.exists:
+                panel = build_panel(merged.read(buckets), weather, delivered.select("city").distinct())
+            else:
+                panel = build_panel(merged.read(), weather)
             result.upsert(forecast_next_day(model_inputs(panel, forecaster), forecaster).drop("last_aqi"), ["city"])
 
     run_streams(pace, Sink(landing(spark, data_dir, "daily_files", pace), apply, f"{out}/checkpoint"))

@@ -26,7 +26,7 @@ def stream_daily_aqi(
 
     def apply(batch: DataFrame) -> None:
         days = readings.merge(batch, READING_KEY, current_readings)
-        result.upsert(daily_aqi(affected(readings.read(days), batch, result)), DAY_KEY)
+        result.upsert(affected(daily_aqi(readings.read(days)), batch, result), DAY_KEY)
 
     run_streams(pace, Sink(landing(spark, data_dir, "hourly_readings", pace), apply, f"{out}/checkpoint"))
     return result.read()
@@ -50,7 +50,7 @@ def stream_day_close(
             lambda: late.merge(batch.where(~is_on_time(closing_hour)), READING_KEY, distinct_versions),
         )
         days = set().union(*touched)
-        result.upsert(closed_days(*[affected(store.read(days), batch, result) for store in (on_time, late)]), DAY_KEY)
+        result.upsert(affected(closed_days(on_time.read(days), late.read(days)), batch, result), DAY_KEY)
 
     run_streams(pace, Sink(landing(spark, data_dir, "hourly_readings", pace), apply, f"{out}/checkpoint"))
     return result.read()
@@ -71,7 +71,7 @@ def stream_rolling_aqi(
     def apply(batch: DataFrame) -> None:
         # A reading lies in windows that end on its own day or the next, and each of those reaches one day back.
         ending = _and_neighbours(readings.merge(batch, READING_KEY, current_readings), 1)
-        windows = rolling_aqi(affected(readings.read(_and_neighbours(ending, -1)), batch, result))
+        windows = affected(rolling_aqi(readings.read(_and_neighbours(ending, -1))), batch, result)
         result.upsert(windows.where(F.expr("string(date(window_end))").isin(ending)), ["city", "window_end"])
 
     run_streams(pace, Sink(landing(spark, data_dir, "hourly_readings", pace), apply, f"{out}/checkpoint"))
@@ -90,7 +90,7 @@ def stream_air_ingest(
         with cached(judge_responses(use_all_cores(batch), "air")) as judged:
             quarantine_responses(judged, "air", out)
             months = hours.merge(fetched_hours(judged), ["city", "ts"], newest_hours)
-            days = daily_aqi(affected(hours.read(months), judged, result))
+            days = affected(daily_aqi(hours.read(months)), judged, result)
             result.upsert(days.withColumnRenamed("readings", "hours"), DAY_KEY)
 
     run_streams(pace, Sink(landing(spark, data_dir, "air_responses", pace), apply, f"{out}/checkpoint"))

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from plumecast.jobs import JOBS
+from plumecast.sources.tables import read_table
 
 READ_ONLY_JOBS = [name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters]
 
@@ -16,25 +17,35 @@ def plan_of(spark, odd_dir, capsys):
         JOBS[name](spark, odd_dir).explain(mode)
         return capsys.readouterr().out
 
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1000}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield explain
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def unreduced_shuffles(plan):
+    """The stages that shuffle the raw rows of a table by key. The list of cities has no repeats and is exempt."""
+    stages = [stage for stage in plan.split("Exchange ") if stage.startswith("hash") and "FileScan" in stage]
+    steps_and_scans = [re.match(r"(?s)(.*?)FileScan([^\n]*)", stage).groups() for stage in stages]
+    return [scan for steps, scan in steps_and_scans if "Aggregate" not in steps and "cities.parquet" not in scan]
+
+
+def test_a_shuffle_of_raw_rows_is_recognised(spark, odd_dir, capsys):
+    read_table(spark, odd_dir, "hourly_readings").repartition("city").explain()
+    assert len(unreduced_shuffles(capsys.readouterr().out)) == 1
 
 
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)
-def test_large_inputs_need_no_cross_join_broadcast_or_row_wise_python(plan_of, name):
+def test_large_inputs_are_reduced_first_and_never_crossed_or_broadcast(plan_of, name):
     plan = plan_of(name)
+    assert unreduced_shuffles(plan) == []
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     # These two broadcast an aggregate with one row per feature or band.
     assert ("BroadcastExchange" in plan) == (name in ("feature_drift", "forecast_intervals"))
 
 
-@pytest.mark.parametrize("name", ["score_sequences", "rollup_daily_aqi", "station_health", "aqi_autocorrelation"])
-def test_copies_are_reduced_before_the_first_shuffle(plan_of, name):
-    above_scans = [stage for stage in plan_of(name).split("Exchange") if "FileScan" in stage]
-    assert above_scans and all("HashAggregate" in stage.split("FileScan")[0] for stage in above_scans)
-
-
 def test_fill_lags_and_scoring_share_one_shuffle_and_one_sort(plan_of):
     by_city, *below = re.split(r"Exchange hashpartitioning\(city#\d+, \d+\)", plan_of("score_sequences"))
     assert len(below) == 1 and by_city.count("Sort [") == 1 and "Exchange" not in by_city

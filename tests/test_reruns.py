@@ -60,6 +60,11 @@ def test_a_stopped_ingest_keeps_finished_waves_and_ends_like_an_unbroken_one(spa
     assert stored(spark, out, "quarantine/air_responses").count() == 1
 
 
+def test_too_many_pending_cities_to_broadcast_give_the_same_outcomes(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(ingest, "MAX_BROADCAST_CITIES", 0)
+    assert_same_rows(ingest.resume_air_ingest(spark, odd_dir), defined(odd_dir, "resume_air_ingest"))
+
+
 def test_a_complete_holdout_is_reused(spark, tmp_path):
     def ingest_hours(value):
         response = (1, "甲", hour(0), 200, air_body(datetime(2026, 2, 1), 3, value))
