@@ -7,6 +7,9 @@ from collections.abc import Callable
 
 import numpy as np
 
+# The penalty is an elastic net: mostly the size of a weight, rounded off near zero, and a little of its square.
+_ROUNDING, _RIDGE_SHARE = 0.03, 0.03
+
 
 def logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
@@ -25,7 +28,7 @@ def _thresholds(free: np.ndarray) -> np.ndarray:
 def penalised_loss(
     parameters: np.ndarray, features: np.ndarray, levels: np.ndarray, penalty: float
 ) -> tuple[float, np.ndarray]:
-    """The negative log-likelihood plus a ridge ``penalty``, and its gradient. Weights come before thresholds."""
+    """The negative log-likelihood plus a ``penalty`` on the weights, and its gradient. Weights come before thresholds."""
     weights, free = np.split(parameters, [features.shape[1]])
     bounds = np.concatenate([[-np.inf], _thresholds(free), [np.inf]])
     scores = features @ weights.astype(features.dtype)
@@ -35,8 +38,10 @@ def penalised_loss(
     by_lower, by_upper = logistic(lower) + squeeze, -logistic(-upper) - squeeze
     by_threshold = (np.bincount(levels, by_lower, len(bounds)) + np.bincount(levels + 1, by_upper, len(bounds)))[1:-1]
     by_free = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1.0], np.exp(free[1:])])
-    by_weight = penalty * weights - (by_lower + by_upper).astype(features.dtype) @ features
-    return losses.sum() + penalty * weights @ weights / 2, np.concatenate([by_weight, by_free])
+    sizes = np.hypot(weights, _ROUNDING)
+    cost, pull = sizes.sum() + _RIDGE_SHARE * weights @ weights / 2, weights / sizes + _RIDGE_SHARE * weights
+    by_weight = penalty * pull - (by_lower + by_upper).astype(features.dtype) @ features
+    return losses.sum() + penalty * cost, np.concatenate([by_weight, by_free])
 
 
 def fit_ordinal(features: np.ndarray, levels: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:

@@ -1,13 +1,14 @@
 """Grade documents by ordinal regression on graded ratings.
 
 One set of weights over hashed text features gives a score, and ordered thresholds turn it into a probability for each
-grade. The features are present or absent: a text's words, and the steps that its shares of each symbol, of capitals
-and of repeated words reach. A single telling word thus counts in full, however long the text around it.
+grade. The features are present or absent: a text's words and their stems, and the steps that its shares of each
+symbol, of capitals and of repeated words reach. A telling word thus counts in full, however long the text around it.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,8 @@ from plumecast.llm.ragged import Ragged, offsets_of
 from plumecast.llm.words import AT_PUNCTUATION, map_slices, mix, split_words, text_bytes, word_grams
 from plumecast.session import use_all_cores
 
-# Kinds of byte whose share of a text is measured. Kind 0, for all others, is lower-case and non-ASCII letters.
+_STEM_BYTES = (4, 6)
+# Kinds of character whose share of a text is measured, besides each punctuation mark by itself.
 _KINDS = [string.ascii_uppercase, string.digits, " \t", "\r\n", string.punctuation]
 _SHARE_STEPS = np.array([0.01, 0.02, 0.04, 0.08, 0.12, 0.16, 0.2, 0.25, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])
 # A feature gets a weight only if this many rated texts have it, and if its chi-square against the grades is this high.
@@ -36,21 +38,31 @@ def graded_ratings(labels: DataFrame) -> DataFrame:
 
 def text_features(texts: pa.Array) -> Ragged:
     """The distinct feature hashes of each text."""
-    words = split_words(texts, AT_PUNCTUATION).hashes
+    words = split_words(texts, AT_PUNCTUATION)
+    shares = np.stack([*_byte_shares(texts), *_repeated_shares(words.hashes)], axis=1)
+    rows, measures, steps = np.nonzero(shares[:, :, None] >= _SHARE_STEPS)
+    features = Ragged(offsets_of(np.bincount(rows, minlength=len(texts))), mix(measures * len(_SHARE_STEPS) + steps))
+    for vocabulary in (words.hashes, *map(words.stems, _STEM_BYTES)):
+        features = features.extended(vocabulary)
+    return Ragged(features.offsets, features.values.view(np.int64)).as_sets()
+
+
+def _byte_shares(texts: pa.Array) -> Iterator[np.ndarray]:
     data, offsets = text_bytes(texts)
-    characters = Ragged(offsets, np.frombuffer(data, np.uint8))
-    counts = np.bincount(characters.owners * 256 + characters.values, minlength=256 * len(texts)).reshape(-1, 256)
-    shares = [counts[:, list(kind.encode())].sum(axis=1) / characters.sizes for kind in [*_KINDS, *string.punctuation]]
+    spelled = Ragged(offsets, np.frombuffer(data, np.uint8))
+    counts = np.bincount(spelled.owners * 256 + spelled.values, minlength=256 * len(texts)).reshape(-1, 256)
+    for kind in [*_KINDS, *string.punctuation]:
+        yield counts[:, list(kind.encode())].sum(axis=1) / spelled.sizes
+
+
+def _repeated_shares(words: Ragged) -> Iterator[np.ndarray]:
+    """The share of words that equal the one before, and the shares of pairs and of fours that stood earlier too."""
+    owners, sizes = words.owners, words.sizes
+    doubled = (words.values[1:] == words.values[:-1]) & (owners[1:] == owners[:-1])
+    yield np.bincount(owners[1:][doubled], minlength=len(sizes)) / np.maximum(sizes, 1)
     for width in (2, 4):
         grams = word_grams(words, width)
-        shares.append((grams.sizes - grams.as_sets().sizes) / np.maximum(grams.sizes, 1))
-    reached = np.stack(shares, axis=1)[:, :, None] >= _SHARE_STEPS
-    rows, steps = np.nonzero(reached.reshape(len(texts), len(shares) * len(_SHARE_STEPS)))
-    vocabulary = words.as_sets()
-    return Ragged(
-        vocabulary.offsets + offsets_of(np.bincount(rows, minlength=len(texts))),
-        np.insert(vocabulary.values, vocabulary.offsets[rows], mix(steps + 1)).view(np.int64),
-    )
+        yield (grams.sizes - grams.as_sets().sizes) / np.maximum(grams.sizes, 1)
 
 
 @dataclass(frozen=True)

@@ -55,6 +55,14 @@ class Ragged(NamedTuple):
         sizes = self.offsets[rows + 1] - self.offsets[rows]
         return Ragged(offsets_of(sizes), self.values[ranges(self.offsets[rows], sizes)])
 
+    def extended(self, other: Ragged) -> Ragged:
+        """Each list followed by its counterpart in ``other``."""
+        offsets = self.offsets + other.offsets
+        values = np.empty(offsets[-1], self.values.dtype)
+        values[ranges(offsets[:-1], self.sizes)] = self.values
+        values[ranges(offsets[:-1] + self.sizes, other.sizes)] = other.values
+        return Ragged(offsets, values)
+
     def as_sets(self) -> Ragged:
         """Each list sorted and without repeats."""
         ordered = Ragged(self.offsets, self.values.copy())

@@ -1,69 +1,118 @@
-"""Encode batches of texts with a ``tokenizers`` vocabulary, doing the work for each distinct word only once."""
+"""Encode batches of texts with a ``tokenizers`` vocabulary, remembering the ids of the words already seen."""
 
 from __future__ import annotations
 
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from plumecast.llm.ragged import Ragged, offsets_of
+from plumecast.llm.ragged import Ragged, offsets_of, ranges
+from plumecast.llm.words import text_bytes
 
-# When more words are known, the later half is forgotten. The words met first tend to be the frequent ones.
-MAX_KNOWN_WORDS, MAX_KNOWN_BYTES = 1_500_000, 64 << 20
-_WORDS_PER_TEXT, _TEXTS_PER_CALL = 200, 256
+# 64 MB of slots, each for the last word that fell on it. When the ids fill their room, everything is forgotten.
+SLOT_BITS, MAX_KNOWN_IDS = 21, 8_000_000
+# A slot holds its word in full, so a lookup cannot err. Longer words are encoded every time.
+_KEY_BYTES = 24
+_SLOT = np.dtype([("key", np.uint64, _KEY_BYTES // 8), ("start", np.int32), ("size", np.int32)])
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
+# A word also ends where one of these follows a letter, so that it is known whatever mark comes after it.
+_MARKS = ".,;:!?"
+_SPACE, _LETTER, _MARK, _OTHER = range(4)
+_KINDS = bytes(
+    _SPACE if byte.isspace() else _LETTER if byte.isalpha() else _MARK if byte in _MARKS.encode() else _OTHER
+    for byte in (bytes([value]) for value in range(256))
+)
+_WORDS_PER_TEXT, _TEXTS_PER_CALL = 200, 64
 # Words in all kinds of company, to see whether a tokenizer encodes them regardless of it.
-_TRIAL = "It's 10 o'clock,\tsaid  Ünal.\n\nA b\r\n(c) 4 5 -- ?! ́e \x0b\x0c the end "
+_TRIAL = "It's 10 o'clock,\tsaid  Ünal.\n\nA b; c: d!\r\n(e?) 4 5 -- x.y ?! ́e \x0b\x0c the end... "
 
 
 class Encoder:
-    """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded."""
+    """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
+
+    A tokenizer that marks word ends and drops white space gives a word the same ids anywhere, and is used ``by_word``.
+    Any other is given the whole texts.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        vocabulary = self._tokenizer.get_vocab()
+        self._forget()
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self.by_word = bool(suffix) and np.array_equal(self._plain([_TRIAL]).values, self._plain(_TRIAL.split()).values)
+        trials = [_TRIAL, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())]
+        self.by_word = bool(suffix) and self._word_by_word(pa.array(trials)).to_arrow() == self._whole(trials).to_arrow()
 
     def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each text. Null counts as empty.
-
-        A tokenizer that marks word ends and drops white space gives a word the same ids anywhere, so those are
-        looked up. Any other is given the whole texts.
-        """
-        texts = texts.cast(pa.string()).fill_null("")
-        if not self.by_word:
-            return self._plain(texts.to_pylist())
-        while len(self._words) > MAX_KNOWN_WORDS or self._words.nbytes + self._ids.nbytes > MAX_KNOWN_BYTES:
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._words) // 2]
-        words, known = pc.ascii_split_whitespace(texts), len(self._words)
-        coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, self._new(coded.dictionary[known:])])
-        by_word = Ragged.from_arrow(self._ids.take(coded.indices[known:]))
-        return Ragged(by_word.offsets[offsets_of(words.value_lengths().to_numpy())], by_word.values)
-
-    def _plain(self, texts: list[str]) -> Ragged:
+        """The ids of each text. Null counts as empty."""
+        return self._word_by_word(texts) if self.by_word else self._whole(texts.fill_null("").to_pylist())
+
+    def _forget(self) -> None:
+        self._slots, self._ids = np.zeros(1 << SLOT_BITS, _SLOT), np.empty(0, np.int32)
+
+    def _whole(self, texts: list[str]) -> Ragged:
         sizes, ids = [], [np.empty(0, np.int32)]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            encoded = self._tokenizer.encode_batch_fast(texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False)
+        for at in range(0, len(texts), _TEXTS_PER_CALL):
+            encoded = self._tokenizer.encode_batch_fast(texts[at : at + _TEXTS_PER_CALL], add_special_tokens=False)
             sizes.extend(map(len, encoded))
             ids.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encoded), np.int32))
         return Ragged(offsets_of(sizes), np.concatenate(ids))
 
-    def _new(self, words: pa.Array) -> pa.Array:
+    def _word_by_word(self, texts: pa.Array) -> Ragged:
+        if len(self._ids) > MAX_KNOWN_IDS:
+            self._forget()
+        data, offsets = text_bytes(texts)
+        starts, ends = _word_spans(data)
+        keys = _word_keys(data, starts, ends - starts)
+        slots = _slot_numbers(keys)
+        entries, fits = self._slots.take(slots), ends - starts <= _KEY_BYTES
+        known = np.logical_and.reduce([fits, *(entries["key"][:, part] == key for part, key in enumerate(keys))])
+
+        missing, numbers = np.flatnonzero(~known), {}
+        spans = zip(starts[missing].tolist(), ends[missing].tolist(), strict=True)
+        which = np.array([numbers.setdefault(data[start:end], len(numbers)) for start, end in spans], np.int64)
+        new = self._each([word.decode(errors="replace") for word in numbers])
+        entries["key"][missing] = np.stack([key[missing] for key in keys], axis=1)
+        entries["start"][missing], entries["size"][missing] = len(self._ids) + new.offsets[which], new.sizes[which]
+        self._ids, storable = np.concatenate([self._ids, new.values]), missing[fits[missing]]
+        self._slots[slots[storable]] = entries[storable]
+
+        sizes = entries["size"].astype(np.int64)
+        return Ragged(offsets_of(sizes)[np.searchsorted(starts, offsets)], self._ids[ranges(entries["start"], sizes)])
+
+    def _each(self, words: list[str]) -> Ragged:
         """The ids of each word. Words of letters alone are encoded many to a text, and cut apart at the end marks."""
-        lettered = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
-        simple = words.filter(lettered).to_pylist()
-        texts = [" ".join(simple[start : start + _WORDS_PER_TEXT]) for start in range(0, len(simple), _WORDS_PER_TEXT)]
-        ids = self._plain(texts).values
+        lettered = np.fromiter(map(str.isalpha, words), bool)
+        simple = list(compress(words, lettered))
+        texts = [" ".join(simple[at : at + _WORDS_PER_TEXT]) for at in range(0, len(simple), _WORDS_PER_TEXT)]
+        ids = self._whole(texts).values
         cuts = np.concatenate([[0], np.flatnonzero(self._ends_word[ids]) + 1])
-        cut = Ragged(cuts, ids) if len(cuts) == len(simple) + 1 else self._plain(simple)
-        encoded = pa.concat_arrays([cut.to_arrow(), self._plain(words.filter(~lettered).to_pylist()).to_arrow()])
-        return encoded.take(np.where(lettered, np.cumsum(lettered), len(simple) + np.cumsum(~lettered)) - 1)
+        if len(cuts) != len(simple) + 1:
+            return self._whole(words)
+        rest = self._whole(list(compress(words, ~lettered)))
+        return Ragged(cuts[offsets_of(lettered)], ids).extended(Ragged(rest.offsets[offsets_of(~lettered)], rest.values))
+
+
+def _word_spans(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    kinds = np.frombuffer((b" " + data).translate(_KINDS), np.uint8)
+    inside, cut = kinds != _SPACE, (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
+    return np.flatnonzero((inside[1:] > inside[:-1]) | cut), np.flatnonzero((inside[1:] < inside[:-1]) | cut)
+
+
+def _word_keys(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """The bytes of each word, eight at a time. Each is XOR-ed with a space, so that only padding is zero."""
+    padded = np.frombuffer(data + b" " * _KEY_BYTES, np.uint8) ^ ord(" ")
+    octets = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    return [octets[at:][starts] & _FIRST_BYTES.take(lengths - at, mode="clip") for at in range(0, _KEY_BYTES, 8)]
+
+
+def _slot_numbers(keys: list[np.ndarray]) -> np.ndarray:
+    hashes = np.zeros_like(keys[0])
+    for key in keys:
+        hashes = (hashes ^ hashes >> np.uint64(32) ^ key) * np.uint64(0x9E3779B97F4A7C15)
+    return (hashes >> np.uint64(64 - SLOT_BITS)).view(np.int64)

@@ -65,6 +65,12 @@ class Words(NamedTuple):
     ends: np.ndarray
     hashes: Ragged
 
+    def stems(self, length: int) -> Ragged:
+        """For each text, a hash of the first ``length`` bytes of every word that is longer."""
+        longer = np.flatnonzero(self.ends - self.starts > length)
+        stems = _hash_spans(self.data, self.starts[longer], np.full(len(longer), length))
+        return Ragged(np.searchsorted(longer, self.hashes.offsets), stems)
+
 
 def split_words(texts: pa.Array, folding: bytes) -> Words:
     """Cut ``texts`` into words in one of the ways above."""
