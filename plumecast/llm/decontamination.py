@@ -184,12 +184,14 @@ def _probe(wanted: Sieve, widths: Sequence[int], window: int) -> Column:
 
 def _verified(candidates: DataFrame, prefixes: DataFrame, min_containment: float) -> DataFrame:
     """Lay each window over the place that its prefix shingle implies, and compare the words themselves."""
+    # Spark may evaluate the slice before the positional bounds, so it must be valid for the rows that they drop too.
+    stretch = "slice(split(context, ' +'), greatest(first_word - context_start, 0) + 1, size(window))"
     placed = (
         candidates.join(broadcast_if_small(prefixes, F.size("window")), "shingle")
         .withColumn("first_word", F.col("place") - F.col("offset"))
         .withColumn("last_word", F.col("first_word") + F.size("window") - 1)
         .where("first_word >= 0")
-        .withColumn("stretch", F.expr("slice(split(context, ' +'), first_word - context_start + 1, size(window))"))
+        .withColumn("stretch", F.expr(stretch))
         .where("size(stretch) = size(window)")
     )
     held = F.expr("size(filter(sequence(1, n_shingles), i -> slice(stretch, i, width) = slice(window, i, width)))")

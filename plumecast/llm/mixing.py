@@ -14,8 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumecast.llm.frames import MAX_BROADCAST_ROWS, broadcast_if_small, uniform, unused_name
-from plumecast.session import checkpointed
+from plumecast.llm.frames import MAX_BROADCAST_ROWS, broadcast_if_small, stored, uniform, unused_name
 
 # The weight of a cell that is taken whole goes on rising while its margin asks for more; this keeps it finite.
 _MAX_WEIGHT = 1e9
@@ -135,10 +134,11 @@ def rake(
     tokens = word_count(F.col("text")) if tokens is None else F.nvl(tokens, F.lit(0))
     cell = F.struct(*[margin.value.cast("string").alias(name) for name, margin in margins.items()])
     weighed = docs.select(cell.alias("cell"), tokens.alias("tokens"))
-    cells = checkpointed(weighed.groupBy("cell").agg(F.sum("tokens").alias("tokens")))
+    cells = stored(weighed.groupBy("cell").agg(F.sum("tokens").alias("tokens")))
     n_cells, total = cells.agg(F.count("*"), F.nvl(F.sum("tokens"), F.lit(0))).first()
     fitting = _Fitting(n_cells)
-    cells = fitting.cut(fitting.with_targets(fitting.cut(cells), margins, budget * total).withColumn("weight", F.lit(1.0)))
+    targeted = fitting.with_targets(fitting.gathered(cells), margins, budget * total)
+    cells = fitting.cut(targeted.withColumn("weight", F.lit(1.0)))
     for _ in range(max_sweeps):
         cells = cells.withColumn("before", _probability())
         for name in margins:
@@ -161,8 +161,13 @@ class _Fitting:
 
     n_cells: int
 
+    def gathered(self, cells: DataFrame) -> DataFrame:
+        """As few tasks as the cells need. Where that is one, a sweep has no shuffle."""
+        return cells.coalesce(1 + self.n_cells // _CELLS_PER_TASK)
+
     def cut(self, cells: DataFrame) -> DataFrame:
-        return checkpointed(cells.coalesce(1 + self.n_cells // _CELLS_PER_TASK))
+        """A written table, because a checkpoint keeps the planner's size estimate, which every self-join squares."""
+        return self.gathered(stored(self.gathered(cells)))
 
     def with_targets(self, cells: DataFrame, margins: Mapping[str, Margin], wanted: float) -> DataFrame:
         """Give each cell the tokens wanted for its value of each margin."""

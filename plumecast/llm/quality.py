@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from plumecast.llm.frames import stored, unused_name
 from plumecast.llm.ordinal import fit_ordinal, tail_probabilities
-from plumecast.llm.ragged import Ragged, offsets_of
+from plumecast.llm.ragged import Ragged, offsets_of, ranges
 from plumecast.llm.words import AT_PUNCTUATION, map_slices, mix, split_words, text_bytes, word_grams
 from plumecast.session import use_all_cores
 
 _STEM_BYTES = (4, 6)
+_STRETCH_WORDS = 100
 # Kinds of character whose share of a text is measured, besides each punctuation mark by itself.
 _KINDS = [string.ascii_uppercase, string.digits, " \t", "\r\n", string.punctuation]
 _SHARE_STEPS = np.array([0.01, 0.02, 0.04, 0.08, 0.12, 0.16, 0.2, 0.25, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])
@@ -56,12 +57,16 @@ def _byte_shares(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _repeated_shares(words: Ragged) -> Iterator[np.ndarray]:
-    """The share of words that equal the one before, and the shares of pairs and of fours that stood earlier too."""
+    """The shares of words that equal the one before, of pairs that stood shortly before, and of sixes that ever did.
+
+    Any long text repeats most of its pairs somewhere, so those count only within a stretch.
+    """
     owners, sizes = words.owners, words.sizes
     doubled = (words.values[1:] == words.values[:-1]) & (owners[1:] == owners[:-1])
     yield np.bincount(owners[1:][doubled], minlength=len(sizes)) / np.maximum(sizes, 1)
-    for width in (2, 4):
-        grams = word_grams(words, width)
+    pairs = word_grams(words, 2)
+    stretches = (ranges(0, pairs.sizes) // _STRETCH_WORDS).astype(np.uint64)
+    for grams in (Ragged(pairs.offsets, pairs.values + stretches), word_grams(words, 6)):
         yield (grams.sizes - grams.as_sets().sizes) / np.maximum(grams.sizes, 1)
 
 
