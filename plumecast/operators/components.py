@@ -5,23 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumecast.session import checkpointed
+from plumecast.session import materialized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``a``-``b``, every ``node`` that is not the smallest of its component, with that one as ``root``.
 
     Long chains shrink by a factor in every pass. A node's neighbours are only ever aggregated, never collected,
-    so a hub is no burden.
+    and every join has written tables on both sides, so that Spark can split the links of a hub among tasks.
     """
-    links = checkpointed(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    links = materialized(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
     while not _only_stars(links):
-        links = checkpointed(_small_star(_large_star(links)))
+        links = materialized(_small_star(materialized(_large_star(links))))
     return links
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+    return materialized(links.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -34,7 +34,9 @@ def snapshot(located: DataFrame, current: DataFrame) -> DataFrame:
 
 def dropped_cities(located: DataFrame, observed: DataFrame) -> DataFrame:
     """The cities that a snapshot lacks, with the ``step`` that failed: ``location`` or ``observation``."""
-    missing = located.join(observed.select("location_id"), "location_id", "left_anti")
+    # Cities without a location all have the same null key, and so stay out of the join.
+    unobserved = located.where("location_id IS NOT NULL").join(observed, "location_id", "left_anti")
+    missing = unobserved.unionByName(located.where("location_id IS NULL"))
     return missing.selectExpr("city", "location_id", "if(location_id IS NULL, 'location', 'observation') AS step")
 
 

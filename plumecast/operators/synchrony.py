@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from plumecast.operators.components import connected_components
-from plumecast.session import checkpointed
+from plumecast.session import materialized
 
 BLOCK_CITIES = 256
 MIN_COMMON_DAYS = 30
@@ -24,7 +24,7 @@ MIN_COMMON_DAYS = 30
 def _tiles(days: DataFrame, cities: DataFrame, block_cities: int) -> GroupedData:
     """One group per province and two of its blocks, with one row for the series of each of their cities."""
     blocks = cities.groupBy("province").agg(F.expr(f"ceil(count(*) / {block_cities}) AS blocks"))
-    members = cities.join(blocks, "province").withColumn("block", F.expr("pmod(xxhash64(city), blocks)"))
+    members = cities.join(materialized(blocks), "province").withColumn("block", F.expr("pmod(xxhash64(city), blocks)"))
     points = days.groupBy("city").agg(F.expr("collect_list(struct(unix_date(obs_date) AS day, aqi)) AS points"))
     series = points.selectExpr("city", "points.day AS days", "points.aqi AS values")
     copies = series.join(members, "city").selectExpr(
@@ -132,10 +132,10 @@ def airshed_groups(
         reached = _smallest_reachable(ordinal, one, other)
         return pa.table({"a": ordinal, "b": reached, "links": links}).filter(links > 0)
 
-    linked = checkpointed(_tiles(days, cities, block_cities).applyInArrow(link, "a bigint, b bigint, links bigint"))
+    linked = materialized(_tiles(days, cities, block_cities).applyInArrow(link, "a bigint, b bigint, links bigint"))
     degrees = linked.groupBy(F.col("a").alias("ordinal")).agg(F.sum("links").alias("links"))
     roots = connected_components(linked).withColumnRenamed("node", "ordinal")
     members = cities.join(roots, "ordinal", "left").selectExpr("city", "ordinal", "coalesce(root, ordinal) AS root")
     groups = members.groupBy("root").agg(F.expr("min_by(city, ordinal) AS group_city"), F.expr("count(*) AS size"))
-    grouped = members.join(degrees, "ordinal", "left").join(groups, "root")
+    grouped = members.join(degrees, "ordinal", "left").join(materialized(groups), "root")
     return grouped.selectExpr("city", "group_city", "size AS group_size", "coalesce(links, 0) AS links")

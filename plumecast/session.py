@@ -42,7 +42,7 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
 
 
 def _on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,6 +72,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as a table to the shared folder and read them from there.
+
+    Unlike a checkpoint, the table has its true size and no partitioning. So Spark broadcasts it only if it is small,
+    can otherwise split the hot keys of a join with it, and does not compound its estimates in a loop of joins.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions use them."""
