@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumecast.session import shared_folder
+from plumecast.session import materialized
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -21,15 +20,13 @@ def stored(rows: DataFrame) -> DataFrame:
     Nothing can depend on the shuffles behind the written table, so Spark is told to release them at once. An
     iterative job then needs the disk of one step, not that of all its steps.
     """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, True)
     try:
-        rows.write.parquet(path)
+        return materialized(rows)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def broadcast_if_small(rows: DataFrame, weight: Column | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ def text_of_grade(grade, seed, length=80):
     """Junk and insults that are made up for the test."""
     if grade == 0:
         return "### ".join(words(length, seed)) if seed % 2 else " ".join(words(1, seed) * length)
-    return f"{prose(length, seed)} {'blockhead' if grade == 1 else ''} {prose(9, -seed)}"
+    return f"{prose(length, seed)} {'blockhead' if grade == 1 else ''} {prose(9, seed + 5000)}"
 
 
 @pytest.fixture(scope="module")
