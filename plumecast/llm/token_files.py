@@ -1,8 +1,9 @@
 """Write documents as token ids to ORC files, and read them back.
 
-The files hold consecutive ranges of ``doc_id``, a row for each document. ORC stores the ids with integer run-length
-encoding in stripes that tasks read side by side. Each stripe has a row index and Bloom filters on ``doc_id``, so a
-filter on ids skips files, stripes and row groups by their metadata alone.
+The files in the subfolder ``ids`` hold consecutive ranges of ``doc_id``, a row for each document. ORC stores the ids
+with integer run-length encoding in stripes that tasks read side by side. Each stripe has a row index and Bloom filters
+on ``doc_id``, so a filter on ids skips files, stripes and row groups by their metadata alone. The subfolder ``shards``
+says how many ids come before each file. It is written last, so an export that was cut short cannot be read.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from plumecast.llm.words import text_slices
 
 # ``shard`` numbers the files in order, and ``shard_start`` counts the ids before a document within its file.
 SCHEMA = "doc_id bigint, shard int, shard_start bigint, n_tokens bigint, token_ids array<int>"
+SHARDS_SCHEMA = "shard int, before bigint"
 
 
 def write_token_files(
@@ -78,17 +80,22 @@ def write_token_files(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
-    ordered.mapInArrow(encode, SCHEMA).write.options(**options).orc(path)
+    ordered.mapInArrow(encode, SCHEMA).write.options(**options).orc(f"{path}/ids")
+    _shard_offsets(docs.sparkSession.read.schema(SCHEMA).orc(f"{path}/ids")).write.orc(f"{path}/shards")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``token_ids`` of every document."""
-    rows = spark.read.schema(SCHEMA).orc(path)
+def _shard_offsets(rows: DataFrame) -> DataFrame:
+    """A row for each file. Spark writes a sorted table to no more files than it has shuffle partitions."""
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     totals = rows.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
-    # A row for each file, and Spark writes a sorted table to no more files than it has shuffle partitions.
-    before = F.broadcast(totals.select("shard", F.nvl(F.sum("total").over(earlier), F.lit(0)).alias("before")))
-    return rows.join(before, "shard").selectExpr("doc_id", "before + shard_start AS start", "n_tokens", "token_ids")
+    return totals.select("shard", F.nvl(F.sum("total").over(earlier), F.lit(0)).alias("before"))
+
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``token_ids`` of every document."""
+    shards = F.broadcast(spark.read.schema(SHARDS_SCHEMA).orc(f"{path}/shards"))
+    placed = spark.read.schema(SCHEMA).orc(f"{path}/ids").join(shards, "shard")
+    return placed.selectExpr("doc_id", "before + shard_start AS start", "n_tokens", "token_ids")
 
 
 def ids_crc32(token_ids: Column | str) -> Column:

@@ -57,7 +57,7 @@ def test_odd_rows_come_back_whole_and_in_order(spark, tmp_path, ids_of, uncoales
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows]
     assert sorted(row.token_ids for row in found) == sorted(ids_of(text) for _, text in rows)
     assert [row.start + row.n_tokens for row in found] == list(accumulate(len(row.token_ids) for row in found))
-    files = [orc.read_table(file)["token_ids"].to_pylist() for file in sorted(Path(tmp_path, "a").glob("*.orc"))]
+    files = [orc.read_table(file)["token_ids"].to_pylist() for file in sorted(Path(tmp_path, "a/ids").glob("*.orc"))]
     assert len(files) > 1 and sum(files, []) == [row.token_ids for row in found]
 
     write_token_files(documents(spark, []), f"{tmp_path}/b", vocabulary(), end_id=1)
@@ -67,13 +67,14 @@ def test_odd_rows_come_back_whole_and_in_order(spark, tmp_path, ids_of, uncoales
 def test_stripes_are_read_in_parallel_and_skipped_by_their_metadata(spark, tmp_path):
     docs = spark.range(0, 40_000, 2, 1).selectExpr("id AS doc_id", "sha2(string(id), 512) AS text")
     write_token_files(docs, f"{tmp_path}/t", vocabulary(), end_id=1, stripe_bytes=256 << 10, compression="none")
-    files = [orc.ORCFile(file) for file in Path(tmp_path, "t").glob("*.orc")]
+    files = [orc.ORCFile(file) for file in Path(tmp_path, "t/ids").glob("*.orc")]
     assert sum(file.nstripes for file in files) > 2 * len(files) and files[0].row_index_stride == 1000
     assert sum(file.file_length for file in files) < 2.5 * read_token_files(spark, f"{tmp_path}/t").groupBy().sum("n_tokens").first()[0]
 
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 256 << 10)
-    rows = session.read.orc(f"{tmp_path}/t")
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = read_token_files(session, f"{tmp_path}/t")
     assert rows.selectExpr("spark_partition_id()").distinct().count() > 2 * len(files)
 
     def rows_found_and_scanned(doc_id):
@@ -83,7 +84,8 @@ def test_stripes_are_read_in_parallel_and_skipped_by_their_metadata(spark, tmp_p
 
     # An odd id lies within the range of a row group, so only the Bloom filter can rule it out.
     assert rows_found_and_scanned(1001) == (0, 0) and rows_found_and_scanned(1000) == (1, 1000)
-    assert "EqualTo(doc_id,1000)" in plan_of(read_token_files(spark, f"{tmp_path}/t").where("doc_id = 1000"))
+    lookup = plan_of(read_token_files(spark, f"{tmp_path}/t").where("doc_id = 1000"))
+    assert "EqualTo(doc_id,1000)" in lookup and "Aggregate" not in lookup
 
 
 def test_the_samples_manifest(spark, sample_dir, ids_of):
