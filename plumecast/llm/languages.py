@@ -17,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumecast.llm.frames import broadcast_if_small, stored
+from plumecast.llm.frames import broadcast_if_small, stored, uniform
 from plumecast.llm.ordinal import logistic
-from plumecast.llm.words import AT_NON_LETTERS, SPACE, map_slices, text_bytes, text_slices
-from plumecast.session import small_frame
+from plumecast.llm.ragged import Ragged, offsets_of
+from plumecast.llm.words import AT_NON_LETTERS, SPACE, map_slices, text_bytes
+from plumecast.session import small_frame, use_all_cores
 
 UNDETERMINED = "und"
 
@@ -67,13 +68,19 @@ def gram_vectors(texts: pa.Array) -> np.ndarray:
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
-def train_machine(texts: pa.Array, signs: np.ndarray, cost: float, max_epochs: int = 50) -> np.ndarray:
+def _sparse_vectors(texts: pa.Array) -> pa.Array:
+    """The ``places`` and ``values`` of what is not zero in each text's vector, with a last entry of 1 for the bias."""
+    vectors = np.pad(gram_vectors(texts), [(0, 0), (0, 1)], constant_values=1)
+    rows, places = np.nonzero(vectors)
+    offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
+    lists = [Ragged(offsets, each).to_arrow() for each in (places.astype(np.int32), vectors[rows, places])]
+    return pa.StructArray.from_arrays(lists, ["places", "values"])
+
+
+def train_machine(
+    examples: Sequence[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, cost: float, max_epochs: int = 50
+) -> np.ndarray:
     """The weights, and last the bias, of a hinge-loss machine, by dual coordinate descent (Hsieh et al., 2008)."""
-    examples = []
-    for rows in text_slices(texts, row_bytes=_FEATURES // 2):
-        for vector in np.pad(gram_vectors(texts[rows]), [(0, 0), (0, 1)], constant_values=1):
-            present = np.flatnonzero(vector)
-            examples.append((present, vector[present]))
     # Errors on the smaller side cost more, so that both sides weigh the same.
     limits = cost * len(signs) / (len(signs) + signs * signs.sum())
     weights, duals, shuffler = np.zeros(_FEATURES + 1), np.zeros(len(signs)), np.random.default_rng(0)
@@ -174,12 +181,23 @@ class LanguageModel:
 
 
 def _sample(docs: DataFrame, per_language: int) -> DataFrame:
-    """Distinct texts of each language, numbered by ``draw``. They are drawn by hash, so no other text is shuffled."""
-    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
-    hashed = usable.select("lang", "text", F.xxhash64("text").alias("hash"))
-    draw = F.dense_rank().over(Window.partitionBy("lang").orderBy("hash"))
-    drawn = stored(hashed.select("lang", "hash", draw.alias("draw")).where(F.col("draw") <= per_language).distinct())
-    return hashed.join(broadcast_if_small(drawn), ["lang", "hash"]).select("lang", "draw", "text").distinct()
+    """The vectors of random distinct texts of each language, numbered by ``draw``.
+
+    Each task lets a text pass with a probability that leaves about one and a half times the texts wanted, so only
+    those are shuffled, however large a language is. A vector has a bounded size, however long its text is.
+    """
+
+    @F.arrow_udf("places array<int>, values array<float>")
+    def vector(texts: pa.Array) -> pa.Array:
+        return map_slices(_sparse_vectors, texts, row_bytes=_FEATURES // 2)
+
+    usable = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
+    sizes = stored(usable.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("size")))
+    lots = usable.withColumn("lot", uniform("text")).join(broadcast_if_small(sizes), "lang")
+    passed = use_all_cores(stored(lots.where(F.expr("lot * size") < 1.5 * per_language + 20).distinct()))
+    vectors = passed.select("lang", "lot", vector("text").alias("vector"))
+    draw = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
+    return vectors.select("lang", draw.alias("draw"), "vector.*").where(F.col("draw") <= per_language)
 
 
 def _train_machines(
@@ -189,7 +207,8 @@ def _train_machines(
 
     def train(examples: pa.Table) -> pa.Table:
         examples = examples.sort_by([("draw", "ascending"), ("lang", "ascending")])
-        weights = train_machine(examples["text"].combine_chunks(), examples["sign"].to_numpy(), cost)
+        vectors = zip(*[Ragged.from_arrow(examples[part]).lists() for part in ("places", "values")], strict=True)
+        weights = train_machine(list(vectors), examples["sign"].to_numpy(), cost)
         return pa.table({"machine": examples["machine"][:1], "weights": [weights]})
 
     entries = [
