@@ -22,6 +22,8 @@ from plumecast.sources.store import Store
 from plumecast.sources.tables import has_table, read_table
 
 CURRENT, CANDIDATE = "current", "candidate"
+# The name for weights that had nothing to learn from, so that no job takes them for a trained model.
+UNTRAINED = "untrained"
 
 _TABLES = ("model_weights", "model_scalers")
 _SAVED_MODEL = (

@@ -9,7 +9,7 @@ import pytest
 from plumecast.columns import FEATURES
 from plumecast.model.learner import Learner
 from plumecast.model.network import Architecture, Dropout, ForwardPass, cut_windows
-from plumecast.model.settings import COMPACT, CROSS_VALIDATION, FULL, best_epoch
+from plumecast.model.settings import COMPACT, COMPACT_CROSS_VALIDATION, CROSS_VALIDATION, FULL, best_epoch
 from tests import by_hand
 
 
@@ -94,10 +94,14 @@ def test_stopping_needs_strict_improvement():
     assert best_epoch(losses) == 2
 
 
-def test_enough_updates_end_training_early():
-    assert [COMPACT.is_finished([0.5], updates) for updates in (149, 150)] == [False, True]
-    assert not FULL.is_finished([0.5], 10**9)
+def test_shards_are_added_only_to_keep_each_small():
+    assert [FULL.shard_count(rows) for rows in (0, 2000, 10**4, 10**6, 10**9)] == [8, 8, 8, 8, 4000]
 
 
-def test_shards_grow_with_the_data_so_that_each_stays_small():
-    assert [FULL.shard_count(rows, rows * 4 // 5) for rows in (0, 2000, 10**4, 10**6, 10**9)] == [1, 2, 8, 8, 4000]
+def test_shards_are_averaged_after_a_bounded_number_of_batches():
+    assert [FULL.legs(sequences, 8) for sequences in (1, 8 * 32 * 512, 8 * 32 * 512 + 1, 1_600_000)] == [1, 1, 2, 13]
+
+
+@pytest.mark.parametrize("settings", [COMPACT, COMPACT_CROSS_VALIDATION])
+def test_the_compact_runs_can_stop_early(settings):
+    assert settings.is_finished([0.5] * (settings.max_epochs - 2))
