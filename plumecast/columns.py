@@ -12,6 +12,8 @@ OBSERVATION = ("pub_time", "aqi", "category", "primary_pollutant", *POLLUTANTS)
 
 LAGS = (1, 2, 3, 4, 5, 6, 7)
 ROLLING_SIZES = (3, 7)
+# How many earlier rows a row's features depend on.
+LOOK_BACK_ROWS = max(*LAGS, *ROLLING_SIZES)
 
 # The forecaster's inputs, in the order in which it reads them. Only the measures are scaled.
 MEASURES = (*AIR, *WEATHER)

@@ -28,17 +28,11 @@ def _places(names: tuple[str, ...]) -> list[int]:
     return [FEATURES.index(name) for name in names]
 
 
-def forecast_next_day(indexed: DataFrame, model: Forecaster) -> DataFrame:
+def forecast_next_day(indexed: DataFrame, model: Forecaster, *keep: str) -> DataFrame:
     """For every city with a full window, the ``predicted`` next day and the same truncated as ``forecast``."""
-    scored = score_sequences(indexed, model, keep=("city", "obs_date", "observed_aqi", "sequences"), **_last_window())
-    return scored.selectExpr(
-        "city",
-        f"bigint(sequences + {model.steps}) AS days",
-        "observed_aqi AS last_aqi",
-        "date_add(obs_date, 1) AS forecast_date",
-        "predicted",
-        "int(predicted) AS forecast",
-    )
+    scored = score_sequences(indexed, model, keep=("city", "obs_date", *keep), **_last_window())
+    day, forecast = "date_add(obs_date, 1) AS forecast_date", "int(predicted) AS forecast"
+    return scored.selectExpr("city", day, "predicted", forecast, *keep)
 
 
 def forecast_bundle(forecasts: DataFrame, days: DataFrame, value: str = "aqi") -> DataFrame:
@@ -51,7 +45,8 @@ def history_with_forecast(days: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The points of every forecast city's history, numbered from 0, followed by its forecast."""
     series = days.groupBy("city").agg(F.expr("sort_array(collect_list(struct(obs_date, aqi))) AS history"))
     points = "array_append(history, struct(forecast_date AS obs_date, forecast AS aqi))"
-    numbered = forecasts.join(series, "city").selectExpr("city", "days", f"posexplode({points}) AS (point_no, point)")
+    joined = forecasts.join(series, "city")
+    numbered = joined.selectExpr("city", "size(history) AS days", f"posexplode({points}) AS (point_no, point)")
     kind = "if(point_no = days, 'forecast', 'history') AS kind"
     return numbered.selectExpr("city", "point_no", "point.obs_date", kind, "point.aqi")
 

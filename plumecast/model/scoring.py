@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from plumecast.columns import DAY_KEY, MEASURES
 from plumecast.functions.dates import season
 from plumecast.model.forecaster import Forecaster
 from plumecast.model.network import ForwardPass, cut_windows
-from plumecast.operators.features import assemble_features, build_features
+from plumecast.operators.features import assemble_features, build_features, recent_features
 from plumecast.operators.scaling import invert_scaler
 from plumecast.operators.sequences import FoldPlan, index_sequences
 from plumecast.operators.series import by_city
@@ -47,6 +48,11 @@ def model_inputs(panel: DataFrame, model: Forecaster) -> DataFrame:
     return index_sequences(build_features(panel, model.scaler), model.steps)
 
 
+def serving_inputs(panel: DataFrame, model: Forecaster) -> DataFrame:
+    """``model_inputs`` for each city's last window alone, with the ``history`` of its index."""
+    return index_sequences(recent_features(panel, model.scaler, model.steps), model.steps)
+
+
 def map_windows(
     indexed: DataFrame,
     features: Sequence[str],
@@ -108,6 +114,25 @@ def score_sequences(
     return _with_predictions(map_windows(indexed, model.features, model.steps, predict, keep, start, stop), model)
 
 
+def score_side_by_side(panel: DataFrame, models: Mapping[str, Forecaster]) -> DataFrame:
+    """The targets that all ``models`` can predict, with a column of predictions named after each, in one pass."""
+    rows, inputs, readers = panel.withColumn("raw", F.struct(*MEASURES)), [], []
+    for name, model in models.items():
+        own = {f"{name}_{feature}": F.col(feature) for feature in model.features}
+        features = build_features(rows, model.scaler, keep=["raw", *inputs]).withColumns(own)
+        readers.append((model.tensors, model.steps, slice(len(inputs), len(inputs) + len(own))))
+        inputs += own
+        rows = features.select(*DAY_KEY, "observed_aqi", "raw", "raw.*", *inputs)
+
+    def predict(windows: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
+        return np.array([ForwardPass(tensors, windows[-steps:, places]).output for tensors, steps, places in readers])
+
+    longest = max(model.steps for model in models.values())
+    scored = map_windows(index_sequences(rows, longest), inputs, longest, predict, TARGET)
+    outputs = [invert_scaler(F.col("outputs")[at], models[name].aqi_scale).alias(name) for at, name in enumerate(models)]
+    return scored.select(*TARGET, *outputs)
+
+
 def score_folds(indexed: DataFrame, models: Mapping[int, Forecaster], plan: FoldPlan) -> DataFrame:
     """Every fold's validation targets under that fold's model, in one pass. The models differ in weights only."""
     tensors, shared = {fold: model.tensors for fold, model in models.items()}, next(iter(models.values()))

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumecast.columns import CALENDAR, DAY_KEY, FEATURES, LAGS, MEASURES, ROLLING_SIZES
+from plumecast.columns import CALENDAR, DAY_KEY, FEATURES, LAGS, LOOK_BACK_ROWS, MEASURES, ROLLING_SIZES
 from plumecast.functions.dates import calendar_columns
 from plumecast.functions.stats import pearson
 from plumecast.operators.running import in_slices, with_running_totals
 from plumecast.operators.scaling import Scaler, apply_scaler, fit_scaler
-from plumecast.operators.series import in_time_order
+from plumecast.operators.series import in_time_order, recent_rows, whole_series
 from plumecast.periods import Period
 from plumecast.session import small_frame
 from plumecast.sources.tables import require_columns
@@ -51,16 +51,23 @@ def assemble_features(columns: Sequence[str] = FEATURES, element: str = "double"
     return F.expr(f"cast(array({', '.join(columns)}) AS array<{element}>)")
 
 
-def build_features(panel: DataFrame, scaler: Scaler | None = None) -> DataFrame:
+def build_features(panel: DataFrame, scaler: Scaler | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """The 23 features of each panel row, none of them null, and its unscaled index as ``observed_aqi``.
 
-    Without a ``scaler``, one is fitted on the panel's training rows.
+    Without a ``scaler``, one is fitted on the panel's training rows. The columns ``keep`` are passed on.
     """
     require_columns(panel, (*DAY_KEY, *MEASURES), "the panel")
     scaler = scaler or fit_scaler(panel)
     scaled = apply_scaler(panel.withColumn("observed_aqi", F.col("aqi")), {name: scaler[name] for name in MEASURES})
     filled = fill_zero(trailing_means(lag_features(scaled)), [name for name in FEATURES if name not in CALENDAR])
-    return calendar_features(filled).selectExpr(*DAY_KEY, *FEATURES, "observed_aqi")
+    return calendar_features(filled).selectExpr(*DAY_KEY, *FEATURES, "observed_aqi", *keep)
+
+
+def recent_features(panel: DataFrame, scaler: Scaler, steps: int) -> DataFrame:
+    """The features of each city's last ``steps`` rows, and its ``history``. Only the rows that those need are used."""
+    features = build_features(recent_rows(panel, steps + LOOK_BACK_ROWS), scaler, keep=["history"])
+    later_rows = F.count("*").over(whole_series()) - F.row_number().over(in_time_order())
+    return features.withColumn("later_rows", later_rows).where(F.col("later_rows") < steps).drop("later_rows")
 
 
 def changed_features(new: DataFrame, old: DataFrame, tolerance: float = 1e-9) -> DataFrame:

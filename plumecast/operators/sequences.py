@@ -51,23 +51,22 @@ def split_sequences(indexed: DataFrame, share: float = TRAIN_SHARE) -> DataFrame
     return indexed.withColumn("split", sequence_split(share))
 
 
-def _with_windows(features: DataFrame, steps: int) -> DataFrame:
+def sliding_sequences(features: DataFrame, steps: int = WINDOW_ROWS) -> DataFrame:
+    """Every sequence written out, for use by other tools: its rows as ``x``, oldest first, and its target ``y``."""
     order, vector = in_time_order(), F.col("vector")
     window = [F.lag(vector, back).over(order) for back in range(steps - 1, -1, -1)]
     indexed = index_sequences(features.withColumn("vector", assemble_features()), steps)
-    return indexed.withColumns({"first_date": F.lag("obs_date", steps - 1).over(order), "x": F.array(*window)})
-
-
-def sliding_sequences(features: DataFrame, steps: int = WINDOW_ROWS) -> DataFrame:
-    """Every sequence written out, for use by other tools: its rows as ``x``, oldest first, and its target ``y``."""
-    sequences = split_sequences(_with_windows(features, steps)).where("split IS NOT NULL")
+    windows = indexed.withColumns({"first_date": F.lag("obs_date", steps - 1).over(order), "x": F.array(*window)})
+    sequences = split_sequences(windows).where("split IS NOT NULL")
     return sequences.select("city", "seq_idx", "first_date", "target_date", "split", "x", "y")
 
 
 def latest_window(features: DataFrame, steps: int = WINDOW_ROWS) -> DataFrame:
     """The input of each city's next forecast written out: its last ``steps`` rows, the final one included."""
-    last = _with_windows(features, steps).where("seq_idx >= 0 AND seq_idx = sequences")
-    return last.selectExpr("city", "first_date", "obs_date AS last_date", "x")
+    rows = F.sort_array(F.collect_list(F.struct("obs_date", assemble_features().alias("vector"))))
+    last = features.groupBy("city").agg(F.slice(rows, -steps, steps).alias("rows")).where(F.size("rows") == steps)
+    dates = ["rows[0].obs_date AS first_date", f"rows[{steps - 1}].obs_date AS last_date"]
+    return last.selectExpr("city", *dates, "rows.vector AS x")
 
 
 @dataclass(frozen=True)

@@ -37,6 +37,11 @@ def by_city(days: DataFrame) -> DataFrame:
     return days.repartition(key_partitions(days.sparkSession), "city")
 
 
+def in_series_order(days: DataFrame) -> DataFrame:
+    """Arrange days for writing: each city's lie together, oldest first."""
+    return by_city(days).sortWithinPartitions(*DAY_KEY)
+
+
 def with_finite_values(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinities into null, so that there is only one kind of missing value."""
     return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
@@ -97,3 +102,10 @@ def collect_history(days: DataFrame, value: str = "aqi") -> DataFrame:
     """Each city's values as one array, oldest first."""
     history = F.expr(f"sort_array(collect_list(struct(obs_date, {value}))).{value} AS history")
     return days.groupBy("city").agg(history)
+
+
+def recent_rows(days: DataFrame, count: int) -> DataFrame:
+    """Each city's last ``count`` rows, with the ``history`` of its index over all its rows, oldest first."""
+    values = [name for name in days.columns if name not in DAY_KEY]
+    series = days.groupBy("city").agg(F.sort_array(F.collect_list(F.struct("obs_date", *values))).alias("rows"))
+    return series.selectExpr("city", "rows.aqi AS history", f"inline(slice(rows, -least(size(rows), {count}), {count}))")

@@ -93,8 +93,8 @@ def compare_models(
 ) -> DataFrame:
     """Compare two saved models city by city on the holdout, to decide on a replacement."""
     holdout = isolated_panel(spark, data_dir, period)
-    models = run_together(spark, *[partial(load_model, spark, data_dir, name) for name in (current, candidate)])
-    return metrics.head_to_head(*[_score_panel(holdout, forecaster) for forecaster in models])
+    old, new = run_together(spark, *[partial(load_model, spark, data_dir, name) for name in (current, candidate)])
+    return metrics.head_to_head(scoring.score_side_by_side(holdout, {"current": old, "candidate": new}))
 
 
 def feature_ablation(spark: SparkSession, data_dir: str, period: Period = HOLDOUT, model: str = CURRENT) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumecast.model import forecasting
 from plumecast.model.forecaster import CURRENT, Forecaster, load_model
-from plumecast.model.scoring import model_inputs
+from plumecast.model.scoring import model_inputs, serving_inputs
 from plumecast.plans.inputs import air_days, whole_panel
 from plumecast.session import output_folder
-from plumecast.sources.exports import write_json_map, write_table
-from plumecast.sources.store import Store, by_value
+from plumecast.sources.exports import write_json_map, write_json_table, write_table
+from plumecast.sources.store import Store
 from plumecast.sources.tables import read_table
 
 
@@ -20,6 +20,11 @@ def whole_series_for(spark: SparkSession, data_dir: str, model: str) -> tuple[Da
     return model_inputs(whole_panel(spark, data_dir), forecaster), forecaster
 
 
+def _last_windows_for(spark: SparkSession, data_dir: str, model: str) -> tuple[DataFrame, Forecaster]:
+    forecaster = load_model(spark, data_dir, model)
+    return serving_inputs(whole_panel(spark, data_dir), forecaster), forecaster
+
+
 def write_bundle(bundle: DataFrame, output_dir: str) -> DataFrame:
     """Save forecasts with their histories, and as JSON that maps each city to its forecast."""
     saved = write_table(bundle, f"{output_dir}/forecast_bundle").read()
@@ -28,19 +33,16 @@ def write_bundle(bundle: DataFrame, output_dir: str) -> DataFrame:
 
 
 def write_map(cities: DataFrame, bundle_dir: str, output_dir: str) -> DataFrame:
-    """Turn the bundle saved in ``bundle_dir`` into a folder of JSON records per province, in ordinal order."""
-    spark = cities.sparkSession
-    points = forecasting.forecast_map(Store(spark, f"{bundle_dir}/forecast_bundle").read(), cities)
-    store = Store(spark, f"{output_dir}/forecast_map", by_value("province"), order=["ordinal"], file_format="json")
-    return store.replace(points).read()
+    """Turn the bundle saved in ``bundle_dir`` into one folder of JSON records, sorted by province and ordinal."""
+    points = forecasting.forecast_map(Store(cities.sparkSession, f"{bundle_dir}/forecast_bundle").read(), cities)
+    return write_json_table(points, f"{output_dir}/forecast_map", order=["province", "ordinal"]).read()
 
 
 def forecast_next_day(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = CURRENT
 ) -> DataFrame:
     """Forecast every city's index for the day after its last row, and save it bundled with its history."""
-    forecasts = forecasting.forecast_next_day(*whole_series_for(spark, data_dir, model))
-    bundle = forecasting.forecast_bundle(forecasts, air_days(spark, data_dir))
+    bundle = forecasting.forecast_next_day(*_last_windows_for(spark, data_dir, model), "history")
     return write_bundle(bundle, output_folder(spark, output_dir))
 
 
@@ -63,13 +65,13 @@ def publish_forecast_map(
 
 def history_with_forecast(spark: SparkSession, data_dir: str, model: str = CURRENT) -> DataFrame:
     """Give each city's whole index history with the forecast appended as its next point."""
-    forecasts = forecasting.forecast_next_day(*whole_series_for(spark, data_dir, model))
+    forecasts = forecasting.forecast_next_day(*_last_windows_for(spark, data_dir, model))
     return forecasting.history_with_forecast(air_days(spark, data_dir), forecasts)
 
 
 def forecast_week_ahead(spark: SparkSession, data_dir: str, model: str = CURRENT, days: int = 7) -> DataFrame:
     """Extend the next-day forecast to several days by feeding each prediction back as the next input."""
-    return forecasting.forecast_days_ahead(*whole_series_for(spark, data_dir, model), days)
+    return forecasting.forecast_days_ahead(*_last_windows_for(spark, data_dir, model), days)
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str, model: str = CURRENT, coverage: float = 0.9) -> DataFrame:
@@ -79,4 +81,4 @@ def forecast_intervals(spark: SparkSession, data_dir: str, model: str = CURRENT,
 
 def forecast_attention(spark: SparkSession, data_dir: str, model: str = CURRENT) -> DataFrame:
     """Show which of its last days each city's forecast rests on, and the summary that the model makes of them."""
-    return forecasting.forecast_attention(*whole_series_for(spark, data_dir, model))
+    return forecasting.forecast_attention(*_last_windows_for(spark, data_dir, model))

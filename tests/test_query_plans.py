@@ -6,7 +6,8 @@ import re
 import pytest
 
 from plumecast.jobs import JOBS
-from plumecast.sources.tables import read_table
+from plumecast.plans import forecast
+from plumecast.sources.tables import SCHEMAS, read_table
 
 READ_ONLY_JOBS = [name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters]
 
@@ -26,10 +27,11 @@ def plan_of(spark, odd_dir, capsys):
 
 
 def unreduced_shuffles(plan):
-    """The stages that shuffle the raw rows of a table by key. The list of cities has no repeats and is exempt."""
+    """The stages that shuffle the raw rows of an input table by key. The list of cities has no repeats and is exempt."""
     stages = [stage for stage in plan.split("Exchange ") if stage.startswith("hash") and "FileScan" in stage]
     steps_and_scans = [re.match(r"(?s)(.*?)FileScan([^\n]*)", stage).groups() for stage in stages]
-    return [scan for steps, scan in steps_and_scans if "Aggregate" not in steps and "cities.parquet" not in scan]
+    raw = [scan for steps, scan in steps_and_scans if "Aggregate" not in steps]
+    return [scan for scan in raw if any(f"{name}.parquet" in scan for name in SCHEMAS.keys() - {"cities"})]
 
 
 def test_a_shuffle_of_raw_rows_is_recognised(spark, odd_dir, capsys):
@@ -51,6 +53,18 @@ def test_fill_lags_and_scoring_share_one_shuffle_and_one_sort(plan_of):
     assert len(below) == 1 and by_city.count("Sort [") == 1 and "Exchange" not in by_city
 
 
+@pytest.mark.parametrize("name", ["latest_window", "forecast_week_ahead"])
+def test_serving_builds_lags_for_the_last_rows_only(plan_of, name):
+    above, below = re.split(r"Generate inline\(slice\(.*, 21\)\)", plan_of(name))
+    assert "lag(" in above and "lag(" not in below and "Exchange" not in above
+
+
+def test_the_forecast_bundle_takes_one_scan_of_the_days(plan_of, monkeypatch):
+    monkeypatch.setattr(forecast, "write_bundle", lambda bundle, _: bundle)
+    plan = plan_of("forecast_next_day")
+    assert plan.count("daily_air.parquet") == 1 and plan.count("Exchange") == 3
+
+
 def test_periods_and_columns_reach_the_scan(plan_of):
     plan = plan_of("baseline_skill", "formatted")
     assert "GreaterThanOrEqual(obs_date,2023-01-01), LessThanOrEqual(obs_date,2025-12-31)" in plan
