@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from plumecast.columns import WINDOW_ROWS
 from plumecast.functions.aqi import aqi_band
-from plumecast.model.forecaster import Forecaster
+from plumecast.model.forecaster import CURRENT, UNTRAINED, Forecaster
 from plumecast.model.settings import COMPACT, FULL, TrainingSettings
 from plumecast.model.training import train_forecasters
 from plumecast.operators.panel import build_panel
-from plumecast.operators.series import by_city
+from plumecast.operators.series import by_city, in_series_order
 from plumecast.periods import HISTORY, HOLDOUT, WEATHER_COVERAGE, Period
 from plumecast.plans.evaluation import write_holdout_scores
 from plumecast.plans.explore import write_exploration
@@ -21,8 +21,7 @@ from plumecast.plans.forecast import write_map
 from plumecast.plans.ingest import ingest_air_holdout, ingest_new_cities, ingest_weather
 from plumecast.plans.training import TrainingRun, publish_fit, split_candidate, training_data
 from plumecast.session import output_folder, run_together, small_frame
-from plumecast.sources.exports import write_json_table
-from plumecast.sources.store import city_store
+from plumecast.sources.exports import write_json_table, write_table
 from plumecast.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -68,14 +67,14 @@ def _train_and_test(
 ) -> tuple[DataFrame, dict]:
     """From the daily tables to the saved forecast bundle and the figures of the summary."""
     spark, candidates = days.sparkSession, [split_candidate(WINDOW_ROWS)]
-    panel = city_store(spark, f"{output_dir}/panel").replace(build_panel(days, weather)).read()
+    panel = write_table(in_series_order(build_panel(days, weather)), f"{output_dir}/panel").read()
     with training_data(by_city(panel), WINDOW_ROWS) as (indexed, scaler):
         (fit,) = train_forecasters(indexed, scaler, candidates, settings, f"{output_dir}/training_state")
         if not fit.train_sequences:
             log.warning("the history gives no training sequence, so the forecasts come from untrained weights")
         run, tested = run_together(
             spark,
-            lambda: publish_fit(indexed, fit, output_dir),
+            lambda: publish_fit(indexed, fit, output_dir, CURRENT if fit.train_sequences else UNTRAINED),
             lambda: _holdout_figures(data_dir, weather, fit.model, output_dir, holdout),
         )
     return run.bundle, _training_figures(run) | tested
@@ -92,7 +91,8 @@ def end_to_end_forecast(
 ) -> DataFrame:
     """Ingest, merge, explore, train, forecast, publish and test; give the banded forecasts with the run's figures.
 
-    A restart with the same output folder skips the cities that are stored and the epochs that are finished.
+    A restart with the same output folder skips the cities that are stored and the epochs that are finished. If the
+    history is too short to train on, the forecasts come from fresh weights, which are saved as ``untrained``.
     """
     out = output_folder(spark, output_dir)
     cities, responses = read_table(spark, data_dir, "cities"), read_table(spark, data_dir, "air_responses")

@@ -18,7 +18,7 @@ from plumecast.operators.series import order_series, pending_cities, select_citi
 from plumecast.operators.versions import newest_days, newest_hours
 from plumecast.periods import AIR_COVERAGE, HISTORY, HOLDOUT, WEATHER_COVERAGE, Period
 from plumecast.session import cached, output_folder, run_together, use_all_cores
-from plumecast.sources.exports import write_table
+from plumecast.sources.exports import write_csv_table, write_table
 from plumecast.sources.responses import (
     REQUEST_KEYS,
     fetched_hours,
@@ -28,6 +28,7 @@ from plumecast.sources.responses import (
 )
 from plumecast.sources.store import Store, city_store
 from plumecast.sources.tables import read_table
+from plumecast.sources.verdicts import accepted, rejected
 from plumecast.sources.workbooks import workbook_city
 
 log = logging.getLogger(__name__)
@@ -91,13 +92,27 @@ def write_by_city(days: DataFrame, store: Store) -> Store:
     return store.upsert(order_series(days, "file_row", newest_first=True), ["city"])
 
 
+def write_period(days: DataFrame, store: Store, period: Period) -> Store:
+    """Replace the stored days within ``period`` of the cities in ``days``, and number their whole series again."""
+
+    def settle(rows: DataFrame) -> DataFrame:
+        return order_series(rows.where(F.col("file_row").isNull() | ~period.holds()), "file_row", newest_first=True)
+
+    store.merge(days.withColumn("file_row", F.lit(None).cast("int")), ["city"], settle)
+    return store
+
+
 def ingest_air_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = HISTORY
 ) -> DataFrame:
-    """Turn landed hourly responses into the stored daily history of each listed city, with its index."""
+    """Turn landed hourly responses into the stored daily history of each listed city, with its index.
+
+    Only the days within ``period`` are replaced and returned; what the store holds of other periods stays.
+    """
     out, cities = output_folder(spark, output_dir), read_table(spark, data_dir, "cities")
     with screened(spark, data_dir, "air", out) as judged:
-        return write_by_city(select_cities(_daily_rows(judged, period), cities), history_store(spark, out)).read()
+        store = write_period(select_cities(_daily_rows(judged, period), cities), history_store(spark, out), period)
+    return select_period(store.read(), period)
 
 
 def ingest_new_cities(
@@ -108,8 +123,8 @@ def ingest_new_cities(
     The work is committed in waves of about ``cities_per_commit``, each for its own buckets. A stop loses the current
     wave only, and its cities count as not stored.
 
-    If the pending cities are few enough to broadcast, only their responses are parsed. Otherwise cities are picked
-    after the roll-up, because shuffling bodies by city would hand a large city's to a single task.
+    Only the pending cities' responses are stored or quarantined. If those cities are few enough to broadcast, the
+    other responses are not even parsed; shuffling bodies by city instead would hand a large city's to a single task.
     """
     store, responses = history_store(responses.sparkSession, output_dir), use_all_cores(responses)
     with cached(pending_cities(cities, store.read()) if store.exists else cities.select("city")) as pending:
@@ -121,7 +136,7 @@ def ingest_new_cities(
         for wave in range(waves):
             in_wave = store.part().isin([part for part, _ in sizes[wave::waves]])
             with cached(judge_responses(responses.where(in_wave), "air")) as judged:
-                quarantine_responses(judged, "air", output_dir)
+                quarantine_responses(select_cities(rejected(judged), pending), "air", output_dir)
                 write_by_city(select_cities(_daily_rows(judged, period), pending), store)
             log.info("committed wave %d of %d", wave + 1, waves)
     return store
@@ -166,23 +181,25 @@ def ingest_air_holdout(
     The table is CSV. Once it is complete it is reused, so that all models are tested on the same rows.
     """
     out = output_folder(spark, output_dir)
-    store = Store(spark, f"{out}/holdout_{period.start}_{period.end}", file_format="csv")
+    store = Store(spark, f"{out}/holdout_{period.start}_{period.end}")
     if not store.exists:
         cities = read_table(spark, data_dir, "cities")
         with screened(spark, data_dir, "air", out) as judged:
-            store.replace(select_cities(_daily_rows(judged, period, store_imputed=True), cities))
+            store = write_csv_table(select_cities(_daily_rows(judged, period, store_imputed=True), cities), store.path)
     return store.read()
 
 
 def ingest_weather(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = WEATHER_COVERAGE
 ) -> DataFrame:
-    """Turn landed weather responses into one daily CSV table. If they give no day, the earlier table stays."""
+    """Turn landed weather responses into one daily CSV table. If none is accepted, the earlier table stays."""
     out, cities = output_folder(spark, output_dir), read_table(spark, data_dir, "cities")
-    store = Store(spark, f"{out}/daily_weather", file_format="csv")
+    earlier = Store(spark, f"{out}/daily_weather")
     with screened(spark, data_dir, "weather", out) as judged:
+        if earlier.exists and accepted(judged).isEmpty():
+            return earlier.read()
         days = newest_days(select_period(fetched_weather(judged), period)).select(*DAY_KEY, *WEATHER)
-        return store.replace_unless_empty(select_cities(days, cities)).read()
+        return write_csv_table(select_cities(days, cities), earlier.path).read()
 
 
 def plan_backfill(

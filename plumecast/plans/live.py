@@ -44,12 +44,14 @@ def live_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = N
             return checkpointed(live.current_observations(fetched_observations(polls)))
 
     located, current = run_together(spark, lambda: located_cities(spark, data_dir, out), current_observations)
-    store = Store(spark, f"{out}/live_snapshot", file_format="csv")
-    run_together(
-        spark,
-        lambda: store.replace_unless_empty(live.snapshot(located, current)),
-        lambda: write_csv_table(live.dropped_cities(located, current), f"{out}/dropped_cities"),
-    )
+    shown, path = live.snapshot(located, current), f"{out}/live_snapshot"
+
+    def publish() -> Store:
+        earlier = Store(spark, path)
+        return earlier if earlier.exists and shown.isEmpty() else write_csv_table(shown, path)
+
+    dropped = live.dropped_cities(located, current)
+    store, _ = run_together(spark, publish, lambda: write_csv_table(dropped, f"{out}/dropped_cities"))
     return store.read()
 
 

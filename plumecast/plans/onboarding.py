@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from plumecast.columns import DAY_KEY, MEASURES
 from plumecast.functions.parsing import normalize_date
 from plumecast.operators.quality import name_check
-from plumecast.operators.series import conform_columns, distinct_days
+from plumecast.operators.series import conform_columns, distinct_days, in_series_order
 from plumecast.session import output_folder
 from plumecast.sources.cities import city_dimension
 from plumecast.sources.daily_files import COLUMNS, HEADER
 from plumecast.sources.exports import write_table
-from plumecast.sources.store import city_store
 from plumecast.sources.tables import check_schema, has_table, read_csv_table, read_table, require_columns
 
 
@@ -42,5 +41,5 @@ def import_csv_table(
     rows = conform_columns(read_csv_table(spark, path, ddl), names)
     require_columns(rows, DAY_KEY, path)
     day = F.coalesce(normalize_date(F.col("obs_date")), F.raise_error(F.format_string("not a date: %s", "obs_date")))
-    store = city_store(spark, f"{output_folder(spark, output_dir)}/{table}")
-    return store.replace(distinct_days(check_schema(rows.withColumn("obs_date", day), table))).read()
+    days = distinct_days(check_schema(rows.withColumn("obs_date", day), table))
+    return write_table(in_series_order(days), f"{output_folder(spark, output_dir)}/{table}").read()

@@ -1,38 +1,77 @@
-"""Results for people and for other systems, as Parquet, CSV or JSON."""
+"""Whole tables at fixed paths, as Parquet, CSV or JSON files that any tool can open.
+
+A table is computed into a hidden folder beside its path and then renamed into place, so a failing job leaves the
+earlier table as it was. The table that it replaces is kept in the hidden folder ``_superseded``; nothing is deleted.
+``Store`` reads such a table too, under the schema with which it was written.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumecast.session import run_together
+from plumecast.sources.files import Folder
 from plumecast.sources.store import Store
 
 
+class Export(NamedTuple):
+    """Rows, their file format, and the columns by which they are sorted within and across the files."""
+
+    rows: DataFrame
+    file_format: str = "parquet"
+    order: Sequence[str] = ()
+
+
+def release(spark: SparkSession, folder: str, tables: Mapping[str, Export]) -> None:
+    """Replace the named ``tables`` of a folder. None of them changes before all have been computed."""
+    home, mark = Folder(spark, folder), uuid.uuid4().hex[:8]
+
+    def stage(name: str, export: Export) -> None:
+        if home.has(name) and not Store(spark, f"{home.path}/{name}").exists:
+            raise FileExistsError(f"{home.path}/{name} was not written by this library, and is left alone")
+        staged = Store(spark, f"{home.path}/_staged/{mark}-{name}", order=export.order, file_format=export.file_format)
+        staged.create_plain(export.rows)
+
+    run_together(spark, *[partial(stage, *table) for table in tables.items()])
+    for name in tables:
+        if home.has(name):
+            home.move(name, f"_superseded/{mark}-{name}")
+        home.move(f"_staged/{mark}-{name}", name)
+
+
+def as_json_map(rows: DataFrame, key: str, value: str) -> Export:
+    """One JSON object ``{key: value}`` on each line, with names unescaped."""
+    return Export(rows.select(F.to_json(F.create_map(key, value)).alias("value")), "text")
+
+
+def write_export(export: Export, path: str) -> Store:
+    """Replace one table."""
+    spark, (folder, _, name) = export.rows.sparkSession, path.rstrip("/").rpartition("/")
+    release(spark, folder or ".", {name: export})
+    return Store(spark, path)
+
+
 def write_table(rows: DataFrame, path: str, order: Sequence[str] = ()) -> Store:
     """Replace a Parquet table."""
-    return Store(rows.sparkSession, path, order=order).replace(rows)
+    return write_export(Export(rows, "parquet", order), path)
 
 
 def write_csv_table(rows: DataFrame, path: str, order: Sequence[str] = ()) -> Store:
     """Replace a table of UTF-8 CSV files, each with a header."""
-    return Store(rows.sparkSession, path, order=order, file_format="csv").replace(rows)
+    return write_export(Export(rows, "csv", order), path)
 
 
 def write_json_table(rows: DataFrame, path: str, order: Sequence[str] = ()) -> Store:
     """Replace a table of JSON records, one on each line."""
-    return Store(rows.sparkSession, path, order=order, file_format="json").replace(rows)
-
+    return write_export(Export(rows, "json", order), path)
 
-def write_json_map(rows: DataFrame, key: str, value: str, path: str, keys_per_object: int = 100_000) -> Store:
-    """Write a JSON object that maps ``key`` to ``value``, with names unescaped.
 
-    More than ``keys_per_object`` keys are shared among several objects, one on each line, so that no task holds
-    them all.
-    """
-    objects = max(1, math.ceil(rows.count() / keys_per_object))
-    entries = F.sort_array(F.collect_list(F.struct(key, value)))
-    lines = rows.groupBy(F.pmod(F.xxhash64(key), objects)).agg(F.to_json(F.map_from_entries(entries)).alias("value"))
-    return Store(rows.sparkSession, path, file_format="text").replace(lines.select("value"))
+def write_json_map(rows: DataFrame, key: str, value: str, path: str) -> Store:
+    """Replace a table of JSON that maps ``key`` to ``value``: an object for each key, however many there are."""
+    return write_export(as_json_map(rows, key, value), path)

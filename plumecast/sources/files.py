@@ -47,3 +47,15 @@ class Folder:
             stream.close()
         if self.has(name) or not self._file_system.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry to a name that is not taken, which may lie in a subfolder."""
+        target = self._child(new_name)
+        self._file_system.mkdirs(target.getParent())
+        if self.has(new_name) or not self._file_system.rename(self._child(name), target):
+            raise OSError(f"could not rename {self.path}/{name} to {new_name}")
+
+    @property
+    def uri(self) -> str:
+        """The path with its file system, which means the same on every machine."""
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()

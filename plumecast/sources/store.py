@@ -1,8 +1,10 @@
-"""Output tables whose changes appear all at once.
+"""Tables that jobs keep up to date, and whose changes appear all at once.
 
 Spark's ``overwrite`` deletes before it writes, so a job that stops midway leaves half a table. Here every write goes
 to a new folder, and a small JSON commit then records which folder holds each partition. A partition that a change
 does not touch is neither read nor rewritten. Nothing is deleted, and a store has one writer at a time.
+
+The folders are hidden from plain readers, which would mix their versions. ``exports`` writes tables for those.
 """
 
 from __future__ import annotations
@@ -10,11 +12,12 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,7 +36,7 @@ READ_OPTIONS = {
     "json": {"mode": "FAILFAST"},
 }
 
-_PART = "part"
+_PART, _VERSIONS = "part", "_versions"
 _WRITE_FOLDER = re.compile(r"v(\d+)-[0-9a-f]{8}")
 # The span of history for which a layout by month and key is sized.
 _TYPICAL_MONTHS = 36
@@ -43,22 +46,19 @@ _TYPICAL_MONTHS = 36
 class Layout:
     """How a store is partitioned: by the value of a SQL ``expression``.
 
-    ``key`` and ``buckets`` are set if that is a hash bucket. ``ranged`` keeps the order across a partition's files.
+    ``key`` and ``buckets`` are set if that is a hash bucket.
     """
 
     expression: str
     key: str | None = None
     buckets: int | None = None
-    ranged: bool = False
 
     def cluster(self, rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-        """Label rows with their partition and bring each together. A large day, month or value goes to many tasks."""
+        """Label rows with their partition and bring each together. A large day or month goes to many tasks."""
         labelled = rows.withColumn(_PART, F.expr(self.expression))
         if self.key:
             # The bucket is Spark's own shuffle hash, so rows that come from a window over the key do not move.
             labelled = labelled.repartition(self.buckets, self.key)
-        elif self.ranged:
-            labelled = labelled.repartitionByRange(_PART, *order)
         else:
             labelled = labelled.hint("rebalance", _PART)
         return labelled.sortWithinPartitions(_PART, *order)
@@ -70,11 +70,6 @@ def by_key(spark: SparkSession, key: str = "city") -> Layout:
     return Layout(f"pmod(hash({key}), {buckets})", key, buckets)
 
 
-def by_value(column: str) -> Layout:
-    """One partition per value, for published results that are fetched value by value and read in order."""
-    return Layout(column, ranged=True)
-
-
 def by_day(moment: str) -> Layout:
     """One partition per calendar day, for feeds that arrive roughly in time order."""
     return Layout(f"date({moment})")
@@ -91,6 +86,18 @@ def by_month_and_key(spark: SparkSession, moment: str, key: str = "city") -> Lay
     return Layout(f"concat({by_month(moment).expression}, '_', pmod(hash({key}), {buckets}))")
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _newest_version(commits: Folder) -> int:
+    """Versions count from 1 without a gap, so a few probes find the last however many there are. 0 if there is none."""
+    beyond = 1
+    while commits.has(_commit_name(beyond)):
+        beyond *= 2
+    return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda each: not commits.has(_commit_name(each))) - 1
+
+
 class Store:
     """A table in a folder, as of the last commit at opening plus the changes made through this object.
 
@@ -110,8 +117,8 @@ class Store:
         self._layout, self._order, self._format = layout, order, file_format
         self._commits = Folder(spark, f"{self.path}/_commits")
         self._version, self._schema, self._folders = 0, None, {}
-        if committed := self._commits.names():
-            commit = json.loads(self._commits.read(committed[-1]))
+        if newest := _newest_version(self._commits):
+            commit = json.loads(self._commits.read(_commit_name(newest)))
             self._version, self._format, self._folders = commit["version"], commit["format"], commit["folders"]
             self._schema = StructType.fromJson(commit["schema"])
             self._layout = commit["layout"] and Layout(**commit["layout"])
@@ -128,9 +135,10 @@ class Store:
 
     def superseded(self) -> list[str]:
         """The folders of earlier or abandoned writes that hold no partition any more, for a retention job to remove."""
-        in_use = {folder.partition("/")[0] for folder in self._folders.values()}
-        written = filter(None, map(_WRITE_FOLDER.fullmatch, Folder(self.spark, self.path).names()))
-        return [f"{self.path}/{name[0]}" for name in written if int(name[1]) <= self._version and name[0] not in in_use]
+        versions = Folder(self.spark, f"{self.path}/{_VERSIONS}")
+        in_use = {name for folder in self._folders.values() for name in folder.split("/")}
+        unused = filter(None, (_WRITE_FOLDER.fullmatch(name) for name in versions.names() if name not in in_use))
+        return [f"{versions.path}/{name[0]}" for name in unused if int(name[1]) <= self._version]
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The table, or some of its partitions, under the schema that was recorded when it was written."""
@@ -143,6 +151,10 @@ class Store:
         reader = self.spark.read.format(self._format).options(**READ_OPTIONS.get(self._format, {}))
         return reader.schema(self._schema).load(paths)
 
+    def read_from(self, first_part: str) -> DataFrame:
+        """The partitions of a layout by day or month, from ``first_part`` on."""
+        return self.read(part for part in self._folders if part >= first_part)
+
     def part(self) -> Column:
         """The partition in which a row belongs."""
         return F.expr(f"string({self._layout.expression})")
@@ -155,12 +167,10 @@ class Store:
         """Make ``rows`` the whole table."""
         return self.replace_parts(rows, self._folders)
 
-    def replace_unless_empty(self, rows: DataFrame) -> Store:
-        """Like ``replace``, but an earlier table is worth more than an empty one."""
-        if not self.exists:
-            return self.replace(rows)
-        with cached(rows):
-            return self if rows.isEmpty() else self.replace(rows)
+    def create_plain(self, rows: DataFrame) -> Store:
+        """Make the store, whose folder must be new, with ``rows`` as files right in it, where any tool finds them."""
+        self._save((rows.orderBy(*self._order) if self._order else rows).write, "")
+        return self._commit(rows.schema, {"all": ""})
 
     def replace_parts(self, rows: DataFrame, parts: Iterable[str]) -> Store:
         """Make ``rows`` the content of ``parts``; those of them that get no row become empty."""
@@ -197,17 +207,20 @@ class Store:
         return self
 
     def _write(self, rows: DataFrame, name: str = "all") -> dict[str, str]:
-        folder = f"v{self._version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{_VERSIONS}/v{self._version + 1:06d}-{uuid.uuid4().hex[:8]}"
         if self._layout:
             writer = self._layout.cluster(rows, self._order).write.partitionBy(_PART)
         else:
             writer = (rows.orderBy(*self._order) if self._order else rows).write
-        writer.format(self._format).options(**WRITE_OPTIONS.get(self._format, {})).save(f"{self.path}/{folder}")
+        self._save(writer, folder)
         if not self._layout:
             return {name: folder}
         written = Folder(self.spark, self.path).names(folder)
         return {unquote(entry.removeprefix(f"{_PART}=")): f"{folder}/{entry}" for entry in written}
 
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.format(self._format).options(**WRITE_OPTIONS.get(self._format, {})).save(f"{self.path}/{folder}")
+
     def _commit(self, schema: StructType, folders: dict[str, str]) -> Store:
         commit = {
             "version": self._version + 1,
@@ -216,7 +229,7 @@ class Store:
             "schema": schema.jsonValue(),
             "folders": folders,
         }
-        self._commits.publish(f"{commit['version']:010d}.json", json.dumps(commit, ensure_ascii=False).encode())
+        self._commits.publish(_commit_name(commit["version"]), json.dumps(commit, ensure_ascii=False).encode())
         self._version, self._schema, self._folders = commit["version"], schema, folders
         return self
 
@@ -230,3 +243,22 @@ def read_cities(store: Store, cities: DataFrame) -> DataFrame:
     """The stored rows of some cities. Only the buckets that hold them are opened."""
     chosen = cities.select("city")
     return store.read(store.parts_of(chosen)).join(chosen, "city", "left_semi")
+
+
+def month_store(spark: SparkSession, path: str) -> Store:
+    """A store of daily rows in which new days leave the earlier months alone."""
+    return Store(spark, path, by_month_and_key(spark, "obs_date"), ["city", "obs_date"])
+
+
+def read_since(store: Store, starts: DataFrame) -> DataFrame:
+    """The rows of a ``month_store`` from each ``city``'s date ``since`` on. Earlier months are not opened."""
+    first_months: dict[str, str] = {}
+    for part in store.parts_of(starts.withColumnRenamed("since", "obs_date")):
+        month, _, bucket = part.partition("_")
+        first_months.setdefault(bucket, month)
+
+    def is_wanted(part: str) -> bool:
+        month, _, bucket = part.partition("_")
+        return bucket in first_months and month >= first_months[bucket]
+
+    return store.read(filter(is_wanted, store.folders)).join(starts, "city").where("obs_date >= since").drop("since")

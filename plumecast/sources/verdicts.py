@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumecast.sources.store import Store, by_month
+from plumecast.sources.store import Store, by_day
 
 OK = "ok"
 
@@ -37,5 +37,5 @@ def rejected(judged: DataFrame) -> DataFrame:
 
 def quarantine(rejects: DataFrame, output_dir: str, table: str, key: str, landed_at: str) -> None:
     """Add rejected rows of an input table to its quarantine. A row is kept once, however often it is delivered."""
-    store = Store(rejects.sparkSession, f"{output_dir}/quarantine/{table}", by_month(landed_at))
+    store = Store(rejects.sparkSession, f"{output_dir}/quarantine/{table}", by_day(landed_at))
     store.merge(rejects, [key], DataFrame.distinct)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -44,12 +46,32 @@ def workbook_city(file_name: Column) -> Column:
     return F.nullif(F.regexp_extract(file_name, pattern, 1), F.lit(""))
 
 
+def _read_directly(path: str) -> bytes | None:
+    try:
+        file_system, place = FileSystem.from_uri(quote(path, safe=":/@"))
+        with file_system.open_input_stream(place, compression=None) as stream:
+            return stream.read()
+    except (OSError, pa.ArrowException):
+        return None
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as rows of ``file_name`` and ``file_bytes``."""
+    """The files of a folder as rows of ``file_name`` and ``file_bytes``, which is null if a file cannot be read.
+
+    A file that Hadoop refuses, as it does one with a colon in its name, is opened by the task itself.
+    """
+
+    @F.arrow_udf("binary")
+    def second_try(paths: pa.Array) -> pa.Array:
+        return pa.array([path and _read_directly(path) for path in paths.to_pylist()], pa.binary())
+
     if not Folder(spark, folder).has():
         raise MissingInputError(f"there is no folder {folder}")
-    files = spark.read.format("binaryFile").load(folder)
-    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content AS file_bytes")
+    files = spark.read.format("binaryFile").option("ignoreCorruptFiles", True).load(folder)
+    # A scan of the paths alone opens no file, and so also lists those that the scan of the contents skips.
+    listed = files.select("path").join(files.select("path", "content"), "path", "left")
+    content = F.coalesce("content", second_try(F.expr("if(content IS NULL, path, NULL)")))
+    return listed.select(F.substring_index("path", "/", -1).alias("file_name"), content.alias("file_bytes"))
 
 
 def _sheet_rows(content: bytes) -> list[dict]:

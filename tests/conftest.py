@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -57,7 +58,7 @@ def stop_at_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
         publish, calls = Folder.publish, itertools.count(1)
 
         def publish_or_stop(folder: Folder, name: str, content: bytes) -> None:
-            if folder.path.endswith(f"/{store_name}/_commits") and next(calls) == number:
+            if re.search(f"[/-]{store_name}/_commits$", folder.path) and next(calls) == number:
                 raise InterruptedError("stopped for the test")
             publish(folder, name, content)
 

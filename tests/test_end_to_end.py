@@ -1,11 +1,15 @@
 """The whole run, and the command line."""
 
+import os
 from datetime import date
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from plumecast import cli
 from plumecast.jobs import JOBS
+from plumecast.model.forecaster import ModelStore, load_model
 from plumecast.model.settings import CROSS_VALIDATION
 from plumecast.periods import Period
 from plumecast.plans import end_to_end, forecast
@@ -32,7 +36,7 @@ OUTPUTS = (
 def test_a_failed_holdout_is_reported_and_a_restart_completes_the_run(spark, odd_dir, tmp_path, stop_at_commit):
     out = str(tmp_path)
     stop_at_commit("holdout_predictions")
-    first = end_to_end.compact_end_to_end_forecast(spark, odd_dir, out)
+    first = tuples(end_to_end.compact_end_to_end_forecast(spark, odd_dir, out), "city", "forecast_date", "forecast")
     summary, history = Store(spark, f"{out}/summary").read().first(), Store(spark, f"{out}/daily_air")
     assert summary.holdout_mse is None and "stopped for the test" in summary.holdout_error
     assert_same_rows(history.read(), defined(odd_dir, "ingest_air_history"))
@@ -41,7 +45,7 @@ def test_a_failed_holdout_is_reported_and_a_restart_completes_the_run(spark, odd
     assert Store(spark, f"{out}/daily_air").folders == history.folders
     assert all(Store(spark, f"{out}/{name}").exists for name in OUTPUTS)
     forecasts = tuples(second, "city", "forecast_date", "forecast")
-    assert forecasts == tuples(first, "city", "forecast_date", "forecast")
+    assert forecasts == first
     assert forecasts == tuples(forecast.forecast_next_day(spark, out), "city", "forecast_date", "forecast")
 
     last_days = dict(tuples(history.read().where("file_row = 1"), "city", "aqi"))
@@ -56,9 +60,22 @@ def test_a_failed_holdout_is_reported_and_a_restart_completes_the_run(spark, odd
 def test_a_run_without_sequences_has_no_figures(spark, tmp_path, days):
     responses = [(1, "甲", hour(0), 200, air_body(hour(0), 24 * days))]
     data_dir = write_tables(tmp_path, cities=listing("甲"), air_responses=responses, weather_responses=[])
-    rows = end_to_end.compact_end_to_end_forecast(spark, data_dir).collect()
+    rows = end_to_end.compact_end_to_end_forecast(spark, data_dir, f"{tmp_path}/out").collect()
     assert [row[-5:] for row in rows] == [(0, 0, 0, None, None)] * (days // 14)
     assert all(row.forecast is not None for row in rows)
+    models = ModelStore(spark, f"{tmp_path}/out")
+    assert models.versions() == {"untrained": 1} and models.load("untrained").settings["epochs_trained"] == 0
+
+
+def test_a_model_trained_on_landed_responses_beats_the_mean_of_its_targets(spark, tmp_path):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    figures = end_to_end.compact_end_to_end_forecast(spark, data_dir, str(tmp_path)).first()
+    panel = pq.read_table(tmp_path / "panel").to_pandas().sort_values("obs_date")
+    spread = load_model(spark, str(tmp_path)).aqi_scale.spread
+    targets = [city.aqi.to_numpy()[14:] / spread for _, city in panel.groupby("city")]
+    train, val = map(np.concatenate, zip(*[np.split(own, [len(own) * 4 // 5]) for own in targets], strict=True))
+    assert (figures.train_sequences, figures.val_sequences) == (len(train), len(val)) and len(train) >= 5000
+    assert figures.val_mse < np.mean((val - train.mean()) ** 2)
 
 
 def test_options_reach_the_job_as_typed_parameters():
