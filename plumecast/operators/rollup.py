@@ -66,6 +66,11 @@ def is_on_time(closing_hour: int = 6) -> Column:
     return F.expr(f"received_at < timestampadd(HOUR, {24 + closing_hour}, date(ts)::timestamp_ntz)")
 
 
+def last_closed_day(closing_hour: int = 6) -> Column:
+    """The latest day whose deadline had come when the last of some readings was received."""
+    return F.expr(f"date(timestampadd(HOUR, -{24 + closing_hour}, max(received_at)))")
+
+
 def closed_days(on_time: DataFrame, late: DataFrame) -> DataFrame:
     """Each day's index from its current on-time readings, and the number of rows that came too late for it."""
     published = daily_aqi(on_time).select(*DAY_KEY, "aqi", "readings")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumecast.columns import AIR, DAY_KEY
 from plumecast.operators.series import select_period
@@ -13,7 +14,7 @@ from plumecast.plans.inputs import air_days
 from plumecast.session import cached, output_folder, run_together, small_frame, use_all_cores
 from plumecast.sources.daily_files import judge_daily_files, quarantine_lines
 from plumecast.sources.exports import write_table
-from plumecast.sources.store import Store, city_store, read_cities
+from plumecast.sources.store import Store, by_day, city_store, month_store, read_cities
 from plumecast.sources.tables import read_table
 from plumecast.sources.verdicts import accepted
 
@@ -28,17 +29,28 @@ def read_daily_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def merged_store(spark: SparkSession, data_dir: str, output_dir: str) -> Store:
     """The daily table into which deliveries are merged. On first use it takes over the rows of ``daily_air``."""
-    store = city_store(spark, f"{output_dir}/merged_daily_air")
+    store = month_store(spark, f"{output_dir}/merged_daily_air")
     return store if store.exists else store.replace(as_stored_days(air_days(spark, data_dir)))
 
 
+def applied_files(spark: SparkSession, output_dir: str) -> Store:
+    """The files that have been merged, each with the ``parts`` of the daily table in which its days lie."""
+    return Store(spark, f"{output_dir}/applied_files", by_day("landed_at"))
+
+
+def delivered_by(days: Store, files: DataFrame) -> DataFrame:
+    """The rows of the merged daily table that come from some of the applied ``files``."""
+    parts = [part for (part,) in files.select(F.explode("parts")).distinct().collect()]
+    return days.read(parts).where("file_id IS NOT NULL").join(files, "file_id", "left_semi")
+
+
 def apply_new_files(spark: SparkSession, data_dir: str, output_dir: str) -> Store:
-    """Merge the files that have not been applied yet into the daily table.
+    """Merge the files that have not been applied yet into the daily table, rewriting only the months they touch.
 
     Files are noted as applied only after the table has been committed. A stop in between makes the next run apply
     them again, which changes nothing, because each row remembers the delivery from which it came.
     """
-    ledger = Store(spark, f"{output_dir}/applied_files")
+    ledger = applied_files(spark, output_dir)
     files = use_all_cores(read_table(spark, data_dir, "daily_files"))
     if ledger.exists:
         files = files.join(ledger.read(), "file_id", "left_anti")
@@ -49,7 +61,8 @@ def apply_new_files(spark: SparkSession, data_dir: str, output_dir: str) -> Stor
             lambda: quarantine_lines(judged, output_dir),
         )
         store.merge(as_delivered_days(accepted(judged)), DAY_KEY, settle_deliveries)
-    ledger.append(files.select("file_id"))
+        touched = accepted(judged).groupBy("file_id").agg(F.collect_set(store.part()).alias("parts"))
+        ledger.upsert(files.select("file_id", "landed_at").join(touched, "file_id", "left"), ["file_id"])
     return store
 
 

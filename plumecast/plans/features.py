@@ -8,17 +8,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumecast.columns import DAY_KEY, FEATURES, WINDOW_ROWS
+from plumecast.columns import DAY_KEY, FEATURES, LOOK_BACK_ROWS, WINDOW_ROWS
 from plumecast.model.forecaster import CURRENT, load_scaler
-from plumecast.operators import features, panel, scaling, sequences
+from plumecast.operators import features, scaling, sequences
 from plumecast.operators.sequences import FoldPlan, index_sequences
-from plumecast.operators.series import select_period
+from plumecast.operators.series import by_city, in_series_order, select_period
 from plumecast.periods import HISTORY, HOLDOUT, Period
-from plumecast.plans.deliveries import apply_new_files
+from plumecast.plans.deliveries import applied_files, apply_new_files, delivered_by
 from plumecast.plans.inputs import air_days, history_panel, isolated_panel, panel_until, whole_panel
+from plumecast.plans.rolling_panel import RollingPanel, earliest_changes
 from plumecast.session import cached, checkpointed, output_folder, run_together, small_frame
 from plumecast.sources.exports import write_table
-from plumecast.sources.store import Store, city_store, read_cities
+from plumecast.sources.store import Store, by_day, month_store, read_since
 from plumecast.sources.tables import has_table, read_table
 
 log = logging.getLogger(__name__)
@@ -31,7 +32,7 @@ def build_panel(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     else:
         log.warning("%s has no weather table, so the panel gets the air columns only", data_dir)
         rows = air_days(spark, data_dir)
-    return city_store(spark, f"{output_folder(spark, output_dir)}/panel").replace(rows).read()
+    return write_table(in_series_order(rows), f"{output_folder(spark, output_dir)}/panel").read()
 
 
 def _save_scaler(history: DataFrame, output_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def build_features(
         scaler = scaling.as_scaler(_save_scaler(history, out).collect())
         store, _ = run_together(
             spark,
-            lambda: city_store(spark, f"{out}/features").replace(features.build_features(history, scaler)),
+            lambda: write_table(in_series_order(features.build_features(history, scaler)), f"{out}/features"),
             lambda: write_table(order, f"{out}/feature_order"),
         )
     return store.read().drop("observed_aqi")
@@ -83,32 +84,31 @@ def refresh_features(
 ) -> DataFrame:
     """Bring a model's stored features up to date with the delivered files, and give the rows that changed.
 
-    Only cities with a row from a file not yet reflected are recomputed, and only rows that differ are replaced.
-    Those include later rows whose lags, means or filled weather moved. On first use the table is built from
-    ``daily_air``.
+    A city with a row from a file not yet reflected is recomputed from that row's date on, and only rows that differ
+    are replaced. Those include later rows whose lags, means or filled weather moved. On first use the table is built
+    from ``daily_air``.
     """
     out, scaler = output_folder(spark, output_dir), load_scaler(spark, data_dir, model)
     folder = serving_folder(out, scaler)
-    store, reflected = city_store(spark, f"{folder}/features"), Store(spark, f"{folder}/reflected_files")
+    store = month_store(spark, f"{folder}/features")
+    reflected = Store(spark, f"{folder}/reflected_files", by_day("landed_at"))
 
     def first_build() -> None:
         if not store.exists:
             store.replace(features.build_features(whole_panel(spark, data_dir), scaler).drop("observed_aqi"))
 
-    days, _ = run_together(spark, lambda: apply_new_files(spark, data_dir, out).read(), first_build)
-    news = days.where("file_id IS NOT NULL")
+    days, _ = run_together(spark, lambda: apply_new_files(spark, data_dir, out), first_build)
+    news = applied_files(spark, out).read()
     if reflected.exists:
         news = news.join(reflected.read(), "file_id", "left_anti")
-    with cached(news.groupBy("city").agg(F.expr("min(obs_date) AS since"))) as touched:
-
-        def affected(rows: DataFrame) -> DataFrame:
-            return rows.join(touched, "city").where("obs_date >= since")
-
-        stored, weather = read_cities(store, touched), read_table(spark, data_dir, "daily_weather")
-        fresh = features.build_features(panel.build_panel(days, weather, touched), scaler)
-        changes = write_table(features.changed_features(affected(fresh), affected(stored)), f"{folder}/changes").read()
+    with cached(earliest_changes(delivered_by(days, news))) as starts:
+        panel = RollingPanel(spark, f"{folder}/panel")
+        panel.follow(days, read_table(spark, data_dir, "daily_weather"), starts)
+        fresh = features.build_features(by_city(panel.read_since(starts, LOOK_BACK_ROWS)), scaler, keep=["since"])
+        changed = features.changed_features(fresh.where("obs_date >= since"), read_since(store, starts))
+        changes = write_table(changed, f"{folder}/changes").read()
     store.upsert(changes.drop("change_kind"), DAY_KEY)
-    reflected.append(news.select("file_id").distinct())
+    reflected.merge(news.select("file_id", "landed_at"), ["file_id"], DataFrame.distinct)
     return changes
 
 
@@ -136,7 +136,7 @@ def sliding_sequences(
 def latest_window(spark: SparkSession, data_dir: str, model: str = CURRENT, steps: int = WINDOW_ROWS) -> DataFrame:
     """Give each city's last rows under a saved model's scaler: the input of its next forecast, ready to serve."""
     scaler = load_scaler(spark, data_dir, model)
-    return sequences.latest_window(features.build_features(whole_panel(spark, data_dir), scaler), steps)
+    return sequences.latest_window(features.recent_features(whole_panel(spark, data_dir), scaler, steps), steps)
 
 
 def walk_forward_folds(

@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumecast.columns import DAY_KEY, MEASURES
+from plumecast.columns import DAY_KEY, LOOK_BACK_ROWS, MEASURES
 from plumecast.model.forecaster import CURRENT, load_model
 from plumecast.model.forecasting import forecast_next_day
-from plumecast.model.scoring import model_inputs
-from plumecast.operators.panel import build_panel, fill_weather
+from plumecast.model.scoring import serving_inputs
 from plumecast.operators.series import by_city, with_finite_values
 from plumecast.operators.versions import as_delivered_days, settle_deliveries
 from plumecast.plans.deliveries import merged_store
+from plumecast.plans.rolling_panel import RollingPanel, earliest_changes
 from plumecast.session import cached, output_folder, run_together, use_all_cores
 from plumecast.sources.daily_files import judge_daily_files, quarantine_lines
-from plumecast.sources.store import Store, by_key, city_store
+from plumecast.sources.store import Store, by_key, month_store, read_since
 from plumecast.sources.tables import read_table
 from plumecast.sources.verdicts import accepted
-from plumecast.streaming.runner import Pace, Sink, affected, landing, run_streams
+from plumecast.streaming.runner import Pace, Sink, landing, run_streams
 
 
 def _pair_up(rows: DataFrame) -> DataFrame:
@@ -29,14 +29,18 @@ def _pair_up(rows: DataFrame) -> DataFrame:
 def stream_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Join the daily air and weather streams into the panel, repairing filled values when delayed weather arrives.
 
-    An air row appears at once. Any new row can change every later filled day, so its city is filled again.
+    An air row appears at once. A new row can change later filled days, so its city is filled again from its date on.
     """
     out = f"{output_folder(spark, output_dir)}/stream_panel"
-    received, result = city_store(spark, f"{out}/received"), city_store(spark, f"{out}/panel")
+    received, result = month_store(spark, f"{out}/received"), RollingPanel(spark, f"{out}/panel")
 
     def apply(batch: DataFrame) -> None:
-        days = received.read(received.merge(with_finite_values(batch), DAY_KEY, _pair_up)).where("aqi IS NOT NULL")
-        result.upsert(fill_weather(by_city(affected(days, batch, result))), ["city"])
+        received.merge(with_finite_values(batch), DAY_KEY, _pair_up)
+        if result.exists:
+            with cached(earliest_changes(batch)) as starts:
+                result.refill(read_since(received, starts).where("aqi IS NOT NULL"), starts)
+        else:
+            result.rebuild(received.read().where("aqi IS NOT NULL"))
 
     air, weather = (landing(spark, data_dir, table, pace) for table in ("daily_air", "daily_weather"))
     run_streams(pace, Sink(air.unionByName(weather, allowMissingColumns=True), apply, f"{out}/checkpoint"))
@@ -55,21 +59,24 @@ def stream_forecasts(
         spark, lambda: load_model(spark, data_dir, model), lambda: merged_store(spark, data_dir, out)
     )
     weather = read_table(spark, data_dir, "daily_weather")
-    result = Store(spark, f"{out}/forecasts", by_key(spark))
+    panel, result = RollingPanel(spark, f"{out}/panel"), Store(spark, f"{out}/forecasts", by_key(spark))
+
+    def renew(starts: DataFrame) -> None:
+        panel.follow(merged, weather, starts)
+        rows = panel.read_since(starts, forecaster.steps + LOOK_BACK_ROWS) if result.exists else panel.read()
+        forecasts = forecast_next_day(serving_inputs(by_city(rows), forecaster), forecaster)
+        result.upsert(panel.day_counts().join(forecasts, "city"), ["city"])
 
     def apply(batch: DataFrame) -> None:
         with cached(judge_daily_files(use_all_cores(batch))) as judged:
             delivered = as_delivered_days(accepted(judged))
-            buckets, _ = run_together(
+            run_together(
                 spark,
                 lambda: merged.merge(delivered, DAY_KEY, settle_deliveries),
                 lambda: quarantine_lines(judged, out),
             )
-            if result.exists:
-                panel = build_panel(merged.read(buckets), weather, delivered.select("city").distinct())
-            else:
-                panel = build_panel(merged.read(), weather)
-            result.upsert(forecast_next_day(model_inputs(panel, forecaster), forecaster).drop("last_aqi"), ["city"])
+            with cached(earliest_changes(delivered)) as starts:
+                renew(starts)
 
     run_streams(pace, Sink(landing(spark, data_dir, "daily_files", pace), apply, f"{out}/checkpoint"))
     return result.read()

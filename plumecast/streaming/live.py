@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumecast.operators import live
 from plumecast.plans.live import located_cities
-from plumecast.session import cached, output_folder, use_all_cores
+from plumecast.session import cached, checkpointed, output_folder, use_all_cores
 from plumecast.sources.responses import fetched_observations, judge_responses, poll_outcomes, quarantine_responses
 from plumecast.sources.store import Store, by_day, by_key
 from plumecast.streaming.runner import Pace, Sink, landing, run_streams
@@ -65,26 +66,43 @@ def stream_live_envelope(
     return result.read()
 
 
+def _renew_alerts(alerts: Store, pieces: Store, news: DataFrame) -> None:
+    """Put together anew the alerts that end within reach of new publications, or later. Earlier ones are not read."""
+
+    def first_day(starts: DataFrame) -> str:
+        return starts.agg(F.expr("string(date(min(since)))")).first()[0]
+
+    reach = F.expr(f"timestampadd(HOUR, -{live.ALERT_GAP_HOURS}, min(pub_time)) AS since")
+    touched = news.groupBy("location_id").agg(reach)
+    old = alerts.read_from(first_day(touched)).join(touched, "location_id").where("ended_at >= since").drop("since")
+    begun = touched.union(old.select("location_id", "started_at"))
+    starts = checkpointed(begun.groupBy("location_id").agg(F.min("since").alias("since")))
+    new = live.join_alerts(pieces.read_from(first_day(starts)).join(starts, "location_id").where("started_at >= since"))
+    added, withdrawn = new.subtract(old), old.subtract(new)
+    alerts.upsert(added, ["location_id", "started_at"], scope=added.union(withdrawn))
+
+
 def stream_live_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Track pollution alerts per location: runs of high observations that are at most three hours apart.
 
     A late or revised answer can join, split or withdraw alerts, which a session window could not undo. So the pieces
-    within the touched days are found again, and the touched locations' pieces are put together anew.
+    within the touched days are found again, and the alerts around them are put together anew.
     """
     out = f"{output_folder(spark, output_dir)}/stream_live_alerts"
     published = Store(spark, f"{out}/publications", by_day("pub_time"))
     pieces = Store(spark, f"{out}/daily_pieces", by_day("started_at"))
-    result = Store(spark, f"{out}/alerts", by_key(spark, "location_id"))
+    result = Store(spark, f"{out}/alerts", by_day("ended_at"))
 
     def apply(batch: DataFrame) -> None:
         with cached(live.publications(_reported_indices(batch))) as news:
             days = published.merge(news, ["location_id", "pub_time"], live.publications)
             pieces.replace_parts(live.daily_alerts(published.read(days)), days)
-            touched = news.select("location_id").distinct()
-            alerts = live.join_alerts(pieces.read().join(touched, "location_id", "left_semi"))
-            result.upsert(alerts, ["location_id"], scope=touched)
+            if not result.exists:
+                result.replace(live.join_alerts(pieces.read()))
+            elif not news.isEmpty():
+                _renew_alerts(result, pieces, news)
 
     run_streams(pace, Sink(landing(spark, data_dir, "live_responses", pace), apply, f"{out}/checkpoint"))
     return result.read()

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumecast.columns import DAY_KEY, READING_KEY
-from plumecast.operators.rollup import closed_days, daily_aqi, is_on_time, rolling_aqi
+from plumecast.operators.rollup import closed_days, daily_aqi, is_on_time, last_closed_day, rolling_aqi
 from plumecast.operators.versions import current_readings, distinct_versions, newest_hours
-from plumecast.session import cached, output_folder, run_together, use_all_cores
+from plumecast.session import cached, output_folder, run_together, small_frame, use_all_cores
 from plumecast.sources.responses import fetched_hours, judge_responses, quarantine_responses
 from plumecast.sources.store import Store, by_day, by_month, by_month_and_key
 from plumecast.streaming.runner import Pace, Sink, affected, landing, run_streams
@@ -37,11 +37,13 @@ def stream_day_close(
 ) -> DataFrame:
     """Publish each city's daily index as of ``closing_hour`` the next morning, and divert the rows that came later.
 
-    Only a row's own ``received_at`` makes it late, never the batch in which it happens to be read.
+    Only a row's own ``received_at`` makes it late, never the batch in which it happens to be read. A day
+    ``is_closed`` once any row was received at or after its deadline. It never reopens, though an on-time row that is
+    read out of order still counts.
     """
     out = f"{output_folder(spark, output_dir)}/stream_day_close"
     on_time, late = Store(spark, f"{out}/readings", by_day("ts")), Store(spark, f"{out}/late_rows", by_day("ts"))
-    result = Store(spark, f"{out}/days", by_month("obs_date"))
+    result, progress = Store(spark, f"{out}/days", by_month("obs_date")), Store(spark, f"{out}/last_closed_day")
 
     def apply(batch: DataFrame) -> None:
         touched = run_together(
@@ -50,7 +52,15 @@ def stream_day_close(
             lambda: late.merge(batch.where(~is_on_time(closing_hour)), READING_KEY, distinct_versions),
         )
         days = set().union(*touched)
-        result.upsert(affected(closed_days(on_time.read(days), late.read(days)), batch, result), DAY_KEY)
+        before = progress.read().first().day if progress.exists else date.min
+        until = max(before, batch.agg(last_closed_day(closing_hour)).first()[0] or before)
+        renewed = affected(closed_days(on_time.read(days), late.read(days)), batch, result)
+        if result.exists:
+            closing = result.read_from(str(before.replace(day=1))).where(f"NOT is_closed AND obs_date <= DATE '{until}'")
+            renewed = renewed.unionByName(closing.drop("is_closed").join(renewed, list(DAY_KEY), "left_anti"))
+        result.upsert(renewed.withColumn("is_closed", F.expr(f"obs_date <= DATE '{until}'")), DAY_KEY)
+        if until > before:
+            progress.replace(small_frame(spark, [(until,)], "day date"))
 
     run_streams(pace, Sink(landing(spark, data_dir, "hourly_readings", pace), apply, f"{out}/checkpoint"))
     return result.read()

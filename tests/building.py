@@ -34,13 +34,24 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]
 
 
+def _as_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write rows as input tables with the declared schemas, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
-        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        pq.write_table(_as_table(name, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def land_rows(folder: Path, **tables: Iterable[Sequence]) -> str:
+    """Add a file of rows to each table's landing folder, and return the folder above those."""
+    for name, rows in tables.items():
+        (landing := folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+        pq.write_table(_as_table(name, rows), landing / f"{len(list(landing.iterdir()))}.parquet")
     return str(folder)
 
 

@@ -9,14 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from plumecast.definitions import has_definition
+from plumecast.definitions import has_definition, sql_definition
 from plumecast.jobs import JOBS
 from plumecast.sources.store import Store
 from plumecast.sources.tables import SCHEMAS
 from plumecast.streaming.live import stream_live_alerts, stream_live_snapshot
+from plumecast.streaming.readings import stream_day_close
 from plumecast.streaming.runner import Pace
-from tests.building import copy_tables, hour, live_body, tuples, write_tables
-from tests.comparing import assert_same_rows, defined
+from tests.building import copy_tables, hour, land_rows, live_body, tuples, write_tables
+from tests.comparing import assert_same_rows, defined, run_sql
 
 # Each job's result store, and the tables that it reads as streams.
 STREAMS = {
@@ -31,6 +32,12 @@ STREAMS = {
     "stream_panel": ("panel", ["daily_air", "daily_weather"]),
     "stream_forecasts": ("forecasts", ["daily_files"]),
 }
+# The streams that set rejected input aside, with the definition of their verdicts and its columns.
+QUARANTINING = {
+    "stream_live_snapshot": ("live_verdicts", "response_id, body, verdict"),
+    "stream_air_ingest": ("air_verdicts", "response_id, body, verdict"),
+    "stream_forecasts": ("read_daily_files", "file_id, line_no, verdict"),
+}
 
 
 def with_empty_landing(odd_dir, folder, streamed):
@@ -61,9 +68,11 @@ def test_batches_stops_and_repeats_change_nothing(spark, odd_dir, tmp_path, stop
     result = job(spark, data_dir, out, Pace(files_per_batch=1))
     assert_same_rows(result, defined(odd_dir, name) if has_definition(name) else job(spark, odd_dir))
 
-    rejects = Store(spark, f"{out}/{name}/quarantine/{streamed[0]}")
-    if rejects.exists:
-        assert 0 < rejects.read().count() == rejects.read().distinct().count()
+    if name in QUARANTINING:
+        verdicts, columns = QUARANTINING[name]
+        rejects = run_sql(odd_dir, f"SELECT {columns} FROM ({sql_definition(verdicts)}) WHERE verdict <> 'ok'")
+        assert rejects.num_rows > 0
+        assert_same_rows(Store(spark, f"{out}/{name}/quarantine/{streamed[0]}").read()[rejects.column_names], rejects)
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -78,11 +87,9 @@ def test_a_snapshot_stream_survives_an_empty_city_list(spark, odd_dir, tmp_path)
 
 
 def test_late_and_revised_answers_join_split_and_withdraw_alerts(spark, tmp_path):
-    landing = tmp_path / "live_responses.parquet"
-
     def after(poll, *observations):
         rows = [(poll * 100 + at, "A", hour(99 + poll), 200, live_body(hour(at), aqi)) for at, aqi in observations]
-        Path(write_tables(landing, live_responses=rows), "live_responses.parquet").rename(landing / f"{poll}.parquet")
+        land_rows(tmp_path, live_responses=rows)
         return tuples(stream_live_alerts(spark, str(tmp_path), f"{tmp_path}/out").drop("location_id"))
 
     assert after(1, (21, 120), (27, 100)) == [(hour(21), hour(21), 1, 120), (hour(27), hour(27), 1, 100)]
@@ -91,6 +98,17 @@ def test_late_and_revised_answers_join_split_and_withdraw_alerts(spark, tmp_path
     assert after(4, (21, 0)) == []
 
 
+def test_any_citys_reading_closes_the_days_whose_deadline_has_come(spark, tmp_path):
+    def after(city, measured, received):
+        land_rows(tmp_path, hourly_readings=[(city, ord(city), hour(measured), hour(received), *[1.0] * 6)])
+        days = stream_day_close(spark, str(tmp_path), f"{tmp_path}/out")
+        return tuples(days, "city", "readings", "late_rows", "is_closed")
+
+    assert after("a", 16, 29.9) == [("a", 1, 0, False)]
+    assert after("b", 29, 30) == [("a", 1, 0, True), ("b", 1, 0, False)]
+    assert after("a", 17, 18) == [("a", 2, 0, True), ("b", 1, 0, False)]
+
+
 def test_a_continuous_stream_picks_up_files_until_it_is_stopped(spark, odd_dir, tmp_path):
     data_dir, out = with_empty_landing(odd_dir, tmp_path / "in", ["live_responses"]), f"{tmp_path}/out"
     with ThreadPoolExecutor(1) as pool:
