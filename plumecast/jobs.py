@@ -13,10 +13,13 @@ from plumecast.plans import (
     explore,
     features,
     forecast,
+    gaps,
     ingest,
+    ledger,
     linear,
     live,
     onboarding,
+    publishing,
     readings,
     selection,
     training,
@@ -53,6 +56,7 @@ JOBS: dict[str, Job] = {
         live.live_index_check,
         readings.compact_readings,
         readings.rollup_daily_aqi,
+        readings.screen_readings,
         readings.station_health,
         readings.reconcile_daily_aqi,
         readings.ozone_peak_8h,
@@ -73,6 +77,7 @@ JOBS: dict[str, Job] = {
         explore.aqi_autocorrelation,
         explore.city_synchrony,
         explore.airshed_groups,
+        gaps.estimate_missing_days,
         features.build_panel,
         features.build_features,
         features.feature_drift,
@@ -90,6 +95,8 @@ JOBS: dict[str, Job] = {
         forecast.forecast_week_ahead,
         forecast.forecast_intervals,
         forecast.forecast_attention,
+        publishing.publish_outputs,
+        ledger.nightly_forecast_ledger,
         evaluation.evaluate_holdout,
         evaluation.model_report,
         evaluation.score_sequences,
@@ -102,6 +109,7 @@ JOBS: dict[str, Job] = {
         evaluation.feature_ablation,
         training.train_forecaster,
         training.train_compact_forecaster,
+        training.train_until_plateau,
         training.resume_training,
         training.fine_tune_forecaster,
         selection.walk_forward_cv,
@@ -110,6 +118,7 @@ JOBS: dict[str, Job] = {
         selection.tune_compact_forecaster,
         linear.robust_linear_forecaster,
         linear.city_autoregressions,
+        linear.polluted_day_risk,
         end_to_end.end_to_end_forecast,
         end_to_end.compact_end_to_end_forecast,
         daily_streams.stream_panel,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -35,22 +35,31 @@ class _Surface(NamedTuple):
     bound: np.ndarray
 
 
-def _surface(examples: DataFrame, coefficients: np.ndarray, penalty: float) -> _Surface | None:
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def mean_over(examples: DataFrame, add_up: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray | None:
+    """The mean per row of the sums that ``add_up`` makes of each batch's ``x`` and ``y``. None without rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            x = as_matrix(batch["x"])
-            errors = x @ coefficients - batch["y"].to_numpy()
-            near, far = x[np.abs(errors) < 1], np.abs(errors) >= 1
-            curvature = near.T @ near
-            bound = curvature + (x[far].T / np.abs(errors[far])) @ x[far]
-            sums = np.r_[len(x), huber_total(errors), errors.clip(-1, 1) @ x, curvature.ravel(), bound.ravel()]
+            sums = np.r_[len(batch), add_up(as_matrix(batch["x"]), batch["y"].to_numpy())]
             yield pa.record_batch({"place": np.arange(len(sums)), "part": sums})
 
-    totals = examples.mapInArrow(add_up, "place bigint, part double").groupBy("place").sum("part").collect()
-    if not totals:
+    totals = examples.mapInArrow(run, "place bigint, part double").groupBy("place").sum("part").collect()
+    sums = np.array([total for _, total in sorted(totals)])
+    return sums[1:] / sums[0] if totals else None
+
+
+def _surface(examples: DataFrame, coefficients: np.ndarray, penalty: float) -> _Surface | None:
+    def add_up(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        errors = x @ coefficients - y
+        near, far = x[np.abs(errors) < 1], np.abs(errors) >= 1
+        curvature = near.T @ near
+        bound = curvature + (x[far].T / np.abs(errors[far])) @ x[far]
+        return np.r_[huber_total(errors), errors.clip(-1, 1) @ x, curvature.ravel(), bound.ravel()]
+
+    if (means := mean_over(examples, add_up)) is None:
         return None
-    size, sums = len(coefficients), np.array([total for _, total in sorted(totals)])
-    (loss,), gradient, matrices = np.split(sums[1:] / sums[0], [1, 1 + size])
+    size = len(coefficients)
+    (loss,), gradient, matrices = np.split(means, [1, 1 + size])
     ridge = np.diag([0] + [2 * penalty] * (size - 1))
     pull = ridge @ coefficients
     return _Surface(loss + coefficients @ pull / 2, gradient + pull, *(matrices.reshape(2, size, size) + ridge))

@@ -1,4 +1,4 @@
-"""Cheap linear rivals to the recurrent forecaster."""
+"""Linear models: cheap rivals to the recurrent forecaster, and the risk of a polluted day."""
 
 from __future__ import annotations
 
@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from plumecast.columns import FEATURES, WINDOW_ROWS
 from plumecast.model import linear
+from plumecast.model.risk import POLLUTED_NEXT, RiskModel, base_rate
+from plumecast.operators.features import build_features
 from plumecast.operators.metrics import grouped_metrics
 from plumecast.operators.scaling import invert_scaler
-from plumecast.operators.sequences import split_sequences
+from plumecast.operators.sequences import index_sequences, split_sequences
 from plumecast.operators.series import select_period
-from plumecast.periods import HISTORY, Period
-from plumecast.plans.inputs import air_days, history_panel
+from plumecast.periods import HISTORY, HOLDOUT, Period
+from plumecast.plans.inputs import air_days, history_panel, isolated_panel
 from plumecast.plans.training import training_data
 from plumecast.session import cached, output_folder, run_together, small_frame
 from plumecast.sources.exports import write_table
 
+_RISKS = "city string, target_date date, polluted boolean, base_rate double, probability double"
+
 
 def robust_linear_forecaster(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = HISTORY
@@ -55,3 +59,31 @@ def city_autoregressions(
     with cached(linear.autoregression_rows(select_period(air_days(spark, data_dir), period))) as rows:
         models = write_table(linear.fit_autoregressions(rows), f"{out}/autoregressions").read()
         return write_table(linear.apply_autoregressions(rows, models), f"{out}/autoregression_forecasts").read()
+
+
+def polluted_day_risk(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    history: Period = HISTORY,
+    holdout: Period = HOLDOUT,
+) -> DataFrame:
+    """Learn the probability that a city's next day is polluted, and give it for every target of the holdout.
+
+    ``base_rate`` is what today's state alone says. The classifier is saved, and so are the Brier scores of both.
+    """
+    out = output_folder(spark, output_dir)
+    with training_data(history_panel(spark, data_dir, history), WINDOW_ROWS) as (indexed, scaler):
+        training = split_sequences(indexed).where("split = 'train'")
+        fitted, baseline = RiskModel.fit(training, scaler), base_rate(training)
+    if fitted is None:
+        return small_frame(spark, [], _RISKS)
+    fitted.save(spark, f"{out}/risk_model")
+    model = RiskModel.load(spark, f"{out}/risk_model")
+    later = index_sequences(build_features(isolated_panel(spark, data_dir, holdout), model.scaler))
+    columns = {"polluted": F.expr(POLLUTED_NEXT), "base_rate": baseline, "probability": model.probability()}
+    targets = later.where("seq_idx >= 0 AND seq_idx < sequences").withColumns(columns)
+    risks = write_table(targets.select("city", "target_date", *columns), f"{out}/risks").read()
+    scores = [f"avg(pow({name} - int(polluted), 2)) AS {name}_mse" for name in ("probability", "base_rate")]
+    write_table(risks.selectExpr("count(*) AS samples", *scores), f"{out}/risk_scores")
+    return risks

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plumecast.columns import READING_KEY
-from plumecast.operators import quality, rollup, sketches, versions
+from plumecast.operators import quality, rollup, screening, sketches, versions
 from plumecast.operators.series import select_period
 from plumecast.periods import Period
 from plumecast.plans.inputs import air_days
-from plumecast.session import output_folder
+from plumecast.session import materialized, output_folder, run_together
+from plumecast.sources.exports import write_table
 from plumecast.sources.store import Store, by_day
 from plumecast.sources.tables import read_table
 
@@ -47,6 +48,21 @@ def rollup_daily_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.daily_aqi(_current_readings(spark, data_dir))
 
 
+def screen_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Set the feed's negative values and lone spikes aside, and show how they distort each day's index.
+
+    A later reading can change the verdict on its neighbours, so every run replaces both tables that it writes.
+    """
+    out = output_folder(spark, output_dir)
+    judged = materialized(screening.judge_values(_current_readings(spark, data_dir)))
+    run_together(
+        spark,
+        lambda: write_table(screening.screened_readings(judged), f"{out}/screened_readings"),
+        lambda: write_table(screening.rejected_values(judged), f"{out}/quarantine/hourly_readings"),
+    )
+    return screening.screening_effect(judged)
+
+
 def station_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every station how complete, punctual and plausible its readings are."""
     return quality.station_health(read_table(spark, data_dir, "hourly_readings"))

@@ -1,14 +1,17 @@
-"""The linear models are the exact minimisers of their losses."""
+"""The linear models are the exact minimisers of their losses, and the classifier beats its base rate."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from plumecast.columns import FEATURES
+from plumecast.model.risk import RiskModel
 from plumecast.periods import Period
-from plumecast.plans.linear import city_autoregressions, robust_linear_forecaster
+from plumecast.plans.linear import city_autoregressions, polluted_day_risk, robust_linear_forecaster
 from plumecast.sources.store import Store
-from tests.by_hand import assert_rows, history_by_city
-from tests.comparing import defined
+from tests.building import copy_tables
+from tests.by_hand import assert_rows, history_by_city, holdout_by_city
+from tests.comparing import defined, run_sql
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
@@ -44,3 +47,33 @@ def test_autoregressions_equal_least_squares_city_by_city(spark, request, folder
             errors = predicted[cut:-1] - values[14 + cut :]
             expected.append((city, cut, len(errors), np.sqrt((errors**2).mean()), predicted[-1]))
     assert_rows(city_autoregressions(spark, data_dir), expected, tolerance=1e-8)
+
+
+def test_the_risk_of_a_polluted_day_beats_the_base_rate(spark, sample_dir, tmp_path):
+    risks = polluted_day_risk(spark, sample_dir, str(tmp_path)).toPandas()
+    errors = [((risks[name] - risks.polluted) ** 2).mean() for name in ("probability", "base_rate")]
+    assert risks.polluted.sum() >= 100 and risks.probability.between(0, 1).all() and errors[0] < 0.9 * errors[1]
+    assert Store(spark, f"{tmp_path}/risk_scores").read().first() == pytest.approx((len(risks), *errors))
+
+
+def test_risks_have_the_training_base_rates_and_learn_nothing_from_the_holdout(spark, odd_dir, tmp_path):
+    risks = polluted_day_risk(spark, odd_dir, f"{tmp_path}/a")
+    outcomes = {False: [], True: []}
+    for rows in history_by_city(odd_dir).values():
+        for at in range(14, 14 + (len(rows) - 14) * 4 // 5):
+            outcomes[rows[at - 1]["aqi"] >= 100].append(rows[at]["aqi"] >= 100)
+    expected = [
+        (city, rows[at]["obs_date"], rows[at]["aqi"] >= 100, np.mean(outcomes[rows[at - 1]["aqi"] >= 100] or [0]))
+        for city, rows in holdout_by_city(odd_dir).items()
+        for at in range(14, len(rows))
+    ]
+    assert_rows(risks.drop("probability"), expected)
+
+    pq.write_table(run_sql(odd_dir, "FROM daily_air WHERE obs_date < '2026-01-01'"), tmp_path / "daily_air.parquet")
+    assert polluted_day_risk(spark, copy_tables(odd_dir, tmp_path, "daily_weather"), f"{tmp_path}/b").isEmpty()
+    seeing, blind = (RiskModel.load(spark, f"{tmp_path}/{run}/risk_model") for run in "ab")
+    assert seeing.weights == pytest.approx(blind.weights)
+
+
+def test_without_training_sequences_there_are_no_risks(spark, odd_dir):
+    assert polluted_day_risk(spark, odd_dir, history=Period.parse("2025-12-25:2025-12-31")).isEmpty()

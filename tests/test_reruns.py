@@ -1,19 +1,23 @@
 """What the writing jobs leave behind, and what they do when they are run again or after a stop."""
 
 import json
+from collections import ChainMap
 from datetime import date, datetime
-from pathlib import Path
 
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
 
+from plumecast.columns import DAY_KEY, MEASURES
 from plumecast.definitions import sql_definition
 from plumecast.errors import MissingInputError
 from plumecast.model.forecaster import load_scaler
 from plumecast.periods import Period
-from plumecast.plans import deliveries, explore, features, forecast, ingest, live, readings
+from plumecast.plans import deliveries, explore, features, forecast, ingest, live, publishing, readings
+from plumecast.sources.exports import write_table
 from plumecast.sources.store import Store
 from tests.building import air_body, copy_tables, hour, listing, tuples, write_tables
+from tests.by_hand import Model, assert_rows, panel_by_city
 from tests.comparing import assert_same_rows, defined, run_sql
 
 
@@ -21,6 +25,10 @@ def stored(spark, folder, name):
     return Store(spark, f"{folder}/{name}").read()
 
 
+def json_lines(folder):
+    return [json.loads(line) for file in sorted(folder.glob("part*")) for line in file.read_bytes().splitlines()]
+
+
 def deliver_files(odd_dir, folder, file_ids):
     """A copy of the data folder in which only some of the daily files have landed."""
     copy_tables(odd_dir, folder, "daily_air", "daily_weather", "model_scalers")
@@ -60,9 +68,43 @@ def test_a_stopped_ingest_keeps_finished_waves_and_ends_like_an_unbroken_one(spa
     assert stored(spark, out, "quarantine/air_responses").count() == 1
 
 
-def test_too_many_pending_cities_to_broadcast_give_the_same_outcomes(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(ingest, "MAX_BROADCAST_CITIES", 0)
+@pytest.mark.parametrize("most_to_broadcast", [100, 0])
+def test_outcomes_and_quarantine_do_not_depend_on_a_broadcast(spark, odd_dir, tmp_path, monkeypatch, most_to_broadcast):
+    monkeypatch.setattr(ingest, "MAX_BROADCAST_CITIES", most_to_broadcast)
     assert_same_rows(ingest.resume_air_ingest(spark, odd_dir), defined(odd_dir, "resume_air_ingest"))
+    failures = [(at, city, hour(0), 500, None) for at, city in enumerate(["待办", "已存", "未列"])]
+    books = [("历史日数据_已存.xlsx", hour(0), b"")]
+    data_dir = write_tables(tmp_path, cities=listing("待办", "已存"), workbooks=books, air_responses=failures)
+    ingest.resume_air_ingest(spark, data_dir, str(tmp_path))
+    assert tuples(stored(spark, tmp_path, "quarantine/air_responses"), "city") == [("待办",)]
+
+
+def test_a_run_for_another_period_keeps_the_stored_days_and_returns_only_its_own(spark, tmp_path):
+    starts = [("甲", datetime(2023, 5, 1)), ("甲", datetime(2025, 5, 1)), ("乙", datetime(2025, 5, 1))]
+    responses = [(at, city, hour(0), 200, air_body(start, 3)) for at, (city, start) in enumerate(starts)]
+    data_dir = write_tables(tmp_path, cities=listing("甲", "乙"), air_responses=responses)
+    ingest.ingest_air_history(spark, data_dir, str(tmp_path), Period.parse("2025-01-01:2025-12-31"))
+    again = ingest.ingest_air_history(spark, data_dir, str(tmp_path), Period.parse("2023-01-01:2023-12-31"))
+    assert tuples(again, "city", "obs_date") == [("甲", date(2023, 5, 1))]
+    assert tuples(stored(spark, tmp_path, "daily_air"), "city", "file_row", "obs_date") == [
+        ("乙", 1, date(2025, 5, 1)),
+        ("甲", 1, date(2025, 5, 1)),
+        ("甲", 2, date(2023, 5, 1)),
+    ]
+
+
+def test_accepted_weather_outside_the_period_gives_an_empty_table(spark, odd_dir, tmp_path):
+    assert not ingest.ingest_weather(spark, odd_dir, str(tmp_path)).isEmpty()
+    assert ingest.ingest_weather(spark, odd_dir, str(tmp_path), Period.parse("1999-01-01:1999-01-31")).isEmpty()
+
+
+def test_validation_quarantines_every_rejected_response_with_its_body(spark, odd_dir, tmp_path):
+    ingest.validate_responses(spark, odd_dir, str(tmp_path))
+    for source in ("air", "weather", "location", "live"):
+        verdicts = sql_definition(f"{source}_verdicts")
+        rejects = run_sql(odd_dir, f"SELECT response_id, body, verdict FROM ({verdicts}) WHERE verdict <> 'ok'")
+        assert rejects.num_rows > 0
+        assert_same_rows(stored(spark, tmp_path, f"quarantine/{source}_responses")[rejects.column_names], rejects)
 
 
 def test_a_complete_holdout_is_reused(spark, tmp_path):
@@ -133,6 +175,7 @@ def test_a_panel_without_weather_warns_and_replaces_the_earlier_one(spark, odd_d
     features.build_panel(spark, odd_dir, f"{tmp_path}/out")
     panel = features.build_panel(spark, copy_tables(odd_dir, tmp_path, "daily_air"), f"{tmp_path}/out")
     assert_same_rows(panel, defined(odd_dir, "air_days"))
+    assert_same_rows(pq.read_table(f"{tmp_path}/out/panel"), panel)
     assert "no weather table" in caplog.text
 
 
@@ -146,12 +189,35 @@ def test_the_map_is_published_from_a_saved_bundle(spark, odd_dir, tmp_path):
     with pytest.raises(MissingInputError, match="forecast_bundle"):
         forecast.publish_forecast_map(spark, odd_dir, bundle_dir=str(tmp_path))
     forecasts = dict(tuples(forecast.forecast_next_day(spark, odd_dir, str(tmp_path)), "city", "forecast"))
-    assert json.loads(stored(spark, tmp_path, "forecast_json").first().value) == forecasts
+    assert dict(ChainMap(*json_lines(tmp_path / "forecast_json"))) == forecasts
     forecast.publish_forecast_map(spark, odd_dir, f"{tmp_path}/site", bundle_dir=str(tmp_path))
-    provinces = Store(spark, f"{tmp_path}/site/forecast_map").folders
-    assert len(provinces) == 2
-    for province, folder in provinces.items():
-        lines = [line for file in sorted(Path(folder).glob("*.json")) for line in file.read_bytes().splitlines()]
-        points = list(map(json.loads, lines))
-        assert points == sorted(points, key=lambda point: point["ordinal"])
-        assert all(point["province"] == province and point["forecast"] == forecasts[point["city"]] for point in points)
+    points = json_lines(tmp_path / "site/forecast_map")
+    assert len({point["province"] for point in points}) == 2
+    assert all(point["forecast"] == forecasts[point["city"]] for point in points)
+
+
+def test_the_map_is_one_sorted_folder_however_many_provinces_there_are(spark, tmp_path, uncoalesced):
+    bundle = spark.range(3000).selectExpr("string(id) AS city", "DATE '2026-06-02' AS forecast_date", "50 AS forecast")
+    write_table(bundle, f"{tmp_path}/forecast_bundle")
+    shapes = []
+    for provinces in (2, 1500):
+        cities = bundle.selectExpr("city", "-bigint(city) AS ordinal", f"string(int(city) % {provinces}) AS province")
+        forecast.write_map(cities, str(tmp_path), str(tmp_path))
+        folder = tmp_path / "forecast_map"
+        places = [(point["province"], point["ordinal"]) for point in json_lines(folder)]
+        assert len(places) == 3000 and places == sorted(places)
+        shapes.append((len(list(folder.rglob("*"))), [file.stat().st_size for file in folder.glob("_commits/*.json")]))
+    assert shapes[0] == shapes[1]
+
+
+def test_only_the_last_release_is_found_at_the_published_paths(spark, odd_dir, tmp_path):
+    model, series = Model(odd_dir), panel_by_city(odd_dir, "upsert_daily_files")
+    forecasts = {city: int(model.predict(model.features(rows)[-14:])) for city, rows in series.items() if rows[13:]}
+    columns = [*DAY_KEY, *MEASURES]
+    expected = [(*map(row.get, columns), forecasts.get(city)) for city, rows in series.items() for row in rows]
+    for releases in (2, 3):
+        assert_rows(publishing.publish_outputs(spark, odd_dir, str(tmp_path)), expected, tolerance=0)
+        assert len(list(tmp_path.glob("published/_superseded/*-panel"))) == releases - 1
+    assert dict(ChainMap(*json_lines(tmp_path / "published/forecasts"))) == forecasts
+    panel = ds.dataset(tmp_path / "published/panel", format="csv")
+    assert panel.schema.names == columns and panel.count_rows() == len(expected)

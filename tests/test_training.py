@@ -14,7 +14,7 @@ from plumecast.columns import FEATURES
 from plumecast.errors import MissingInputError, ModelError, NoSequencesError
 from plumecast.model.forecaster import ModelStore, load_model
 from plumecast.model.scoring import score_sequences
-from plumecast.model.settings import COMPACT, FULL
+from plumecast.model.settings import COMPACT, FULL, UNTIL_PLATEAU
 from plumecast.model.training import train_forecasters
 from plumecast.operators.metrics import grouped_metrics
 from plumecast.operators.sequences import split_sequences
@@ -24,10 +24,10 @@ from plumecast.plans.inputs import history_panel
 from plumecast.sources.files import Folder
 from plumecast.sources.store import Store
 from tests import by_hand
-from tests.building import copy_tables, tuples
+from tests.building import copy_tables, day, tuples, write_tables
 from tests.comparing import assert_same_rows, defined, run_sql
 
-TINY = replace(FULL, hidden_size=4, learning_rate=0.02, max_epochs=2, shards=3, min_shard_batches=1)
+TINY = replace(FULL, hidden_size=4, learning_rate=0.02, max_epochs=2, shards=3)
 
 
 def stored(spark, folder, name):
@@ -75,6 +75,7 @@ def test_training_beats_persistence_and_saves_the_model_that_did(spark, sample_d
 def test_many_shards_see_every_sequence_once_with_its_own_rows(odd_data, tmp_path):
     indexed, scaler = odd_data
     frozen = replace(COMPACT, learning_rate=0, min_rate=0, max_epochs=1, max_shard_rows=40)
+    frozen = replace(frozen, batch_size=4, batches_per_average=2)
     (fit,) = train_forecasters(indexed, scaler, [training.split_candidate(14)], frozen, str(tmp_path))
     scored = split_sequences(score_sequences(indexed, fit.model))
     train, val = sorted(grouped_metrics(scored, ["split"], unit=scaler["aqi"].spread).collect())
@@ -129,6 +130,49 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, odd_dir, tmp_path):
     assert [epoch.run_no for epoch in fit.epochs] == [1, 1, 1, 2, 2, 2, 3]
 
 
+def series_tables(folder, values, cities=1):
+    days = [(f"城{city}", day(at), *[None] * 6, value) for city in range(cities) for at, value in enumerate(values)]
+    return write_tables(folder, daily_air=days, daily_weather=[])
+
+
+@pytest.mark.parametrize("cities", [1, 150])
+def test_epochs_and_shards_do_not_depend_on_the_size_of_the_data(spark, tmp_path, cities):
+    data_dir = series_tables(tmp_path, [50 + at % 7 * 10 for at in range(300)], cities)
+    settings = replace(COMPACT, hidden_size=4, batch_size=32, max_epochs=3, patience=3)
+    with training.training_data(history_panel(spark, data_dir, HISTORY), 14) as (indexed, scaler):
+        (fit,) = train_forecasters(indexed, scaler, [training.split_candidate(14)], settings, f"{tmp_path}/state")
+    assert (len(fit.epochs), fit.model.settings["epochs_trained"], fit.model.settings["shard_count"]) == (3, 3, 8)
+
+
+def test_a_rising_validation_loss_halves_the_rate_stops_and_keeps_the_early_weights(spark, tmp_path):
+    # All training targets are high and all validation targets low, so whatever is learned does harm.
+    data_dir, out = series_tables(tmp_path, [20] * 14 + [120] * 16 + [20] * 4, cities=3), f"{tmp_path}/out"
+    epochs = training.train_until_plateau(spark, data_dir, out).orderBy("epoch").toPandas()
+    assert epochs.outcome.tolist() == ["best"] + ["run"] * 5 + ["skipped"] * 44
+    assert epochs.learning_rate.dropna().tolist() == [0.001] * 4 + [0.0005] * 2
+    assert epochs.val_loss.dropna().is_monotonic_increasing and epochs.train_loss.dropna().is_monotonic_decreasing
+    assert set(zip(epochs.train_sequences, epochs.val_sequences, strict=True)) == {(48, 12)}
+
+    model = load_model(spark, out)
+    with training.training_data(history_panel(spark, data_dir, HISTORY), 14, model.scaler) as (indexed, _):
+        scored = split_sequences(score_sequences(indexed, model)).where("split = 'val'").toPandas()
+    spread = model.aqi_scale.spread
+    assert by_hand.huber((scored.predicted - scored.actual) / spread) == pytest.approx(epochs.val_loss[0], rel=1e-6)
+    assert epochs.val_loss[5] > 1.001 * epochs.val_loss[0]
+    assert epochs.naive_loss.tolist() == pytest.approx([(100 / spread - 0.5) / 4] * 50)
+
+
+def test_training_to_a_plateau_beats_persistence(spark, sample_dir):
+    epochs = training.train_until_plateau(spark, sample_dir).orderBy("epoch").toPandas()
+    (best,) = epochs.query("outcome == 'best'").itertuples()
+    assert len(epochs) == UNTIL_PLATEAU.max_epochs and best.val_loss == epochs.val_loss.min() < best.naive_loss
+
+
+def test_without_sequences_there_is_no_plateau_and_no_model(spark, tmp_path):
+    assert training.train_until_plateau(spark, series_tables(tmp_path, [50] * 14), str(tmp_path)).isEmpty()
+    assert ModelStore(spark, str(tmp_path)).versions() == {}
+
+
 def test_the_restart_drill_lowers_the_training_loss(spark, sample_dir):
     losses = [loss for _, loss in tuples(training.resume_training(spark, sample_dir), "epoch", "train_loss")]
     assert len(losses) == 6 and losses[-1] < losses[0]
