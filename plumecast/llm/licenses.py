@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from plumecast.llm.frames import document_key, literal_rows
 from plumecast.llm.license_templates import TEMPLATES, Template
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java tests characters that are listed one by one with a table, and ranges with a chain of calls that is far slower.
+_WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 
 
 def scan_licenses(
@@ -42,7 +43,8 @@ def scan_licenses(
     texts = docs.select(document_key().alias("document"), _words().alias("words"))
     bands = _merge_diagonals(_votes(texts, wordings, gram, min(gram, shortest)), gram, max_shift)
     matches = _verified(bands, gram).groupBy("document").agg(F.sort_array(F.collect_list("match")).alias("matches"))
-    counted = texts.selectExpr("document", "bigint(size(words)) AS n_words")
+    n_words = F.regexp_count(F.nvl("text", F.lit("")), F.lit(_WORD)).cast("bigint")
+    counted = docs.select(document_key().alias("document"), n_words.alias("n_words"))
     return counted.join(matches, "document", "left").selectExpr(
         "document.doc_id", "n_words", "coalesce(matches, array()) AS matches"
     )
