@@ -17,6 +17,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them from there, so that they outlive any executor.
 
+    An aggregate is stored before it is joined back onto its rows, since only then can Spark split a hot key.
     Nothing can depend on the shuffles behind the written table, so Spark is told to release them at once. An
     iterative job then needs the disk of one step, not that of all its steps.
     """

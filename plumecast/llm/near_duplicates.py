@@ -61,7 +61,7 @@ def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> tu
     The smallest id among the documents with the same set represents them in the links.
     """
     join = _SketchJoin.prepare(docs, width, threshold)
-    sizes = join.members.groupBy("bucket").agg(F.count("*").alias("size"))
+    sizes = stored(join.members.groupBy("bucket").agg(F.count("*").alias("size")))
     everyone = join.members.join(sizes, "bucket").selectExpr("*", "doc_id AS component", "true AS probes")
     return join.links(everyone), join.membership
 
@@ -99,8 +99,7 @@ class _SketchJoin:
         docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
         profiles = stored(_profiles(docs, width))
         linkable = profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
-        classes = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("representative"))
-        membership = stored(linkable.join(classes, "fingerprint").select("doc_id", "representative").distinct())
+        membership = stored(_equal_sets(linkable))
         representatives = membership.where("doc_id = representative").select("doc_id")
 
         n_keys = linkable.agg(F.sum(F.col("n_shingles") * float(1 / threshold - 1) + 1)).first()[0] or 0
@@ -148,6 +147,13 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", profile("text").alias("profile")).select("doc_id", "profile.*")
 
 
+def _equal_sets(profiles: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with its ``representative``: the smallest id that has the same set."""
+    classes = profiles.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    joined = profiles.join(stored(classes.where("first < last")), "fingerprint", "left")
+    return joined.select("doc_id", F.nvl("first", "doc_id").alias("representative")).distinct()
+
+
 def _common_shingles(docs: DataFrame, width: int) -> Sieve:
     def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,8 +218,9 @@ def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
 def _choose_probes(members: DataFrame, quota: int) -> DataFrame:
     """Drop the buckets that hold one component. In the others, mark about ``quota`` members outside the largest."""
     parts = members.groupBy("bucket", "component").count()
-    buckets = parts.groupBy("bucket").agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("main"))
-    joined = members.join(buckets.where("size > main.count"), "bucket")
+    main = F.max(F.struct("count", "component")).alias("main")
+    buckets = parts.groupBy("bucket").agg(F.sum("count").alias("size"), main)
+    joined = members.join(stored(buckets.where("size > main.count")), "bucket")
     drawn = uniform("doc_id") * F.expr("size - main.count") < quota
     return joined.withColumn("probes", F.expr("component != main.component") & drawn).drop("main")
 
