@@ -11,6 +11,7 @@ so a large group of copies cannot flood the graph. Empty tables give empty resul
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from plumecast.llm.frames import stored
 from plumecast.llm.ragged import Ragged, ranges
 
+log = logging.getLogger(__name__)
+
 # The most that the nodes fetched by one block can take, if its rows want no node twice.
 BLOCK_BYTES = 256 << 20
 # Each member of a circle proposes this many of the others as its neighbours.
@@ -116,6 +119,24 @@ class NeighbourGraph:
         return _ranked(found.toDF("query_id", "node", "distance").join(copies, "node"), k)
 
 
+def nearest_neighbours(
+    embeddings: DataFrame, queries: DataFrame, k: int = 10, min_recall: float = 0.93, beam: int = 256, probes: int = 200
+) -> DataFrame:
+    """Index ``embeddings`` and search them for all ``queries``, with a beam that is doubled until recall is enough.
+
+    Recall is measured against brute force for a random sample of at most ``probes`` queries. The beam that a graph
+    needs grows with its size and with the true dimension of its vectors, so no fixed one would do for all tables.
+    """
+    graph, exact = NeighbourGraph.build(embeddings), stored(exact_neighbours(embeddings, queries, k, probes))
+    while True:
+        found = stored(graph.search(queries, k, beam))
+        measured = recall(found, exact)
+        log.info("a beam of %d has a recall of %s", beam, measured)
+        if measured is None or measured >= min_recall or beam >= graph.nodes.count():
+            return found
+        beam *= 2
+
+
 def exact_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10, max_queries: int = 1000) -> DataFrame:
     """The true result of a search for a random sample of at most ``max_queries`` queries, to measure recall with."""
     sample = usable_vectors(queries).orderBy(F.xxhash64("id")).limit(max_queries).toArrow()
@@ -128,7 +149,9 @@ def exact_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10, max
             matrix = _padded(vectors, dimensions)
             for query_id, query in zip(query_ids, _padded(wanted, dimensions), strict=True):
                 distances = _distances(matrix, query)
-                best = np.lexsort((ids, distances))[: k + 1]
+                last = min(k, len(ids) - 1)
+                near = np.flatnonzero(distances <= np.partition(distances, last)[last])
+                best = near[np.lexsort((ids[near], distances[near]))[: k + 1]]
                 yield pa.record_batch(
                     {"query_id": np.full(len(best), query_id), "vec_id": ids[best], "distance": distances[best]}
                 )

@@ -15,7 +15,7 @@ from plumecast.llm.license_templates import BASE_PHRASES
 from plumecast.llm.licenses import scan_licenses
 from plumecast.llm.mixing import rake
 from plumecast.llm.near_duplicates import duplicate_groups
-from plumecast.llm.neighbours import NeighbourGraph
+from plumecast.llm.neighbours import nearest_neighbours
 from plumecast.llm.page_templates import extract_articles
 from plumecast.llm.quality import QualityModel, graded_ratings
 from plumecast.llm.token_files import ids_crc32, read_token_files, write_token_files
@@ -92,7 +92,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other vectors of every vector whose id is divisible by 100; ``score`` is their distance."""
     embeddings = corpus_table(spark, data_dir, "embeddings")
-    found = NeighbourGraph.build(embeddings).search(embeddings.where("vec_id % 100 = 0"))
+    found = nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"))
     return found.withColumnRenamed("distance", "score")
 
 
