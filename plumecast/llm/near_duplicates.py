@@ -7,7 +7,8 @@ Hamming distance, and the rest are verified on their shingle sets. No step can l
 Words are what stands between ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle is one
 shingle. Null and wordless texts have an empty set and link with nothing, and neither do rows with a null ``doc_id``.
 Rows that share a ``doc_id`` are one document, which has the links of all its texts. An empty table gives empty
-results. Columns other than ``doc_id`` and ``text`` play no part.
+results. Columns other than ``doc_id`` and ``text`` play no part. The documents are scanned several times, and a
+retried task must meet them in the same order, so they should be a stored table and not the result of a shuffle.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by Euclidean distance: NN-descent (Dong et al., 2011) and greedy graph search.
 
-One graph spans all vectors. Building and searching both proceed in rounds of the same join: rows name the nodes that
+One graph spans all vectors. Building and searching both proceed in passes of the same join: rows name the nodes that
 they want to look at, rows are dealt into blocks of bounded size, and each block fetches its distinct nodes once.
-Every round is written to the shared folder, so a lost executor costs part of one round.
+Every pass is written to the shared folder, so a lost executor costs part of one pass.
 
 Vectors that are null, zero or hold a null or non-finite component take no part, nor do rows with a null id. Shorter
 vectors count as padded with zeros. Of several vectors under one id the smallest is used. Equal vectors are one node,
@@ -33,7 +33,7 @@ BLOCK_BYTES = 256 << 20
 PROPOSALS = 3
 # The graph starts from this many random divisions of the nodes into circles.
 RANDOM_DIVISIONS = 6
-# Building ends when a round shortens the mean edge by less than this share.
+# Building ends when a pass shortens the mean edge by less than this share.
 MIN_PROGRESS = 0.005
 
 _EDGES = "id bigint, other bigint, distance float"
@@ -57,10 +57,10 @@ class NeighbourGraph:
     dimensions: int
 
     @classmethod
-    def build(cls, embeddings: DataFrame, degree: int = 24, max_rounds: int = 12) -> NeighbourGraph:
+    def build(cls, embeddings: DataFrame, degree: int = 24, max_passes: int = 12) -> NeighbourGraph:
         """Index all rows of ``embeddings`` (``vec_id``, ``embedding``).
 
-        A node's *circle* is its ``degree`` nearest known nodes and as many that have it among theirs. In each round
+        A node's *circle* is its ``degree`` nearest known nodes and as many that have it among theirs. In each pass
         the members of every circle, all neighbours of a neighbour, are compared, and each node keeps its nearest.
         """
         vectors = stored(usable_vectors(embeddings))
@@ -77,7 +77,7 @@ class NeighbourGraph:
         unbounded = points.withColumn("radius", F.lit(math.inf))
         first = stored(_nearest_lists(compare(_random_circles(points, count, 2 * degree), unbounded), degree))
         lists, length = first, math.inf
-        for _ in range(max_rounds):
+        for _ in range(max_passes):
             before, length = length, _edges(lists).agg(F.avg("distance")).first()[0]
             if not length or length > (1 - MIN_PROGRESS) * before:
                 break
@@ -85,7 +85,7 @@ class NeighbourGraph:
             proposed = compare(_circles(lists, degree), points.join(radii, "id"))
             lists = stored(_nearest_lists(_edges(lists).unionByName(proposed), degree))
 
-        # The first round's edges are long, and keep clusters that lie far apart within reach of each other.
+        # The first pass's edges are long, and keep clusters that lie far apart within reach of each other.
         bridges = first.select("id", F.slice("nearest.other", -1, 1).alias("wanted"))
         linked = _circles(lists, degree).unionByName(bridges).groupBy("id")
         adjacent = linked.agg(F.array_distinct(F.flatten(F.collect_list("wanted"))).alias("neighbours"))

@@ -30,6 +30,8 @@ _FURNITURE_WORD = re.compile(
     r"comments?|commentlist|reply|replies|disqus|cookies?|consent|gdpr|notice|alert|newsletter|subscribe|signup|"
     r"popup|modal|dialog|search"
 )
+# Tags, classes and roles that mark an article, whose own header holds its headline.
+_ARTICLE_WORDS = frozenset(["article", "entry", "main", "post", "story"])
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
@@ -147,6 +149,7 @@ class _Reader:
             _, parent, muted, linked = self.stack[-1]
             if not (element := self.elements.get((parent, label))):
                 element = self.elements[parent, label] = Element(_token(label, parent.token), tag, parent, cue)
+                element.in_article = parent.in_article or not _ARTICLE_WORDS.isdisjoint(label.split())
             element.count += 1
         elif attributes.endswith("/") and tag != "a":
             return
@@ -169,7 +172,7 @@ class _Reader:
 def read_page(html: str | None) -> Page:
     """The blocks of ``html``, with character references decoded and white space reduced to single spaces."""
     reader = _Reader()
-    parts = iter(_MARKUP.split((html or "").removeprefix("﻿")))
+    parts = iter(_MARKUP.split((html or "").removeprefix("\N{BYTE ORDER MARK}")))
     reader.text(next(parts))
     for _, closing, name, attributes, text in zip(*[parts] * 5, strict=True):
         if name and (tag := name.lower()) not in _NEVER_NESTING:
@@ -204,7 +207,6 @@ def _mark_furniture(elements: list[Element], blocks: list[Block]) -> None:
     landmarks = subtree_sums(elements, {element: 1 for element in elements if element.tag in ("h1", "main")})
     for element in elements[1:]:
         parent = element.parent
-        element.in_article = element.tag == "article" or parent.in_article
         if element.tag in HEADINGS and parent.cue == "header" and parent.in_article:
             parent = parent.parent
         wrapper = element.cue == "name" and landmarks[element] and 2 * lengths[element] > lengths[elements[0]]

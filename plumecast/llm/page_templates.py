@@ -4,6 +4,7 @@ A *token* is an element path, or a text under its path; its *occurrence vector*
 of the host. Tokens that one piece of a template emits share their vector, so they form an *equivalence class*. A
 frequent class is *valid* if its texts keep their order and nest within its own elements. Valid classes are the
 template. What remains are its *slots*, and the article is the part of the template whose slots hold the most prose.
+A class that repeats within a page with several slots is a list of *records*, such as comments or teasers.
 
 Vectors are never built: a sum of hashes stands for each, so a host of any size is reduced before the shuffle.
 """
@@ -11,6 +12,7 @@ Vectors are never built: a sum of hashes stands for each, so a host of any size
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,17 +20,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.llm.frames import broadcast_if_small, stored
-from plumecast.llm.page_blocks import HEADINGS, Element, Page, read_page, subtree_sums
+from plumecast.llm.page_blocks import HEADINGS, Block, Element, Page, read_page, subtree_sums
 from plumecast.llm.url_rules import url_host
 from plumecast.llm.words import map_slices, text_slices
 
 _CONTAINERS = frozenset(["article", "body", "div", "form", "main", "section", "td"])
+_RECORDS = frozenset(["article", "div", "li"])
+_TOKEN = pa.struct(
+    {"token": pa.int64(), "n": pa.int64(), "is_element": pa.bool_(), "place": pa.int64(), "prose": pa.int64()}
+)
 
 
 class _Known(NamedTuple):
-    """What a host's pages show about a token: its class, its mean place among the texts, and its mean prose."""
+    """What a host's pages show about a token: its class, and its mean count, place among the texts and prose."""
 
     class_id: int
+    repeats: float
     place: float
     prose: float
 
@@ -42,8 +49,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
 
     @F.arrow_udf("array<struct<token bigint, n bigint, is_element boolean, place bigint, prose bigint>>")
     def page_tokens(htmls: pa.Array) -> pa.Array:
-        fields = {"token": pa.int64(), "n": pa.int64(), "is_element": pa.bool_(), "place": pa.int64(), "prose": pa.int64()}
-        kind = pa.list_(pa.struct(fields))
+        kind = pa.list_(_TOKEN)
         return map_slices(lambda some: pa.array([_tokens(read_page(html)) for html in some.to_pylist()], kind), htmls)
 
     hosted = pages.select(url_host(F.col("url")).alias("host"), "html").where("html != ''")
@@ -55,6 +61,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
             F.count("*").alias("support"),
             F.xxhash64(F.count("*"), F.sum(F.hash("page", "n"))).alias("class_id"),
             F.max("is_element").alias("is_element"),
+            F.avg("n").alias("repeats"),
             F.avg("place").alias("place"),
             F.avg("prose").alias("prose"),
         )
@@ -65,7 +72,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     frequent = recurring.join(sizes, "host").where(F.col("support") >= min_share * F.col("n_pages"))
     classes = frequent.groupBy("host", "class_id").agg(
         F.max("is_element").alias("has_element"),
-        F.collect_list(F.struct("token", "class_id", "place", "prose")).alias("tokens"),
+        F.collect_list(F.struct("token", "class_id", "repeats", "place", "prose")).alias("tokens"),
     )
     return classes.where("has_element").groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
 
@@ -73,10 +80,10 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
 def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """For every row of ``pages`` (``page_id``, ``url``, ``html``): ``page_id``, ``url`` and the article's ``text``.
 
-    The text is the article's blocks in page order, one to a line, without scripts, styles, template text and what
-    the markup calls a menu, header, footer, sidebar, notice, advert, form or comment. ``templated`` tells whether
-    the host had a template; a page without one is judged by its own slots. ``templates`` are by default deduced from
-    ``pages``.
+    The text is the article's blocks in page order, one to a line, without scripts, styles, template text, records
+    and what the markup calls a menu, header, footer, sidebar, notice, advert, form or comment. ``templated`` tells
+    whether the host had a template; a page without one is judged by its own slots. ``templates`` are by default
+    deduced from ``pages``.
 
     Null and empty HTML gives an empty text, and broken or very long HTML is read to its end. URLs that are null or
     have no host count as one host. Repeated rows and null ids are kept; where all pages of a host are copies, nothing
@@ -88,10 +95,10 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
         texts = []
         for rows in text_slices(htmls):
             known: dict[str, dict[int, _Known]] = {}
-            for row, html, host in zip(range(rows.start, rows.stop), htmls[rows].to_pylist(), hosts[rows].to_pylist(), strict=True):
+            for row, host in enumerate(hosts[rows].to_pylist(), rows.start):
                 if host not in known:
                     known[host] = {entry.pop("token"): _Known(**entry) for entry in host_templates[row].as_py() or ()}
-                texts.append(_article(read_page(html), known[host]))
+                texts.append(_article(read_page(htmls[row].as_py()), known[host]))
         return pa.array(texts, pa.string())
 
     templates = stored(deduce_templates(pages)) if templates is None else templates
@@ -146,18 +153,66 @@ def _article(page: Page, known: dict[int, _Known]) -> str:
     for position in fixed:
         prose[page.blocks[position].element] -= page.blocks[position].prose
 
-    inside = {_main_container(page.elements, {element: max(amount, 0) for element, amount in prose.items()})}
-    inside.update(element for element in page.elements if element.parent in inside)
-    slots = {element for element in inside if prose[element] > 0 or element.tag in HEADINGS}
-    return "\n".join(block.text for at, block in enumerate(page.blocks) if block.element in slots and at not in fixed)
-
-
-def _main_container(elements: list[Element], prose: dict[Element, float]) -> Element:
-    """A sizeable ``<article>``; else the innermost container of most of the prose, widened to hold a headline beside it."""
+    prose = {element: max(amount, 0) for element, amount in prose.items()}
+    records = _records(page.elements, known, prose)
+    prose = {element: amount for element, amount in prose.items() if element not in records}
+    main = _main_container(page.elements, known, prose)
+    slots = [
+        block
+        for at, block in enumerate(page.blocks)
+        if at not in fixed and block.element in prose and (prose[block.element] or block.element.tag in HEADINGS)
+    ]
+    inside = _with_descendants({main}, page.elements)
+    body = [block for block in slots if block.element in inside]
+    if all(block.element.tag != "h1" for block in body):
+        body = _lead_in(list(takewhile(lambda block: block.element not in inside, slots)), main, known) + body
+    return "\n".join(block.text for block in body)
+
+
+def _with_descendants(tops: set[Element], elements: list[Element]) -> set[Element]:
+    for element in elements:
+        if element.parent in tops:
+            tops.add(element)
+    return tops
+
+
+def _records(elements: list[Element], known: dict[int, _Known], prose: dict[Element, float]) -> set[Element]:
+    """The elements within records, unless those are nearly all that the host's pages have to say.
+
+    Repeated parts that begin with a heading of their own are an article's sections, and so are no records.
+    """
+    fields = defaultdict(list)
+    for element in elements:
+        if (entry := known.get(element.token)) and entry.repeats > 1:
+            fields[entry.class_id].append(element)
+    tops = set()
+    for top, *inner in fields.values():
+        slots = [each for each in (top, *inner) if known[each.token].prose and top in each.and_ancestors()]
+        if top.tag in _RECORDS and len(slots) > 1 and not any(each.tag in HEADINGS and prose[each] for each in slots):
+            tops.add(top)
+    within = _with_descendants(tops, elements)
+    return within if 10 * sum(prose.get(element, 0) for element in within) < 9 * sum(prose.values()) else set()
+
+
+def _main_container(elements: list[Element], known: dict[int, _Known], prose: dict[Element, float]) -> Element:
+    """A sizeable ``<article>``, or else the innermost container of most of the prose that a page has only once."""
     weights = subtree_sums(elements, prose)
     root, total = elements[0], weights[elements[0]]
     if articles := [element for element in elements if element.tag == "article" and 5 * weights[element] > total]:
         return max(articles, key=weights.get)
-    main = next((each for each in reversed(elements) if each.tag in _CONTAINERS and 2 * weights[each] > total), root)
-    beside = any(each.tag == "h1" and each.parent is main.parent and weights[each] for each in elements)
-    return main.parent if beside and main.parent is not root else main
+    heavy = (each for each in reversed(elements) if each.tag in _CONTAINERS and 2 * weights[each] > total)
+    single = (each for each in heavy if (known[each.token].repeats if each.token in known else each.count) == 1)
+    return next(single, root)
+
+
+def _lead_in(earlier: list[Block], main: Element, known: dict[int, _Known]) -> list[Block]:
+    """The headline among the slots before the main container, and the paragraphs beside that container after it.
+
+    Without a template, a headline that shares nothing but the page with the container may be the site's name.
+    """
+    for at in reversed(range(len(earlier))):
+        title, around = earlier[at].element, main.parent
+        if title.tag == "h1" and (title.token in known or (around.parent and around in title.and_ancestors())):
+            beside = [each for each in earlier[at:] if each.element.tag == "p" and each.element.parent is around]
+            return [earlier[at], *beside]
+    return []

@@ -81,6 +81,40 @@ def test_copied_articles_and_shared_passages_are_not_template(spark):
     assert found == ["\n".join(copied)] * 6 + [f"{shared}\n{prose(50, 10 + page)}" for page in range(8)]
 
 
+def unmarked_records(count, seed):
+    return "".join(
+        f'<div class="r"><b>{prose(1, seed + at)}</b><p>{prose(45, seed + at)}</p></div>' for at in range(count)
+    )
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="a">{menu}</div><div class="b"><h1>{title}</h1>{body}</div><div class="c">{records}</div>',
+        '<div class="b">{menu}<h1>{title}</h1><div class="c">{body}</div><div class="d">{records}</div></div>',
+        '<div class="a"><h1>{title}</h1></div><table><tr><td class="b">{menu}<td class="c">{body}{records}</table>',
+        '<div id="post"><div class="post-header"><h1>{title}</h1>{menu}</div>{body}</div><div>{records}</div>',
+    ],
+)
+def test_unmarked_comments_go_even_where_they_outweigh_the_article(spark, layout):
+    htmls, expected = [], []
+    for page in range(12):
+        title, heading, quote, *lines = (prose(12, 100 * page + line) for line in range(6 + page % 3))
+        body = f"{paragraphs(lines[2:])}<h2>{heading}</h2><ul><li>{lines[0]}<li>{lines[1]}</ul>"
+        body += f'<blockquote>{quote}</blockquote><p><a href="/">Source {page}</a></p>'
+        menu, records = '<div><a href="/">Home</a> Daily Example</div>', unmarked_records(page % 6, 5000 + 10 * page)
+        htmls.append(layout.format(menu=menu, title=title, body=body, records=records))
+        expected.append("\n".join([title, *lines[2:], heading, *lines[:2], quote, f"Source {page}"]))
+    assert articles(spark, htmls) == expected
+
+
+def test_repeated_sections_with_headings_are_the_article(spark):
+    stories = [[prose(20, 10 * page + line) for line in range(3 + 2 * (page % 3))] for page in range(9)]
+    sections = "<div><h2>{}</h2><p>{}</p></div>".format
+    htmls = [f"<div><p>{lead}</p>{''.join(map(sections, rest[::2], rest[1::2]))}</div>" for lead, *rest in stories]
+    assert articles(spark, htmls) == ["\n".join(lines) for lines in stories]
+
+
 def test_a_single_page_is_cleaned_by_its_markup(spark):
     marked = (
         "<header><h1>Site</h1></header><nav>menu</nav><main><article><header><h1>Title</h1></header><p>One.</p>"
