@@ -44,7 +44,8 @@ GROUP BY doc, doc_id, n_words
 BASE_LICENSE_FINDINGS = f"""
 WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS doc, doc_id, {_WORDS} AS words FROM documents),
 phrases(phrase, label) AS (
-    VALUES (['cc', 'by'], 'cc-by'), (['general', 'public', 'license'], 'gpl'), (['all', 'rights', 'reserved'], 'reserved')
+    VALUES (['cc', 'by'], 'cc-by'), (['general', 'public', 'license'], 'gpl'),
+           (['all', 'rights', 'reserved'], 'reserved')
 ), places AS (
     SELECT doc, label, unnest([i FOR i IN range(len(words)) IF words[i + 1:i + len(phrase)] = phrase]) AS word
     FROM docs, phrases WHERE list_contains(words, phrase[1])

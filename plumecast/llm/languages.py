@@ -50,7 +50,7 @@ _HAS_LETTER = r"\p{L}"
 
 
 def gram_vectors(texts: pa.Array) -> np.ndarray:
-    """For each text, a unit vector of the square roots of its counts of 2 to 4 bytes. Only letters count, without case."""
+    """For each text, a unit vector of the square roots of its counts of 2 to 4 bytes of lower-cased letters."""
     data, offsets = text_bytes(pc.utf8_lower(texts))
     folded = np.frombuffer(data.translate(AT_NON_LETTERS), np.uint8)
     wanted = np.ones(len(folded), bool)
@@ -153,7 +153,7 @@ class LanguageModel:
         return cls(tournaments[0], dict(zip(members, tournaments[1:], strict=True)))
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """For every row: ``doc_id``, and from the whole ``text`` alone ``family``, ``lang_pred`` and a ``score`` of 0 to 1.
+        """For every row: ``doc_id``, and from ``text`` alone ``family``, ``lang_pred`` and a ``score`` of 0 to 1.
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text if nothing was learned.
         Repeated rows and null ids are kept. An empty table gives an empty result. Other columns are ignored.

@@ -70,7 +70,7 @@ def _votes(texts: DataFrame, wordings: DataFrame, width: int, hashed: int) -> Da
     expected = expected.where(f"place = 0 OR place + {width} <= template.length")
     # The templates are a list in the caller's code; they do not grow with the corpus.
     joined = _grams(texts, "document", "word", width, hashed).join(F.broadcast(expected), "hash")
-    same = [f"(template_gram.w{step} IS NULL OR template_gram.w{step} = document_gram.w{step})" for step in range(width)]
+    same = [f"(template_gram.w{at} IS NULL OR template_gram.w{at} = document_gram.w{at})" for at in range(width)]
     return joined.where(" AND ".join(same)).select("document", "template", "word", "place")
 
 

@@ -95,7 +95,11 @@ class Mix:
         drawn = docs.select("doc_id", self.cell.alias("cell"), self.tokens.alias("n_tokens"), _draw(seed).alias("draw"))
         probability = F.nvl("probability", F.lit(0.0))
         return drawn.join(broadcast_if_small(self.cells), "cell", "left").select(
-            "doc_id", "cell.*", "n_tokens", probability.alias("probability"), (F.col("draw") < probability).alias("kept")
+            "doc_id",
+            "cell.*",
+            "n_tokens",
+            probability.alias("probability"),
+            (F.col("draw") < probability).alias("kept"),
         )
 
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:

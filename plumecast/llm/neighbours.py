@@ -196,7 +196,7 @@ def _circles(lists: DataFrame, degree: int) -> DataFrame:
 
 
 def _random_circles(points: DataFrame, count: int, size: int) -> DataFrame:
-    dealt = points.select(F.col("id").alias("member"), F.explode(F.lit(list(range(RANDOM_DIVISIONS)))).alias("division"))
+    dealt = points.selectExpr("id AS member", f"explode(sequence(0, {RANDOM_DIVISIONS - 1})) AS division")
     circle = F.pmod(F.xxhash64("member", "division"), F.lit(count // size + 1)) * RANDOM_DIVISIONS + F.col("division")
     return dealt.groupBy(circle.alias("id")).agg(F.sort_array(F.collect_list("member")).alias("wanted"))
 

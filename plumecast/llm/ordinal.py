@@ -16,7 +16,7 @@ def logistic(values: np.ndarray) -> np.ndarray:
 
 
 def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-    """For each score, the probabilities of reaching level 0, 1, ... and, as a last column of zeros, of exceeding all."""
+    """For each score, the probabilities of reaching level 0, 1, ..., and a last column of zeros for exceeding all."""
     return logistic(scores[:, None] - np.concatenate([[-np.inf], thresholds, [np.inf]]))
 
 
@@ -28,7 +28,7 @@ def _thresholds(free: np.ndarray) -> np.ndarray:
 def penalised_loss(
     parameters: np.ndarray, features: np.ndarray, levels: np.ndarray, penalty: float
 ) -> tuple[float, np.ndarray]:
-    """The negative log-likelihood plus a ``penalty`` on the weights, and its gradient. Weights come before thresholds."""
+    """The negative log-likelihood plus a ``penalty`` on the weights, and its gradient. Thresholds come last."""
     weights, free = np.split(parameters, [features.shape[1]])
     bounds = np.concatenate([[-np.inf], _thresholds(free), [np.inf]])
     scores = features @ weights.astype(features.dtype)
@@ -53,7 +53,9 @@ def fit_ordinal(features: np.ndarray, levels: np.ndarray, penalty: float) -> tup
     return fitted[:n_weights], _thresholds(fitted[n_weights:])
 
 
-def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.ndarray, steps: int = 400) -> np.ndarray:
+def _minimise(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.ndarray, steps: int = 400
+) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search."""
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=20)
     loss, gradient = objective(at)

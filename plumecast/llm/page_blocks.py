@@ -15,13 +15,23 @@ from xxhash import xxh64_intdigest
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
-    "form header hgroup legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
+    "form header hgroup legend li main menu nav ol p pre search section summary table tbody td tfoot th thead "
+    "tr ul".split()
 )
 _LINE_BREAKS = frozenset(["br", "hr"])
 _NEVER_NESTING = frozenset("area base body col embed head html img input link meta param source track wbr".split())
-_FURNITURE = frozenset("aside audio button canvas dialog footer menu nav object search select svg template video".split())
+_FURNITURE = frozenset(
+    "aside audio button canvas dialog footer menu nav object search select svg template video".split()
+)
 # The open elements, besides a paragraph, that a start tag ends.
-_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_ENDS = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # Words by which classes, ids and roles mark what surrounds an article.
 _FURNITURE_WORD = re.compile(

@@ -32,7 +32,7 @@ MIN_TEXTS, MIN_CHI_SQUARE = 3, 16.0
 
 
 def graded_ratings(labels: DataFrame) -> DataFrame:
-    """Turn ``quality`` and ``toxic`` flags into a ``grade``: 0 junk, 1 well formed but toxic, 2 good; null if unknown."""
+    """Turn ``quality`` and ``toxic`` flags into a ``grade``: 0 junk, 1 sound but toxic, 2 good; null if unknown."""
     grade = "CASE WHEN quality = 0 THEN 0 WHEN quality = 1 AND toxic IN (0, 1) THEN 2 - toxic END AS grade"
     return labels.selectExpr("doc_id", grade)
 
@@ -135,7 +135,8 @@ class QualityModel:
 
     def grade(self, docs: DataFrame, **selection: float) -> DataFrame:
         """``doc_id`` and the fields of ``judge`` for every row, also repeated ones. Other columns are ignored."""
-        return docs.select("doc_id", self.judge(F.col("text"), **selection).alias("judged")).select("doc_id", "judged.*")
+        judged = self.judge(F.col("text"), **selection)
+        return docs.select("doc_id", judged.alias("judged")).select("doc_id", "judged.*")
 
     def select(self, docs: DataFrame, **selection: float) -> DataFrame:
         """The rows that ``judge`` keeps, with all their columns."""
@@ -162,7 +163,8 @@ def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
         deviation += (F.count_if(F.col("grade") == grade) - expected) ** 2 / expected
     chi_square = F.try_divide(deviation * total, total - F.count("*")).alias("chi_square")
     tested = sample.select("grade", F.explode("features").alias("feature")).groupBy("feature")
-    telling = tested.agg(chi_square, F.count("*").alias("n")).where(f"n >= {MIN_TEXTS} AND chi_square >= {MIN_CHI_SQUARE}")
+    frequent = tested.agg(chi_square, F.count("*").alias("n")).where(F.col("n") >= MIN_TEXTS)
+    telling = frequent.where(F.col("chi_square") >= MIN_CHI_SQUARE)
     best = telling.orderBy(F.desc("chi_square"), "feature").limit(limit)
     return np.array(sorted(row.feature for row in best.collect()), np.int64)
 

@@ -70,7 +70,8 @@ def write_token_files(
                 written += len(ended.values)
 
     # The last two keys let a range end within the rows of one id, and even within copies of one row.
-    keyed = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "xxhash64(text) AS tie", "spark_partition_id() AS origin")
+    ties = ["xxhash64(text) AS tie", "spark_partition_id() AS origin"]
+    keyed = docs.selectExpr("bigint(doc_id) AS doc_id", "text", *ties)
     ordered = keyed.orderBy("doc_id", "tie", "origin").select("doc_id", "text")
     options = {
         "compression": compression,

@@ -46,7 +46,8 @@ class Encoder:
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         trials = [_TRIAL, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())]
-        self.by_word = bool(suffix) and self._word_by_word(pa.array(trials)).to_arrow() == self._whole(trials).to_arrow()
+        expected = self._whole(trials).to_arrow()
+        self.by_word = bool(suffix) and self._word_by_word(pa.array(trials)).to_arrow() == expected
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. Null counts as empty."""
@@ -95,7 +96,8 @@ class Encoder:
         if len(cuts) != len(simple) + 1:
             return self._whole(words)
         rest = self._whole(list(compress(words, ~lettered)))
-        return Ragged(cuts[offsets_of(lettered)], ids).extended(Ragged(rest.offsets[offsets_of(~lettered)], rest.values))
+        others = Ragged(rest.offsets[offsets_of(~lettered)], rest.values)
+        return Ragged(cuts[offsets_of(lettered)], ids).extended(others)
 
 
 def _word_spans(data: bytes) -> tuple[np.ndarray, np.ndarray]:

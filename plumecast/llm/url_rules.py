@@ -56,7 +56,8 @@ def _lower_ascii(text: Column) -> Column:
 
 def _key(labels: Column, rule: Column, verdict: Column) -> Column:
     """Of several keys that fit, the greatest wins."""
-    return F.struct(F.length(rule).alias("length"), labels.alias("labels"), verdict.alias("verdict"), rule.alias("rule"))
+    fields = {"length": F.length(rule), "labels": labels, "verdict": verdict, "rule": rule}
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
 def _rule_keys(rules: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def _folding(separates: Callable[[bytes], bool]) -> bytes:
     return bytes(SPACE if separates(bytes([byte])) else byte for byte in range(256)).lower()
 
 
-# Ways to cut words: tables that lower-case A-Z and turn every separator into a space. Bytes beyond ASCII never separate.
+# Ways to cut words: tables that lower-case A-Z and turn every separator into a space. Only ASCII separates.
 AT_WHITE_SPACE = _folding(bytes.isspace)
 AT_PUNCTUATION = _folding(lambda byte: byte.isascii() and not byte.isalnum())
 AT_NON_LETTERS = _folding(lambda byte: byte.isascii() and not byte.isalpha())

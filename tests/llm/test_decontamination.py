@@ -39,7 +39,8 @@ def test_texts_of_few_words_in_which_windows_abound(spark, containment):
 
     items = list(enumerate([*map(text, [4, 6, 9, 10, 11, 25, 40, 40]), "É", "É b"]))
     texts = [text(rng.randint(0, 90)) for _ in range(60)] + [item for _, item in items]
-    leaks = find_leaks(documents(spark, enumerate(texts)), small_frame(spark, items, ITEMS), min_containment=containment)
+    docs, benchmark = documents(spark, enumerate(texts)), small_frame(spark, items, ITEMS)
+    leaks = find_leaks(docs, benchmark, min_containment=containment)
     expected = [(doc_id, *by_trying_all(text, items, containment)) for doc_id, text in enumerate(texts)]
     assert sorted(leaks.by_document().collect()) == expected
 
@@ -48,7 +49,8 @@ def test_only_the_rarest_shingles_are_joined(spark):
     rows = [(["w"], 4, offset, offset) for offset in range(4)]
     tokens = small_frame(spark, rows, "window array<string>, n_shingles int, offset int, shingle bigint")
     counts = small_frame(spark, enumerate([900, 2, 50, 7]), "shingle bigint, n bigint")
-    prefixes = [{row.offset for row in decontamination._prefixes(tokens, counts, share).collect()} for share in (1, 0.5)]
+    chosen = [decontamination._prefixes(tokens, counts, share) for share in (1, 0.5)]
+    prefixes = [{row.offset for row in rows.collect()} for rows in chosen]
     assert prefixes == [{1}, {1, 2, 3}]
 
 
@@ -63,9 +65,11 @@ def test_odd_rows(spark, monkeypatch, broadcast):
     docs = documents(spark, [*rows, *[(5, f"{prose(200_000, 2)} {passage}")] * 2])
     leaks = find_leaks(docs, items)
     assert Counter((*row[:3], *row.item_ids) for row in leaks.by_document().collect()) == Counter(
-        [(1, 0, 0), (2, 0, 0), (3, 9, 0), (3, 12, 12, 7), (None, 12, 12, 7), (None, 1, 0), (4, 3, 2)] + [(5, 200_012, 12, 7)] * 2
+        [(1, 0, 0), (2, 0, 0), (3, 9, 0), (3, 12, 12, 7), (None, 12, 12, 7), (None, 1, 0), (4, 3, 2)]
+        + [(5, 200_012, 12, 7)] * 2
     )
-    assert sorted(leaks.spans().where("doc_id = 5").collect()) == [(5, 7, 200_000 + at, 200_009 + at, 1) for at in range(3)]
+    spans = sorted(leaks.spans().where("doc_id = 5").collect())
+    assert spans == [(5, 7, 200_000 + at, 200_009 + at, 1) for at in range(3)]
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
     assert Counter(kept["doc_id", "text"].collect()) == Counter([*rows[:3], (None, "clean")])

@@ -24,7 +24,8 @@ from tests.llm.corpus import documents, prose, run_corpus_sql, words
 def all_links(texts, width, threshold):
     cut = [text.lower().split() for text in texts]
     sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, 1))} for own in cut]
-    pairs = ((a, b, Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]))) for a, b in combinations(range(len(sets)), 2))
+    numbered = combinations(enumerate(sets), 2)
+    pairs = ((a, b, Fraction(len(one & other), len(one | other))) for (a, one), (b, other) in numbered)
     return {(a, b): float(jaccard) for a, b, jaccard in pairs if jaccard >= Fraction(str(threshold))}
 
 
@@ -58,7 +59,8 @@ def test_sets_right_at_the_threshold_share_a_key(shared, threshold, lean, seed):
     pair = [hashes[: own + shared], hashes[own:]]
     sets = Ragged(offsets_of([len(each) for each in pair]), np.concatenate(pair)).as_sets()
     # The worst ranking: it prefers just the blocks in which the two differ.
-    rows, keys = join_keys(sets, threshold, SimpleNamespace(passes=lambda some: np.isin(some, hashes[own : own + shared])))
+    common = SimpleNamespace(passes=lambda some: np.isin(some, hashes[own : own + shared]))
+    rows, keys = join_keys(sets, threshold, common)
     assert set(keys[rows == 0]) & set(keys[rows == 1])
     assert np.unpackbits(np.bitwise_xor(*bit_sketches(sets).lists()).view(np.uint8)).sum() <= differing
 
@@ -78,7 +80,8 @@ def test_no_link_between_different_sets_is_lost(spark):
     copy_of = components(len(texts), [pair for pair, jaccard in expected.items() if jaccard == 1])
     links, membership = similar_pairs(documents(spark, enumerate(texts)), 2, 0.6)
     assert sorted(membership.collect()) == list(enumerate(copy_of))
-    assert sorted(links.collect()) == [(a, b, jaccard) for (a, b), jaccard in expected.items() if (copy_of[a], copy_of[b]) == (a, b)]
+    between = [(a, b, jaccard) for (a, b), jaccard in expected.items() if (copy_of[a], copy_of[b]) == (a, b)]
+    assert sorted(links.collect()) == between
 
 
 def test_large_groups_and_a_common_passage_cost_few_comparisons(spark, monkeypatch):
@@ -99,7 +102,8 @@ def test_large_groups_and_a_common_passage_cost_few_comparisons(spark, monkeypat
 def test_odd_rows(spark):
     long, short = prose(150_000, 1), prose(30, 2)
     kept = [(1, None), (2, None), (3, ""), (4, " \t"), (5, long), (None, short), (7, short), (8, "a"), (11, "A\xa0b")]
-    docs = documents(spark, [*kept, (6, f"start {long}"), (7, short), (8, "b c"), (9, "B\nC"), (1, None), (12, "a\xa0B")])
+    dropped = [(6, f"start {long}"), (7, short), (8, "b c"), (9, "B\nC"), (1, None), (12, "a\xa0B")]
+    docs = documents(spark, kept + dropped)
     assert Counter(duplicate_groups(docs).where("doc_id IS NULL OR doc_id NOT IN (5, 6)").collect()) == Counter(
         [(1, 0, 1), (1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 0, 4), (None, 26, None), (7, 26, 7), (7, 26, 7)]
         + [(8, 1, 8), (8, 1, 8), (9, 1, 8), (11, 1, 11), (12, 1, 11)]

@@ -46,7 +46,10 @@ def unmarked_page(number, body):
         ('<script>"</p><p>x"</SCRIPT ><style>p{}</style><!-- <p>x --><title>x</title>y', ["y"]),
         ('<p title="a>b" class=\'c>\'>1 < 2 <3</p></div></span>', ["1 < 2 <3"]),
         ('<p>a<span class="ad">x<span>x</span>x</span> b<button>x</button><svg/>c', ["a bc"]),
-        ('<div hidden>x</div><div style="display: none">x</div><div id="cookieBar">x</div><div class="shadow">y', ["y"]),
+        (
+            '<div hidden>x</div><div style="display: none">x</div><div id="cookieBar">x</div><div class="shadow">y',
+            ["y"],
+        ),
         ("<p>kept<script>never closed <p>x", ["kept"]),
         ('<p>kept<a href="cut', ["kept"]),
         ('<form><nav>x</nav><h1>Title</h1><p>all of the page', ["Title", "all of the page"]),

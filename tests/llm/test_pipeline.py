@@ -18,7 +18,7 @@ def planted_dir(spark, tmp_path_factory):
     texts += [(seed, f"{prose(120, seed)} blockhead") for seed in TOXIC]
     texts += [(COPY, prose(120, 1)), (NEAR_COPY, f"{prose(120, 2)} more"), (LEAK, f"{prose(99, 900)} {prose(15, 901)}")]
     texts += [(BLANK, None), (BLANK, ""), (None, prose(120, 902)), texts[3]]
-    rows = [(doc_id, text, ["en", "de", None][at % 3], ["a", "a", "b", None][at % 4], None) for at, (doc_id, text) in enumerate(texts)]
+    rows = [(*row, ["en", "de", None][at % 3], ["a", "a", "b", None][at % 4], None) for at, row in enumerate(texts)]
     labels = [(doc_id, int(doc_id not in JUNK), int(doc_id in TOXIC)) for doc_id in range(0, 280, 2)]
     tables = {
         "documents": with_clashing_columns(small_frame(spark, rows, DOCUMENTS)),

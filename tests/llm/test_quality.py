@@ -33,7 +33,8 @@ def model(spark):
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     features, levels, at = rng.normal(size=(50, 3)), rng.integers(0, 4, 50), rng.normal(size=6)
-    losses = [[penalised_loss(at + sign * step, features, levels, 0.5)[0] for sign in (-1, 1)] for step in np.eye(6) * 1e-6]
+    steps = np.eye(6) * 1e-6
+    losses = [[penalised_loss(at + sign * step, features, levels, 0.5)[0] for sign in (-1, 1)] for step in steps]
     assert penalised_loss(at, features, levels, 0.5)[1] == pytest.approx(np.diff(losses)[:, 0] / 2e-6, rel=1e-5)
 
 
@@ -53,7 +54,8 @@ def test_unseen_texts_get_their_grade_at_any_length(spark, model):
 
 def test_odd_rows(spark, model):
     good = text_of_grade(2, 5)
-    docs = documents(spark, [(1, None), (2, ""), (3, " \n"), (None, good), (4, good), (4, good), (4, text_of_grade(0, 5))])
+    blank = [(1, None), (2, ""), (3, " \n")]
+    docs = documents(spark, [*blank, (None, good), (4, good), (4, good), (4, text_of_grade(0, 5))])
     graded, kept = model.grade(docs), model.select(docs)
     assert graded.where("tail_probability BETWEEN 0 AND 1 AND keep IS NOT NULL").count() == 7
     assert kept.columns == docs.columns and Counter(kept["doc_id", "text"].collect()) == {(None, good): 1, (4, good): 2}
@@ -64,7 +66,8 @@ def test_odd_rows(spark, model):
 @pytest.mark.parametrize(("ratings", "expected_grade"), [([], None), ([(1, 4)], 4)])
 def test_without_two_grades_nothing_is_rejected(spark, ratings, expected_grade):
     docs = documents(spark, [(1, "some text")])
-    assert QualityModel.fit(docs, small_frame(spark, ratings, RATINGS)).grade(docs).collect() == [(1, 0, expected_grade, 1, True)]
+    model = QualityModel.fit(docs, small_frame(spark, ratings, RATINGS))
+    assert model.grade(docs).collect() == [(1, 0, expected_grade, 1, True)]
 
 
 def test_flags_become_grades(spark):

@@ -21,7 +21,8 @@ from plumecast.llm.tokenizing import Encoder
 from tests.llm.corpus import documents, plan_of, prose
 
 PIECES = [*" \n\t\x0b\x1c\x85\xa0\u2003.,'!-1éÉßΣİ中😀\u0301\0", "word", "Word", "'s", "'LL", "<|endoftext|>"]
-TEXTS = st.lists(st.none() | st.text(max_size=30) | st.lists(st.sampled_from(PIECES), max_size=20).map("".join), max_size=6)
+PIECED_TOGETHER = st.lists(st.sampled_from(PIECES), max_size=20).map("".join)
+TEXTS = st.lists(st.none() | st.text(max_size=30) | PIECED_TOGETHER, max_size=6)
 
 
 def vocabulary(name=TOKENIZER_NAME):
@@ -69,7 +70,8 @@ def test_stripes_are_read_in_parallel_and_skipped_by_their_metadata(spark, tmp_p
     write_token_files(docs, f"{tmp_path}/t", vocabulary(), end_id=1, stripe_bytes=256 << 10, compression="none")
     files = [orc.ORCFile(file) for file in Path(tmp_path, "t/ids").glob("*.orc")]
     assert sum(file.nstripes for file in files) > 2 * len(files) and files[0].row_index_stride == 1000
-    assert sum(file.file_length for file in files) < 2.5 * read_token_files(spark, f"{tmp_path}/t").groupBy().sum("n_tokens").first()[0]
+    (n_tokens,) = read_token_files(spark, f"{tmp_path}/t").groupBy().sum("n_tokens").first()
+    assert sum(file.file_length for file in files) < 2.5 * n_tokens
 
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 256 << 10)

@@ -63,7 +63,8 @@ def test_many_rules_against_trying_each(spark):
     places = [place(4, rng.randint(0, 6)) for _ in range(3000)]
 
     def best(host, path):
-        fitting = [(len(h + p), h.count("."), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        own = [(h, p, v) for h, p, v in rules if f".{host}".endswith(f".{h}")]
+        fitting = [(len(h + p), h.count("."), v, h + p) for h, p, v in own if path.startswith(p)]
         return max(fitting)[:1:-1] if fitting else (None, "block")
 
     pages = small_frame(spark, [(at, f"http://{host}{path}") for at, (host, path) in enumerate(places)], PAGES)
@@ -74,7 +75,8 @@ def test_many_rules_against_trying_each(spark):
 def test_odd_rules_and_empty_tables(spark):
     pages = small_frame(spark, [(1, "http://a.b"), (2, "http://c/")], PAGES)
     rules = small_frame(spark, [("B", None, "block")] * 2 + [(None, "/", "block"), ("c", "/", None)], RULES)
-    assert sorted(judge_urls(pages, rules)["page_id", "rule", "verdict"].collect()) == [(1, "b", "block"), (2, None, "allow")]
+    judged = judge_urls(pages, rules).select("page_id", "rule", "verdict")
+    assert sorted(judged.collect()) == [(1, "b", "block"), (2, None, "allow")]
     assert judge_urls(pages, rules.limit(0)).where("rule IS NULL").count() == 2
     assert judge_urls(pages.limit(0), rules).isEmpty()
 
