@@ -129,7 +129,8 @@ def score_side_by_side(panel: DataFrame, models: Mapping[str, Forecaster]) -> Da
 
     longest = max(model.steps for model in models.values())
     scored = map_windows(index_sequences(rows, longest), inputs, longest, predict, TARGET)
-    outputs = [invert_scaler(F.col("outputs")[at], models[name].aqi_scale).alias(name) for at, name in enumerate(models)]
+    scales = enumerate((name, model.aqi_scale) for name, model in models.items())
+    outputs = [invert_scaler(F.col("outputs")[at], scale).alias(name) for at, (name, scale) in scales]
     return scored.select(*TARGET, *outputs)
 
 

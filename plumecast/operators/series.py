@@ -108,4 +108,5 @@ def recent_rows(days: DataFrame, count: int) -> DataFrame:
     """Each city's last ``count`` rows, with the ``history`` of its index over all its rows, oldest first."""
     values = [name for name in days.columns if name not in DAY_KEY]
     series = days.groupBy("city").agg(F.sort_array(F.collect_list(F.struct("obs_date", *values))).alias("rows"))
-    return series.selectExpr("city", "rows.aqi AS history", f"inline(slice(rows, -least(size(rows), {count}), {count}))")
+    tail = f"slice(rows, -least(size(rows), {count}), {count})"
+    return series.selectExpr("city", "rows.aqi AS history", f"inline({tail})")

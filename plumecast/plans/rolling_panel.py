@@ -40,20 +40,21 @@ class RollingPanel:
         return self._calendar.read().groupBy("city").agg(F.sum("days").alias("days"))
 
     def read_since(self, starts: DataFrame, lead_rows: int) -> DataFrame:
-        """The rows of each ``city`` from its date ``since`` on, after at least ``lead_rows`` earlier ones if it has any."""
+        """Each ``city``'s rows from its date ``since`` on, and at least ``lead_rows`` before if it has so many."""
         later_months = Window.partitionBy("city").orderBy(F.desc("obs_date")).rowsBetween(Window.unboundedPreceding, -1)
         leading = F.sum(F.expr("if(obs_date < trunc(since, 'month'), days, 0)")).over(later_months)
         months = self._calendar.read().join(starts, "city").withColumn("found", F.nvl(leading, F.lit(0)))
         needed = months.where(F.col("found") < lead_rows)
         firsts = needed.groupBy("city", "since").agg(F.min("obs_date").alias("first"))
-        return self._rows.read(self._rows.parts_of(needed)).join(firsts, "city").where("obs_date >= first").drop("first")
+        rows = self._rows.read(self._rows.parts_of(needed))
+        return rows.join(firsts, "city").where("obs_date >= first").drop("first")
 
     def rebuild(self, days: DataFrame) -> None:
         """Make the panel from all ``days``: air rows with their own weather, where they have any."""
         self._calendar.replace(_days_per_month(self._rows.replace(fill_weather(by_city(days))).read()))
 
     def refill(self, days: DataFrame, starts: DataFrame) -> None:
-        """Take all ``days`` of each ``city`` from its date ``since`` on. Only months with a different row are written."""
+        """Take all ``days`` of each ``city`` from its date ``since`` on. Only months that change are written."""
         stored = self.read_since(starts, lead_rows=1)
         carried = stored.where("obs_date < since").drop("weather_filled")
         filled = fill_weather(by_city(carried.unionByName(days.join(starts, "city")))).where("obs_date >= since")

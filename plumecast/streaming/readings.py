@@ -56,7 +56,8 @@ def stream_day_close(
         until = max(before, batch.agg(last_closed_day(closing_hour)).first()[0] or before)
         renewed = affected(closed_days(on_time.read(days), late.read(days)), batch, result)
         if result.exists:
-            closing = result.read_from(str(before.replace(day=1))).where(f"NOT is_closed AND obs_date <= DATE '{until}'")
+            still_open = result.read_from(str(before.replace(day=1))).where("NOT is_closed")
+            closing = still_open.where(f"obs_date <= DATE '{until}'")
             renewed = renewed.unionByName(closing.drop("is_closed").join(renewed, list(DAY_KEY), "left_anti"))
         result.upsert(renewed.withColumn("is_closed", F.expr(f"obs_date <= DATE '{until}'")), DAY_KEY)
         if until > before:

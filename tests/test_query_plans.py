@@ -27,7 +27,7 @@ def plan_of(spark, odd_dir, capsys):
 
 
 def unreduced_shuffles(plan):
-    """The stages that shuffle the raw rows of an input table by key. The list of cities has no repeats and is exempt."""
+    """The stages that shuffle the raw rows of an input by key. The list of cities has no repeats and is exempt."""
     stages = [stage for stage in plan.split("Exchange ") if stage.startswith("hash") and "FileScan" in stage]
     steps_and_scans = [re.match(r"(?s)(.*?)FileScan([^\n]*)", stage).groups() for stage in stages]
     raw = [scan for steps, scan in steps_and_scans if "Aggregate" not in steps]

@@ -84,7 +84,8 @@ def test_series_profile(run):
 
 
 def test_seasonal_profile(run):
-    days = [air(date(2024, 12, 1), 10, pm25=4.0), air(date(2025, 2, 1), 20, pm25=8.0), air(date(2025, 3, 1), 60, o3=5.0)]
+    days = [air(date(2024, 12, 1), 10, pm25=4.0), air(date(2025, 2, 1), 20, pm25=8.0)]
+    days.append(air(date(2025, 3, 1), 60, o3=5.0))
     expected = [
         (2024, 1, 1, 10.0, 10, 4.0, None),
         (2024, 0, 1, 10.0, 10, 4.0, None),
@@ -171,14 +172,16 @@ def test_baseline_skill(run):
 
 def test_live_index_check(run):
     polls = [(0, 1, "35"), (0, 50, "35"), (1, 94, "75"), (2, "NA", "75")]
-    rows = [(at, "A", hour(9), 200, live_body(hour(when), aqi, pm2p5=pm25)) for at, (when, aqi, pm25) in enumerate(polls)]
+    bodies = [live_body(hour(when), aqi, pm2p5=pm25) for when, aqi, pm25 in polls]
+    rows = [(at, "A", hour(9), 200, body) for at, body in enumerate(bodies)]
     assert_rows(run("live_index_check", live_responses=rows), [("A", 3, 2, 1, -3.0, 6)])
 
 
 def test_latest_window(run):
     measures = ["pm25", "pm10", "o3", "so2", "no2", "co", "aqi", "temperature", "precipitation", "wind_speed"]
     days = [*series(range(4, 64, 2)), air(0, 1, "短")]
-    (row,) = run("latest_window", daily_air=days, model_scalers=[("current", name, 4.0, 2.0) for name in measures]).collect()
+    scaler = [("current", name, 4.0, 2.0) for name in measures]
+    (row,) = run("latest_window", daily_air=days, model_scalers=scaler).collect()
     assert (row.city, row.first_date, row.last_date, len(row.x)) == ("甲", date(2025, 1, 17), date(2025, 1, 30), 14)
     assert row.x[0] == [0, 0, 0, 0, 0, 0, 16, -2, -2, -2, 1, 17, 4, 1, 15, 14, 13, 12, 11, 10, 9, 14, 12]
 
@@ -191,7 +194,7 @@ def test_city_name_check(run):
 
 
 def test_estimate_missing_days(run):
-    # On the equator, across the date line: the second city is half as far from the first as the third, so weighs 4 to 1.
+    # On the equator, across the date line: the second city is half as far as the third, and so weighs 4 to 1.
     places = {"甲": 179.5, "乙": -179.5, "丙": 177.5}
     cities = [(city, at, city, "省", False, 0.0, lon, 0.0, 0.0) for at, (city, lon) in enumerate(places.items())]
     days = [air(0, 25), air(0, 10, "乙"), air(0, 60, "丙"), air(1, 50, "乙"), air(1, 100, "丙"), air(2, 7, "丙")]
