@@ -41,7 +41,7 @@ _FURNITURE_WORD = re.compile(
     r"popup|modal|dialog|search"
 )
 # Tags, classes and roles that mark an article, whose own header holds its headline.
-_ARTICLE_WORDS = frozenset(["article", "entry", "main", "post", "story"])
+_ARTICLE_WORDS = frozenset(["article", "content", "entry", "main", "post", "story"])
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
@@ -65,12 +65,14 @@ class Element:
     """All block elements of a page that have one path of names and classes. ``token`` is a hash of that path.
 
     ``cue`` says why the markup itself suggests page furniture: by "tag", by "name", or as a "header".
+    ``is_article`` says that it suggests an article.
     """
 
     token: int
     tag: str
     parent: Element | None
     cue: str | None = None
+    is_article: bool = False
     count: int = 0
     in_article: bool = False
     furniture: bool = False
@@ -159,7 +161,7 @@ class _Reader:
             _, parent, muted, linked = self.stack[-1]
             if not (element := self.elements.get((parent, label))):
                 element = self.elements[parent, label] = Element(_token(label, parent.token), tag, parent, cue)
-                element.in_article = parent.in_article or not _ARTICLE_WORDS.isdisjoint(label.split())
+                element.is_article = not _ARTICLE_WORDS.isdisjoint(label.split())
             element.count += 1
         elif attributes.endswith("/") and tag != "a":
             return
@@ -217,6 +219,7 @@ def _mark_furniture(elements: list[Element], blocks: list[Block]) -> None:
     landmarks = subtree_sums(elements, {element: 1 for element in elements if element.tag in ("h1", "main")})
     for element in elements[1:]:
         parent = element.parent
+        element.in_article = element.is_article or parent.in_article
         if element.tag in HEADINGS and parent.cue == "header" and parent.in_article:
             parent = parent.parent
         wrapper = element.cue == "name" and landmarks[element] and 2 * lengths[element] > lengths[elements[0]]

@@ -157,11 +157,9 @@ def _article(page: Page, known: dict[int, _Known]) -> str:
     records = _records(page.elements, known, prose)
     prose = {element: amount for element, amount in prose.items() if element not in records}
     main = _main_container(page.elements, known, prose)
-    slots = [
-        block
-        for at, block in enumerate(page.blocks)
-        if at not in fixed and block.element in prose and (prose[block.element] or block.element.tag in HEADINGS)
-    ]
+    # Elements with hardly anything but links are menus, unless they are headings or the article's own paragraphs.
+    own = {each for each in prose if prose[each] or each.tag in HEADINGS or (each.tag == "p" and each.parent is main)}
+    slots = [block for at, block in enumerate(page.blocks) if at not in fixed and block.element in own]
     inside = _with_descendants({main}, page.elements)
     body = [block for block in slots if block.element in inside]
     if all(block.element.tag != "h1" for block in body):
@@ -195,14 +193,18 @@ def _records(elements: list[Element], known: dict[int, _Known], prose: dict[Elem
 
 
 def _main_container(elements: list[Element], known: dict[int, _Known], prose: dict[Element, float]) -> Element:
-    """A sizeable ``<article>``, or else the innermost container of most of the prose that a page has only once."""
+    """A sizeable ``<article>``, or else the innermost container of most of the prose that a page has only once.
+
+    Where that lies within an element whose name suggests an article, it is only a part, and the nearest such is taken.
+    """
     weights = subtree_sums(elements, prose)
     root, total = elements[0], weights[elements[0]]
-    if articles := [element for element in elements if element.tag == "article" and 5 * weights[element] > total]:
+    if articles := [each for each in elements if each.tag == "article" and 5 * weights[each] >= total]:
         return max(articles, key=weights.get)
     heavy = (each for each in reversed(elements) if each.tag in _CONTAINERS and 2 * weights[each] > total)
     single = (each for each in heavy if (known[each.token].repeats if each.token in known else each.count) == 1)
-    return next(single, root)
+    main = next(single, root)
+    return next((each for each in main.and_ancestors() if each.is_article), main)
 
 
 def _lead_in(earlier: list[Block], main: Element, known: dict[int, _Known]) -> list[Block]:

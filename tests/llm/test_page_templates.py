@@ -129,6 +129,13 @@ def test_a_single_page_is_cleaned_by_its_markup(spark):
     assert articles(spark, [marked, plain]) == ["Title\nOne.\nRelated work\nTwo words", f"Title\n{prose(40, 2)}"]
 
 
+def test_smaller_parts_and_linked_paragraphs_of_an_article_stay(spark):
+    parts = f'<section id="a"><p>Intro.</p></section><section id="b"><p>{prose(40, 1)}</p></section><p>End.</p>'
+    linked = '<div><a href="/">Home</a></div><article><p>See <a href="/">the whole report on it</a></p></article>'
+    found = articles(spark, [f"<div>Site</div><main>{parts}</main>", linked])
+    assert found == [f"Intro.\n{prose(40, 1)}\nEnd.", "See the whole report on it"]
+
+
 def test_odd_rows(spark):
     long = [prose(10, line) for line in range(20_000)]
     rows = [(1, None, "<p>a"), (2, "http://b/", None), (None, "c", ""), (4, "http://d/", paragraphs(long))]

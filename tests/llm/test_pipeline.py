@@ -3,8 +3,9 @@
 import pytest
 
 import corpus_pipeline
+from plumecast.llm import frames
 from plumecast.llm.frames import stored
-from plumecast.session import small_frame
+from plumecast.session import materialized, small_frame
 from tests.llm.corpus import DOCUMENTS, prose, with_clashing_columns, words
 
 CLEAN, JUNK, TOXIC = range(200), range(200, 240), range(240, 280)
@@ -31,19 +32,39 @@ def planted_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted_dir):
+@pytest.fixture(scope="module")
+def stage_results(spark, planted_dir):
     docs = original = spark.read.parquet(f"{planted_dir}/documents.parquet")
-    kept = {}
+    results = {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == original.dtypes
         docs = stored(stage(spark, docs, planted_dir))
-        kept[name] = [row.doc_id for row in docs.orderBy("doc_id").collect()]
+        results[name] = docs.orderBy("doc_id").collect()
+    return results
+
+
+def test_each_stage_removes_its_own_cases_and_nothing_else(stage_results):
+    kept = {name: [row.doc_id for row in rows] for name, rows in stage_results.items()}
     assert kept["quality"] == [None, *sorted([*CLEAN, 3]), COPY, NEAR_COPY, LEAK]
     assert kept["near_duplicates"] == [None, *CLEAN, LEAK]
     assert kept["decontamination"] == [None, *CLEAN]
     assert set(kept["mixing"]) < set(kept["decontamination"]) and 95 < len(kept["mixing"]) < 145
     assert kept["token_files"] == kept["mixing"]
-    assert corpus_pipeline.run(spark, planted_dir).orderBy("start").collect() == docs.orderBy("doc_id").collect()
+
+
+def test_a_whole_run_that_keeps_losing_its_executors_ends_alike(spark, planted_dir, stage_results, monkeypatch):
+    environment, losses = spark._jvm.org.apache.spark.SparkEnv.get(), []
+
+    def write_and_lose_all_blocks(rows):
+        losses.append(materialized(rows))
+        for cached_id in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached_id, True)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return losses[-1]
+
+    monkeypatch.setattr(frames, "materialized", write_and_lose_all_blocks)
+    assert corpus_pipeline.run(spark, planted_dir).orderBy("start").collect() == stage_results["token_files"]
+    assert len(losses) > len(corpus_pipeline.STAGES)
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
