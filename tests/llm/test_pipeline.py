@@ -1,11 +1,11 @@
 """The five stages in a row, on a corpus with planted cases."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
-from plumecast.llm import frames
 from plumecast.llm.frames import stored
-from plumecast.session import materialized, small_frame
+from plumecast.session import small_frame
 from tests.llm.corpus import DOCUMENTS, prose, with_clashing_columns, words
 
 CLEAN, JUNK, TOXIC = range(200), range(200, 240), range(240, 280)
@@ -53,16 +53,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(stage_results):
 
 
 def test_a_whole_run_that_keeps_losing_its_executors_ends_alike(spark, planted_dir, stage_results, monkeypatch):
-    environment, losses = spark._jvm.org.apache.spark.SparkEnv.get(), []
+    environment, write, losses = spark._jvm.org.apache.spark.SparkEnv.get(), DataFrameWriter.parquet, []
 
-    def write_and_lose_all_blocks(rows):
-        losses.append(materialized(rows))
+    def write_and_lose_all_blocks(writer, path):
+        write(writer, path)
+        losses.append(path)
         for cached_id in list(spark._jsc.getPersistentRDDs()):
             environment.blockManager().master().removeRdd(cached_id, True)
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        return losses[-1]
 
-    monkeypatch.setattr(frames, "materialized", write_and_lose_all_blocks)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_lose_all_blocks)
     assert corpus_pipeline.run(spark, planted_dir).orderBy("start").collect() == stage_results["token_files"]
     assert len(losses) > len(corpus_pipeline.STAGES)
 
