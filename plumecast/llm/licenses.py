@@ -2,7 +2,7 @@
 
 Every word k-gram of a document that also stands in a template votes for a *diagonal*: its place in the document less
 its place in the template. A verbatim copy puts all votes on one diagonal; each added or dropped word moves the rest to
-a neighbouring one. Only the votes are shuffled, never the texts.
+a neighbouring one. The texts are read once, and only votes and word counts leave that scan.
 
 Words are runs of letters, digits and characters beyond ASCII, compared without case.
 """
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumecast.llm.frames import document_key, literal_rows
+from plumecast.llm.frames import document_key, literal_rows, stored
 from plumecast.llm.license_templates import TEMPLATES, Template
 
 # Java tests characters that are listed one by one with a table, and ranges with a chain of calls that is far slower.
@@ -41,10 +41,10 @@ def scan_licenses(
     if not shortest or gram < 1:
         raise ValueError("expected templates that all have words, and grams of at least one word")
     texts = docs.select(document_key().alias("document"), _words().alias("words"))
-    bands = _merge_diagonals(_votes(texts, wordings, gram, min(gram, shortest)), gram, max_shift)
+    scanned = stored(_votes(texts, wordings, gram, min(gram, shortest)))
+    bands = _merge_diagonals(scanned.where("word >= 0"), gram, max_shift)
     matches = _verified(bands, gram).groupBy("document").agg(F.sort_array(F.collect_list("match")).alias("matches"))
-    n_words = F.regexp_count(F.nvl("text", F.lit("")), F.lit(_WORD)).cast("bigint")
-    counted = docs.select(document_key().alias("document"), n_words.alias("n_words"))
+    counted = scanned.where("word < 0").select("document", "n_words")
     return counted.join(matches, "document", "left").selectExpr(
         "document.doc_id", "n_words", "coalesce(matches, array()) AS matches"
     )
@@ -54,24 +54,30 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(F.nvl("text", F.lit(""))), F.lit(_WORD), 0)
 
 
-def _grams(rows: DataFrame, owner: str, place: str, width: int, hashed: int) -> DataFrame:
-    """The ``width`` words from every place on, null beyond the end, with a hash of the first ``hashed`` of them."""
+def _grams(rows: DataFrame, owner: str, width: int, hashed: int) -> DataFrame:
+    """The ``width`` words from every ``place`` on, null beyond the end, with a hash of the first ``hashed`` of them.
+
+    Every row also has one gram of nulls at the place -1, which matches nothing.
+    """
     shifted = [F.slice("words", step + 1, F.size("words")).alias(f"w{step}") for step in range(width)]
-    grams = rows.select(owner, F.posexplode(F.arrays_zip(*shifted)).alias(place, f"{owner}_gram"))
-    return grams.withColumn("hash", F.xxhash64(*[f"{owner}_gram.w{step}" for step in range(hashed)]))
+    numbered = F.posexplode(F.array_prepend(F.arrays_zip(*shifted), None)).alias("number", "gram")
+    grams = rows.withColumn("n_words", F.size("words").cast("bigint")).select(owner, "n_words", numbered)
+    key = F.xxhash64(*[f"gram.w{step}" for step in range(hashed)])
+    return grams.withColumns({"place": F.col("number") - 1, "hash": key})
 
 
 def _votes(texts: DataFrame, wordings: DataFrame, width: int, hashed: int) -> DataFrame:
-    """Each ``word`` of a document at which the gram at a template's ``place`` stands.
+    """Each ``word`` of a document at which the gram at a template's ``place`` stands, and every document's word -1.
 
     The hash covers no more words than the shortest template has, so one join serves templates of all lengths.
     """
-    expected = _grams(wordings, "template", "place", width, hashed)
-    expected = expected.where(f"place = 0 OR place + {width} <= template.length")
+    expected = _grams(wordings, "template", width, hashed).where(f"place BETWEEN 0 AND greatest(n_words - {width}, 0)")
+    same = [f"(t.gram.w{step} IS NULL OR t.gram.w{step} = d.gram.w{step})" for step in range(width)]
+    condition = F.expr(" AND ".join(["d.hash = t.hash", *same]))
+    found = _grams(texts, "document", width, hashed).alias("d")
     # The templates are a list in the caller's code; they do not grow with the corpus.
-    joined = _grams(texts, "document", "word", width, hashed).join(F.broadcast(expected), "hash")
-    same = [f"(template_gram.w{at} IS NULL OR template_gram.w{at} = document_gram.w{at})" for at in range(width)]
-    return joined.where(" AND ".join(same)).select("document", "template", "word", "place")
+    voting = found.join(F.broadcast(expected.alias("t")), condition, "left").where("t.place IS NOT NULL OR d.place < 0")
+    return voting.selectExpr("document", "d.n_words", "template", "d.place AS word", "t.place")
 
 
 def _merge_diagonals(votes: DataFrame, width: int, max_shift: int) -> DataFrame:
