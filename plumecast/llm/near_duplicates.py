@@ -105,7 +105,8 @@ class _SketchJoin:
 
         n_keys = linkable.agg(F.sum(F.col("n_shingles") * float(1 / threshold - 1) + 1)).first()[0] or 0
         slots = max(int(n_keys // KEYS_PER_SLOT) + 1, docs.sparkSession.sparkContext.defaultParallelism)
-        shared = _shared_keys(docs.where("doc_id IS NOT NULL"), width, threshold, slots)
+        common = Sieve.of(profiles.select(F.explode("common").alias("shingle")), "shingle")
+        shared = _shared_keys(docs.where("doc_id IS NOT NULL"), width, threshold, common, slots)
         buckets = stored(_distinct_buckets(stored(shared.join(representatives, "doc_id", "left_semi").distinct())))
 
         involved = broadcast_if_small(buckets.select("doc_id").distinct())
@@ -136,14 +137,20 @@ class _SketchJoin:
 
 
 def _profiles(docs: DataFrame, width: int) -> DataFrame:
+    """Size, fingerprint and sketch of each set. The last row of a slice also lists its ``common`` shingles."""
+
     def describe(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, width)
-        columns = [sets.sizes, fingerprints(sets).to_arrow(), bit_sketches(sets).to_arrow()]
-        return pa.StructArray.from_arrays(columns, ["n_shingles", "fingerprint", "sketch"])
+        found, counts = np.unique(sets.values, return_counts=True)
+        common = found[counts >= COMMON_TEXTS]
+        lists = [fingerprints(sets), bit_sketches(sets), Ragged(np.append(np.zeros(len(texts)), len(common)), common)]
+        columns = [sets.sizes, *(each.to_arrow() for each in lists)]
+        return pa.StructArray.from_arrays(columns, ["n_shingles", "fingerprint", "sketch", "common"])
 
-    @F.arrow_udf("n_shingles bigint, fingerprint array<bigint>, sketch array<bigint>")
+    @F.arrow_udf("n_shingles bigint, fingerprint array<bigint>, sketch array<bigint>, common array<bigint>")
     def profile(texts: pa.Array) -> pa.Array:
-        return map_slices(describe, texts)
+        slices = text_slices(texts, COMMON_WITHIN_BYTES, row_bytes=64 * SKETCH_WORDS)
+        return pa.concat_arrays([describe(texts[rows]) for rows in slices])
 
     return docs.select("doc_id", profile("text").alias("profile")).select("doc_id", "profile.*")
 
@@ -155,23 +162,12 @@ def _equal_sets(profiles: DataFrame) -> DataFrame:
     return joined.select("doc_id", F.nvl("first", "doc_id").alias("representative")).distinct()
 
 
-def _common_shingles(docs: DataFrame, width: int) -> Sieve:
-    def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch["text"], COMMON_WITHIN_BYTES):
-                found, counts = np.unique(shingle_sets(batch["text"][rows], width).values, return_counts=True)
-                yield pa.record_batch({"shingle": found[counts >= COMMON_TEXTS].view(np.int64)})
-
-    return Sieve.of(stored(docs.select("text").mapInArrow(recurring, "shingle bigint").distinct()), "shingle")
-
-
-def _shared_keys(docs: DataFrame, width: int, threshold: Fraction, slots: int) -> DataFrame:
+def _shared_keys(docs: DataFrame, width: int, threshold: Fraction, common: Sieve, slots: int) -> DataFrame:
     """``bucket`` and ``doc_id`` for the keys that several rows have. Most keys are unique and end here.
 
     Keys travel in lists to the *slot* of their hash. A key that repeats within a batch goes there only once; its rows
     go to a slot that differs from batch to batch, so no slot receives all rows of a hot key.
     """
-    common = _common_shingles(docs, width)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
