@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from plumecast.session import materialized
 
+LINKS_PER_TASK = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``a``-``b``, every ``node`` that is not the smallest of its component, with that one as ``root``.
@@ -15,25 +17,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and every join has written tables on both sides, so that Spark can split the links of a hub among tasks.
     """
     links = materialized(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    # No step adds links, so one number of tasks fits all passes and keeps their tables free of tiny files.
+    tasks = links.count() // LINKS_PER_TASK + 1
     while not _only_stars(links):
-        links = materialized(_small_star(materialized(_large_star(links))))
+        for star in (_large_star, _small_star):
+            lowest = materialized(links.groupBy("node").agg(F.min("root").alias("lowest")).coalesce(tasks))
+            links = materialized(star(links, lowest).distinct().coalesce(tasks))
     return links
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return materialized(links.groupBy("node").agg(F.min("root").alias("lowest")))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Every node hands its larger neighbours on to its lowest one."""
-    handed = links.join(_lowest_neighbours(links).withColumnRenamed("node", "root"), "root", "left")
-    return handed.selectExpr("node", "coalesce(lowest, root) AS root").distinct()
+def _large_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
+    """Every node hands its larger neighbours on to its ``lowest`` one."""
+    handed = links.join(lowest.withColumnRenamed("node", "root"), "root", "left")
+    return handed.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Every node ties itself and its smaller neighbours to the lowest of them."""
-    tied = links.join(_lowest_neighbours(links), "node")
-    return tied.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
+def _small_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
+    """Every node ties itself and its smaller neighbours to the ``lowest`` of them."""
+    return links.join(lowest, "node").selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
 
 
 def _only_stars(links: DataFrame) -> bool:
