@@ -6,7 +6,6 @@ import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plumecast.columns import DAY_KEY, FEATURES, LOOK_BACK_ROWS, WINDOW_ROWS
 from plumecast.model.forecaster import CURRENT, load_scaler

@@ -11,16 +11,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from plumecast.definitions import sql_definition
-from plumecast.sources.tables import SCHEMAS
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the input tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            if (path := Path(data_dir, f"{name}.parquet")).exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
