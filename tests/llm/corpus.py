@@ -7,8 +7,6 @@ import re
 import string
 from collections.abc import Iterable
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,13 +49,6 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in _CLASHING})
 
 
-def run_corpus_sql(data_dir: str, sql: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark", "pages"):
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
-        return connection.sql(sql).to_arrow_table()
-
-
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

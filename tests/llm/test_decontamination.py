@@ -10,8 +10,8 @@ from plumecast.llm.decontamination import drop_contaminated, find_leaks
 from plumecast.llm.definitions import BENCHMARK_LEAKS
 from plumecast.llm.queries import benchmark_leaks
 from plumecast.session import small_frame
-from tests.comparing import assert_same_rows
-from tests.llm.corpus import alphanumeric_words, documents, prose, run_corpus_sql, words
+from tests.comparing import assert_same_rows, run_sql
+from tests.llm.corpus import alphanumeric_words, documents, prose, words
 
 ITEMS = "item_id bigint, text string"
 
@@ -82,4 +82,4 @@ def test_empty_tables(spark):
 
 
 def test_the_sample_matches_the_sql(spark, sample_dir):
-    assert_same_rows(benchmark_leaks(spark, sample_dir), run_corpus_sql(sample_dir, BENCHMARK_LEAKS))
+    assert_same_rows(benchmark_leaks(spark, sample_dir), run_sql(sample_dir, BENCHMARK_LEAKS))

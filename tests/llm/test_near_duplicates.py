@@ -17,8 +17,8 @@ from plumecast.llm.near_duplicates import drop_near_duplicates, duplicate_groups
 from plumecast.llm.parity import bit_sketches, join_keys
 from plumecast.llm.queries import near_duplicate_groups
 from plumecast.llm.ragged import Ragged, offsets_of
-from tests.comparing import assert_same_rows
-from tests.llm.corpus import documents, prose, run_corpus_sql, words
+from tests.comparing import assert_same_rows, run_sql
+from tests.llm.corpus import documents, prose, words
 
 
 def all_links(texts, width, threshold):
@@ -114,4 +114,4 @@ def test_odd_rows(spark):
 
 
 def test_the_sample_matches_the_sql(spark, sample_dir):
-    assert_same_rows(near_duplicate_groups(spark, sample_dir), run_corpus_sql(sample_dir, NEAR_DUPLICATE_GROUPS))
+    assert_same_rows(near_duplicate_groups(spark, sample_dir), run_sql(sample_dir, NEAR_DUPLICATE_GROUPS))

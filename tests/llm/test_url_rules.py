@@ -12,8 +12,8 @@ from plumecast.llm.definitions import URL_VERDICTS
 from plumecast.llm.queries import URL_RULES, url_verdicts
 from plumecast.llm.url_rules import judge_urls
 from plumecast.session import small_frame
-from tests.comparing import assert_same_rows
-from tests.llm.corpus import plan_of, run_corpus_sql, runs_python, with_clashing_columns
+from tests.comparing import assert_same_rows, run_sql
+from tests.llm.corpus import plan_of, runs_python, with_clashing_columns
 
 PAGES, RULES = "page_id bigint, url string", "host string, path string, verdict string"
 
@@ -83,5 +83,5 @@ def test_odd_rules_and_empty_tables(spark):
 
 def test_the_sample_is_judged_in_one_native_scan(spark, sample_dir):
     judged = url_verdicts(spark, sample_dir)
-    assert_same_rows(judged, run_corpus_sql(sample_dir, URL_VERDICTS))
+    assert_same_rows(judged, run_sql(sample_dir, URL_VERDICTS))
     assert not runs_python(judged) and "Exchange" not in plan_of(judged) and "html" not in plan_of(judged)
