@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by Euclidean distance: NN-descent (Dong et al., 2011) and greedy graph search.
 
-One graph spans all vectors. Building and searching both proceed in passes of the same join: rows name the nodes that
-they want to look at, rows are dealt into blocks of bounded size, and each block fetches its distinct nodes once.
-Every pass is written to the shared folder, so a lost executor costs part of one pass.
+One graph spans all vectors. It is built in passes of one join: circles of neighbours are dealt into blocks of bounded
+size, and each block fetches the vectors of its distinct members once. Every pass is written to the shared folder, so
+a lost executor costs part of one pass.
 
 Vectors that are null, zero or hold a null or non-finite component take no part, nor do rows with a null id. Shorter
 vectors count as padded with zeros. Of several vectors under one id the smallest is used. Equal vectors are one node,
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumecast.llm.frames import stored
+from plumecast.llm.graph_search import beam_search, euclidean
 from plumecast.llm.ragged import Ragged, ranges
 
 log = logging.getLogger(__name__)
@@ -37,7 +38,6 @@ RANDOM_DIVISIONS = 6
 MIN_PROGRESS = 0.005
 
 _EDGES = "id bigint, other bigint, distance float"
-_SEARCHES = "query_id bigint, vector array<double>, found array<bigint>, distances array<double>, wanted array<bigint>"
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -53,8 +53,6 @@ class NeighbourGraph:
 
     nodes: DataFrame
     members: DataFrame
-    degree: int
-    dimensions: int
 
     @classmethod
     def build(cls, embeddings: DataFrame, degree: int = 24, max_passes: int = 12) -> NeighbourGraph:
@@ -89,7 +87,7 @@ class NeighbourGraph:
         bridges = first.select("id", F.slice("nearest.other", -1, 1).alias("wanted"))
         linked = _circles(lists, degree).unionByName(bridges).groupBy("id")
         adjacent = linked.agg(F.array_distinct(F.flatten(F.collect_list("wanted"))).alias("neighbours"))
-        return cls(stored(points.join(adjacent, "id", "left")), stored(members), degree, dimensions)
+        return cls(stored(points.join(adjacent, "id", "left")), stored(members))
 
     def search(self, queries: DataFrame, k: int = 10, beam: int = 256) -> DataFrame:
         """For each row of ``queries`` (``vec_id``, ``embedding``), the ``k`` nearest rows found that have another id.
@@ -100,23 +98,12 @@ class NeighbourGraph:
         """
         beam = max(beam, k + 1)
         entries = [node for (node,) in self.nodes.select("id").orderBy(F.xxhash64("id")).limit(beam).collect()]
-        starts = F.array_append(F.lit(entries).cast("array<bigint>"), F.col("node"))
-        searches = stored(
-            usable_vectors(queries)
-            .join(self.members, "id", "left")
-            .select("id", F.col("vector").cast("array<double>"), F.array_compact(starts).alias("wanted"))
-            .withColumns({"found": F.array().cast("array<bigint>"), "distances": F.array().cast("array<double>")})
-            .withColumnRenamed("id", "query_id")
-        )
-        finished, step = searches.limit(0), partial(_advance_searches, beam=beam)
-        search_bytes = beam * 2 * self.degree * (8 * self.dimensions + 16 * self.degree)
-        while active := (running := searches.where("size(wanted) > 0")).count():
-            searches = stored(_with_nodes(running, self.nodes, step, _SEARCHES, active * search_bytes))
-            finished = finished.unionByName(searches.where("size(wanted) = 0"))
-
-        found = finished.select("query_id", F.inline(F.slice(F.arrays_zip("found", "distances"), 1, k + 1)))
+        wanted = F.array_compact(F.array_append(F.lit(entries).cast("array<bigint>"), F.col("node"))).alias("wanted")
+        placed = usable_vectors(queries).join(self.members, "id", "left")
+        finished = beam_search(self.nodes, placed.select(F.col("id").alias("query_id"), "vector", wanted), beam)
+        found = finished.select("query_id", F.inline(F.slice("nearest", 1, k + 1))).withColumnRenamed("id", "node")
         copies = _first_rows(self.members, "node", ["id"], k + 1).select("node", F.col("id").alias("vec_id"))
-        return _ranked(found.toDF("query_id", "node", "distance").join(copies, "node"), k)
+        return _ranked(found.join(copies, "node"), k)
 
 
 def nearest_neighbours(
@@ -146,9 +133,9 @@ def exact_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10, max
         for batch in batches:
             ids, vectors = batch["id"].to_numpy(), Ragged.from_arrow(batch["vector"])
             dimensions = max(vectors.sizes.max(), wanted.sizes.max(initial=0))
-            matrix = _padded(vectors, dimensions)
-            for query_id, query in zip(query_ids, _padded(wanted, dimensions), strict=True):
-                distances = _distances(matrix, query)
+            matrix = vectors.padded(dimensions)
+            for query_id, query in zip(query_ids, wanted.padded(dimensions), strict=True):
+                distances = euclidean(matrix, query)
                 last = min(k, len(ids) - 1)
                 near = np.flatnonzero(distances <= np.partition(distances, last)[last])
                 best = near[np.lexsort((ids[near], distances[near]))[: k + 1]]
@@ -216,22 +203,10 @@ def _with_nodes(
     return paired.applyInArrow(lambda asking, found: kernel(asking, found.sort_by("id")), schema)
 
 
-def _padded(lists: Ragged, width: int) -> np.ndarray:
-    matrix = np.zeros((len(lists.sizes), width), lists.values.dtype)
-    matrix[np.arange(width) < lists.sizes[:, None]] = lists.values
-    return matrix
-
-
-def _distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        differences = np.subtract(vectors, others, dtype=np.float64)
-        return np.sqrt(np.einsum("ij,ij->i", differences, differences))
-
-
 def _compare_circles(circles: pa.Table, nodes: pa.Table, degree: int, dimensions: int) -> pa.Table:
     """The shortest edges within the circles that would bring a node nearer neighbours than it has."""
     ids, radii = nodes["id"].to_numpy(), nodes["radius"].to_numpy()
-    vectors = _padded(Ragged.from_arrow(nodes["vector"]), dimensions)
+    vectors = Ragged.from_arrow(nodes["vector"]).padded(dimensions)
     wanted = Ragged.from_arrow(circles["wanted"])
     rosters, sizes = Ragged(wanted.offsets, np.searchsorted(ids, wanted.values)), wanted.sizes
     pairs = [np.empty(0, np.int64)]
@@ -244,7 +219,7 @@ def _compare_circles(circles: pa.Table, nodes: pa.Table, degree: int, dimensions
     sources, targets = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(ids))
     lengths = np.empty(len(sources), np.float32)
     for some in np.array_split(np.arange(len(sources)), len(sources) * dimensions // 200_000 + 1):
-        lengths[some] = _distances(vectors[sources[some]], vectors[targets[some]])
+        lengths[some] = euclidean(vectors[sources[some]], vectors[targets[some]])
     by_length = np.argsort(sources << 32 | lengths.view(np.int32), kind="stable")
     best = by_length[ranges(0, np.bincount(sources)) < degree]
     return pa.table({"id": ids[sources[best]], "other": ids[targets[best]], "distance": lengths[best]})
@@ -269,27 +244,3 @@ def _nearest_within(members: np.ndarray, vectors: np.ndarray, radii: np.ndarray)
         sources.append(flat[rows])
         targets.append(members[rows // members.shape[1], fellows])
     return np.concatenate(sources), np.concatenate(targets)
-
-
-def _advance_searches(searches: pa.Table, nodes: pa.Table, beam: int) -> pa.Table:
-    """One step of every search: measure the nodes it wanted, and want the neighbours of those that enter its beam."""
-    ids, neighbours, vectors = nodes["id"].to_numpy(), *map(Ragged.from_arrow, (nodes["neighbours"], nodes["vector"]))
-    queries = Ragged.from_arrow(searches["vector"])
-    dimensions = max(vectors.sizes.max(), queries.sizes.max())
-    vectors, queries = _padded(vectors, dimensions), _padded(queries, dimensions)
-    columns = {"found": [], "distances": [], "wanted": []}
-    states = zip(queries, *[Ragged.from_arrow(searches[name]).lists() for name in columns], strict=True)
-    for query, found, distances, wanted in states:
-        rows = np.searchsorted(ids, _distinct(wanted))
-        seen = np.concatenate([found, ids[rows]])
-        distances = np.concatenate([distances, _distances(vectors[rows], query)])
-        best = np.lexsort((seen, distances))[:beam]
-        reached = _distinct(neighbours.take(rows[best[best >= len(found)] - len(found)]).values)
-        columns["found"].append(seen[best])
-        columns["distances"].append(distances[best])
-        columns["wanted"].append(reached[~np.isin(reached, seen, assume_unique=True)])
-    return pa.table({"query_id": searches["query_id"], "vector": searches["vector"], **columns})
-
-
-def _distinct(ids: np.ndarray) -> np.ndarray:
-    return Ragged(np.array([0, len(ids)]), ids).as_sets().values

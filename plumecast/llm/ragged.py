@@ -74,6 +74,12 @@ class Ragged(NamedTuple):
         kept = np.flatnonzero(first[:-1])
         return Ragged(np.searchsorted(kept, self.offsets), ordered.values[kept])
 
+    def padded(self, width: int) -> np.ndarray:
+        """The lists as the rows of a matrix, filled up with zeros."""
+        matrix = np.zeros((len(self.sizes), width), self.values.dtype)
+        matrix[np.arange(width) < self.sizes[:, None]] = self.values
+        return matrix
+
     def to_arrow(self) -> pa.ListArray:
         """Unsigned hashes become Spark's signed longs, bit for bit."""
         values = self.values.view(np.int64) if self.values.dtype == np.uint64 else self.values
