@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumecast.llm.edges import shard_of
 from plumecast.llm.frames import stored
 from plumecast.llm.ragged import Ragged, offsets_of
 
@@ -27,13 +28,6 @@ TILE_BYTES = 64 << 20
 _BEAM = "array<struct<distance double, id bigint, fresh boolean>>"
 _REQUESTS = "query_id bigint, vector array<double>, radius double, shard bigint, wanted array<bigint>"
 _ANSWERS = "query_id bigint, distances array<double>, ids array<bigint>"
-# The modulus and multiplier of a Lehmer generator, whose products fit a long.
-_MODULUS, _MULTIPLIER = 2**31 - 1, 950_706_376
-
-
-def shard_of(ids: Column | np.ndarray, shards: int) -> Column | np.ndarray:
-    """A hash on which Spark and NumPy agree, also for negative ids."""
-    return (ids % _MODULUS + _MODULUS) * _MULTIPLIER % _MODULUS % shards
 
 
 def euclidean(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -13,23 +13,25 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumecast.llm.edges import PARCELS, Edges, as_parcels, shortest_lists
 from plumecast.llm.frames import stored
 from plumecast.llm.graph_search import beam_search, euclidean
 from plumecast.llm.ragged import Ragged, ranges
 
 log = logging.getLogger(__name__)
 
-# The most that the nodes fetched by one block can take, if its rows want no node twice.
+# The most that the nodes fetched by one block can take, if its circles share no node.
 BLOCK_BYTES = 256 << 20
+# Further shards of the edges even out the tasks and, unlike further blocks, copy no data.
+SHARDS_PER_BLOCK = 4
 # Each member of a circle proposes this many of the others as its neighbours.
 PROPOSALS = 3
 # The graph starts from this many random divisions of the nodes into circles.
@@ -37,8 +39,6 @@ RANDOM_DIVISIONS = 6
 # Building ends when a pass shortens the mean edge by less than this share.
 MIN_PROGRESS = 0.005
 
-_EDGES = "id bigint, other bigint, distance float"
-
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """``id`` and ``vector`` of the rows (``vec_id``, ``embedding``) that take part."""
@@ -65,27 +65,21 @@ class NeighbourGraph:
         points = stored(vectors.groupBy("vector").agg(F.min("id").alias("id")))
         members = vectors.join(points.withColumnRenamed("id", "node"), "vector").select("id", "node")
         count, dimensions = points.agg(F.count("*"), F.nvl(F.max(F.size("vector")), F.lit(1))).first()
-        compare = partial(
-            _with_nodes,
-            kernel=partial(_compare_circles, degree=degree, dimensions=dimensions),
-            schema=_EDGES,
-            size=count * 2 * degree * 8 * dimensions,
-        )
-
-        unbounded = points.withColumn("radius", F.lit(math.inf))
-        first = stored(_nearest_lists(compare(_random_circles(points, count, 2 * degree), unbounded), degree))
+        size = count * 2 * degree * 8 * max(dimensions, degree)
+        blocks = max(math.ceil(size / BLOCK_BYTES), embeddings.sparkSession.sparkContext.defaultParallelism)
+        descent = _Descent(points, degree, dimensions, blocks)
+
+        first = descent.first_lists(count)
         lists, length = first, math.inf
         for _ in range(max_passes):
-            before, length = length, _edges(lists).agg(F.avg("distance")).first()[0]
+            before, length = length, lists.select(F.explode("distances")).agg(F.avg("col")).first()[0]
             if not length or length > (1 - MIN_PROGRESS) * before:
                 break
-            radii = lists.select("id", F.nvl(F.get("nearest", degree - 1)["distance"], F.lit(math.inf)).alias("radius"))
-            proposed = compare(_circles(lists, degree), points.join(radii, "id"))
-            lists = stored(_nearest_lists(_edges(lists).unionByName(proposed), degree))
+            lists = descent.improved(lists)
 
         # The first pass's edges are long, and keep clusters that lie far apart within reach of each other.
-        bridges = first.select("id", F.slice("nearest.other", -1, 1).alias("wanted"))
-        linked = _circles(lists, degree).unionByName(bridges).groupBy("id")
+        bridges = first.select("id", F.slice("others", -1, 1).alias("wanted"))
+        linked = descent.circles(lists).unionByName(bridges).groupBy("id")
         adjacent = linked.agg(F.array_distinct(F.flatten(F.collect_list("wanted"))).alias("neighbours"))
         return cls(stored(points.join(adjacent, "id", "left")), stored(members))
 
@@ -164,22 +158,48 @@ def _ranked(candidates: DataFrame, k: int) -> DataFrame:
     return _first_rows(others, "query_id", ["distance", "vec_id"], k).select("query_id", "rank", "vec_id", "distance")
 
 
-def _edges(lists: DataFrame) -> DataFrame:
-    return lists.select("id", F.inline("nearest"))
+@dataclass(frozen=True)
+class _Descent:
+    """The steps of NN-descent over the stored ``points``, whose circles are compared in so many ``blocks``."""
+
+    points: DataFrame
+    degree: int
+    dimensions: int
+    blocks: int
+
+    @property
+    def shards(self) -> int:
+        return SHARDS_PER_BLOCK * self.blocks
+
+    def first_lists(self, count: int) -> DataFrame:
+        """Each node's nearest among those with which it shares a random circle."""
+        circles = _random_circles(self.points, count, 2 * self.degree)
+        proposed = self._proposals(circles, self.points.withColumn("radius", F.lit(math.inf)))
+        return stored(shortest_lists(proposed, self.degree))
 
+    def improved(self, lists: DataFrame) -> DataFrame:
+        """Each node's nearest among its neighbours and theirs."""
+        radii = lists.select("id", F.nvl(F.get("distances", self.degree - 1), F.lit(math.inf)).alias("radius"))
+        proposed = self._proposals(self.circles(lists), self.points.join(radii, "id"))
+        return stored(shortest_lists(as_parcels(lists, self.degree, self.shards).union(proposed), self.degree))
 
-def _nearest_lists(edges: DataFrame, degree: int) -> DataFrame:
-    """Each node's ``degree`` shortest edges. An edge that was proposed twice has one length, and thus one rank."""
-    rank = F.dense_rank().over(Window.partitionBy("id").orderBy("distance", "other"))
-    shortest = edges.withColumn("rank", rank).where(F.col("rank") <= degree)
-    return shortest.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("distance", "other"))).alias("nearest"))
+    def circles(self, lists: DataFrame) -> DataFrame:
+        """For each ``id``, as ``wanted``, its neighbours and the nearest of the nodes whose neighbour it is."""
+        incoming = shortest_lists(as_parcels(lists, self.degree, self.shards, reverse=True), self.degree)
+        both = lists.join(incoming.selectExpr("id", "others AS followers"), "id", "left")
+        return both.selectExpr("id", "array_union(others, coalesce(followers, array())) AS wanted")
 
+    def _proposals(self, circles: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Join each block of ``circles`` with the ``nodes`` in them, for parcels of the edges that are worth trying."""
+        degree, dimensions, shards = self.degree, self.dimensions, self.shards
 
-def _circles(lists: DataFrame, degree: int) -> DataFrame:
-    incoming = _first_rows(_edges(lists), "other", ["distance", "id"], degree)
-    followers = incoming.groupBy("other").agg(F.collect_list("id")).toDF("id", "followers")
-    members = F.expr("sort_array(array_union(nearest.other, coalesce(followers, array())))")
-    return lists.join(followers, "id", "left").select("id", members.alias("wanted"))
+        def compare(block: pa.Table, members: pa.Table) -> pa.Table:
+            return pa.table(_compare_circles(block, members.sort_by("id"), degree, dimensions).parcels(shards))
+
+        dealt = circles.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(self.blocks)))
+        requests = dealt.selectExpr("block AS for_block", "explode(wanted) AS id").distinct()
+        paired = dealt.groupBy("block").cogroup(requests.join(nodes, "id").groupBy("for_block"))
+        return paired.applyInArrow(compare, PARCELS)
 
 
 def _random_circles(points: DataFrame, count: int, size: int) -> DataFrame:
@@ -188,22 +208,7 @@ def _random_circles(points: DataFrame, count: int, size: int) -> DataFrame:
     return dealt.groupBy(circle.alias("id")).agg(F.sort_array(F.collect_list("member")).alias("wanted"))
 
 
-def _with_nodes(
-    rows: DataFrame, nodes: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str, size: int
-) -> DataFrame:
-    """Give ``kernel`` blocks of ``rows`` together with the nodes in their ``wanted`` lists, ordered by id.
-
-    Rows are dealt by their first column, and want nodes of at most ``size`` bytes in all.
-    """
-    blocks = max(math.ceil(size / BLOCK_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
-    block = F.pmod(F.xxhash64(rows.columns[0]), F.lit(blocks)).alias("block")
-    requests = rows.select(block, F.explode("wanted").alias("id")).distinct()
-    fetched = requests.join(nodes, "id").withColumnRenamed("block", "for_block")
-    paired = rows.select("*", block).groupBy("block").cogroup(fetched.groupBy("for_block"))
-    return paired.applyInArrow(lambda asking, found: kernel(asking, found.sort_by("id")), schema)
-
-
-def _compare_circles(circles: pa.Table, nodes: pa.Table, degree: int, dimensions: int) -> pa.Table:
+def _compare_circles(circles: pa.Table, nodes: pa.Table, degree: int, dimensions: int) -> Edges:
     """The shortest edges within the circles that would bring a node nearer neighbours than it has."""
     ids, radii = nodes["id"].to_numpy(), nodes["radius"].to_numpy()
     vectors = Ragged.from_arrow(nodes["vector"]).padded(dimensions)
@@ -222,7 +227,7 @@ def _compare_circles(circles: pa.Table, nodes: pa.Table, degree: int, dimensions
         lengths[some] = euclidean(vectors[sources[some]], vectors[targets[some]])
     by_length = np.argsort(sources << 32 | lengths.view(np.int32), kind="stable")
     best = by_length[ranges(0, np.bincount(sources)) < degree]
-    return pa.table({"id": ids[sources[best]], "other": ids[targets[best]], "distance": lengths[best]})
+    return Edges(ids[sources[best]], ids[targets[best]], lengths[best])
 
 
 def _nearest_within(members: np.ndarray, vectors: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
