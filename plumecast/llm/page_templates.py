@@ -1,11 +1,14 @@
-"""Extract the articles of web pages by deducing each host's template (Arasu and Garcia-Molina, 2003).
+"""Extract the articles of web pages by deducing each host's templates (Arasu and Garcia-Molina, 2003).
 
 A *token* is an element path, or a text under its path; its *occurrence vector* says how often it stands on each page
-of the host. Tokens that one piece of a template emits share their vector, so they form an *equivalence class*. A
-frequent class is *valid* if its texts keep their order and nest within its own elements. Valid classes are the
+of a layout. Tokens that one piece of a template emits share their vector, so they form an *equivalence class*. A
+recurring class is *valid* if its texts keep their order and nest within its own elements. Valid classes are the
 template. What remains are its *slots*, and the article is the part of the template whose slots hold the most prose.
 A class that repeats within a page with several slots is a list of *records*, such as comments or teasers.
 
+A page's *layout* is its outer element paths, and its *shape* is all of them. A page is given only the classes of its
+shape, so their size follows that of a page, however many layouts and classes the host has.
+
 Vectors are never built: a sum of hashes stands for each, so a host of any size is reduced before the shuffle.
 """
 
@@ -18,21 +21,28 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from plumecast.llm.frames import broadcast_if_small, stored
 from plumecast.llm.page_blocks import HEADINGS, Block, Element, Page, read_page, subtree_sums
 from plumecast.llm.url_rules import url_host
 from plumecast.llm.words import map_slices, text_slices
 
+MIN_PAGES = 4
+
 _CONTAINERS = frozenset(["article", "body", "div", "form", "main", "section", "td"])
+_FRAMES = _CONTAINERS | {"table", "tbody", "tr"}
 _RECORDS = frozenset(["article", "div", "li"])
 _TOKEN = pa.struct(
     {"token": pa.int64(), "n": pa.int64(), "is_element": pa.bool_(), "place": pa.int64(), "prose": pa.int64()}
 )
+_OUTLINE = pa.struct({"layout": pa.int64(), "shape": pa.int64(), "tokens": pa.list_(_TOKEN)})
+# Stands for all pages of a host together. The hash of a real layout is never negative.
+_ANY_LAYOUT = -1
 
 
 class _Known(NamedTuple):
-    """What a host's pages show about a token: its class, and its mean count, place among the texts and prose."""
+    """What a layout's pages show about a token: its class, and its mean count, place among the texts and prose."""
 
     class_id: int
     repeats: float
@@ -40,41 +50,13 @@ class _Known(NamedTuple):
     prose: float
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.1) -> DataFrame:
-    """For each ``host``, as ``template``, the tokens of the classes on ``min_pages`` and ``min_share`` of its pages.
+def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """Every class on ``min_pages`` pages of a ``host`` and ``layout``, with its ``tokens`` and its ``elements``.
 
-    Classes without an element are left out: texts that merely recur, such as copied articles, are data. A template
-    has at most ``1 / min_share`` times the tokens of the host's mean page.
+    Classes without an element are left out: texts that merely recur, such as copied articles, are data. A layout with
+    fewer different pages has no classes of its own. It uses those of the whole host, which have the layout -1.
     """
-
-    @F.arrow_udf("array<struct<token bigint, n bigint, is_element boolean, place bigint, prose bigint>>")
-    def page_tokens(htmls: pa.Array) -> pa.Array:
-        kind = pa.list_(_TOKEN)
-        return map_slices(lambda some: pa.array([_tokens(read_page(html)) for html in some.to_pylist()], kind), htmls)
-
-    hosted = pages.select(url_host(F.col("url")).alias("host"), "html").where("html != ''")
-    tokens = hosted.select("host", F.xxhash64("html").alias("page"), page_tokens("html").alias("tokens"))
-    vectors = (
-        tokens.select("host", "page", F.inline_outer("tokens"))
-        .groupBy("host", "token")
-        .agg(
-            F.count("*").alias("support"),
-            F.xxhash64(F.count("*"), F.sum(F.hash("page", "n"))).alias("class_id"),
-            F.max("is_element").alias("is_element"),
-            F.avg("n").alias("repeats"),
-            F.avg("place").alias("place"),
-            F.avg("prose").alias("prose"),
-        )
-    )
-    recurring = stored(vectors.where(F.col("support") >= min_pages))
-    # Token 0 is the root element, which every page has.
-    sizes = recurring.where("token = 0").selectExpr("host", "support AS n_pages")
-    frequent = recurring.join(sizes, "host").where(F.col("support") >= min_share * F.col("n_pages"))
-    classes = frequent.groupBy("host", "class_id").agg(
-        F.max("is_element").alias("has_element"),
-        F.collect_list(F.struct("token", "class_id", "repeats", "place", "prose")).alias("tokens"),
-    )
-    return classes.where("has_element").groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
+    return _classes(_outlines(pages), min_pages)
 
 
 def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -82,7 +64,7 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
 
     The text is the article's blocks in page order, one to a line, without scripts, styles, template text, records
     and what the markup calls a menu, header, footer, sidebar, notice, advert, form or comment. ``templated`` tells
-    whether the host had a template; a page without one is judged by its own slots. ``templates`` are by default
+    whether any part of the page is in a template; if not, it is judged by its own slots. ``templates`` are by default
     deduced from ``pages``.
 
     Null and empty HTML gives an empty text, and broken or very long HTML is read to its end. URLs that are null or
@@ -90,28 +72,116 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
     counts as template. An empty table gives an empty result. Other columns are ignored.
     """
 
+    @F.arrow_udf("bigint")
+    def shape(htmls: pa.Array) -> pa.Array:
+        kind = pa.int64()
+        return map_slices(lambda some: pa.array([_shape(read_page(html)) for html in some.to_pylist()], kind), htmls)
+
     @F.arrow_udf("string")
-    def article(htmls: pa.Array, hosts: pa.Array, host_templates: pa.Array) -> pa.Array:
+    def article(htmls: pa.Array, hosts: pa.Array, shapes: pa.Array, entries: pa.Array, proses: pa.Array) -> pa.Array:
         texts = []
         for rows in text_slices(htmls):
-            known: dict[str, dict[int, _Known]] = {}
-            for row, host in enumerate(hosts[rows].to_pylist(), rows.start):
-                if host not in known:
-                    known[host] = {entry.pop("token"): _Known(**entry) for entry in host_templates[row].as_py() or ()}
-                texts.append(_article(read_page(htmls[row].as_py()), known[host]))
+            known: dict[tuple[str, int], dict[int, _Known]] = {}
+            for row, key in enumerate(zip(hosts[rows].to_pylist(), shapes[rows].to_pylist(), strict=True), rows.start):
+                if key not in known:
+                    known[key] = {entry.pop("token"): _Known(**entry) for entry in entries[row].as_py() or ()}
+                texts.append(_article(read_page(htmls[row].as_py()), known[key], proses[row].as_py() or 0))
         return pa.array(texts, pa.string())
 
-    templates = stored(deduce_templates(pages)) if templates is None else templates
-    hosted = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
-    joined = hosted.join(broadcast_if_small(templates, F.size("template")), "host", "left")
+    outlines = _outlines(pages)
+    templates = stored(_classes(outlines, MIN_PAGES)) if templates is None else templates
+    by_shape = stored(_shape_templates(outlines, templates))
+    hosted = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"), shape("html").alias("shape"))
+    joined = hosted.join(broadcast_if_small(by_shape, F.size("template")), ["host", "shape"], "left")
     return joined.select(
         "page_id",
         "url",
-        article("html", "host", "template").alias("text"),
+        article("html", "host", "shape", "template", "layout_prose").alias("text"),
         F.col("template").isNotNull().alias("templated"),
     )
 
 
+def _outlines(pages: DataFrame) -> DataFrame:
+    """The ``host``, ``layout``, ``shape`` and ``tokens`` of every ``page`` that has any HTML."""
+
+    @F.arrow_udf(
+        "layout bigint, shape bigint, "
+        "tokens array<struct<token bigint, n bigint, is_element boolean, place bigint, prose bigint>>"
+    )
+    def outline(htmls: pa.Array) -> pa.Array:
+        def outline_slice(some: pa.Array) -> pa.Array:
+            read = map(read_page, some.to_pylist())
+            return pa.array([(_layout(page), _shape(page), _tokens(page)) for page in read], _OUTLINE)
+
+        return map_slices(outline_slice, htmls)
+
+    hosted = pages.select(url_host(F.col("url")).alias("host"), "html").where("html != ''")
+    outlined = hosted.select("host", F.xxhash64("html").alias("page"), outline("html").alias("outline"))
+    return stored(outlined.select("host", "page", "outline.*"))
+
+
+def _classes(outlines: DataFrame, min_pages: int) -> DataFrame:
+    sizes = outlines.groupBy("host", "layout").agg(F.count_distinct(F.xxhash64("tokens.token")).alias("different"))
+    layouts = stored(sizes.where(F.col("different") >= min_pages).drop("different"))
+    vectors = (
+        outlines.withColumn("layout", F.explode(F.array("layout", F.lit(_ANY_LAYOUT))))
+        .select("host", "layout", "page", F.inline_outer("tokens"))
+        .groupBy("host", "layout", "token")
+        .agg(
+            F.count("*").alias("support"),
+            F.xxhash64(F.count("*"), F.sum(F.hash("page", "n"))).alias("class_id"),
+            F.max("is_element").alias("is_element"),
+            F.avg("n").alias("repeats"),
+            F.avg("place").alias("place"),
+            F.avg("prose").alias("prose"),
+        )
+    )
+    recurring = vectors.where(F.col("support") >= min_pages)
+    grouped = recurring.groupBy("host", "layout", "class_id").agg(
+        F.collect_list(F.when(F.col("is_element"), F.col("token"))).alias("elements"),
+        F.sum("prose").alias("prose"),
+        F.collect_list(F.struct("token", "class_id", "repeats", "place", "prose")).alias("tokens"),
+    )
+    classes = stored(grouped.where("size(elements) > 0"))
+    own = classes.join(layouts, ["host", "layout"], "left_semi")
+    return own.unionByName(classes.where(F.col("layout") == _ANY_LAYOUT))
+
+
+def _shape_templates(outlines: DataFrame, classes: DataFrame) -> DataFrame:
+    """For each ``host`` and ``shape``, its classes' tokens as ``template``, and the prose of all its layout's."""
+    layouts = stored(classes.groupBy("host", "layout").agg(F.sum("prose").alias("layout_prose")))
+    tokens = outlines.select("host", "layout", "shape", F.inline("tokens"))
+    elements = stored(tokens.where("is_element").selectExpr("host", "layout", "shape", "token AS element").distinct())
+    chosen = F.when(F.col("layout_prose").isNotNull(), F.col("layout")).otherwise(_ANY_LAYOUT).alias("layout")
+    wanted = elements.join(layouts, ["host", "layout"], "left").select("host", chosen, "shape", "element")
+    # Token 0 is the root element, which every page has. It shows no other element's class, and alone is no template.
+    members = classes.withColumn("element", F.explode(F.expr("filter(elements, e -> e != 0 OR size(elements) = 1)")))
+    shown = wanted.join(members, ["host", "layout", "element"]).select("host", "layout", "shape", "class_id").distinct()
+    found = shown.join(classes, ["host", "layout", "class_id"]).groupBy("host", "layout", "shape")
+    templates = found.agg(F.flatten(F.collect_list("tokens")).alias("template")).where("size(template) > 1")
+    return templates.join(layouts, ["host", "layout"]).drop("layout")
+
+
+def _paths_hash(elements: list[Element]) -> int:
+    return xxh64_intdigest(str(sorted(each.token for each in elements)).encode()) >> 1
+
+
+def _shape(page: Page) -> int:
+    return _paths_hash([each for each in page.elements if not each.furniture])
+
+
+def _layout(page: Page) -> int:
+    """A hash of the containers into which the page first divides, below any wrappers around all of it."""
+    children = defaultdict(list)
+    for element in page.elements:
+        if not element.furniture:
+            children[element.parent].append(element)
+    outer = page.elements[0]
+    while len(inner := children[outer]) == 1 and inner[0].tag in _FRAMES and inner[0].tag != "article":
+        outer = inner[0]
+    return _paths_hash([outer, *(each for each in inner if each.tag in _FRAMES)])
+
+
 def _own_prose(page: Page) -> Counter[Element]:
     prose = Counter()
     for block in page.blocks:
@@ -141,9 +211,9 @@ def _template_texts(page: Page, known: dict[int, _Known]) -> set[int]:
     return fixed
 
 
-def _article(page: Page, known: dict[int, _Known]) -> str:
+def _article(page: Page, known: dict[int, _Known], layout_prose: float) -> str:
     fixed = _template_texts(page, known)
-    if sum(entry.prose for entry in known.values()) == sum(page.blocks[position].prose for position in fixed):
+    if layout_prose == sum(page.blocks[position].prose for position in fixed):
         # Nothing varies between the host's pages, so they say nothing about what is template.
         fixed, known = set(), {}
     prose = _own_prose(page)

@@ -9,7 +9,7 @@ import pytest
 
 from plumecast.llm import frames
 from plumecast.llm.page_blocks import read_page
-from plumecast.llm.page_templates import extract_articles
+from plumecast.llm.page_templates import deduce_templates, extract_articles
 from plumecast.llm.queries import page_articles
 from plumecast.session import small_frame
 from tests.llm.corpus import prose, with_clashing_columns
@@ -111,6 +111,33 @@ def test_unmarked_comments_go_even_where_they_outweigh_the_article(spark, layout
     assert articles(spark, htmls) == expected
 
 
+@pytest.mark.parametrize("frame", ["{}", "<div>{}</div>", '<div class="x">Daily Example</div><div class="y">{}</div>'])
+def test_a_rare_layout_of_a_large_host_has_its_template(spark, frame):
+    stories = [prose(30, 7000 + page) for page in range(105)]
+    htmls = [unmarked_page(page, paragraphs([stories[page]])) for page in range(100)]
+    for page in range(100, 105):
+        comments = unmarked_records(2 + page % 3, 10 * page)
+        htmls.append(f'<div class="b"><p>{stories[page]}</p><p>Tell a friend.</p></div><div class="c">{comments}</div>')
+    assert articles(spark, map(frame.format, htmls)) == stories
+
+
+def test_one_path_can_play_different_roles_in_two_layouts(spark):
+    stories = [prose(30, 7000 + page) for page in range(54)]
+    htmls = [unmarked_page(page, paragraphs([stories[page]])) for page in range(50)]
+    htmls += [f'<div class="l">{story}</div><div class="m"><p>{prose(80, -2)}</p></div>' for story in stories[50:]]
+    assert articles(spark, htmls) == stories
+
+
+@pytest.mark.parametrize("deduced_before", [False, True])
+def test_a_page_alone_in_its_layout_uses_what_it_shares_with_its_host(spark, deduced_before):
+    stories = [prose(30, 7000 + page) for page in range(10)]
+    htmls = [unmarked_page(page, paragraphs([stories[page]])) for page in range(9)] + [f"<main>{stories[9]}</main>"]
+    htmls[8] += '<div class="z">Updated</div>'
+    pages = small_frame(spark, [(at, "https://news.example/", html) for at, html in enumerate(htmls)], PAGES)
+    found = extract_articles(pages, deduce_templates(pages.where("page_id < 7")) if deduced_before else None)
+    assert found.orderBy("page_id")["text", "templated"].collect() == [(text, text != stories[9]) for text in stories]
+
+
 def test_repeated_sections_with_headings_are_the_article(spark):
     stories = [[prose(20, 10 * page + line) for line in range(3 + 2 * (page % 3))] for page in range(9)]
     sections = "<div><h2>{}</h2><p>{}</p></div>".format
