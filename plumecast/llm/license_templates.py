@@ -18,8 +18,12 @@ def _phrase(text: str, label: str) -> Template:
     return Template(text, label, text)
 
 
+def _paragraph(label: str, subject: str, text: str) -> Template:
+    return Template(f"{label} {subject}", label, text, min_score=0.8)
+
+
 def _notice(label: str, text: str) -> Template:
-    return Template(f"{label} notice", label, text, min_score=0.8)
+    return _paragraph(label, "notice", text)
 
 
 # The phrases whose places every scan counts.
@@ -80,4 +84,136 @@ NOTICES = (
     _notice("unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
-TEMPLATES = BASE_PHRASES + LICENSE_NAMES + NOTICES
+# The rest of those notices. Each paragraph is a template of its own, since documents often hold only some of them.
+NOTICE_BODIES = (
+    _paragraph("apache", "copy", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    _paragraph(
+        "apache",
+        "warranty",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+        'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. '
+        "See the License for the specific language governing permissions and limitations under the License.",
+    ),
+    _paragraph(
+        "bsd",
+        "source condition",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer.",
+    ),
+    _paragraph(
+        "bsd",
+        "binary condition",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution.",
+    ),
+    _paragraph(
+        "bsd",
+        "advertising condition",
+        "All advertising materials mentioning features or use of this software must display the following "
+        "acknowledgement: This product includes software developed by",
+    ),
+    _paragraph(
+        "bsd",
+        "endorsement condition",
+        "nor the names of its contributors may be used to endorse or promote products derived from this software "
+        "without specific prior written permission.",
+    ),
+    _paragraph(
+        "bsd",
+        "warranty",
+        'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
+        "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+        "PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY "
+        "DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+        "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) "
+        "HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING "
+        "NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE "
+        "POSSIBILITY OF SUCH DAMAGE.",
+    ),
+    _paragraph(
+        "gpl",
+        "version",
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
+        "version.",
+    ),
+    _paragraph(
+        "gpl",
+        "warranty",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+        "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    ),
+    _paragraph(
+        "gpl",
+        "copy",
+        "You should have received a copy of the GNU General Public License along with this program. If not, see "
+        "<https://www.gnu.org/licenses/>.",
+    ),
+    _paragraph(
+        "isc",
+        "condition",
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    _paragraph(
+        "isc",
+        "warranty",
+        'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE '
+        "INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR "
+        "ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF "
+        "USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF "
+        "OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.",
+    ),
+    _paragraph(
+        "mit",
+        "rights",
+        "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or "
+        "sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to "
+        "the following conditions",
+    ),
+    _paragraph(
+        "mit",
+        "condition",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial "
+        "portions of the Software.",
+    ),
+    _paragraph(
+        "mit",
+        "warranty",
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT '
+        "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO "
+        "EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN "
+        "AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE "
+        "OR OTHER DEALINGS IN THE SOFTWARE.",
+    ),
+    _paragraph("mpl", "copy", "You can obtain one at https://mozilla.org/MPL/2.0/."),
+    _paragraph(
+        "mpl",
+        "secondary licenses",
+        'This Source Code Form is "Incompatible With Secondary Licenses", as defined by the Mozilla Public License, '
+        "v. 2.0.",
+    ),
+    _paragraph(
+        "unlicense",
+        "rights",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source "
+        "code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+    ),
+    _paragraph(
+        "unlicense",
+        "dedication",
+        "In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all "
+        "copyright interest in the software to the public domain. We make this dedication for the benefit of the "
+        "public at large and to the detriment of our heirs and successors. We intend this dedication to be an overt "
+        "act of relinquishment in perpetuity of all present and future rights to this software under copyright law.",
+    ),
+    _paragraph(
+        "unlicense",
+        "warranty",
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT '
+        "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO "
+        "EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF "
+        "CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
+        "DEALINGS IN THE SOFTWARE.",
+    ),
+)
+
+TEMPLATES = BASE_PHRASES + LICENSE_NAMES + NOTICES + NOTICE_BODIES

@@ -28,7 +28,8 @@ def scan_licenses(
 
     A match has ``first_word`` and ``last_word`` (from 0), the template's ``name`` and ``label``, and as ``score`` the
     share of the template's words that it holds. Diagonals up to ``max_shift`` words apart make one match, but every
-    verbatim copy is a match of its own, also where copies overlap.
+    verbatim copy is a match of its own, also where copies overlap. Where several templates match the very same span,
+    it goes to the one with the highest score, and then to the longest.
 
     Null and empty texts have no words and no matches. Every row is judged by its own whole text, also if its id is
     null or repeated. An empty table gives an empty result. Other columns are ignored.
@@ -111,7 +112,10 @@ def _verified(bands: DataFrame, width: int) -> DataFrame:
     start = F.expr("named_struct('word', 0, 'place', 0, 'matched', 0)")
     walked = bands.withColumn("walk", F.aggregate("votes", start, advance))
     scored = walked.withColumn("score", F.expr("walk.matched / template.length"))
-    return scored.where("score >= template.min_score").selectExpr(
+    rivals = Window.partitionBy("document", F.expr("votes[0].word"), "walk.word")
+    rank = F.rank().over(rivals.orderBy(F.desc("score"), F.desc("template.length")))
+    ranked = scored.where("score >= template.min_score").withColumn("rank", rank)
+    return ranked.where("rank = 1").selectExpr(
         "document",
         "struct(bigint(votes[0].word) AS first_word, walk.word - 1L AS last_word, template.name, template.label, score)"
         " AS match",
