@@ -7,8 +7,41 @@ from collections.abc import Callable
 
 import numpy as np
 
+from plumecast.llm.ragged import Ragged, bounded_slices
+
 # The penalty is an elastic net: mostly the size of a weight, rounded off near zero, and a little of its square.
 _ROUNDING, _RIDGE_SHARE = 0.03, 0.03
+_CELLS_AT_ONCE = 1 << 16
+
+
+class PresenceMatrix:
+    """A matrix of zeros and ones, held as the ``columns`` of each row's ones. ``@`` takes a vector on either side."""
+
+    # Makes NumPy leave ``vector @ matrix`` to this class.
+    __array_ufunc__ = None
+    dtype = np.dtype(np.float64)
+
+    def __init__(self, columns: Ragged, width: int) -> None:
+        offsets, sizes = columns.offsets, columns.sizes
+        self.shape = len(sizes), width
+        self._slices = [
+            (rows, Ragged(offsets[rows.start : rows.stop + 1] - offsets[rows.start], values))
+            for rows in bounded_slices(sizes, _CELLS_AT_ONCE)
+            if len(values := columns.values[offsets[rows.start] : offsets[rows.stop]])
+        ]
+
+    def __matmul__(self, by_column: np.ndarray) -> np.ndarray:
+        sums = np.zeros(self.shape[0])
+        for rows, ones in self._slices:
+            filled = np.flatnonzero(ones.sizes)
+            sums[rows.start + filled] = np.add.reduceat(by_column.take(ones.values), ones.offsets[filled])
+        return sums
+
+    def __rmatmul__(self, by_row: np.ndarray) -> np.ndarray:
+        sums = np.zeros(self.shape[1])
+        for rows, ones in self._slices:
+            sums += np.bincount(ones.values, np.repeat(by_row[rows], ones.sizes), len(sums))
+        return sums
 
 
 def logistic(values: np.ndarray) -> np.ndarray:
@@ -26,7 +59,7 @@ def _thresholds(free: np.ndarray) -> np.ndarray:
 
 
 def penalised_loss(
-    parameters: np.ndarray, features: np.ndarray, levels: np.ndarray, penalty: float
+    parameters: np.ndarray, features: np.ndarray | PresenceMatrix, levels: np.ndarray, penalty: float
 ) -> tuple[float, np.ndarray]:
     """The negative log-likelihood plus a ``penalty`` on the weights, and its gradient. Thresholds come last."""
     weights, free = np.split(parameters, [features.shape[1]])
@@ -44,7 +77,9 @@ def penalised_loss(
     return losses.sum() + penalty * cost, np.concatenate([by_weight, by_free])
 
 
-def fit_ordinal(features: np.ndarray, levels: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(
+    features: np.ndarray | PresenceMatrix, levels: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds for rows of ``features`` whose ``levels`` take every value from 0 up."""
     n_weights, n_thresholds = features.shape[1], levels.max(initial=0)
     if not n_thresholds:

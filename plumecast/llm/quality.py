@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.llm.frames import stored, unused_name
-from plumecast.llm.ordinal import fit_ordinal, tail_probabilities
+from plumecast.llm.ordinal import PresenceMatrix, fit_ordinal, tail_probabilities
 from plumecast.llm.ragged import Ragged, offsets_of, ranges
 from plumecast.llm.words import AT_PUNCTUATION, map_slices, mix, split_words, text_bytes, word_grams
 from plumecast.session import use_all_cores
@@ -80,13 +80,11 @@ class QualityModel:
     thresholds: np.ndarray
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, ratings: DataFrame, max_rows: int = 20_000, max_features: int = 512, penalty: float = 0.3
-    ) -> QualityModel:
+    def fit(cls, docs: DataFrame, ratings: DataFrame, max_rows: int = 20_000, penalty: float = 0.3) -> QualityModel:
         """Learn from ``docs`` (``doc_id``, ``text``) and their ``ratings`` (``doc_id``, a whole-numbered ``grade``).
 
-        The fit uses a random sample of at most ``max_rows`` rated documents, and the ``max_features`` features that
-        tell their grades apart best. Only that matrix is collected.
+        The fit uses a random sample of at most ``max_rows`` rated documents, and every feature that tells their grades
+        apart. Only that sparse matrix is collected.
 
         Ratings with a null id or grade, or without a text, are ignored. A document rated several times has its lowest
         grade, and of several texts under one id the first in order is used.
@@ -102,7 +100,7 @@ class QualityModel:
         texts = docs.select("doc_id", "text").join(chosen, "doc_id").where("text IS NOT NULL")
         single = stored(texts.groupBy("doc_id", "grade").agg(F.min("text").alias("text")))
         sample = stored(use_all_cores(single).select("doc_id", "grade", features("text").alias("features")))
-        telling = _telling_features(sample, max_features)
+        telling = _telling_features(sample)
         matrix, grades = _presence_matrix(sample, telling)
         grades, levels = np.unique(grades, return_inverse=True)
         weights, thresholds = fit_ordinal(matrix, levels, penalty)
@@ -153,8 +151,8 @@ def _positions(features: Ragged, known: np.ndarray) -> tuple[np.ndarray, np.ndar
     return features.owners[found], places[found]
 
 
-def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
-    """The features whose presence depends most on the grade, by Pearson's chi-square."""
+def _telling_features(sample: DataFrame) -> np.ndarray:
+    """All features whose presence depends on the grade, by Pearson's chi-square."""
     sizes = dict(sample.groupBy("grade").count().collect())
     total = sum(sizes.values())
     deviation = F.lit(0.0)
@@ -165,11 +163,10 @@ def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
     tested = sample.select("grade", F.explode("features").alias("feature")).groupBy("feature")
     frequent = tested.agg(chi_square, F.count("*").alias("n")).where(F.col("n") >= MIN_TEXTS)
     telling = frequent.where(F.col("chi_square") >= MIN_CHI_SQUARE)
-    best = telling.orderBy(F.desc("chi_square"), "feature").limit(limit)
-    return np.array(sorted(row.feature for row in best.collect()), np.int64)
+    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
 
 
-def _presence_matrix(sample: DataFrame, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _presence_matrix(sample: DataFrame, known: np.ndarray) -> tuple[PresenceMatrix, np.ndarray]:
     """Which of the ``known`` features each sampled text has, and its grade, in the order of the ids."""
 
     @F.arrow_udf("array<int>")
@@ -178,7 +175,4 @@ def _presence_matrix(sample: DataFrame, known: np.ndarray) -> tuple[np.ndarray,
         return Ragged(offsets_of(np.bincount(rows, minlength=len(features))), columns.astype(np.int32)).to_arrow()
 
     table = sample.select("doc_id", "grade", places("features").alias("places")).toArrow().sort_by("doc_id")
-    present = Ragged.from_arrow(table["places"])
-    matrix = np.zeros((len(table), len(known)), np.float32)
-    matrix[present.owners, present.values] = 1
-    return matrix, table["grade"].to_numpy()
+    return PresenceMatrix(Ragged.from_arrow(table["places"]), len(known)), table["grade"].to_numpy()

@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from plumecast.llm import ordinal
 from plumecast.llm.ordinal import fit_ordinal, penalised_loss
 from plumecast.llm.quality import QualityModel, graded_ratings
 from plumecast.llm.queries import corpus_table, quality_grades
+from plumecast.llm.ragged import Ragged, offsets_of
 from plumecast.session import small_frame
 from tests.llm.corpus import documents, plan_of, prose, words
 
@@ -45,6 +47,29 @@ def test_the_fit_recovers_known_weights_and_thresholds():
     assert np.concatenate(fit_ordinal(features, levels, 0.1)) == pytest.approx(weights + thresholds, abs=0.06)
 
 
+def test_sparse_products_equal_dense_ones(monkeypatch):
+    monkeypatch.setattr(ordinal, "_CELLS_AT_ONCE", 7)
+    rng = np.random.default_rng(2)
+    dense = rng.random((40, 9)) < 0.3
+    dense[[0, 17, 39]], dense[:, 8] = False, False
+    sparse = ordinal.PresenceMatrix(Ragged(offsets_of(dense.sum(axis=1)), np.nonzero(dense)[1]), 9)
+    by_row, by_column = rng.normal(size=40), rng.normal(size=9)
+    assert sparse @ by_column == pytest.approx(dense @ by_column)
+    assert by_row @ sparse == pytest.approx(by_row @ dense)
+
+
+def test_every_telling_word_counts_however_many_there_are(spark):
+    # The insults are made up for the test.
+    insults = [f"x{a}{b}{c}" for a in "bcdfghjk" for b in "aeiouylmnr" for c in "bcdfghjkpq"]
+    rows = [(at, f"what a {insults[at % 800] if at < 8000 else 'view'} that is") for at in range(20_000)]
+    rows = [(at, f"{text} {insults[(at + 1 + at // 800) % 800] if at < 8000 else 'here'}") for at, text in rows]
+    ratings = spark.range(20_000).selectExpr("id AS doc_id", "if(id < 8000, 1, 2) AS grade")
+    model = QualityModel.fit(documents(spark, rows), ratings)
+    unseen = documents(spark, enumerate(f"what a {word}" for word in ["tree", *insults]))
+    neutral, *scores = (row.score for row in model.grade(unseen).orderBy("doc_id").collect())
+    assert sum(score < neutral - 1e-6 for score in scores) == len(insults)
+
+
 def test_unseen_texts_get_their_grade_at_any_length(spark, model):
     rows = [(seed, text_of_grade(seed % 3, seed, 50_000 if seed < 1006 else 60)) for seed in range(1000, 1060)]
     for row in model.grade(documents(spark, rows)).collect():
