@@ -21,6 +21,9 @@ JOBS = (
     queries.corpus_mix,
     queries.token_manifest,
     queries.nearest_embeddings,
+    queries.best_matches,
+    queries.source_divergences,
+    queries.token_alignments,
 )
 
 

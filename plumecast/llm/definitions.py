@@ -73,3 +73,49 @@ links AS MATERIALIZED (
 )
 SELECT doc_id, len(shingles) AS n_shingles, (SELECT min(b) FROM reached WHERE a = doc_id) AS component_id FROM sets
 """
+
+SOURCE_DIVERGENCES = rf"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           regexp_extract_all({_LOWERED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+), uses AS MATERIALIZED (SELECT doc, lang, source, unnest(terms) AS term FROM docs),
+kept AS (SELECT lang, term FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 10),
+counts AS (
+    SELECT lang, source, term, count(doc)::HUGEINT AS n
+    FROM (SELECT DISTINCT lang, source FROM docs) JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL
+), own AS MATERIALIZED (
+    SELECT *, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang, source) AS p FROM counts
+), overall AS (
+    SELECT lang, term, 1 + 1000000000 * (sum(n) + 2) // sum(sum(n) + 2) OVER (PARTITION BY lang) AS q
+    FROM counts GROUP BY lang, term
+), sources AS (SELECT DISTINCT lang, source FROM docs),
+sums AS (
+    SELECT a.lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+    FROM own a JOIN own b USING (lang, term) GROUP BY ALL
+), findings AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang) LEFT JOIN sums USING (lang, source, item)
+    WHERE source != item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM own JOIN overall USING (lang, term)
+    WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM findings QUALIFY part = 'pair' OR rank <= 10
+"""
+
+BEST_MATCHES = """
+WITH vectors AS MATERIALIZED (
+    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id,
+           coalesce(list_sum([x[1] * x[2] FOR x IN list_zip(q.vector, v.vector)]), 0)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id != v.vec_id WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
+FROM scores QUALIFY rank <= 5
+"""

@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumecast.errors import MissingInputError
+from plumecast.llm.alignment import Alignment
 from plumecast.llm.decontamination import find_leaks
+from plumecast.llm.divergence import audit_sources
 from plumecast.llm.frames import literal_rows
+from plumecast.llm.inner_products import quantized, top_inner_products
 from plumecast.llm.languages import LanguageModel
 from plumecast.llm.license_templates import BASE_PHRASES
 from plumecast.llm.licenses import scan_licenses
@@ -31,6 +34,7 @@ URL_RULES = (
     ("com", "/de/", "block"),
 )
 TOKENIZER_NAME, END_ID = "word_bpe_49k.json", 1
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,6 +42,13 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a vocabulary in ``tokenizer_dir``, which is by default the environment's ``TOKENIZER_DIR``."""
+    if not (tokenizer_dir := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
+        raise MissingInputError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(tokenizer_dir, name)
+
+
 def _listed(values: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(values.cast("array<string>"))), ",")
 
@@ -101,10 +112,8 @@ def export_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_dir:
 
     ``tokenizer_dir`` is by default the environment's ``TOKENIZER_DIR``.
     """
-    if not (tokenizer_dir := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
-        raise MissingInputError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_NAME}")
     path = f"{output_folder(docs.sparkSession, output_dir)}/tokens"
-    write_token_files(docs, path, os.path.join(tokenizer_dir, TOKENIZER_NAME), END_ID)
+    write_token_files(docs, path, tokenizer_file(TOKENIZER_NAME, tokenizer_dir), END_ID)
     written = read_token_files(docs.sparkSession, path)
     return written.select("doc_id", "start", "n_tokens", ids_crc32("token_ids").alias("ids_crc32"))
 
@@ -131,3 +140,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.expr("crc32(string(doc_id)) % 3 <=> 1")
     predicted = LanguageModel.fit(docs.where(~held_out)).predict(docs)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "family")
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary is from every other's in its language, and the ten terms that mark it most."""
+    return audit_sources(corpus_table(spark, data_dir, "documents"))
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every vector whose id is divisible by 50, in steps of 1/256."""
+    vectors = corpus_table(spark, data_dir, "embeddings").select("vec_id", quantized("embedding").alias("vector"))
+    return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual its links are in the corpus."""
+    files = [tokenizer_file(name, tokenizer_dir) for name in ALIGNED_TOKENIZERS]
+    alignment = Alignment.of(corpus_table(spark, data_dir, "documents"), *files)
+    digested = alignment.agreement(lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)))
+    return digested.withColumnRenamed("groups", "groups_sha256")
