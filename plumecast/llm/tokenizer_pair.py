@@ -72,7 +72,8 @@ class TokenizerPair:
 
     def _cut(self, texts: pa.Array) -> tuple[Ragged, pa.Array]:
         """Each text as places in a list of distinct words. Every word has its space before it, and more than that."""
-        spaced = pc.binary_join_element_wise("", pc.if_else(pc.equal(texts, ""), None, texts), " ").fill_null("")
+        spaces = pc.binary_repeat(" ", pc.sign(pc.binary_length(texts)))
+        spaced = pc.binary_join_element_wise(spaces, texts, "").fill_null("")
         offsets = offsets_of(pc.binary_length(spaced).to_numpy())
         data = np.frombuffer(spaced.buffers()[2], np.uint8, offsets[-1])
         begins = np.zeros(len(data) + 1, bool)

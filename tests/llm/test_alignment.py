@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from plumecast.llm import alignment
+from plumecast.llm import alignment, tokenizer_pair
 from plumecast.llm.alignment import Alignment
 from plumecast.llm.queries import ALIGNED_TOKENIZERS, token_alignments, tokenizer_file
 from plumecast.llm.tokenizer_pair import TokenizerPair
@@ -84,6 +84,13 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(texts):
     assert list(found) == [encode_by_hand(text)[:2] for text in texts]
 
 
+def test_a_batch_may_be_cut_in_several_slices(monkeypatch):
+    monkeypatch.setattr(tokenizer_pair, "CUT_BYTES", 2000)
+    texts = [f"{prose(at * 9, at)} ça" if at % 5 else "" for at in range(30)]
+    found = [ids for a, _ in tokenizers()[2].encode(pa.array(texts)) for ids in a.to_arrow().to_pylist()]
+    assert found == [encode_by_hand(text)[0] for text in texts]
+
+
 def test_a_tokenizer_that_alters_texts_gets_them_whole():
     lowering = Path(files()[0]).read_text("utf-8").replace('"normalizer":null', '"normalizer":{"type":"Lowercase"}')
     lowering = lowering.replace('"normalizer": null', '"normalizer": {"type": "Lowercase"}')
