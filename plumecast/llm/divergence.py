@@ -22,8 +22,8 @@ from plumecast.llm.stripes import CENSUS, term_stripes
 from plumecast.session import key_partitions
 
 SOURCES_PER_BLOCK, CELLS_PER_TILE = 256, 2_000_000
-# A language is cut into further chunks, to use all tasks, as long as each has this many terms.
-_MIN_CHUNK_TERMS = 500
+# A language is cut into further chunks, to use all tasks, while each still has far more terms than it gives findings.
+_MIN_CHUNK_TERMS = 5000
 
 _TILE = ("lang", "chunk", "low", "high")
 _FINDINGS = "lang string, source string, part string, item string, value bigint"
