@@ -128,6 +128,7 @@ class Alignment:
                 for a, b in shared.value["pair"].encode(batch["text"]):
                     yield pa.record_batch({"doc_id": ids[: len(a.sizes)], "a_ids": a.to_arrow(), "b_ids": b.to_arrow()})
                     ids = ids[len(a.sizes) :]
+                pa.default_memory_pool().release_unused()
 
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
         tokens = stored(texts.mapInArrow(encode, "doc_id bigint, a_ids array<int>, b_ids array<int>"))
