@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumecast.llm.frames import stored
+from plumecast.llm.frames import LONG_ROWS, stored
 from plumecast.llm.ragged import Ragged, bounded_slices, offsets_of
 from plumecast.llm.tokenizer_pair import TokenizerPair
 
@@ -131,7 +131,7 @@ class Alignment:
                 pa.default_memory_pool().release_unused()
 
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-        tokens = stored(texts.mapInArrow(encode, "doc_id bigint, a_ids array<int>, b_ids array<int>"))
+        tokens = stored(texts.mapInArrow(encode, "doc_id bigint, a_ids array<int>, b_ids array<int>"), LONG_ROWS)
         lengths = [pc.binary_length(side).to_numpy() for side in (pair.a_bytes, pair.b_bytes)]
         return cls(tokens, context.broadcast(lengths))
 
@@ -159,7 +159,7 @@ class Alignment:
 
         counts = self._map(count, "a_id int, b_id int, documents bigint").groupBy("a_id", "b_id")
         is_best = F.expr("documents = max(documents) OVER (PARTITION BY a_id)")
-        return stored(counts.agg(F.sum("documents").alias("documents")).withColumn("is_best", is_best))
+        return stored(counts.agg(F.sum("documents").alias("documents")).withColumn("is_best", is_best), LONG_ROWS)
 
     def agreement(self, notation: Callable[[Column], Column] = lambda text: text) -> DataFrame:
         """How usual each row's links are in the corpus, beside ``doc_id``, ``n_a``, ``n_b``, ``n_groups``, ``n_links``.
@@ -194,8 +194,9 @@ class Alignment:
 
         figures = ", ".join(f"{name} bigint" for name in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"))
         described = self._by_document(describe, f"{figures}, groups string, rare array<bigint>")
-        described = described.withColumn("groups", notation(F.col("groups")))
-        return (_with_rare_links(described, pairs) if least > 1 else described).drop("rare")
+        additions = {"groups": notation(F.col("groups")), "row": F.monotonically_increasing_id()}
+        numbered = stored(described.withColumns(additions), LONG_ROWS)
+        return (_with_rare_links(numbered, pairs) if least > 1 else numbered).drop("rare", "row")
 
     def _map(self, work: Callable[[pa.Array, Coalesced], pa.RecordBatch], schema: str) -> DataFrame:
         lengths = self.lengths
@@ -224,10 +225,9 @@ def _least_common(pairs: DataFrame) -> int:
     return 1
 
 
-def _with_rare_links(described: DataFrame, pairs: DataFrame) -> DataFrame:
+def _with_rare_links(numbered: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add the links in ``rare``, whose pairs the tasks did not have, to ``n_best`` and ``count_sum``."""
-    numbered = stored(described.withColumn("row", F.monotonically_increasing_id()))
     links = numbered.select("row", F.explode("rare").alias("pair")).join(pairs, "pair")
     sums = links.groupBy("row").agg(F.sum("is_best").alias("best"), F.sum("documents").alias("counted"))
     totals = {"n_best": F.expr("n_best + coalesce(best, 0)"), "count_sum": F.expr("count_sum + coalesce(counted, 0)")}
-    return numbered.join(sums, "row", "left").withColumns(totals).select(described.columns)
+    return numbered.join(sums, "row", "left").withColumns(totals).select(numbered.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,23 +12,25 @@ from plumecast.session import materialized
 
 MAX_BROADCAST_ROWS = 1_000_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark sizes its batches for short rows, and holds several copies of each outside its heap while it talks to Python.
+LONG_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m", "spark.sql.parquet.columnarReaderBatchSize": "512"}
 
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-def stored(rows: DataFrame) -> DataFrame:
+
+def stored(rows: DataFrame, settings: dict[str, str] | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them from there, so that they outlive any executor.
 
     An aggregate is stored before it is joined back onto its rows, since only then can Spark split a hot key.
     Nothing can depend on the shuffles behind the written table, so Spark is told to release them at once. An
-    iterative job then needs the disk of one step, not that of all its steps.
+    iterative job then needs the disk of one step, not that of all its steps. ``settings`` hold for the write alone.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, True)
-    try:
+    session, wanted = rows.sparkSession.conf, _SHUFFLE_CLEANUP | (settings or {})
+    with ExitStack() as restoring:
+        for name, value in wanted.items():
+            restoring.callback(session.set, name, session.get(name))
+            session.set(name, value)
         return materialized(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def broadcast_if_small(rows: DataFrame, weight: Column | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from plumecast.llm.ragged import Ragged, offsets_of
 from plumecast.llm.words import SPACE, text_slices
 
 # The more text is cut at once, the smaller is the share of distinct words. Cutting takes ten times as much memory.
-CUT_BYTES = 6 << 20
+CUT_BYTES = 10 << 20
 
 _WORDS_PER_RUN = 64
 _PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
