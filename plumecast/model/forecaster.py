@@ -18,6 +18,7 @@ from plumecast.errors import MissingInputError, ModelError
 from plumecast.model.network import Architecture, Tensors
 from plumecast.operators.scaling import Scale, Scaler, as_scaler
 from plumecast.session import run_together, small_frame
+from plumecast.sources.layouts import by_columns
 from plumecast.sources.store import Store
 from plumecast.sources.tables import has_table, read_table
 
@@ -29,7 +30,7 @@ _TABLES = ("model_weights", "model_scalers")
 _SAVED_MODEL = (
     "tensors array<struct<tensor string, dims array<int>, weights array<double>>>, "
     "scaler array<struct<feature string, center double, spread double>>, "
-    "steps int, features array<string>, layers int, settings string"
+    "steps int, features array<string>, layers int, settings string, name string, version int"
 )
 
 
@@ -91,14 +92,11 @@ class ModelStore:
     """Named models in ``<folder>/models``. Saving adds a version and keeps the earlier ones."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._store = Store(spark, f"{folder}/models")
+        self._store = Store(spark, f"{folder}/models", by_columns("name", "version"))
 
     def versions(self) -> dict[str, int]:
         """The newest version of each model; versions count from 1."""
-        newest: dict[str, int] = {}
-        for name, _, version in (part.rpartition("@") for part in self._store.folders):
-            newest[name] = max(int(version), newest.get(name, 0))
-        return newest
+        return dict(self._store.read().groupBy("name").max("version").collect()) if self._store.exists else {}
 
     def save(self, name: str, model: Forecaster) -> int:
         """Save weights, scaler and settings together as the next version, and return its number."""
@@ -106,15 +104,15 @@ class ModelStore:
         tensors = [(tensor, list(weights.shape), weights.ravel()) for tensor, weights in model.tensors.items()]
         scaler = [(feature, *scale) for feature, scale in model.scaler.items()]
         row = (tensors, scaler, model.steps, list(model.features), model.layers, json.dumps(model.settings))
-        self._store.append(small_frame(self._store.spark, [row], _SAVED_MODEL), f"{name}@{version}")
+        self._store.replace_parts(small_frame(self._store.spark, [(*row, name, version)], _SAVED_MODEL))
         return version
 
     def load(self, name: str, version: int | None = None) -> Forecaster:
         """A saved model, by default in its newest version."""
-        part = f"{name}@{version or self.versions().get(name, 1)}"
-        if part not in self._store.folders:
-            raise MissingInputError(f"{self._store.path} has no model {part}")
-        (row,) = self._store.read([part]).collect()
+        version = version or self.versions().get(name, 1)
+        wanted = (F.col("name") == name) & (F.col("version") == version)
+        if not (row := self._store.exists and self._store.read(wanted).first()):
+            raise MissingInputError(f"{self._store.path} has no model {name}@{version}")
         tensors, scaler = _as_tensors(row.tensors), as_scaler(row.scaler)
         return Forecaster(tensors, scaler, row.steps, tuple(row.features), row.layers, json.loads(row.settings))
 

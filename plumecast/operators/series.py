@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plumecast.columns import DAY_KEY
@@ -98,6 +98,12 @@ def order_series(rows: DataFrame, name: str, newest_first: bool = False) -> Data
     return rows.withColumn(name, F.row_number().over(order))
 
 
+def newest_rows(rows: DataFrame, count: int, within: Sequence[str | Column] = ()) -> DataFrame:
+    """Each city's last ``count`` rows, or so many of each kind ``within`` it. Tasks send on only their own last."""
+    age = F.row_number().over(Window.partitionBy("city", *within).orderBy(F.desc("obs_date")))
+    return rows.withColumn("_age", age).where(F.col("_age") <= count).drop("_age")
+
+
 def collect_history(days: DataFrame, value: str = "aqi") -> DataFrame:
     """Each city's values as one array, oldest first."""
     history = F.expr(f"sort_array(collect_list(struct(obs_date, {value}))).{value} AS history")

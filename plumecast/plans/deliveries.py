@@ -13,8 +13,10 @@ from plumecast.plans.ingest import write_by_city
 from plumecast.plans.inputs import air_days
 from plumecast.session import cached, output_folder, run_together, small_frame, use_all_cores
 from plumecast.sources.daily_files import judge_daily_files, quarantine_lines
+from plumecast.sources.daily_stores import city_store, month_store, rows_of_cities
 from plumecast.sources.exports import write_table
-from plumecast.sources.store import Store, by_day, city_store, month_store, read_cities
+from plumecast.sources.layouts import by_day
+from plumecast.sources.store import Store
 from plumecast.sources.tables import read_table
 from plumecast.sources.verdicts import accepted
 
@@ -34,14 +36,14 @@ def merged_store(spark: SparkSession, data_dir: str, output_dir: str) -> Store:
 
 
 def applied_files(spark: SparkSession, output_dir: str) -> Store:
-    """The files that have been merged, each with the ``parts`` of the daily table in which its days lie."""
+    """The files that have been merged, each with the ``months`` in which its days lie."""
     return Store(spark, f"{output_dir}/applied_files", by_day("landed_at"))
 
 
 def delivered_by(days: Store, files: DataFrame) -> DataFrame:
     """The rows of the merged daily table that come from some of the applied ``files``."""
-    parts = [part for (part,) in files.select(F.explode("parts")).distinct().collect()]
-    return days.read(parts).where("file_id IS NOT NULL").join(files, "file_id", "left_semi")
+    months = [month for (month,) in files.select(F.explode("months")).distinct().collect()]
+    return days.read(F.col("part_month").isin(months)).where("file_id IS NOT NULL").join(files, "file_id", "left_semi")
 
 
 def apply_new_files(spark: SparkSession, data_dir: str, output_dir: str) -> Store:
@@ -61,7 +63,7 @@ def apply_new_files(spark: SparkSession, data_dir: str, output_dir: str) -> Stor
             lambda: quarantine_lines(judged, output_dir),
         )
         store.merge(as_delivered_days(accepted(judged)), DAY_KEY, settle_deliveries)
-        touched = accepted(judged).groupBy("file_id").agg(F.collect_set(store.part()).alias("parts"))
+        touched = store.layout.label(accepted(judged)).groupBy("file_id").agg(F.expr("collect_set(part_month) months"))
         ledger.upsert(files.select("file_id", "landed_at").join(touched, "file_id", "left"), ["file_id"])
     return store
 
@@ -87,4 +89,4 @@ def export_city_history(
         chosen = read_table(spark, data_dir, "cities").where("featured")
     else:
         chosen = small_frame(spark, [(city,) for city in cities], "city string")
-    return select_period(read_cities(store, chosen), period)
+    return select_period(rows_of_cities(store, chosen), period)

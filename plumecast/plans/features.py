@@ -17,8 +17,10 @@ from plumecast.plans.deliveries import applied_files, apply_new_files, delivered
 from plumecast.plans.inputs import air_days, history_panel, isolated_panel, panel_until, whole_panel
 from plumecast.plans.rolling_panel import RollingPanel, earliest_changes
 from plumecast.session import cached, checkpointed, output_folder, run_together, small_frame
+from plumecast.sources.daily_stores import days_since, month_store
 from plumecast.sources.exports import write_table
-from plumecast.sources.store import Store, by_day, month_store, read_since
+from plumecast.sources.layouts import by_day
+from plumecast.sources.store import Store
 from plumecast.sources.tables import has_table, read_table
 
 log = logging.getLogger(__name__)
@@ -103,8 +105,8 @@ def refresh_features(
     with cached(earliest_changes(delivered_by(days, news))) as starts:
         panel = RollingPanel(spark, f"{folder}/panel")
         panel.follow(days, read_table(spark, data_dir, "daily_weather"), starts)
-        fresh = features.build_features(by_city(panel.read_since(starts, LOOK_BACK_ROWS)), scaler, keep=["since"])
-        changed = features.changed_features(fresh.where("obs_date >= since"), read_since(store, starts))
+        fresh = features.build_features(by_city(panel.with_lead_in(starts, LOOK_BACK_ROWS)), scaler, keep=["since"])
+        changed = features.changed_features(fresh.where("obs_date >= since"), days_since(store, starts))
         changes = write_table(changed, f"{folder}/changes").read()
     store.upsert(changes.drop("change_kind"), DAY_KEY)
     reflected.merge(news.select("file_id", "landed_at"), ["file_id"], DataFrame.distinct)

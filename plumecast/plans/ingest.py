@@ -17,7 +17,8 @@ from plumecast.operators.rollup import daily_aqi
 from plumecast.operators.series import order_series, pending_cities, select_cities, select_period, union_all
 from plumecast.operators.versions import newest_days, newest_hours
 from plumecast.periods import AIR_COVERAGE, HISTORY, HOLDOUT, WEATHER_COVERAGE, Period
-from plumecast.session import cached, output_folder, run_together, use_all_cores
+from plumecast.session import cached, materialized, output_folder, run_together, use_all_cores
+from plumecast.sources.daily_stores import city_store
 from plumecast.sources.exports import write_csv_table, write_table
 from plumecast.sources.responses import (
     REQUEST_KEYS,
@@ -26,7 +27,7 @@ from plumecast.sources.responses import (
     judge_responses,
     quarantine_responses,
 )
-from plumecast.sources.store import Store, city_store
+from plumecast.sources.store import Store
 from plumecast.sources.tables import read_table
 from plumecast.sources.verdicts import accepted, rejected
 from plumecast.sources.workbooks import workbook_city
@@ -127,18 +128,20 @@ def ingest_new_cities(
     other responses are not even parsed; shuffling bodies by city instead would hand a large city's to a single task.
     """
     store, responses = history_store(responses.sparkSession, output_dir), use_all_cores(responses)
-    with cached(pending_cities(cities, store.read()) if store.exists else cities.select("city")) as pending:
-        sizes = sorted(pending.groupBy(store.part()).count().collect())
-        count = sum(size for _, size in sizes)
-        if count <= MAX_BROADCAST_CITIES:
-            responses = select_cities(responses, F.broadcast(pending))
-        waves = max(1, min(MAX_WAVES, len(sizes), math.ceil(count / cities_per_commit)))
-        for wave in range(waves):
-            in_wave = store.part().isin([part for part, _ in sizes[wave::waves]])
-            with cached(judge_responses(responses.where(in_wave), "air")) as judged:
-                quarantine_responses(select_cities(rejected(judged), pending), "air", output_dir)
-                write_by_city(select_cities(_daily_rows(judged, period), pending), store)
-            log.info("committed wave %d of %d", wave + 1, waves)
+    # The list is written down, because it must not change as waves are committed.
+    pending = materialized(pending_cities(cities, store.read()) if store.exists else cities.select("city"))
+    bucket = F.expr(store.layout.columns["bucket"])
+    sizes = sorted(pending.groupBy(bucket).count().collect())
+    count = sum(size for _, size in sizes)
+    if count <= MAX_BROADCAST_CITIES:
+        responses = select_cities(responses, F.broadcast(pending))
+    waves = max(1, min(MAX_WAVES, len(sizes), math.ceil(count / cities_per_commit)))
+    for wave in range(waves):
+        in_wave = bucket.isin([number for number, _ in sizes[wave::waves]])
+        with cached(judge_responses(responses.where(in_wave), "air")) as judged:
+            quarantine_responses(select_cities(rejected(judged), pending), "air", output_dir)
+            write_by_city(select_cities(_daily_rows(judged, period), pending), store)
+        log.info("committed wave %d of %d", wave + 1, waves)
     return store
 
 

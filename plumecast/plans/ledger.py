@@ -1,7 +1,8 @@
 """A ledger of the forecasts as they were issued night by night, verified as the actual days arrive.
 
 Nights that are due are not replayed one after the other. Each version of a day is valid for a range of runs, so one
-pass scores them all, however many there are to catch up on.
+pass scores them all, however many there are to catch up on. A night's files are parsed once and their lines kept, and
+of the earlier entries only those are read whose day has been delivered.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from plumecast.operators.panel import forward_fill
 from plumecast.operators.series import by_city, distinct_days
 from plumecast.operators.versions import DELIVERY_ORDER, as_delivered_days, as_stored_days, latest
 from plumecast.plans.inputs import air_days
-from plumecast.session import cached, output_folder, use_all_cores
+from plumecast.session import output_folder, use_all_cores
 from plumecast.sources.daily_files import judge_daily_files
-from plumecast.sources.store import Layout, Store
+from plumecast.sources.layouts import by_columns, by_day
+from plumecast.sources.store import Store
 from plumecast.sources.tables import read_table
 from plumecast.sources.verdicts import accepted
 
@@ -41,10 +43,12 @@ def nightly_forecast_ledger(
     also knows the files landed by then. An issued forecast never changes; its ``actual`` follows later revisions, and
     ``verified_run`` is the first run that knew the day. A call carries on after the ledger's last run, in one commit.
     """
-    ledger = Store(spark, f"{output_folder(spark, output_dir)}/forecast_ledger", Layout("run_no"), order=["city"])
-    last_run, last_date = _last_run(ledger)
-    first_run, landed = last_run + 1 if ledger.folders else 0, F.to_date("landed_at")
-    files = read_table(spark, data_dir, "daily_files").where(landed <= (last_run_date or date.max))
+    out = output_folder(spark, output_dir)
+    ledger = Store(spark, f"{out}/forecast_ledger", by_columns("run_no"), order=["forecast_date", "city"])
+    first_run, last_date = _next_run(ledger)
+    last_run, landed = max(first_run - 1, 0), F.to_date("landed_at")
+    is_due = landed <= (last_run_date or date.max)
+    files = read_table(spark, data_dir, "daily_files").where(is_due)
     nights = sorted(night for (night,) in files.select(landed).distinct().collect() if night > last_date)
     if not (runs := range(first_run, last_run + len(nights) + 1)):
         return ledger.read()
@@ -52,23 +56,44 @@ def nightly_forecast_ledger(
     dates = F.lit(nights).cast("array<date>")
     # Whatever earlier runs knew is known to the first new one.
     known_from = F.greatest(last_run + F.array_position(dates, landed).cast("int"), F.lit(first_run))
-    lines = as_delivered_days(accepted(judge_daily_files(use_all_cores(files))))
-    with cached(lines.withColumn("known_from", known_from)) as delivered:
-        stored = as_stored_days(air_days(spark, data_dir)).withColumn("known_from", F.lit(first_run))
-        weather, forecaster = read_table(spark, data_dir, "daily_weather"), load_model(spark, data_dir, model)
-        issued = forecasts_by_run(stored.unionByName(delivered), weather, forecaster, runs)
-        dated = issued.withColumn("run_date", F.get(dates, F.col("run_no") - last_run - 1))
-        entries = dated.withColumns(dict.fromkeys(["verified_run", "actual"], F.lit(None).cast("int")))
-        if ledger.exists:
-            entries = entries.unionByName(ledger.read().drop("error"))
-        return ledger.upsert(_new_or_revised(entries, delivered, first_run), ["run_no", "city"]).read()
-
-
-def _last_run(ledger: Store) -> tuple[int, date]:
-    if not ledger.folders:
+    lines = _delivered_lines(files, out, first_run).where(is_due).withColumn("known_from", known_from)
+    delivered = lines.drop("parsed_for")
+    stored = as_stored_days(air_days(spark, data_dir)).withColumn("known_from", F.lit(first_run))
+    weather, forecaster = read_table(spark, data_dir, "daily_weather"), load_model(spark, data_dir, model)
+    issued = forecasts_by_run(stored.unionByName(delivered), weather, forecaster, runs)
+    dated = issued.withColumn("run_date", F.get(dates, F.col("run_no") - last_run - 1))
+    entries = dated.withColumns(dict.fromkeys(["verified_run", "actual"], F.lit(None).cast("int")))
+    if first_run:
+        arrived = lines.where(f"parsed_for = {first_run} OR date(landed_at) > '{last_date}'").select("obs_date")
+        days = [day for (day,) in arrived.distinct().collect()]
+        entries = entries.unionByName(ledger.read(F.col("forecast_date").isin(days)).drop("error"))
+    return ledger.upsert(_new_or_revised(entries, delivered, first_run), ["run_no", "city"]).read()
+
+
+def _next_run(ledger: Store) -> tuple[int, date]:
+    """The number of the first run that the ledger lacks, and the date of the one before."""
+    if not ledger.exists or (last_run := ledger.scan().agg(F.max("run_no")).first()[0]) is None:
         return 0, date.min
-    entry = ledger.read([max(ledger.folders, key=int)]).first()
-    return entry.run_no, entry.run_date or date.min
+    return last_run + 1, ledger.read(f"run_no = {last_run}").first().run_date or date.min
+
+
+def _delivered_lines(files: DataFrame, output_dir: str, run_no: int) -> DataFrame:
+    """The accepted lines of all files, each with the run that it was ``parsed_for``. Only new nights are parsed.
+
+    A night also counts as new if a further file has landed under its date.
+    """
+    spark = files.sparkSession
+    lines = Store(spark, f"{output_dir}/ledger_lines", by_day("landed_at"))
+    parsed, listed = Store(spark, f"{output_dir}/ledger_files", lines.layout), files.select("file_id", "landed_at")
+    nights = lines.parts_of(listed.join(parsed.read(), "file_id", "left_anti") if parsed.exists else listed)
+    news = lines.layout.label(files).where(lines.within(nights))
+    if nights:
+        # Unlike the list of dates, a bound on the column itself lets the scan skip the texts of older files.
+        news = news.where(f"landed_at >= TIMESTAMP_NTZ '{nights[0][0]}'")
+    days = as_delivered_days(accepted(judge_daily_files(use_all_cores(news))))
+    lines.replace_parts(days.withColumn("parsed_for", F.lit(run_no)))
+    parsed.replace_parts(news.select(listed.columns))
+    return lines.read()
 
 
 def forecasts_by_run(versions: DataFrame, weather: DataFrame, model: Forecaster, runs: range) -> DataFrame:

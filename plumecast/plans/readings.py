@@ -11,7 +11,8 @@ from plumecast.periods import Period
 from plumecast.plans.inputs import air_days
 from plumecast.session import materialized, output_folder, run_together
 from plumecast.sources.exports import write_table
-from plumecast.sources.store import Store, by_day
+from plumecast.sources.layouts import by_day
+from plumecast.sources.store import Store
 from plumecast.sources.tables import read_table
 
 
@@ -28,7 +29,8 @@ def merge_readings(feed: DataFrame, output_dir: str) -> Store:
     seen = Store(spark, f"{output_dir}/reading_versions", by_day("ts"))
     current = Store(spark, f"{output_dir}/compacted_readings", by_day("ts"), order=READING_KEY)
     days = seen.merge(feed, READING_KEY, versions.distinct_versions)
-    return current.replace_parts(versions.compact_readings(seen.read(days)), days)
+    current.replace_parts(versions.compact_readings(seen.read(seen.within(days))))
+    return current
 
 
 def compact_readings(

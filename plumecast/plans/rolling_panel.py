@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumecast.columns import DAY_KEY
 from plumecast.operators.panel import fill_weather, join_weather
-from plumecast.operators.series import by_city
-from plumecast.sources.store import Store, month_store, read_since
+from plumecast.operators.series import by_city, newest_rows
+from plumecast.session import materialized
+from plumecast.sources.daily_stores import days_since, month_store, months_around
+from plumecast.sources.store import Store
 
 
 def earliest_changes(days: DataFrame) -> DataFrame:
@@ -17,50 +19,38 @@ def earliest_changes(days: DataFrame) -> DataFrame:
 
 
 class RollingPanel:
-    """The filled panel by month, and a calendar of how many days each city has in each month.
-
-    The calendar tells which months hold a city's rows before some date, however long ago those were. An update can be
-    repeated, so after a stop it is enough to apply the same days again.
-    """
+    """The filled panel by month. After a stop it is enough to apply the same days again."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._rows, self._calendar = month_store(spark, path), month_store(spark, f"{path}_calendar")
+        self._rows = month_store(spark, path)
 
     @property
     def exists(self) -> bool:
         """Whether the panel has been built."""
-        return self._calendar.exists
+        return self._rows.exists
 
     def read(self) -> DataFrame:
         """All rows, with ``weather_filled``."""
         return self._rows.read()
 
     def day_counts(self) -> DataFrame:
-        """Each city's number of ``days``."""
-        return self._calendar.read().groupBy("city").agg(F.sum("days").alias("days"))
-
-    def read_since(self, starts: DataFrame, lead_rows: int) -> DataFrame:
-        """Each ``city``'s rows from its date ``since`` on, and at least ``lead_rows`` before if it has so many."""
-        later_months = Window.partitionBy("city").orderBy(F.desc("obs_date")).rowsBetween(Window.unboundedPreceding, -1)
-        leading = F.sum(F.expr("if(obs_date < trunc(since, 'month'), days, 0)")).over(later_months)
-        months = self._calendar.read().join(starts, "city").withColumn("found", F.nvl(leading, F.lit(0)))
-        needed = months.where(F.col("found") < lead_rows)
-        firsts = needed.groupBy("city", "since").agg(F.min("obs_date").alias("first"))
-        rows = self._rows.read(self._rows.parts_of(needed))
-        return rows.join(firsts, "city").where("obs_date >= first").drop("first")
+        """Each city's number of ``days``. Only the column of names is read."""
+        return self._rows.scan().groupBy("city").agg(F.count("*").alias("days"))
+
+    def with_lead_in(self, starts: DataFrame, lead_rows: int) -> DataFrame:
+        """Each ``city``'s rows from its date ``since`` on, and the ``lead_rows`` before them, with that date."""
+        return self._lead_in(starts, lead_rows).unionByName(days_since(self._rows, starts)).join(starts, "city")
 
     def rebuild(self, days: DataFrame) -> None:
         """Make the panel from all ``days``: air rows with their own weather, where they have any."""
-        self._calendar.replace(_days_per_month(self._rows.replace(fill_weather(by_city(days))).read()))
+        self._rows.replace(fill_weather(by_city(days)))
 
     def refill(self, days: DataFrame, starts: DataFrame) -> None:
         """Take all ``days`` of each ``city`` from its date ``since`` on. Only months that change are written."""
-        stored = self.read_since(starts, lead_rows=1)
+        stored = self.with_lead_in(starts, lead_rows=1)
         carried = stored.where("obs_date < since").drop("weather_filled")
         filled = fill_weather(by_city(carried.unionByName(days.join(starts, "city")))).where("obs_date >= since")
         self._rows.upsert(filled.select(stored.columns).subtract(stored).drop("since"), DAY_KEY)
-        counted = _days_per_month(carried.select(*DAY_KEY).union(days.select(*DAY_KEY)))
-        self._calendar.upsert(counted.subtract(self._calendar.read()), DAY_KEY)
 
     def follow(self, air: Store, weather: DataFrame, starts: DataFrame) -> None:
         """Catch up with a month store of ``air`` rows that has changed from ``starts`` on, given the whole weather."""
@@ -68,9 +58,22 @@ class RollingPanel:
             self.rebuild(join_weather(air.read(), weather))
         elif earliest := starts.agg(F.min("since")).first()[0]:
             recent = weather.where(F.col("obs_date") >= earliest)
-            self.refill(join_weather(read_since(air, starts), recent, starts), starts)
+            self.refill(join_weather(days_since(air, starts), recent, starts), starts)
+
+    def _lead_in(self, starts: DataFrame, count: int) -> DataFrame:
+        """Each city's last ``count`` rows before its date ``since``.
+
+        They are looked for among the keys of a few weeks before. The keys of older months are searched only for the
+        cities that have too few rows there: new ones, and those that have been silent.
+        """
 
+        def last_keys(cities: DataFrame, months: Column) -> DataFrame:
+            keys = self._rows.scan().where(months).select(*DAY_KEY).join(cities, "city").where("obs_date < since")
+            return materialized(newest_rows(keys, count).select(*DAY_KEY))
 
-def _days_per_month(days: DataFrame) -> DataFrame:
-    """A row for each city and month, dated on the month's first day."""
-    return days.groupBy("city", F.trunc("obs_date", "month").alias("obs_date")).agg(F.count("*").alias("days"))
+        weeks_before = starts.withColumn("since", F.date_sub("since", count + 7))
+        keys = last_keys(starts, months_around(self._rows, weeks_before))
+        short = starts.join(keys.groupBy("city").count().where(F.col("count") == count), "city", "left_anti")
+        if not short.isEmpty():
+            keys = keys.union(last_keys(short, months_around(self._rows, short, earlier=True)))
+        return self._rows.read(self._rows.within(self._rows.parts_of(keys))).join(keys, list(DAY_KEY), "left_semi")

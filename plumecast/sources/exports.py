@@ -1,13 +1,11 @@
 """Whole tables at fixed paths, as Parquet, CSV or JSON files that any tool can open.
 
-A table is computed into a hidden folder beside its path and then renamed into place, so a failing job leaves the
-earlier table as it was. The table that it replaces is kept in the hidden folder ``_superseded``; nothing is deleted.
-``Store`` reads such a table too, under the schema with which it was written.
+A table is computed beside its path and then swapped in, so a failing job leaves the earlier table as it was.
+``Store`` reads such a table under the schema with which it was written.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -18,6 +16,7 @@ from pyspark.sql import functions as F
 from plumecast.session import run_together
 from plumecast.sources.files import Folder
 from plumecast.sources.store import Store
+from plumecast.sources.swap import Swap
 
 
 class Export(NamedTuple):
@@ -29,20 +28,18 @@ class Export(NamedTuple):
 
 
 def release(spark: SparkSession, folder: str, tables: Mapping[str, Export]) -> None:
-    """Replace the named ``tables`` of a folder. None of them changes before all have been computed."""
-    home, mark = Folder(spark, folder), uuid.uuid4().hex[:8]
+    """Replace the named ``tables`` of a folder together. None of them changes before all have been computed."""
+    swap = Swap(Folder(spark, folder))
 
     def stage(name: str, export: Export) -> None:
-        if home.has(name) and not Store(spark, f"{home.path}/{name}").exists:
-            raise FileExistsError(f"{home.path}/{name} was not written by this library, and is left alone")
-        staged = Store(spark, f"{home.path}/_staged/{mark}-{name}", order=export.order, file_format=export.file_format)
-        staged.create_plain(export.rows)
+        _store_for(export, f"{folder}/{name}").stage(export.rows, swap)
 
     run_together(spark, *[partial(stage, *table) for table in tables.items()])
-    for name in tables:
-        if home.has(name):
-            home.move(name, f"_superseded/{mark}-{name}")
-        home.move(f"_staged/{mark}-{name}", name)
+    swap.commit(tables)
+
+
+def _store_for(export: Export, path: str) -> Store:
+    return Store(export.rows.sparkSession, path, order=export.order, file_format=export.file_format, anew=True)
 
 
 def as_json_map(rows: DataFrame, key: str, value: str) -> Export:
@@ -52,9 +49,7 @@ def as_json_map(rows: DataFrame, key: str, value: str) -> Export:
 
 def write_export(export: Export, path: str) -> Store:
     """Replace one table."""
-    spark, (folder, _, name) = export.rows.sparkSession, path.rstrip("/").rpartition("/")
-    release(spark, folder or ".", {name: export})
-    return Store(spark, path)
+    return _store_for(export, path).replace(export.rows)
 
 
 def write_table(rows: DataFrame, path: str, order: Sequence[str] = ()) -> Store:

@@ -1,29 +1,25 @@
-"""Tables that jobs keep up to date, and whose changes appear all at once.
+"""Tables that jobs keep up to date, as ordinary partitioned folders.
 
-Spark's ``overwrite`` deletes before it writes, so a job that stops midway leaves half a table. Here every write goes
-to a new folder, and a small JSON commit then records which folder holds each partition. A partition that a change
-does not touch is neither read nor rewritten. Nothing is deleted, and a store has one writer at a time.
-
-The folders are hidden from plain readers, which would mix their versions. ``exports`` writes tables for those.
+A store's folder holds its current rows and nothing else that a reader would see, so any tool can open it, and Spark
+prunes it by its partition columns. A change rewrites the partitions that it touches and puts them in place with a
+``Swap``. The hidden file ``_table.json`` records the schema and the layout.
 """
 
 from __future__ import annotations
 
 import json
-import re
-import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass
-from urllib.parse import unquote
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumecast.errors import MissingInputError
-from plumecast.session import cached, empty_frame, key_partitions
+from plumecast.session import cached
 from plumecast.sources.files import Folder
+from plumecast.sources.layouts import Layout
+from plumecast.sources.swap import Swap, finish_swap
 
 # CSV options under which any text is read back as written: nothing is trimmed, and "" differs from an empty field.
 _CSV = {"header": True, "encoding": "UTF-8", "escape": '"'}
@@ -36,159 +32,98 @@ READ_OPTIONS = {
     "json": {"mode": "FAILFAST"},
 }
 
-_PART, _VERSIONS = "part", "_versions"
-_WRITE_FOLDER = re.compile(r"v(\d+)-[0-9a-f]{8}")
-# The span of history for which a layout by month and key is sized.
-_TYPICAL_MONTHS = 36
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a store is partitioned: by the value of a SQL ``expression``.
-
-    ``key`` and ``buckets`` are set if that is a hash bucket.
-    """
-
-    expression: str
-    key: str | None = None
-    buckets: int | None = None
-
-    def cluster(self, rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-        """Label rows with their partition and bring each together. A large day or month goes to many tasks."""
-        labelled = rows.withColumn(_PART, F.expr(self.expression))
-        if self.key:
-            # The bucket is Spark's own shuffle hash, so rows that come from a window over the key do not move.
-            labelled = labelled.repartition(self.buckets, self.key)
-        else:
-            labelled = labelled.hint("rebalance", _PART)
-        return labelled.sortWithinPartitions(_PART, *order)
-
-
-def by_key(spark: SparkSession, key: str = "city") -> Layout:
-    """Hash buckets of a key. A folder for each key would mean millions of small files."""
-    buckets = key_partitions(spark)
-    return Layout(f"pmod(hash({key}), {buckets})", key, buckets)
-
-
-def by_day(moment: str) -> Layout:
-    """One partition per calendar day, for feeds that arrive roughly in time order."""
-    return Layout(f"date({moment})")
-
-
-def by_month(moment: str) -> Layout:
-    """One partition per calendar month."""
-    return Layout(f"trunc(date({moment}), 'month')")
-
-
-def by_month_and_key(spark: SparkSession, moment: str, key: str = "city") -> Layout:
-    """Calendar months, divided further by a hash of ``key`` in a session that is sized for much data."""
-    buckets = max(1, key_partitions(spark) // _TYPICAL_MONTHS)
-    return Layout(f"concat({by_month(moment).expression}, '_', pmod(hash({key}), {buckets}))")
-
-
-def _commit_name(version: int) -> str:
-    return f"{version:010d}.json"
-
+# The values of a partition's columns, which are dates or whole numbers, as text.
+Part = tuple[str, ...]
 
-def _newest_version(commits: Folder) -> int:
-    """Versions count from 1 without a gap, so a few probes find the last however many there are. 0 if there is none."""
-    beyond = 1
-    while commits.has(_commit_name(beyond)):
-        beyond *= 2
-    return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda each: not commits.has(_commit_name(each))) - 1
+_DESCRIPTION = "_table.json"
 
 
 class Store:
-    """A table in a folder, as of the last commit at opening plus the changes made through this object.
+    """The table at ``path``. If it exists it keeps its layout and file format, unless it is to be written ``anew``.
 
-    Rows are sorted by ``order`` within each file; without a layout, across the files too. An existing store keeps
-    the layout and the file format with which it was created.
+    Rows are sorted by ``order`` within each file; without a layout, across the files too. A DataFrame read from a
+    store is good until the partitions behind it are replaced.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        layout: Layout | None = None,
+        layout: Layout = Layout(),
         order: Sequence[str | Column] = (),
         file_format: str = "parquet",
+        anew: bool = False,
     ) -> None:
-        self.spark, self.path = spark, path.rstrip("/")
-        self._layout, self._order, self._format = layout, order, file_format
-        self._commits = Folder(spark, f"{self.path}/_commits")
-        self._version, self._schema, self._folders = 0, None, {}
-        if newest := _newest_version(self._commits):
-            commit = json.loads(self._commits.read(_commit_name(newest)))
-            self._version, self._format, self._folders = commit["version"], commit["format"], commit["folders"]
-            self._schema = StructType.fromJson(commit["schema"])
-            self._layout = commit["layout"] and Layout(**commit["layout"])
+        self.spark, self.path, self.layout = spark, path.rstrip("/"), layout
+        home, _, self.name = self.path.rpartition("/")
+        self._home, self._order, self._format, self._schema = Folder(spark, home or "."), order, file_format, None
+        finish_swap(self._home)
+        if self.exists:
+            described = json.loads(self._home.read(f"{self.name}/{_DESCRIPTION}"))
+            self._schema = StructType.fromJson(described["schema"])
+            if not anew:
+                self.layout, self._format = Layout(**described["layout"]), described["format"]
 
     @property
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self._version > 0
+        return self._home.has(f"{self.name}/{_DESCRIPTION}")
 
-    @property
-    def folders(self) -> dict[str, str]:
-        """The folder that now holds each partition."""
-        return {part: f"{self.path}/{folder}" for part, folder in self._folders.items()}
-
-    def superseded(self) -> list[str]:
-        """The folders of earlier or abandoned writes that hold no partition any more, for a retention job to remove."""
-        versions = Folder(self.spark, f"{self.path}/{_VERSIONS}")
-        in_use = {name for folder in self._folders.values() for name in folder.split("/")}
-        unused = filter(None, (_WRITE_FOLDER.fullmatch(name) for name in versions.names() if name not in in_use))
-        return [f"{versions.path}/{name[0]}" for name in unused if int(name[1]) <= self._version]
-
-    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """The table, or some of its partitions, under the schema that was recorded when it was written."""
+    def scan(self) -> DataFrame:
+        """The table with its partition columns, by which Spark skips the folders that a filter or join rules out."""
         if not self.exists:
             raise MissingInputError(f"no complete table at {self.path}")
-        folders = self.folders
-        paths = [folders[part] for part in (folders if parts is None else parts) if part in folders]
-        if not paths:
-            return empty_frame(self.spark, self._schema)
         reader = self.spark.read.format(self._format).options(**READ_OPTIONS.get(self._format, {}))
-        return reader.schema(self._schema).load(paths)
+        return reader.schema(self._schema).load(self.path)
 
-    def read_from(self, first_part: str) -> DataFrame:
-        """The partitions of a layout by day or month, from ``first_part`` on."""
-        return self.read(part for part in self._folders if part >= first_part)
+    def read(self, where: str | Column = "true") -> DataFrame:
+        """The rows as they were written. The condition ``where`` may also name the partition columns."""
+        return self.scan().where(where).select(self._schema.names).drop(*self.layout.derived)
 
-    def part(self) -> Column:
-        """The partition in which a row belongs."""
-        return F.expr(f"string({self._layout.expression})")
-
-    def parts_of(self, rows: DataFrame) -> list[str]:
+    def parts_of(self, rows: DataFrame) -> list[Part]:
         """The partitions in which ``rows`` belong. Their number is bounded by the layout, not by the rows."""
-        return sorted(part for (part,) in rows.select(self.part()).distinct().collect())
+        values = [f"string({value}) AS {name}" for name, value in self.layout.columns.items()]
+        return sorted(map(tuple, rows.selectExpr(*values).distinct().collect()))
+
+    def within(self, parts: Iterable[Part]) -> Column:
+        """The condition that a stored row lies in one of the ``parts``."""
+        columns = ", ".join(f"string({name})" for name in self.layout.columns)
+        listed = ", ".join(f"({', '.join(map(repr, part))})" for part in parts)
+        return F.expr(f"({columns}) IN ({listed})" if listed else "false")
+
+    def stage(self, rows: DataFrame, swap: Swap) -> list[Part]:
+        """Compute ``rows`` as a table that ``swap`` can put in place, whole or in parts, and return those parts."""
+        if self._schema is None and self._home.has(self.name):
+            raise FileExistsError(f"{self.path} was written by another run or another tool, and is left alone")
+        arranged, staged = self.layout.arrange(rows, self._order), Folder(self.spark, swap.staging(self.name))
+        self._writer(arranged).save(staged.path)
+        described = {"format": self._format, "layout": asdict(self.layout), "schema": arranged.schema.jsonValue()}
+        staged.publish(_DESCRIPTION, json.dumps(described).encode())
+        self._schema, parts = arranged.schema, [()]
+        for _ in self.layout.columns:
+            parts = [(*part, name.partition("=")[2]) for part in parts for name in staged.names(self._folder(part))]
+        return parts
 
     def replace(self, rows: DataFrame) -> Store:
         """Make ``rows`` the whole table."""
-        return self.replace_parts(rows, self._folders)
-
-    def create_plain(self, rows: DataFrame) -> Store:
-        """Make the store, whose folder must be new, with ``rows`` as files right in it, where any tool finds them."""
-        self._save((rows.orderBy(*self._order) if self._order else rows).write, "")
-        return self._commit(rows.schema, {"all": ""})
+        self._write(rows, None)
+        return self
 
-    def replace_parts(self, rows: DataFrame, parts: Iterable[str]) -> Store:
-        """Make ``rows`` the content of ``parts``; those of them that get no row become empty."""
-        dropped = set(parts)
-        kept = {part: folder for part, folder in self._folders.items() if part not in dropped}
-        return self._commit(rows.schema, kept | self._write(rows))
+    def replace_parts(self, rows: DataFrame, emptied: Iterable[Part] = ()) -> list[Part]:
+        """Make ``rows`` the content of their partitions, and return those. Any other of ``emptied`` becomes empty."""
+        return self._write(rows, emptied if self.exists else None)
 
-    def append(self, rows: DataFrame, name: str | None = None) -> Store:
-        """Add ``rows`` to a store without a layout, as a partition of their own that can be given a ``name``."""
-        return self._commit(rows.schema, self._folders | self._write(rows, name or str(self._version + 1)))
+    def append(self, rows: DataFrame) -> None:
+        """Add files to an existing table. After a stop some may be there, so its readers must not mind repeats."""
+        self._writer(self.layout.arrange(rows, self._order)).mode("append").save(self.path)
 
-    def merge(self, rows: DataFrame, key: Sequence[str], settle: Callable[[DataFrame], DataFrame]) -> list[str]:
+    def merge(self, rows: DataFrame, key: Sequence[str], settle: Callable[[DataFrame], DataFrame]) -> list[Part]:
         """Let ``settle`` reduce ``rows`` and the stored rows with the same ``key``; return the touched partitions."""
         if not self.exists:
-            return list(self.replace(settle(rows)).folders)
+            return self.replace_parts(settle(rows))
         with cached(rows):
             if parts := self.parts_of(rows):
-                stored, keys = self.read(parts), rows.select(*key).distinct()
+                stored, keys = self.read(self.within(parts)), rows.select(*key).distinct()
                 settled = settle(rows.unionByName(stored.join(keys, list(key), "left_semi")))
                 self.replace_parts(settled.unionByName(stored.join(keys, list(key), "left_anti")), parts)
         return parts
@@ -202,63 +137,20 @@ class Store:
             return self.replace(rows)
         with cached(rows if scope is None else scope) as replaced:
             if parts := self.parts_of(replaced):
-                untouched = self.read(parts).join(replaced.select(*key).distinct(), list(key), "left_anti")
-                self.replace_parts(rows.unionByName(untouched), parts)
-        return self
-
-    def _write(self, rows: DataFrame, name: str = "all") -> dict[str, str]:
-        folder = f"{_VERSIONS}/v{self._version + 1:06d}-{uuid.uuid4().hex[:8]}"
-        if self._layout:
-            writer = self._layout.cluster(rows, self._order).write.partitionBy(_PART)
-        else:
-            writer = (rows.orderBy(*self._order) if self._order else rows).write
-        self._save(writer, folder)
-        if not self._layout:
-            return {name: folder}
-        written = Folder(self.spark, self.path).names(folder)
-        return {unquote(entry.removeprefix(f"{_PART}=")): f"{folder}/{entry}" for entry in written}
-
-    def _save(self, writer: DataFrameWriter, folder: str) -> None:
-        writer.format(self._format).options(**WRITE_OPTIONS.get(self._format, {})).save(f"{self.path}/{folder}")
-
-    def _commit(self, schema: StructType, folders: dict[str, str]) -> Store:
-        commit = {
-            "version": self._version + 1,
-            "format": self._format,
-            "layout": self._layout and asdict(self._layout),
-            "schema": schema.jsonValue(),
-            "folders": folders,
-        }
-        self._commits.publish(_commit_name(commit["version"]), json.dumps(commit, ensure_ascii=False).encode())
-        self._version, self._schema, self._folders = commit["version"], schema, folders
+                stored, keys = self.read(self.within(parts)), replaced.select(*key).distinct()
+                self.replace_parts(rows.unionByName(stored.join(keys, list(key), "left_anti")), parts)
         return self
 
+    def _write(self, rows: DataFrame, emptied: Iterable[Part] | None) -> list[Part]:
+        swap = Swap(self._home)
+        written = self.stage(rows, swap)
+        replaced = [()] if emptied is None else {*written, *emptied}
+        swap.commit(f"{self.name}/{self._folder(part)}".rstrip("/") for part in replaced)
+        return written
 
-def city_store(spark: SparkSession, path: str, newest_first: bool = False) -> Store:
-    """A store of daily rows in which each city's series lies together, in date order."""
-    return Store(spark, path, by_key(spark), ["city", F.desc("obs_date") if newest_first else "obs_date"])
-
-
-def read_cities(store: Store, cities: DataFrame) -> DataFrame:
-    """The stored rows of some cities. Only the buckets that hold them are opened."""
-    chosen = cities.select("city")
-    return store.read(store.parts_of(chosen)).join(chosen, "city", "left_semi")
-
-
-def month_store(spark: SparkSession, path: str) -> Store:
-    """A store of daily rows in which new days leave the earlier months alone."""
-    return Store(spark, path, by_month_and_key(spark, "obs_date"), ["city", "obs_date"])
-
-
-def read_since(store: Store, starts: DataFrame) -> DataFrame:
-    """The rows of a ``month_store`` from each ``city``'s date ``since`` on. Earlier months are not opened."""
-    first_months: dict[str, str] = {}
-    for part in store.parts_of(starts.withColumnRenamed("since", "obs_date")):
-        month, _, bucket = part.partition("_")
-        first_months.setdefault(bucket, month)
-
-    def is_wanted(part: str) -> bool:
-        month, _, bucket = part.partition("_")
-        return bucket in first_months and month >= first_months[bucket]
+    def _writer(self, arranged: DataFrame) -> DataFrameWriter:
+        writer = arranged.write.format(self._format).options(**WRITE_OPTIONS.get(self._format, {}))
+        return writer.partitionBy(*self.layout.columns)
 
-    return store.read(filter(is_wanted, store.folders)).join(starts, "city").where("obs_date >= since").drop("since")
+    def _folder(self, part: Part) -> str:
+        return "/".join(f"{name}={value}" for name, value in zip(self.layout.columns, part, strict=False))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumecast.sources.store import Store, by_day
+from plumecast.sources.layouts import by_day
+from plumecast.sources.store import Store
 
 OK = "ok"
 

@@ -2,6 +2,6 @@
 
 No row is ever too late for them, so there is no watermark after which state could be dropped. Only state of a fixed
 size per key is therefore left to the state store; what grows with time is kept in partitioned tables. A batch is
-merged into the partitions that it touches, and the affected results are derived from those by the same operators that
-the batch jobs use. Merging is idempotent, so a batch that is replayed after a stop loses and doubles nothing.
+added to the partitions that it touches, and the affected results are derived from those by the same operators that
+the batch jobs use. Adding is idempotent, so a batch that is replayed after a stop loses and doubles nothing.
 """

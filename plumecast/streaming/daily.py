@@ -15,7 +15,9 @@ from plumecast.plans.deliveries import merged_store
 from plumecast.plans.rolling_panel import RollingPanel, earliest_changes
 from plumecast.session import cached, output_folder, run_together, use_all_cores
 from plumecast.sources.daily_files import judge_daily_files, quarantine_lines
-from plumecast.sources.store import Store, by_key, month_store, read_since
+from plumecast.sources.daily_stores import days_since, month_store
+from plumecast.sources.layouts import by_key
+from plumecast.sources.store import Store
 from plumecast.sources.tables import read_table
 from plumecast.sources.verdicts import accepted
 from plumecast.streaming.runner import Pace, Sink, landing, run_streams
@@ -34,11 +36,11 @@ def stream_panel(spark: SparkSession, data_dir: str, output_dir: str | None = No
     out = f"{output_folder(spark, output_dir)}/stream_panel"
     received, result = month_store(spark, f"{out}/received"), RollingPanel(spark, f"{out}/panel")
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         received.merge(with_finite_values(batch), DAY_KEY, _pair_up)
         if result.exists:
             with cached(earliest_changes(batch)) as starts:
-                result.refill(read_since(received, starts).where("aqi IS NOT NULL"), starts)
+                result.refill(days_since(received, starts).where("aqi IS NOT NULL"), starts)
         else:
             result.rebuild(received.read().where("aqi IS NOT NULL"))
 
@@ -63,11 +65,11 @@ def stream_forecasts(
 
     def renew(starts: DataFrame) -> None:
         panel.follow(merged, weather, starts)
-        rows = panel.read_since(starts, forecaster.steps + LOOK_BACK_ROWS) if result.exists else panel.read()
+        rows = panel.with_lead_in(starts, forecaster.steps + LOOK_BACK_ROWS) if result.exists else panel.read()
         forecasts = forecast_next_day(serving_inputs(by_city(rows), forecaster), forecaster)
         result.upsert(panel.day_counts().join(forecasts, "city"), ["city"])
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         with cached(judge_daily_files(use_all_cores(batch))) as judged:
             delivered = as_delivered_days(accepted(judged))
             run_together(

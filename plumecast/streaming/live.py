@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from plumecast.operators import live
 from plumecast.plans.live import located_cities
 from plumecast.session import cached, checkpointed, output_folder, use_all_cores
+from plumecast.sources.layouts import by_day, by_key
 from plumecast.sources.responses import fetched_observations, judge_responses, poll_outcomes, quarantine_responses
-from plumecast.sources.store import Store, by_day, by_key
+from plumecast.sources.store import Store
+from plumecast.streaming.journal import Journal
 from plumecast.streaming.runner import Pace, Sink, landing, run_streams
 
 
@@ -32,7 +34,7 @@ def stream_live_snapshot(
     out = f"{output_folder(spark, output_dir)}/stream_live_snapshot"
     located, result = located_cities(spark, data_dir, out), Store(spark, f"{out}/snapshot", by_key(spark))
 
-    def publish(changed: DataFrame) -> None:
+    def publish(changed: DataFrame, _: int) -> None:
         with cached(changed):
             # State is committed only where the batch is computed, and a join may skip partitions that cannot match.
             changed.count()
@@ -44,7 +46,7 @@ def stream_live_snapshot(
     run_streams(
         pace,
         Sink(live.current_observations(fetched_observations(judged)), publish, f"{out}/checkpoint"),
-        Sink(judged, lambda batch: quarantine_responses(batch, "live", out), f"{out}/quarantine_checkpoint"),
+        Sink(judged, lambda batch, _: quarantine_responses(batch, "live", out), f"{out}/quarantine_checkpoint"),
     )
     return result.read()
 
@@ -55,12 +57,12 @@ def stream_live_envelope(
     """Keep each province's hourly range and mean of the live index, in which every city counts once."""
     out = f"{output_folder(spark, output_dir)}/stream_live_envelope"
     located = located_cities(spark, data_dir, out)
-    hourly = Store(spark, f"{out}/location_hours", by_day("pub_time"))
+    hourly = Journal(Store(spark, f"{out}/location_hours", by_day("pub_time")), live.last_of_each_hour)
     result = Store(spark, f"{out}/envelope", by_day("hour_start"))
 
-    def apply(batch: DataFrame) -> None:
-        days = hourly.merge(_reported_indices(batch), ["location_id"], live.last_of_each_hour)
-        result.replace_parts(live.hourly_envelope(hourly.read(days), located), days)
+    def apply(batch: DataFrame, number: int) -> None:
+        days = hourly.add(_reported_indices(batch), number)
+        result.replace_parts(live.hourly_envelope(hourly.current(days), located), days)
 
     run_streams(pace, Sink(landing(spark, data_dir, "live_responses", pace), apply, f"{out}/checkpoint"))
     return result.read()
@@ -69,15 +71,17 @@ def stream_live_envelope(
 def _renew_alerts(alerts: Store, pieces: Store, news: DataFrame) -> None:
     """Put together anew the alerts that end within reach of new publications, or later. Earlier ones are not read."""
 
-    def first_day(starts: DataFrame) -> str:
-        return starts.agg(F.expr("string(date(min(since)))")).first()[0]
+    def onward(store: Store, moment: str, starts: DataFrame) -> DataFrame:
+        (first_day,) = starts.agg(F.expr("string(date(min(since)))")).first()
+        recent = store.read(f"part_day >= '{first_day}'").join(starts, "location_id")
+        return recent.where(f"{moment} >= since").drop("since")
 
     reach = F.expr(f"timestampadd(HOUR, -{live.ALERT_GAP_HOURS}, min(pub_time)) AS since")
     touched = news.groupBy("location_id").agg(reach)
-    old = alerts.read_from(first_day(touched)).join(touched, "location_id").where("ended_at >= since").drop("since")
+    old = onward(alerts, "ended_at", touched)
     begun = touched.union(old.select("location_id", "started_at"))
     starts = checkpointed(begun.groupBy("location_id").agg(F.min("since").alias("since")))
-    new = live.join_alerts(pieces.read_from(first_day(starts)).join(starts, "location_id").where("started_at >= since"))
+    new = live.join_alerts(onward(pieces, "started_at", starts))
     added, withdrawn = new.subtract(old), old.subtract(new)
     alerts.upsert(added, ["location_id", "started_at"], scope=added.union(withdrawn))
 
@@ -91,14 +95,14 @@ def stream_live_alerts(
     within the touched days are found again, and the alerts around them are put together anew.
     """
     out = f"{output_folder(spark, output_dir)}/stream_live_alerts"
-    published = Store(spark, f"{out}/publications", by_day("pub_time"))
+    published = Journal(Store(spark, f"{out}/publications", by_day("pub_time")), live.publications)
     pieces = Store(spark, f"{out}/daily_pieces", by_day("started_at"))
     result = Store(spark, f"{out}/alerts", by_day("ended_at"))
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, number: int) -> None:
         with cached(live.publications(_reported_indices(batch))) as news:
-            days = published.merge(news, ["location_id", "pub_time"], live.publications)
-            pieces.replace_parts(live.daily_alerts(published.read(days)), days)
+            days = published.add(news, number)
+            pieces.replace_parts(live.daily_alerts(published.current(days)), days)
             if not result.exists:
                 result.replace(live.join_alerts(pieces.read()))
             elif not news.isEmpty():
@@ -113,12 +117,12 @@ def stream_feed_health(
 ) -> DataFrame:
     """Watch the live feed hour by hour for failed polls and stale answers; a redelivered response counts once."""
     out = f"{output_folder(spark, output_dir)}/stream_feed_health"
-    polls = Store(spark, f"{out}/polls", by_day("fetched_at"))
+    polls = Journal(Store(spark, f"{out}/polls", by_day("fetched_at")), DataFrame.distinct)
     result = Store(spark, f"{out}/hours", by_day("hour_start"))
 
-    def apply(batch: DataFrame) -> None:
-        days = polls.merge(poll_outcomes(_judged(batch)), ["response_id"], DataFrame.distinct)
-        result.replace_parts(live.feed_health(polls.read(days)), days)
+    def apply(batch: DataFrame, number: int) -> None:
+        days = polls.add(poll_outcomes(_judged(batch)), number)
+        result.replace_parts(live.feed_health(polls.current(days)), days)
 
     run_streams(pace, Sink(landing(spark, data_dir, "live_responses", pace), apply, f"{out}/checkpoint"))
     return result.read()

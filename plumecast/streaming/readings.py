@@ -12,21 +12,27 @@ from plumecast.columns import DAY_KEY, READING_KEY
 from plumecast.operators.rollup import closed_days, daily_aqi, is_on_time, last_closed_day, rolling_aqi
 from plumecast.operators.versions import current_readings, distinct_versions, newest_hours
 from plumecast.session import cached, output_folder, run_together, small_frame, use_all_cores
+from plumecast.sources.layouts import by_day, by_month_and_key
 from plumecast.sources.responses import fetched_hours, judge_responses, quarantine_responses
-from plumecast.sources.store import Store, by_day, by_month, by_month_and_key
+from plumecast.sources.store import Part, Store
+from plumecast.streaming.journal import Journal
 from plumecast.streaming.runner import Pace, Sink, affected, landing, run_streams
 
 
+def _feed_journal(spark: SparkSession, output_dir: str) -> Journal:
+    return Journal(Store(spark, f"{output_dir}/readings", by_day("ts")), current_readings)
+
+
 def stream_daily_aqi(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each city's daily index current as station readings, late rows and corrections come in."""
     out = f"{output_folder(spark, output_dir)}/stream_daily_aqi"
-    readings, result = Store(spark, f"{out}/readings", by_day("ts")), Store(spark, f"{out}/days", by_month("obs_date"))
+    readings, result = _feed_journal(spark, out), Store(spark, f"{out}/days", by_day("obs_date"))
 
-    def apply(batch: DataFrame) -> None:
-        days = readings.merge(batch, READING_KEY, current_readings)
-        result.upsert(affected(daily_aqi(readings.read(days)), batch, result), DAY_KEY)
+    def apply(batch: DataFrame, number: int) -> None:
+        days = readings.add(batch, number)
+        result.upsert(affected(daily_aqi(readings.current(days)), batch, result), DAY_KEY)
 
     run_streams(pace, Sink(landing(spark, data_dir, "hourly_readings", pace), apply, f"{out}/checkpoint"))
     return result.read()
@@ -42,22 +48,21 @@ def stream_day_close(
     read out of order still counts.
     """
     out = f"{output_folder(spark, output_dir)}/stream_day_close"
-    on_time, late = Store(spark, f"{out}/readings", by_day("ts")), Store(spark, f"{out}/late_rows", by_day("ts"))
-    result, progress = Store(spark, f"{out}/days", by_month("obs_date")), Store(spark, f"{out}/last_closed_day")
+    on_time, late = _feed_journal(spark, out), Store(spark, f"{out}/late_rows", by_day("ts"))
+    result, progress = Store(spark, f"{out}/days", by_day("obs_date")), Store(spark, f"{out}/last_closed_day")
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, number: int) -> None:
         touched = run_together(
             spark,
-            lambda: on_time.merge(batch.where(is_on_time(closing_hour)), READING_KEY, current_readings),
+            lambda: on_time.add(batch.where(is_on_time(closing_hour)), number),
             lambda: late.merge(batch.where(~is_on_time(closing_hour)), READING_KEY, distinct_versions),
         )
         days = set().union(*touched)
         before = progress.read().first().day if progress.exists else date.min
         until = max(before, batch.agg(last_closed_day(closing_hour)).first()[0] or before)
-        renewed = affected(closed_days(on_time.read(days), late.read(days)), batch, result)
+        renewed = affected(closed_days(on_time.current(days), late.read(late.within(days))), batch, result)
         if result.exists:
-            still_open = result.read_from(str(before.replace(day=1))).where("NOT is_closed")
-            closing = still_open.where(f"obs_date <= DATE '{until}'")
+            closing = result.read(f"part_day BETWEEN '{before}' AND '{until}' AND NOT is_closed")
             renewed = renewed.unionByName(closing.drop("is_closed").join(renewed, list(DAY_KEY), "left_anti"))
         result.upsert(renewed.withColumn("is_closed", F.expr(f"obs_date <= DATE '{until}'")), DAY_KEY)
         if until > before:
@@ -67,8 +72,8 @@ def stream_day_close(
     return result.read()
 
 
-def _and_neighbours(days: Iterable[str], offset: int) -> set[str]:
-    return {str(date.fromisoformat(day) + timedelta(shift)) for day in days for shift in (0, offset)}
+def _and_neighbours(days: Iterable[Part], offset: int) -> set[Part]:
+    return {(str(date.fromisoformat(day) + timedelta(shift)),) for (day,) in days for shift in (0, offset)}
 
 
 def stream_rolling_aqi(
@@ -76,14 +81,14 @@ def stream_rolling_aqi(
 ) -> DataFrame:
     """Keep a sliding 24-hour index per city over the station feed, for windows that end every six hours."""
     out = f"{output_folder(spark, output_dir)}/stream_rolling_aqi"
-    readings = Store(spark, f"{out}/readings", by_day("ts"))
-    result = Store(spark, f"{out}/windows", by_month("window_end"))
+    readings, result = _feed_journal(spark, out), Store(spark, f"{out}/windows", by_day("window_end"))
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, number: int) -> None:
         # A reading lies in windows that end on its own day or the next, and each of those reaches one day back.
-        ending = _and_neighbours(readings.merge(batch, READING_KEY, current_readings), 1)
-        windows = affected(rolling_aqi(readings.read(_and_neighbours(ending, -1))), batch, result)
-        result.upsert(windows.where(F.expr("string(date(window_end))").isin(ending)), ["city", "window_end"])
+        ending = _and_neighbours(readings.add(batch, number), 1)
+        windows = affected(rolling_aqi(readings.current(_and_neighbours(ending, -1))), batch, result)
+        whole = F.expr("string(date(window_end))").isin([day for (day,) in ending])
+        result.upsert(windows.where(whole), ["city", "window_end"])
 
     run_streams(pace, Sink(landing(spark, data_dir, "hourly_readings", pace), apply, f"{out}/checkpoint"))
     return result.read()
@@ -94,14 +99,14 @@ def stream_air_ingest(
 ) -> DataFrame:
     """Ingest air responses as they land, and upsert the days that they touch into the daily table."""
     out = f"{output_folder(spark, output_dir)}/stream_air_ingest"
-    hours = Store(spark, f"{out}/hours", by_month_and_key(spark, "ts"))
+    hours = Journal(Store(spark, f"{out}/hours", by_month_and_key(spark, "ts"), ["city"]), newest_hours)
     result = Store(spark, f"{out}/days", by_month_and_key(spark, "obs_date"))
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, number: int) -> None:
         with cached(judge_responses(use_all_cores(batch), "air")) as judged:
             quarantine_responses(judged, "air", out)
-            months = hours.merge(fetched_hours(judged), ["city", "ts"], newest_hours)
-            days = affected(daily_aqi(hours.read(months)), judged, result)
+            months = hours.add(fetched_hours(judged), number)
+            days = affected(daily_aqi(hours.current(months)), judged, result)
             result.upsert(days.withColumnRenamed("readings", "hours"), DAY_KEY)
 
     run_streams(pace, Sink(landing(spark, data_dir, "air_responses", pace), apply, f"{out}/checkpoint"))

@@ -29,10 +29,10 @@ class Pace:
 
 
 class Sink(NamedTuple):
-    """A stream, what to do with each of its micro-batches, and where to note the progress."""
+    """A stream, what to do with each micro-batch and its number, and where to note the progress."""
 
     stream: DataFrame
-    apply: Callable[[DataFrame], object]
+    apply: Callable[[DataFrame, int], object]
     checkpoint_dir: str
 
 
@@ -56,11 +56,11 @@ def run_streams(pace: Pace, *sinks: Sink) -> None:
     with ExitStack() as stack:
         running = []
         for stream, apply, checkpoint_dir in sinks:
-            writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _, apply=apply: apply(batch))
+            writer = stream.writeStream.outputMode("update").foreachBatch(apply)
             running.append(writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start())
             stack.callback(running[-1].stop)
         while running:
             running = [query for query in running if not query.awaitTermination(timeout=1)]
     for stream, apply, checkpoint_dir in sinks:
         if not Folder(stream.sparkSession, checkpoint_dir).names("commits"):
-            apply(empty_frame(stream.sparkSession, stream.schema))
+            apply(empty_frame(stream.sparkSession, stream.schema), 0)

@@ -34,6 +34,16 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]
 
 
+def data_files(folder: Path | str) -> set[Path]:
+    """The Parquet files that a reader sees below a folder. Every write gives its files new names."""
+    found = (file.relative_to(folder) for file in Path(folder).rglob("*.parquet"))
+    return {file for file in found if not any(name.startswith("_") for name in file.parts)}
+
+
+def partitions_of(files: Iterable[Path]) -> list[str]:
+    return sorted({str(file.parent) for file in files})
+
+
 def _as_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)

@@ -2,14 +2,14 @@ from __future__ import annotations
 
 import itertools
 import os
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from plumecast.session import build_session
 from plumecast.sources.files import Folder
+from plumecast.sources.swap import Swap
 from tests.odd_tables import write_odd_tables
 
 
@@ -55,13 +55,31 @@ def stop_at_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
     """Make a job fail once, after it has written the data for the n-th commit of a store but before that commit."""
 
     def arrange(store_name: str, number: int = 1) -> None:
-        publish, calls = Folder.publish, itertools.count(1)
+        commit, calls = Swap.commit, itertools.count(1)
 
-        def publish_or_stop(folder: Folder, name: str, content: bytes) -> None:
-            if re.search(f"[/-]{store_name}/_commits$", folder.path) and next(calls) == number:
+        def commit_or_stop(swap: Swap, names: Iterable[str]) -> None:
+            names = list(names)
+            if any(name.partition("/")[0] == store_name for name in names) and next(calls) == number:
                 raise InterruptedError("stopped for the test")
-            publish(folder, name, content)
+            commit(swap, names)
 
-        monkeypatch.setattr(Folder, "publish", publish_or_stop)
+        monkeypatch.setattr(Swap, "commit", commit_or_stop)
+
+    return arrange
+
+
+@pytest.fixture
+def stop_at_rename(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]:
+    """Make a job fail once, before the n-th rename from now on."""
+
+    def arrange(number: int) -> None:
+        move, calls = Folder.move, itertools.count(1)
+
+        def move_or_stop(folder: Folder, name: str, new_name: str) -> None:
+            if next(calls) == number:
+                raise InterruptedError("stopped for the test")
+            move(folder, name, new_name)
+
+        monkeypatch.setattr(Folder, "move", move_or_stop)
 
     return arrange

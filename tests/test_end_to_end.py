@@ -14,7 +14,7 @@ from plumecast.model.settings import CROSS_VALIDATION
 from plumecast.periods import Period
 from plumecast.plans import end_to_end, forecast
 from plumecast.sources.store import Store
-from tests.building import air_body, hour, listing, tuples, write_tables
+from tests.building import air_body, data_files, hour, listing, tuples, write_tables
 from tests.by_hand import band
 from tests.comparing import assert_same_rows, defined
 
@@ -41,8 +41,8 @@ def test_a_failed_holdout_is_reported_and_a_restart_completes_the_run(spark, odd
     assert summary.holdout_mse is None and "stopped for the test" in summary.holdout_error
     assert_same_rows(history.read(), defined(odd_dir, "ingest_air_history"))
 
-    second = end_to_end.compact_end_to_end_forecast(spark, odd_dir, out)
-    assert Store(spark, f"{out}/daily_air").folders == history.folders
+    files, second = data_files(history.path), end_to_end.compact_end_to_end_forecast(spark, odd_dir, out)
+    assert data_files(history.path) == files
     assert all(Store(spark, f"{out}/{name}").exists for name in OUTPUTS)
     forecasts = tuples(second, "city", "forecast_date", "forecast")
     assert forecasts == first

@@ -1,19 +1,23 @@
 """A new day costs its own month, and a late row of any age still gives the result of a rebuild."""
 
+import re
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from plumecast.definitions import sql_definition
+from plumecast.jobs import JOBS
 from plumecast.model.forecaster import load_scaler
+from plumecast.plans import ledger
 from plumecast.plans.features import refresh_features, serving_folder
 from plumecast.plans.ledger import nightly_forecast_ledger
 from plumecast.sources.daily_files import HEADER
 from plumecast.sources.store import Store
+from plumecast.streaming import journal
 from plumecast.streaming.daily import stream_forecasts, stream_panel
 from plumecast.streaming.live import stream_live_alerts
-from tests.building import copy_tables, day, hour, land_rows, live_body
+from tests.building import copy_tables, data_files, day, hour, land_rows, live_body, partitions_of, tuples
 from tests.by_hand import Model, assert_rows, panel_by_city
 from tests.comparing import assert_same_rows, defined, run_sql
 
@@ -23,28 +27,25 @@ DAYS = {"甲": range(-380, NEW), "乙": range(-380, -190)}
 
 
 @pytest.fixture
-def touched(monkeypatch):
-    """The partitions of all stores that are read, and those that are written."""
-    noted, read, write = {"read": set(), "written": set()}, Store.read, Store._write
+def touched(monkeypatch, tmp_path):
+    """The months of all stores from which a job reads whole rows, and those that it writes."""
+    months_read, read = set(), Store.read
 
-    def noting_read(store, parts=None):
-        parts = list(store.folders if parts is None else parts)
-        if not store.path.endswith(("_calendar", "_files")):
-            noted["read"].update(store.folders.keys() & set(parts))
-        return read(store, parts)
-
-    def noting_write(store, *arguments):
-        noted["written"].update(folders := write(store, *arguments))
-        return folders
+    def noting_read(store, where="true"):
+        if "part_month" in store.layout.columns:
+            months = store.scan().where(where).select("part_month").distinct().collect()
+            months_read.update(f"{month:%Y-%m}" for (month,) in months)
+        return read(store, where)
 
     def months(job):
-        for parts in noted.values():
-            parts.clear()
-        job()
-        return {how: sorted({part[:7] for part in parts if "-" in part}) for how, parts in noted.items()}
+        before = data_files(tmp_path / "out")
+        with monkeypatch.context() as patch:
+            patch.setattr(Store, "read", noting_read)
+            months_read.clear()
+            job()
+        written = re.findall(r"=(\d{4}-\d\d)", " ".join(partitions_of(data_files(tmp_path / "out") - before)))
+        return {"read": sorted(months_read), "written": sorted(set(written))}
 
-    monkeypatch.setattr(Store, "read", noting_read)
-    monkeypatch.setattr(Store, "_write", noting_write)
     return months
 
 
@@ -132,12 +133,54 @@ def test_the_ledger_keeps_forecasts_as_issued_and_verifies_them(spark, years, tm
     out = f"{tmp_path}/out"
     early = nightly_forecast_ledger(spark, years, out, date(2025, 12, 3)).toPandas()
     assert early.run_no.max() == 2 and early.actual.dropna().tolist() == [70]
-    before = Store(spark, f"{out}/forecast_ledger").folders
+    before = data_files(f"{out}/forecast_ledger")
     assert_rows(nightly_forecast_ledger(spark, years, out), expected)
-    after = Store(spark, f"{out}/forecast_ledger").folders
-    assert sorted(run_no for run_no, _ in before.items() & after.items()) == ["1", "2"]
+    after = data_files(f"{out}/forecast_ledger")
+    assert partitions_of(before & after) == ["run_no=1", "run_no=2"]
     nightly_forecast_ledger(spark, years, out)
-    assert Store(spark, f"{out}/forecast_ledger").folders == after
+    assert data_files(f"{out}/forecast_ledger") == after
+
+
+def test_a_new_night_parses_only_its_own_files_and_a_late_one(spark, years, tmp_path, monkeypatch, stop_at_commit):
+    def run():
+        entries = nightly_forecast_ledger(spark, years, f"{tmp_path}/out")
+        return tuples(entries.where("city = '甲' AND run_no = 0"), "verified_run", "actual")
+
+    def noting_judge(files):
+        parsed.append([file_id for (file_id,) in tuples(files, "file_id")])
+        return judge(files)
+
+    parsed, judge = [], ledger.judge_daily_files
+    monkeypatch.setattr(ledger, "judge_daily_files", noting_judge)
+    deliver(tmp_path, 1, LATE)
+    run()
+    deliver(tmp_path, 2, NEW + 5)
+    assert run() == [(None, None)]
+
+    land_rows(tmp_path, daily_files=[(9, hour(49), f"{HEADER}\n甲,{day(NEW)},1,1,1,1,1,1,61")])
+    deliver(tmp_path, 3, NEW + 6)
+    stop_at_commit("forecast_ledger")
+    with pytest.raises(InterruptedError):
+        run()
+    assert run() == [(3, 61)]
+    assert parsed == [[0, 1], [2], [2, 3, 9], []]
+
+
+@pytest.mark.parametrize("name", ["stream_daily_aqi", "stream_rolling_aqi", "stream_day_close"])
+def test_a_late_batch_of_a_day_writes_no_more_than_an_early_one(spark, tmp_path, monkeypatch, name):
+    def rows_written(*hours):
+        feed = [(f"城{at % 5}", at, hour(when), hour(when + 1), *[9.0] * 6) for at in range(100) for when in hours]
+        before = data_files(out)
+        result = JOBS[name](spark, land_rows(tmp_path, hourly_readings=feed), str(out))
+        assert_same_rows(result, defined(str(tmp_path), name))
+        return sum(pq.read_metadata(out / file).num_rows for file in data_files(out) - before)
+
+    out = tmp_path / "out"
+    monkeypatch.setattr(journal, "COMPACT_EVERY", 4)
+    _, early, _, late = rows_written(*range(-72, 7)), rows_written(7), rows_written(*range(8, 22)), rows_written(22)
+    assert late <= 1.1 * early < 200
+    rows_written(23)
+    assert len(data_files(out / name / "readings/part_day=2025-12-01")) == 1
 
 
 def test_the_ledgers_last_run_on_the_sample_knows_all_files(spark, sample_dir):

@@ -16,7 +16,7 @@ from plumecast.periods import Period
 from plumecast.plans import deliveries, explore, features, forecast, ingest, live, publishing, readings
 from plumecast.sources.exports import write_table
 from plumecast.sources.store import Store
-from tests.building import air_body, copy_tables, hour, listing, tuples, write_tables
+from tests.building import air_body, copy_tables, data_files, hour, listing, tuples, write_tables
 from tests.by_hand import Model, assert_rows, panel_by_city
 from tests.comparing import assert_same_rows, defined, run_sql
 
@@ -41,6 +41,7 @@ def test_history_is_stored_newest_first_and_a_second_run_adds_nothing(spark, odd
     ingest.ingest_air_history(spark, odd_dir, str(tmp_path))
     again = ingest.ingest_air_history(spark, odd_dir, str(tmp_path))
     assert_same_rows(again, defined(odd_dir, "ingest_air_history"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/daily_air").drop("bucket"), again)
     for file in again.inputFiles():
         rows = [(row["city"], row["file_row"]) for row in pq.read_table(file).to_pylist()]
         assert rows == sorted(rows)
@@ -56,11 +57,11 @@ def test_a_stopped_ingest_keeps_finished_waves_and_ends_like_an_unbroken_one(spa
     stop_at_commit("daily_air", 2)
     with pytest.raises(InterruptedError):
         ingest.resume_air_ingest(spark, data_dir, out, cities_per_commit=4)
-    finished = ingest.history_store(spark, out).folders
+    finished = data_files(f"{out}/daily_air")
     assert 0 < stored(spark, out, "daily_air").count() < 14
 
     assert_same_rows(ingest.resume_air_ingest(spark, data_dir, out), defined(data_dir, "resume_air_ingest"))
-    assert finished.items() <= ingest.history_store(spark, out).folders.items()
+    assert finished <= data_files(f"{out}/daily_air")
 
     write_tables(tmp_path, air_responses=[(9, name, hour(9), 200, air_body(hour(0), 1)) for name in names[:1]])
     outcomes = tuples(ingest.resume_air_ingest(spark, data_dir, out), "city", "outcome", "days")
@@ -159,15 +160,16 @@ def test_refreshed_features_equal_a_rebuild_and_then_stay(spark, odd_dir, tmp_pa
     rebuilt = f"WITH given_air AS ({sql_definition('upsert_daily_files')}) FROM ({sql_definition('current_features')})"
     store = Store(spark, f"{features.serving_folder(out, load_scaler(spark, odd_dir))}/features")
     assert_same_rows(store.read(), run_sql(odd_dir, rebuilt))
+    files = data_files(store.path)
     assert features.refresh_features(spark, odd_dir, out).isEmpty()
-    assert Store(spark, store.path).folders == store.folders
+    assert data_files(store.path) == files
 
 
 def test_readings_compact_alike_in_overlapping_batches(spark, odd_dir, tmp_path):
     for received in ("2026-03-10:2026-03-20", "2026-03-01:2026-03-10"):
         compacted = readings.compact_readings(spark, odd_dir, str(tmp_path), Period.parse(received))
     assert_same_rows(compacted, defined(odd_dir, "compact_readings"))
-    one_day = Store(spark, f"{tmp_path}/compacted_readings").read(["2026-03-08"])
+    one_day = Store(spark, f"{tmp_path}/compacted_readings").read("part_day = '2026-03-08'")
     assert_same_rows(one_day, compacted.where("date(ts) = '2026-03-08'"))
 
 
@@ -206,7 +208,7 @@ def test_the_map_is_one_sorted_folder_however_many_provinces_there_are(spark, tm
         folder = tmp_path / "forecast_map"
         places = [(point["province"], point["ordinal"]) for point in json_lines(folder)]
         assert len(places) == 3000 and places == sorted(places)
-        shapes.append((len(list(folder.rglob("*"))), [file.stat().st_size for file in folder.glob("_commits/*.json")]))
+        shapes.append((len(list(folder.rglob("*"))), (folder / "_table.json").stat().st_size))
     assert shapes[0] == shapes[1]
 
 
