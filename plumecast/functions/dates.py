@@ -34,3 +34,13 @@ def week_start(moment: str) -> Column:
 def hour_start(moment: str, every: int = 1) -> Column:
     """The start of the clock hour, or of the block of ``every`` hours counted from midnight."""
     return F.expr(f"timestampadd(HOUR, hour({moment}) - hour({moment}) % {every}, date({moment})::timestamp_ntz)")
+
+
+def clock_micros(moment: str) -> Column:
+    """A clock time as the microseconds since 1970 on the same clock."""
+    return F.expr(f"({moment} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND")
+
+
+def from_clock_micros(micros: str) -> Column:
+    """The inverse of ``clock_micros``."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * {micros}")

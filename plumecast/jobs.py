@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from plumecast.plans import (
+    bridging,
     deliveries,
     end_to_end,
     evaluation,
@@ -47,6 +48,7 @@ JOBS: dict[str, Job] = {
         ingest.decode_weather,
         workbooks.merge_workbooks,
         workbooks.read_workbooks,
+        workbooks.write_workbooks,
         deliveries.read_daily_files,
         deliveries.upsert_daily_files,
         deliveries.export_city_history,
@@ -74,6 +76,7 @@ JOBS: dict[str, Job] = {
         explore.pollution_episodes,
         explore.dominant_pollutants,
         explore.weather_effects,
+        explore.weather_adjusted_trend,
         explore.aqi_autocorrelation,
         explore.city_synchrony,
         explore.airshed_groups,
@@ -95,7 +98,9 @@ JOBS: dict[str, Job] = {
         forecast.forecast_week_ahead,
         forecast.forecast_intervals,
         forecast.forecast_attention,
+        bridging.forecast_from_live,
         publishing.publish_outputs,
+        publishing.publish_daily_history,
         ledger.nightly_forecast_ledger,
         evaluation.evaluate_holdout,
         evaluation.model_report,
@@ -109,6 +114,7 @@ JOBS: dict[str, Job] = {
         evaluation.feature_ablation,
         training.train_forecaster,
         training.train_compact_forecaster,
+        training.train_default_networks,
         training.train_until_plateau,
         training.resume_training,
         training.fine_tune_forecaster,

@@ -19,7 +19,7 @@ from plumecast.functions.dates import season
 from plumecast.model.forecaster import Forecaster
 from plumecast.model.network import ForwardPass, cut_windows
 from plumecast.operators.features import assemble_features, build_features, recent_features
-from plumecast.operators.scaling import invert_scaler
+from plumecast.operators.scaling import invert_scaler, standard_scores
 from plumecast.operators.sequences import FoldPlan, index_sequences
 from plumecast.operators.series import by_city
 
@@ -48,9 +48,9 @@ def model_inputs(panel: DataFrame, model: Forecaster) -> DataFrame:
     return index_sequences(build_features(panel, model.scaler), model.steps)
 
 
-def serving_inputs(panel: DataFrame, model: Forecaster) -> DataFrame:
-    """``model_inputs`` for each city's last window alone, with the ``history`` of its index."""
-    return index_sequences(recent_features(panel, model.scaler, model.steps), model.steps)
+def serving_inputs(panel: DataFrame, model: Forecaster, with_history: bool = False) -> DataFrame:
+    """``model_inputs`` for each city's last window alone, on request with the ``history`` of its index."""
+    return index_sequences(recent_features(panel, model.scaler, model.steps, with_history), model.steps)
 
 
 def map_windows(
@@ -134,20 +134,26 @@ def score_side_by_side(panel: DataFrame, models: Mapping[str, Forecaster]) -> Da
     return scored.select(*TARGET, *outputs)
 
 
-def score_folds(indexed: DataFrame, models: Mapping[int, Forecaster], plan: FoldPlan) -> DataFrame:
-    """Every fold's validation targets under that fold's model, in one pass. The models differ in weights only."""
-    tensors, shared = {fold: model.tensors for fold, model in models.items()}, next(iter(models.values()))
+def score_folds(unscaled: DataFrame, models: Mapping[int, Forecaster], plan: FoldPlan) -> DataFrame:
+    """Every fold's validation targets under that fold's model, in one pass over indexed ``unscaled_features``.
+
+    The models may differ in their weights and their scalers.
+    """
+    own, shared = {fold: (model.tensors, model.scaler) for fold, model in models.items()}, next(iter(models.values()))
+    features = shared.features
 
     def predict(windows: np.ndarray, rows: pa.RecordBatch) -> np.ndarray:
-        folds, outputs = rows["fold"].to_numpy(), np.empty(len(rows))
+        folds, predicted = rows["fold"].to_numpy(), np.empty(len(rows))
         for fold in np.unique(folds):
-            outputs[folds == fold] = ForwardPass(tensors[fold], windows[..., folds == fold]).output
-        return outputs
+            tensors, scaler = own[fold]
+            inputs = standard_scores(windows[..., folds == fold].swapaxes(1, 2), features, scaler).swapaxes(1, 2)
+            predicted[folds == fold] = ForwardPass(tensors, inputs).output * scaler["aqi"].spread + scaler["aqi"].center
+        return predicted
 
-    rows, bounds = plan.assign(indexed).where(F.col("fold").isin(list(models))), ("train_end", "val_end")
+    rows, bounds = plan.assign(unscaled).where(F.col("fold").isin(list(models))), ("train_end", "val_end")
     keep = ("fold", *bounds, *TARGET, "observed_aqi")
-    scored = map_windows(rows, shared.features, shared.steps, predict, keep, *map(F.col, bounds), within=["fold"])
-    return _with_predictions(scored, shared)
+    scored = map_windows(rows, features, shared.steps, predict, keep, *map(F.col, bounds), within=["fold"])
+    return scored.withColumn("predicted", F.col("outputs")[0]).drop("outputs")
 
 
 def attention_profile(indexed: DataFrame, model: Forecaster) -> DataFrame:

@@ -12,7 +12,7 @@ from plumecast.functions.dates import calendar_columns
 from plumecast.functions.stats import pearson
 from plumecast.operators.running import in_slices, with_running_totals
 from plumecast.operators.scaling import Scaler, apply_scaler, fit_scaler
-from plumecast.operators.series import in_time_order, recent_rows, whole_series
+from plumecast.operators.series import in_time_order, newest_rows, recent_rows, whole_series
 from plumecast.periods import Period
 from plumecast.session import small_frame
 from plumecast.sources.tables import require_columns
@@ -63,9 +63,16 @@ def build_features(panel: DataFrame, scaler: Scaler | None = None, keep: Sequenc
     return calendar_features(filled).selectExpr(*DAY_KEY, *FEATURES, "observed_aqi", *keep)
 
 
-def recent_features(panel: DataFrame, scaler: Scaler, steps: int) -> DataFrame:
-    """The features of each city's last ``steps`` rows, and its ``history``. Only the rows that those need are used."""
-    features = build_features(recent_rows(panel, steps + LOOK_BACK_ROWS), scaler, keep=["history"])
+def unscaled_features(panel: DataFrame) -> DataFrame:
+    """The features in their own units and with their nulls, for models that each apply another scaler to them."""
+    require_columns(panel, (*DAY_KEY, *MEASURES), "the panel")
+    return calendar_features(trailing_means(lag_features(panel))).selectExpr(*DAY_KEY, *FEATURES, "aqi AS observed_aqi")
+
+
+def recent_features(panel: DataFrame, scaler: Scaler, steps: int, with_history: bool = False) -> DataFrame:
+    """The features of each city's last ``steps`` rows, and on request its ``history``. No others are built."""
+    tails, keep = (recent_rows, ["history"]) if with_history else (newest_rows, [])
+    features = build_features(tails(panel, steps + LOOK_BACK_ROWS), scaler, keep)
     later_rows = F.count("*").over(whole_series()) - F.row_number().over(in_time_order())
     return features.withColumn("later_rows", later_rows).where(F.col("later_rows") < steps).drop("later_rows")
 

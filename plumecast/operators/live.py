@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plumecast.columns import OBSERVATION, POLLUTANTS
 from plumecast.functions.aqi import POLLUTED_FROM, composite_aqi
 from plumecast.functions.dates import hour_start
+from plumecast.operators.rollup import daily_aqi
 from plumecast.operators.versions import FETCH_ORDER, latest
 
 PUBLICATION_ORDER = ("pub_time", *FETCH_ORDER)
@@ -45,6 +46,15 @@ def publications(observations: DataFrame) -> DataFrame:
     return latest(observations.where("pub_time IS NOT NULL"), ["location_id", "pub_time"], FETCH_ORDER)
 
 
+def provisional_days(observations: DataFrame, located: DataFrame) -> DataFrame:
+    """Each city's daily means, index and number of ``readings``, with its location's observations as the readings."""
+    published = publications(observations.select("location_id", *PUBLICATION_ORDER, *POLLUTANTS))
+    hours = published.selectExpr("location_id AS city", "pub_time AS ts", *POLLUTANTS[:-1], "rint(co * 1000) AS co_ug")
+    days = daily_aqi(hours)
+    served = located.select("city", "location_id")
+    return served.join(days.withColumnRenamed("city", "location_id"), "location_id").select(days.columns)
+
+
 def index_agreement(observations: DataFrame) -> DataFrame:
     """Per location, how far the provider's index is from ours for the same concentrations."""
     published = publications(observations.select("location_id", *PUBLICATION_ORDER, "aqi", *POLLUTANTS))

@@ -7,8 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumecast.columns import AIR, DAY_KEY, WEATHER
-from plumecast.operators.series import by_city, distinct_days, in_time_order, select_cities
+from plumecast.columns import AIR, DAY_KEY, MEASURES, WEATHER
+from plumecast.operators.series import (
+    by_city,
+    distinct_days,
+    in_time_order,
+    newest_rows,
+    select_cities,
+    with_finite_values,
+)
+from plumecast.session import materialized
+
+# For each panel row that is wanted, so many of a city's newest input rows are fetched: air, weather, and some to spare.
+_ROWS_PER_DAY = 3
 
 
 def join_weather(air: DataFrame, weather: DataFrame, cities: DataFrame | None = None) -> DataFrame:
@@ -39,3 +50,37 @@ def fill_weather(days: DataFrame) -> DataFrame:
 def build_panel(air: DataFrame, weather: DataFrame, cities: DataFrame | None = None) -> DataFrame:
     """The panel of all cities, or of those in ``cities``. Missing dates are not added."""
     return forward_fill(by_city(join_weather(air, weather, cities)), WEATHER)
+
+
+def panel_tails(air: DataFrame, weather: DataFrame, count: int) -> DataFrame:
+    """Each city's last ``count`` rows of the panel, without moving its history.
+
+    Tasks send on only their newest few rows of each city, which settles most cities. The others have weather that is
+    carried in from further back, or very many repeats. Their rows are joined in full.
+    """
+    quick = materialized(likely_tails(air, weather, count))
+    days = join_weather(air, weather, materialized(quick.where("NOT is_settled").select("city")))
+    # Among the rows with the same gaps, the one that carries a value into the tail is the newest outside it.
+    candidates = newest_rows(days, count + 1, within=[F.isnull(name) for name in WEATHER])
+    both = quick.where("is_settled").drop("is_settled").unionByName(candidates)
+    return newest_rows(forward_fill(by_city(both), WEATHER), count)
+
+
+def likely_tails(air: DataFrame, weather: DataFrame, count: int) -> DataFrame:
+    """The joined days among each city's newest input rows, if it ``is_settled`` by them, or else one row that says no.
+
+    They settle it if they are all that it has, or hold ``count`` days and all the weather to carry into those.
+    """
+    limit, sides = _ROWS_PER_DAY * count, air.select(*DAY_KEY, *AIR).withColumn("is_air", F.lit(True))
+    sides = sides.unionByName(weather.select(*DAY_KEY, *WEATHER), allowMissingColumns=True)
+    paired = [F.max(name).alias(name) for name in (*MEASURES, "is_air")]
+    days = with_finite_values(newest_rows(sides, limit)).groupBy(*DAY_KEY).agg(*paired, F.count("*").alias("copies"))
+    city = Window.partitionBy("city")
+    is_cut, is_oldest = F.sum("copies").over(city) == limit, F.col("obs_date") == F.min("obs_date").over(city)
+    marked = days.withColumns({"is_cut": is_cut, "is_oldest": is_oldest})
+    # The cut may have parted the rows of the oldest date.
+    marked = marked.withColumn("is_day", F.expr("is_air IS TRUE AND NOT (is_cut AND is_oldest)"))
+    aged = marked.withColumn("age", F.count_if("is_day").over(city.orderBy(F.desc("obs_date"))))
+    carried = [f"any(is_day AND age >= {count} AND {name} IS NOT NULL) OVER (PARTITION BY city)" for name in WEATHER]
+    judged = aged.withColumn("is_settled", F.expr(f"NOT is_cut OR {' AND '.join(carried)}"))
+    return judged.where("if(is_settled, is_day, is_oldest)").select(*DAY_KEY, *MEASURES, "is_settled")

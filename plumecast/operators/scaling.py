@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from plumecast.columns import MEASURES, TRAIN_SHARE
+from plumecast.columns import CALENDAR, MEASURES, TRAIN_SHARE
 from plumecast.operators.series import in_time_order, whole_series
 
 
@@ -65,6 +66,13 @@ def apply_scaler(rows: DataFrame, scaler: Scaler) -> DataFrame:
     return rows.withColumns(scores)
 
 
+def standard_scores(unscaled: np.ndarray, features: Sequence[str], scaler: Scaler) -> np.ndarray:
+    """Within a task, scale the ``features`` along the last axis. Lags and means follow the index, and NaN becomes 0."""
+    scales = [(0, 1) if name in CALENDAR else scaler[name if name in MEASURES else "aqi"] for name in features]
+    center, spread = np.array(scales, unscaled.dtype).T
+    return np.nan_to_num((unscaled - center) / spread)
+
+
 def invert_scaler(scaled: Column, scale: Scale, truncate: bool = False) -> Column:
     """Back to original units, truncated toward zero if asked. Nothing is clamped."""
     value = scaled * F.lit(scale.spread) + F.lit(scale.center)

@@ -6,7 +6,8 @@ versions costs no more than any other, and the outcome does not depend on order,
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,19 +30,39 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals:
     return rows.groupBy(*key).agg(winner, *others).select(*key, "winner.*", *totals)
 
 
+def _highest(rows: DataFrame, key: Sequence[str], rank: str, *totals: Column) -> DataFrame:
+    """For each key, the row with the highest value of ``rank``, where rows that tie are copies.
+
+    Each column is picked by itself. Unlike a whole row, those fit a hash aggregate, so nothing is sorted.
+    """
+    values = [F.expr(f"max_by({name}, {rank}) AS {name}") for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(*values, *totals)
+
+
 def newest_hours(fetched: DataFrame) -> DataFrame:
     """One row per city and hour, from the newest fetch."""
-    return latest(fetched, ("city", "ts"), (*FETCH_ORDER, "position"))
+    return _highest(fetched, ("city", "ts"), "version")
 
 
 def newest_days(fetched: DataFrame) -> DataFrame:
     """One row per city and day, from the newest fetch."""
-    return latest(fetched, DAY_KEY, (*FETCH_ORDER, "position"))
+    return _highest(fetched, DAY_KEY, "version")
+
+
+def preferred_days(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per city and day that any of the ``sources`` has once, taken whole from the first of them that does.
+
+    ``source`` names that one, ``source_count`` counts them all, and ``aqi_range`` tells how far their indices differ.
+    """
+    ranked = [days.selectExpr(*DAY_KEY, *AIR, f"{place} AS source") for place, days in enumerate(sources.values())]
+    totals = F.expr("int(count(*)) AS source_count"), F.expr("bigint(max(aqi)) - min(aqi) AS aqi_range")
+    chosen = _highest(reduce(DataFrame.union, ranked), DAY_KEY, "-source", *totals)
+    return chosen.withColumn("source", F.get(F.lit(list(sources)), "source"))
 
 
 def topmost_days(sheet_rows: DataFrame) -> DataFrame:
     """One row per city and day of the workbooks: the one highest up in its sheet."""
-    return latest(sheet_rows.select(*DAY_KEY, *AIR, "sheet_row"), DAY_KEY, ["-sheet_row"]).drop("sheet_row")
+    return _highest(sheet_rows.select(*DAY_KEY, *AIR, "sheet_row"), DAY_KEY, "-sheet_row").drop("sheet_row")
 
 
 def distinct_versions(feed: DataFrame) -> DataFrame:

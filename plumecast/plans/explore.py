@@ -8,6 +8,7 @@ from plumecast.functions.aqi import POLLUTED_FROM
 from plumecast.operators import correlations, explore, quality, synchrony
 from plumecast.operators.rollup import sub_indices
 from plumecast.operators.series import distinct_days
+from plumecast.operators.trends import adjusted_trends
 from plumecast.plans.inputs import air_days
 from plumecast.session import cached, output_folder, run_together
 from plumecast.sources.exports import write_table
@@ -106,3 +107,11 @@ def city_synchrony(spark: SparkSession, data_dir: str) -> DataFrame:
 def airshed_groups(spark: SparkSession, data_dir: str, min_r: float = 0.75) -> DataFrame:
     """Group the cities of each province whose pollution rises and falls together, directly or through others."""
     return synchrony.airshed_groups(*_days_and_cities(spark, data_dir), min_r)
+
+
+def weather_adjusted_trend(
+    spark: SparkSession, data_dir: str, penalty: float = 1.0, min_samples: int = 365
+) -> DataFrame:
+    """Tell whether each city's air is really improving: its yearly trend before and after season and weather."""
+    air, weather = (read_table(spark, data_dir, name) for name in ("daily_air", "daily_weather"))
+    return adjusted_trends(air, weather, penalty, min_samples)

@@ -14,7 +14,7 @@ from plumecast.operators.sequences import FoldPlan, index_sequences
 from plumecast.operators.series import by_city, in_series_order, select_period
 from plumecast.periods import HISTORY, HOLDOUT, Period
 from plumecast.plans.deliveries import applied_files, apply_new_files, delivered_by
-from plumecast.plans.inputs import air_days, history_panel, isolated_panel, panel_until, whole_panel
+from plumecast.plans.inputs import air_days, history_panel, isolated_panel, panel_until, recent_panel, whole_panel
 from plumecast.plans.rolling_panel import RollingPanel, earliest_changes
 from plumecast.session import cached, checkpointed, output_folder, run_together, small_frame
 from plumecast.sources.daily_stores import days_since, month_store
@@ -136,8 +136,8 @@ def sliding_sequences(
 
 def latest_window(spark: SparkSession, data_dir: str, model: str = CURRENT, steps: int = WINDOW_ROWS) -> DataFrame:
     """Give each city's last rows under a saved model's scaler: the input of its next forecast, ready to serve."""
-    scaler = load_scaler(spark, data_dir, model)
-    return sequences.latest_window(features.recent_features(whole_panel(spark, data_dir), scaler, steps), steps)
+    scaler, panel = load_scaler(spark, data_dir, model), recent_panel(spark, data_dir, steps)
+    return sequences.latest_window(features.recent_features(panel, scaler, steps), steps)
 
 
 def walk_forward_folds(

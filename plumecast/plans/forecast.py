@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plumecast.model import forecasting
 from plumecast.model.forecaster import CURRENT, Forecaster, load_model
 from plumecast.model.scoring import model_inputs, serving_inputs
-from plumecast.plans.inputs import air_days, whole_panel
+from plumecast.plans.inputs import air_days, recent_panel, whole_panel
 from plumecast.session import output_folder
 from plumecast.sources.exports import write_json_map, write_json_table, write_table
 from plumecast.sources.store import Store
@@ -22,7 +22,7 @@ def whole_series_for(spark: SparkSession, data_dir: str, model: str) -> tuple[Da
 
 def _last_windows_for(spark: SparkSession, data_dir: str, model: str) -> tuple[DataFrame, Forecaster]:
     forecaster = load_model(spark, data_dir, model)
-    return serving_inputs(whole_panel(spark, data_dir), forecaster), forecaster
+    return serving_inputs(recent_panel(spark, data_dir, forecaster.steps), forecaster), forecaster
 
 
 def write_bundle(bundle: DataFrame, output_dir: str) -> DataFrame:
@@ -42,8 +42,9 @@ def forecast_next_day(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = CURRENT
 ) -> DataFrame:
     """Forecast every city's index for the day after its last row, and save it bundled with its history."""
-    bundle = forecasting.forecast_next_day(*_last_windows_for(spark, data_dir, model), "history")
-    return write_bundle(bundle, output_folder(spark, output_dir))
+    forecaster = load_model(spark, data_dir, model)
+    windows = serving_inputs(whole_panel(spark, data_dir), forecaster, with_history=True)
+    return write_bundle(forecasting.forecast_next_day(windows, forecaster, "history"), output_folder(spark, output_dir))
 
 
 def publish_forecast_map(

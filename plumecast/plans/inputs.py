@@ -6,7 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumecast.operators.panel import build_panel
+from plumecast.columns import LOOK_BACK_ROWS
+from plumecast.operators.panel import build_panel, panel_tails
 from plumecast.operators.series import distinct_days, select_period
 from plumecast.periods import Period
 from plumecast.sources.tables import read_table
@@ -22,6 +23,12 @@ def whole_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_panel(read_table(spark, data_dir, "daily_air"), read_table(spark, data_dir, "daily_weather"))
 
 
+def recent_panel(spark: SparkSession, data_dir: str, steps: int) -> DataFrame:
+    """The rows of the whole panel that the features of each city's last ``steps`` rows need."""
+    air, weather = (read_table(spark, data_dir, name) for name in ("daily_air", "daily_weather"))
+    return panel_tails(air, weather, steps + LOOK_BACK_ROWS)
+
+
 def isolated_panel(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
     """The panel of a period that starts cold: no weather is carried in from earlier dates."""
     air, weather = (read_table(spark, data_dir, name) for name in ("daily_air", "daily_weather"))

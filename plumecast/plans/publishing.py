@@ -1,27 +1,43 @@
-"""Releases of the panel and the forecasts for other tools.
+"""Releases for other tools, at fixed paths below ``<output>/published`` that always hold the current release alone.
 
-``<output>/published/panel`` is a folder of UTF-8 CSV files with a header. ``<output>/published/forecasts`` is a folder
-of text files with one JSON object ``{city: forecast}`` on each line. Both always hold the current release alone.
+``panel`` is a folder of UTF-8 CSV files with a header. ``forecasts`` is a folder of text files with one JSON object
+``{city: forecast}`` on each line. ``daily_history`` is a folder of Parquet files, each for a range of cities.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from plumecast.columns import WEATHER
+from plumecast.columns import DAY_KEY, WEATHER
 from plumecast.model.forecaster import CURRENT, Forecaster, load_model
 from plumecast.model.forecasting import forecast_next_day
 from plumecast.model.scoring import serving_inputs
 from plumecast.operators.panel import build_panel
 from plumecast.operators.series import in_series_order
-from plumecast.plans.deliveries import apply_new_files
-from plumecast.session import cached, output_folder
-from plumecast.sources.exports import Export, as_json_map, release
-from plumecast.sources.files import Folder
+from plumecast.operators.versions import preferred_days
+from plumecast.plans.deliveries import apply_new_files, upsert_daily_files
+from plumecast.plans.ingest import ingest_air_history
+from plumecast.plans.inputs import air_days
+from plumecast.plans.readings import rollup_daily_aqi
+from plumecast.plans.workbooks import read_workbooks
+from plumecast.session import cached, key_partitions, output_folder, run_together
+from plumecast.sources.exports import Export, as_json_map, release, write_table
+from plumecast.sources.store import Store
 from plumecast.sources.tables import SCHEMAS, read_csv_table, read_table
 
 PANEL_COLUMNS = ", ".join([SCHEMAS["daily_air"], *(f"{name} double" for name in WEATHER)])
 
+# The jobs that offer days to the daily history, in the usual order of preference.
+DAY_SOURCES = {
+    "stored": upsert_daily_files,
+    "workbook": read_workbooks,
+    "response": ingest_air_history,
+    "station": lambda spark, data_dir, _: rollup_daily_aqi(spark, data_dir),
+}
+
 
 def publish_release(air: DataFrame, weather: DataFrame, model: Forecaster, folder: str) -> None:
     """Replace the ``panel`` and the ``forecasts`` of a folder. If computing either fails, both stay as they were."""
@@ -48,7 +64,37 @@ def publish_outputs(
     """
     out, forecaster = output_folder(spark, output_dir), load_model(spark, data_dir, model)
     folder, weather = f"{out}/published", read_table(spark, data_dir, "daily_weather")
-    if not Folder(spark, folder).names():
+    if not Store(spark, f"{folder}/panel").exists:
         publish_release(read_table(spark, data_dir, "daily_air"), weather, forecaster, folder)
     publish_release(apply_new_files(spark, data_dir, out).read(), weather, forecaster, folder)
     return read_release(spark, folder)
+
+
+def release_history(sources: Mapping[str, DataFrame], path: str) -> None:
+    """Replace the daily history. A filter on the city skips files and row groups by their statistics, in any reader."""
+    days = preferred_days(sources)
+    write_table(days.repartitionByRange(key_partitions(days.sparkSession), "city").sortWithinPartitions(*DAY_KEY), path)
+
+
+def publish_daily_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sources: tuple[str, ...] = tuple(DAY_SOURCES)
+) -> DataFrame:
+    """Consolidate stored days, workbooks, responses and station readings into one history that any tool can open.
+
+    Each day comes whole from the first of the ``sources`` that has it, and says how many have it and how far their
+    indices differ. Where nothing has been published yet, a release of ``daily_air`` alone comes first, so that
+    readers need not wait for the rest. What a plain reader then finds is returned.
+    """
+    if not sources or not set(sources) <= DAY_SOURCES.keys():
+        raise ValueError(f"expected some of the sources {', '.join(DAY_SOURCES)}")
+    out, names = output_folder(spark, output_dir), dict.fromkeys(sources)
+    path = f"{out}/published/daily_history"
+
+    def first_release() -> None:
+        if "stored" in names and not Store(spark, path).exists:
+            release_history({"stored": air_days(spark, data_dir)}, path)
+
+    jobs = [partial(DAY_SOURCES[name], spark, data_dir, out) for name in names]
+    _, *offered = run_together(spark, first_release, *jobs)
+    release_history(dict(zip(names, offered, strict=True)), path)
+    return spark.read.parquet(path)

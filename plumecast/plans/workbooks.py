@@ -1,19 +1,26 @@
-"""From per-city spreadsheet files to the daily table and the panel."""
+"""From per-city spreadsheet files to the daily table and the panel, and back."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plumecast.columns import DAY_KEY, MEASURES
+from plumecast.columns import AIR, DAY_KEY, MEASURES
 from plumecast.errors import MissingInputError
 from plumecast.operators.panel import build_panel
 from plumecast.operators.series import order_series, pending_cities, with_listing
 from plumecast.operators.versions import topmost_days
-from plumecast.session import cached, output_folder, run_together
+from plumecast.plans.inputs import air_days
+from plumecast.session import cached, output_folder, run_together, use_all_cores
 from plumecast.sources.exports import write_csv_table, write_table
 from plumecast.sources.tables import read_table
 from plumecast.sources.verdicts import accepted
-from plumecast.sources.workbooks import judge_workbooks, quarantine_sheet_rows, read_folder
+from plumecast.sources.workbook_folders import city_of, read_folder, write_folder
+from plumecast.sources.workbooks import judge_workbooks, quarantine_sheet_rows, unzip_files
+
+log = logging.getLogger(__name__)
 
 
 def read_workbooks(
@@ -24,8 +31,11 @@ def read_workbooks(
     The files lie in ``workbook_dir`` or else, packed as rows, in the table ``workbooks``.
     """
     out = output_folder(spark, output_dir)
-    files = read_folder(spark, workbook_dir) if workbook_dir else read_table(spark, data_dir, "workbooks")
-    with cached(judge_workbooks(files)) as judged:
+    if workbook_dir:
+        cells = read_folder(spark, workbook_dir)
+    else:
+        cells = unzip_files(use_all_cores(read_table(spark, data_dir, "workbooks")))
+    with cached(judge_workbooks(cells)) as judged:
         days, _ = run_together(
             spark,
             lambda: write_table(topmost_days(accepted(judged)), f"{out}/workbook_days"),
@@ -53,3 +63,19 @@ def merge_workbooks(
     panel = order_series(build_panel(days, read_table(spark, data_dir, "daily_weather")), "row_no")
     listed = with_listing(panel, cities, "ordinal").select(*DAY_KEY, *MEASURES, "ordinal", "row_no")
     return write_csv_table(listed, f"{out}/workbook_panel", order=["ordinal", "obs_date"]).read()
+
+
+def write_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Deliver each city's daily history as a spreadsheet file, newest day first, and give what the files then hold.
+
+    The files lie in the folder ``city_workbooks``. A restart skips the cities that have one. A city that fails stops
+    no other; the table ``workbook_outcomes`` says what became of each.
+    """
+    out = output_folder(spark, output_dir)
+    folder = f"{out}/city_workbooks"
+    outcomes = write_table(write_folder(air_days(spark, data_dir), folder), f"{out}/workbook_outcomes")
+    if failures := outcomes.read("outcome = 'failed'").count():
+        log.warning("%d cities got no workbook; %s has the reasons", failures, outcomes.path)
+    cells = read_folder(spark, folder).where("sheet_row IS NOT NULL")
+    typed = {"city": city_of("file_name"), "obs_date": F.expr("date(date_text)"), "aqi": F.expr("int(aqi)")}
+    return cells.withColumns(typed).select(*DAY_KEY, *AIR, "sheet_row")

@@ -72,15 +72,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialized(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` as a table to the shared folder and read them from there.
+def materialized(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Write ``rows`` as a table to the shared folder, partitioned by some columns or not, and read them from there.
 
-    Unlike a checkpoint, the table has its true size and no partitioning. So Spark broadcasts it only if it is small,
+    Unlike a checkpoint, the table has its true size and no clustering. So Spark broadcasts it only if it is small,
     can otherwise split the hot keys of a join with it, and does not compound its estimates in a loop of joins.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -3,20 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from plumecast.columns import AIR, DAY_KEY, POLLUTANTS
-from plumecast.errors import MissingInputError
 from plumecast.functions.parsing import normalize_date
-from plumecast.session import use_all_cores
 from plumecast.sources.exports import write_table
-from plumecast.sources.files import Folder
 from plumecast.sources.verdicts import first_failure, rejected
 from plumecast.sources.xlsx import DAMAGE, first_sheet
 
@@ -28,7 +23,7 @@ VALUE_HEADINGS = {"pm25": "PM2.5", "pm10": "PM10", "o3": "O3", "so2": "SO2", "no
 # Serial dates count days from this origin; the bounds are the first and last day of the years 1 to 9999.
 SERIAL_ORIGIN, FIRST_SERIAL, LAST_SERIAL = "1899-12-30", -693_593, 2_958_465
 
-_SHEET_ROW = pa.schema(
+SHEET_ROW = pa.schema(
     {
         "file_name": pa.string(),
         "readable": pa.bool_(),
@@ -46,36 +41,7 @@ def workbook_city(file_name: Column) -> Column:
     return F.nullif(F.regexp_extract(file_name, pattern, 1), F.lit(""))
 
 
-def _read_directly(path: str) -> bytes | None:
-    try:
-        file_system, place = FileSystem.from_uri(quote(path, safe=":/@"))
-        with file_system.open_input_stream(place, compression=None) as stream:
-            return stream.read()
-    except (OSError, pa.ArrowException):
-        return None
-
-
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as rows of ``file_name`` and ``file_bytes``, which is null if a file cannot be read.
-
-    A file that Hadoop refuses, as it does one with a colon in its name, is opened by the task itself.
-    """
-
-    @F.arrow_udf("binary")
-    def second_try(paths: pa.Array) -> pa.Array:
-        return pa.array([path and _read_directly(path) for path in paths.to_pylist()], pa.binary())
-
-    if not Folder(spark, folder).has():
-        raise MissingInputError(f"there is no folder {folder}")
-    files = spark.read.format("binaryFile").option("ignoreCorruptFiles", True).load(folder)
-    # A scan of the paths alone opens no file, and so also lists those that the scan of the contents skips.
-    listed = files.select("path").join(files.select("path", "content"), "path", "left")
-    content = F.coalesce("content", second_try(F.expr("if(content IS NULL, path, NULL)")))
-    return listed.select(F.substring_index("path", "/", -1).alias("file_name"), content.alias("file_bytes"))
-
-
-def _sheet_rows(content: bytes) -> list[dict]:
-    """The rows below the header. An unusable file gives one row without a ``sheet_row``."""
+def _cells(content: bytes) -> list[dict]:
     try:
         header, *rows = first_sheet(content) or [{}]
     except DAMAGE:
@@ -93,22 +59,29 @@ def _sheet_rows(content: bytes) -> list[dict]:
     ]
 
 
-def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"], strict=True):
-            rows = [row | {"file_name": name} for row in _sheet_rows(content.as_py() or b"")]
-            yield pa.RecordBatch.from_pylist(rows, _SHEET_ROW)
+def sheet_rows(file_name: str, content: bytes) -> pa.RecordBatch:
+    """The cells below the header of a file's first sheet. An unusable file gives one row without a ``sheet_row``."""
+    return pa.RecordBatch.from_pylist([row | {"file_name": file_name} for row in _cells(content)], SHEET_ROW)
+
+
+def unzip_files(files: DataFrame) -> DataFrame:
+    """The ``sheet_rows`` of a table of ``file_name`` and ``file_bytes``."""
+
+    def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"], strict=True):
+                yield sheet_rows(name, content.as_py() or b"")
+
+    content = F.when(workbook_city(F.col("file_name")).isNotNull(), F.col("file_bytes")).alias("file_bytes")
+    return files.select("file_name", content).mapInArrow(unzip, from_arrow_schema(SHEET_ROW))
 
 
-def judge_workbooks(files: DataFrame) -> DataFrame:
-    """One typed row per row of each file's first sheet, and one per unusable file, with a ``verdict``.
+def judge_workbooks(cells: DataFrame) -> DataFrame:
+    """Type the ``sheet_rows`` of some files, and give each a ``verdict``.
 
     A file fails by its ``name``, its ``format`` or its ``columns``. A row fails by its ``date``, which must be a
     serial number or ``yyyy-MM-dd``, or by its ``aqi``, which must be a whole number. Text for a pollutant is null.
     """
-    city = workbook_city(F.col("file_name"))
-    named = files.select("file_name", F.when(city.isNotNull(), F.col("file_bytes")).alias("file_bytes"))
-    cells = use_all_cores(named).mapInArrow(_unzip, from_arrow_schema(_SHEET_ROW))
     serial = f"if(date_serial >= {FIRST_SERIAL} AND date_serial < {LAST_SERIAL + 1}, date_serial, NULL)"
     serial_date = F.expr(f"date_add(DATE '{SERIAL_ORIGIN}', int(floor({serial})))")
     typed = cells.select(
@@ -116,7 +89,7 @@ def judge_workbooks(files: DataFrame) -> DataFrame:
         "readable",
         "sheet_row",
         F.expr("coalesce(date_text, string(date_serial)) AS date_cell"),
-        city.alias("city"),
+        workbook_city(F.col("file_name")).alias("city"),
         F.coalesce(serial_date, normalize_date(F.col("date_text"))).alias("obs_date"),
         *POLLUTANTS,
         F.expr("if(aqi = rint(aqi), try_cast(aqi AS int), NULL) AS aqi"),

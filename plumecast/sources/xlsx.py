@@ -1,18 +1,69 @@
-"""The cells of a workbook's first sheet. Spark has no reader for this format, which is zipped XML."""
+"""Reading and writing the cells of a workbook's first sheet. Spark does not know this format, which is zipped XML."""
 
 from __future__ import annotations
 
 import io
 import posixpath
 import zlib
+from collections.abc import Sequence
+from string import ascii_uppercase
 from xml.etree import ElementTree
-from zipfile import BadZipFile, ZipFile
+from xml.sax.saxutils import escape
+from zipfile import ZIP_DEFLATED, BadZipFile, ZipFile, ZipInfo
 
 Cell = str | float
 
 # What cut-off, encrypted and otherwise damaged files make the standard library raise.
 DAMAGE = (BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError)
 
+MAX_ROWS = 1 << 20
+
+# The names that Office Open XML (ECMA-376) gives its namespaces and content types.
+_SCHEMAS = "http://schemas.openxmlformats.org"
+_MAIN, _RELATIONS = f"{_SCHEMAS}/spreadsheetml/2006/main", f"{_SCHEMAS}/officeDocument/2006/relationships"
+_TYPES = "application/vnd.openxmlformats"
+
+
+def single_sheet(rows: Sequence[Sequence[Cell | None]]) -> bytes:
+    """A workbook with one sheet of up to 26 columns, where ``None`` is an empty cell. Equal rows give equal bytes."""
+    if len(rows) > MAX_ROWS:
+        raise ValueError(f"a sheet holds at most {MAX_ROWS} rows")
+
+    def link(kind: str, target: str) -> str:
+        entry = f'<Relationship Id="rId1" Type="{_RELATIONS}/{kind}" Target="{target}"/>'
+        return f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{entry}</Relationships>'
+
+    def typed(part: str, kind: str) -> str:
+        return f'<Override PartName="/xl/{part}" ContentType="{_TYPES}-officedocument.spreadsheetml.{kind}+xml"/>'
+
+    sheet = "".join(_row_markup(number, row) for number, row in enumerate(rows, start=1))
+    parts = {
+        "[Content_Types].xml": f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
+        f'<Default Extension="rels" ContentType="{_TYPES}-package.relationships+xml"/>'
+        '<Default Extension="xml" ContentType="application/xml"/>'
+        f"{typed('workbook.xml', 'sheet.main')}{typed('worksheets/sheet1.xml', 'worksheet')}</Types>",
+        "_rels/.rels": link("officeDocument", "xl/workbook.xml"),
+        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_RELATIONS}">'
+        '<sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": link("worksheet", "worksheets/sheet1.xml"),
+        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{_MAIN}"><sheetData>{sheet}</sheetData></worksheet>',
+    }
+    content = io.BytesIO()
+    with ZipFile(content, "w") as archive:
+        for name, markup in parts.items():
+            archive.writestr(ZipInfo(name), f'<?xml version="1.0" encoding="UTF-8"?>\n{markup}', ZIP_DEFLATED)
+    return content.getvalue()
+
+
+def _row_markup(number: int, values: Sequence[Cell | None]) -> str:
+    def cell(address: str, value: Cell) -> str:
+        if isinstance(value, str):
+            return f'<c r="{address}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
+        return f'<c r="{address}"><v>{value!r}</v></c>'
+
+    cells = (cell(f"{ascii_uppercase[at]}{number}", value) for at, value in enumerate(values) if value is not None)
+    return f'<row r="{number}">{"".join(cells)}</row>'
+
 
 def first_sheet(content: bytes) -> list[dict[int, Cell]]:
     """The rows from the top, each mapping column numbers to numbers or text. Empty cells are left out."""

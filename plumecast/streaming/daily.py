@@ -20,7 +20,7 @@ from plumecast.sources.layouts import by_key
 from plumecast.sources.store import Store
 from plumecast.sources.tables import read_table
 from plumecast.sources.verdicts import accepted
-from plumecast.streaming.runner import Pace, Sink, landing, run_streams
+from plumecast.streaming.runner import Pace, landing, run_stream
 
 
 def _pair_up(rows: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def stream_panel(spark: SparkSession, data_dir: str, output_dir: str | None = No
             result.rebuild(received.read().where("aqi IS NOT NULL"))
 
     air, weather = (landing(spark, data_dir, table, pace) for table in ("daily_air", "daily_weather"))
-    run_streams(pace, Sink(air.unionByName(weather, allowMissingColumns=True), apply, f"{out}/checkpoint"))
+    run_stream(air.unionByName(weather, allowMissingColumns=True), apply, f"{out}/checkpoint", pace)
     return result.read()
 
 
@@ -80,5 +80,5 @@ def stream_forecasts(
             with cached(earliest_changes(delivered)) as starts:
                 renew(starts)
 
-    run_streams(pace, Sink(landing(spark, data_dir, "daily_files", pace), apply, f"{out}/checkpoint"))
+    run_stream(landing(spark, data_dir, "daily_files", pace), apply, f"{out}/checkpoint", pace)
     return result.read()

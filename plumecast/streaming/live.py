@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from plumecast.operators import live
 from plumecast.plans.live import located_cities
-from plumecast.session import cached, checkpointed, output_folder, use_all_cores
+from plumecast.session import cached, checkpointed, output_folder, run_together, use_all_cores
 from plumecast.sources.layouts import by_day, by_key
 from plumecast.sources.responses import fetched_observations, judge_responses, poll_outcomes, quarantine_responses
 from plumecast.sources.store import Store
+from plumecast.sources.verdicts import accepted
 from plumecast.streaming.journal import Journal
-from plumecast.streaming.runner import Pace, Sink, landing, run_streams
+from plumecast.streaming.runner import Pace, landing, run_stream
+from plumecast.streaming.snapshots import snapshot_news
 
 
 def _judged(responses: DataFrame) -> DataFrame:
@@ -29,25 +31,23 @@ def stream_live_snapshot(
 ) -> DataFrame:
     """Keep every city's current observation up to date. An older publication or a failed poll never replaces it.
 
-    The state is one observation per location. A second query sets the rejected responses aside.
+    One query parses each body once, and gives both the changed observations and the responses to set aside.
     """
     out = f"{output_folder(spark, output_dir)}/stream_live_snapshot"
     located, result = located_cities(spark, data_dir, out), Store(spark, f"{out}/snapshot", by_key(spark))
+    polls = landing(spark, data_dir, "live_responses", pace)
 
-    def publish(changed: DataFrame, _: int) -> None:
-        with cached(changed):
+    def publish(news: DataFrame, _: int) -> None:
+        with cached(news):
             # State is committed only where the batch is computed, and a join may skip partitions that cannot match.
-            changed.count()
-            result.upsert(live.snapshot(located, changed), ["city"])
-
-    # A micro-batch is often a single file, and parsing a body costs far more than moving it to another core.
-    polls = landing(spark, data_dir, "live_responses", pace).repartition(spark.sparkContext.defaultParallelism)
-    judged = judge_responses(polls, "live")
-    run_streams(
-        pace,
-        Sink(live.current_observations(fetched_observations(judged)), publish, f"{out}/checkpoint"),
-        Sink(judged, lambda batch, _: quarantine_responses(batch, "live", out), f"{out}/quarantine_checkpoint"),
-    )
+            news.count()
+            run_together(
+                spark,
+                lambda: quarantine_responses(news.select(*polls.columns, "verdict"), "live", out),
+                lambda: result.upsert(live.snapshot(located, accepted(news)), ["city"]),
+            )
+
+    run_stream(snapshot_news(judge_responses(polls, "live")), publish, f"{out}/checkpoint", pace)
     return result.read()
 
 
@@ -64,7 +64,7 @@ def stream_live_envelope(
         days = hourly.add(_reported_indices(batch), number)
         result.replace_parts(live.hourly_envelope(hourly.current(days), located), days)
 
-    run_streams(pace, Sink(landing(spark, data_dir, "live_responses", pace), apply, f"{out}/checkpoint"))
+    run_stream(landing(spark, data_dir, "live_responses", pace), apply, f"{out}/checkpoint", pace)
     return result.read()
 
 
@@ -108,7 +108,7 @@ def stream_live_alerts(
             elif not news.isEmpty():
                 _renew_alerts(result, pieces, news)
 
-    run_streams(pace, Sink(landing(spark, data_dir, "live_responses", pace), apply, f"{out}/checkpoint"))
+    run_stream(landing(spark, data_dir, "live_responses", pace), apply, f"{out}/checkpoint", pace)
     return result.read()
 
 
@@ -124,5 +124,5 @@ def stream_feed_health(
         days = polls.add(poll_outcomes(_judged(batch)), number)
         result.replace_parts(live.feed_health(polls.current(days)), days)
 
-    run_streams(pace, Sink(landing(spark, data_dir, "live_responses", pace), apply, f"{out}/checkpoint"))
+    run_stream(landing(spark, data_dir, "live_responses", pace), apply, f"{out}/checkpoint", pace)
     return result.read()

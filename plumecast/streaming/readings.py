@@ -16,7 +16,7 @@ from plumecast.sources.layouts import by_day, by_month_and_key
 from plumecast.sources.responses import fetched_hours, judge_responses, quarantine_responses
 from plumecast.sources.store import Part, Store
 from plumecast.streaming.journal import Journal
-from plumecast.streaming.runner import Pace, Sink, affected, landing, run_streams
+from plumecast.streaming.runner import Pace, affected, landing, run_stream
 
 
 def _feed_journal(spark: SparkSession, output_dir: str) -> Journal:
@@ -34,7 +34,7 @@ def stream_daily_aqi(
         days = readings.add(batch, number)
         result.upsert(affected(daily_aqi(readings.current(days)), batch, result), DAY_KEY)
 
-    run_streams(pace, Sink(landing(spark, data_dir, "hourly_readings", pace), apply, f"{out}/checkpoint"))
+    run_stream(landing(spark, data_dir, "hourly_readings", pace), apply, f"{out}/checkpoint", pace)
     return result.read()
 
 
@@ -68,7 +68,7 @@ def stream_day_close(
         if until > before:
             progress.replace(small_frame(spark, [(until,)], "day date"))
 
-    run_streams(pace, Sink(landing(spark, data_dir, "hourly_readings", pace), apply, f"{out}/checkpoint"))
+    run_stream(landing(spark, data_dir, "hourly_readings", pace), apply, f"{out}/checkpoint", pace)
     return result.read()
 
 
@@ -90,7 +90,7 @@ def stream_rolling_aqi(
         whole = F.expr("string(date(window_end))").isin([day for (day,) in ending])
         result.upsert(windows.where(whole), ["city", "window_end"])
 
-    run_streams(pace, Sink(landing(spark, data_dir, "hourly_readings", pace), apply, f"{out}/checkpoint"))
+    run_stream(landing(spark, data_dir, "hourly_readings", pace), apply, f"{out}/checkpoint", pace)
     return result.read()
 
 
@@ -109,5 +109,5 @@ def stream_air_ingest(
             days = affected(daily_aqi(hours.current(months)), judged, result)
             result.upsert(days.withColumnRenamed("readings", "hours"), DAY_KEY)
 
-    run_streams(pace, Sink(landing(spark, data_dir, "air_responses", pace), apply, f"{out}/checkpoint"))
+    run_stream(landing(spark, data_dir, "air_responses", pace), apply, f"{out}/checkpoint", pace)
     return result.read()

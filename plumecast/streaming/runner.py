@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import ExitStack
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,14 +26,6 @@ class Pace:
     every: str | None = None
 
 
-class Sink(NamedTuple):
-    """A stream, what to do with each micro-batch and its number, and where to note the progress."""
-
-    stream: DataFrame
-    apply: Callable[[DataFrame, int], object]
-    checkpoint_dir: str
-
-
 def landing(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:
     """The files of an input table as a stream."""
     return stream_table(spark, data_dir, table, pace.files_per_batch)
@@ -46,21 +36,17 @@ def affected(rows: DataFrame, batch: DataFrame, result: Store) -> DataFrame:
     return select_cities(rows, batch.select("city").distinct()) if result.exists else rows
 
 
-def run_streams(pace: Pace, *sinks: Sink) -> None:
-    """Run a query for each sink until all have ended, or one fails and thereby stops the others.
+def run_stream(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_dir: str, pace: Pace) -> None:
+    """Hand each micro-batch and its number to ``apply``, until the stream ends or fails.
 
-    A batch of an aggregated stream holds the groups that changed. If nothing has ever landed, a sink gets one empty
-    batch, so that its tables exist.
+    If nothing has ever landed there is one empty batch, so that the job's tables exist.
     """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with ExitStack() as stack:
-        running = []
-        for stream, apply, checkpoint_dir in sinks:
-            writer = stream.writeStream.outputMode("update").foreachBatch(apply)
-            running.append(writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start())
-            stack.callback(running[-1].stop)
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
-    for stream, apply, checkpoint_dir in sinks:
-        if not Folder(stream.sparkSession, checkpoint_dir).names("commits"):
-            apply(empty_frame(stream.sparkSession, stream.schema), 0)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
+    query = writer.trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    if not Folder(stream.sparkSession, checkpoint_dir).names("commits"):
+        apply(empty_frame(stream.sparkSession, stream.schema), 0)

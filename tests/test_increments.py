@@ -99,7 +99,7 @@ def test_merged_days_and_refreshed_features(spark, years, tmp_path, touched):
 
     run()
     deliver(tmp_path, 1, NEW)
-    assert touched(run) == {"read": ["2024-06", "2025-11", "2025-12"], "written": ["2025-12"]}
+    assert touched(run) == {"read": ["2024-06", "2025-12"], "written": ["2025-12"]}
     deliver(tmp_path, 2, LATE)
     run()
     rebuilt = f"WITH given_air AS ({sql_definition('upsert_daily_files')}) FROM ({sql_definition('current_features')})"

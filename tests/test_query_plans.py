@@ -6,6 +6,7 @@ import re
 import pytest
 
 from plumecast.jobs import JOBS
+from plumecast.operators.panel import likely_tails
 from plumecast.plans import forecast
 from plumecast.sources.tables import SCHEMAS, read_table
 
@@ -55,8 +56,22 @@ def test_fill_lags_and_scoring_share_one_shuffle_and_one_sort(plan_of):
 
 @pytest.mark.parametrize("name", ["latest_window", "forecast_week_ahead"])
 def test_serving_builds_lags_for_the_last_rows_only(plan_of, name):
-    above, below = re.split(r"Generate inline\(slice\(.*, 21\)\)", plan_of(name))
-    assert "lag(" in above and "lag(" not in below and "Exchange" not in above
+    above, below = plan_of(name).split("WindowGroupLimit", 1)
+    assert "lag(" in above and "Exchange" not in above
+    assert "lag(" not in below and "collect_list" not in below
+
+
+def test_tails_are_cut_before_their_only_shuffle(spark, odd_dir, capsys):
+    likely_tails(read_table(spark, odd_dir, "daily_air"), read_table(spark, odd_dir, "daily_weather"), 21).explain()
+    _, before_the_shuffle = capsys.readouterr().out.split("Exchange")
+    assert re.search(r"WindowGroupLimit .* Partial", before_the_shuffle)
+
+
+@pytest.mark.parametrize("name", ["decode_hourly", "decode_weather"])
+def test_overlapping_fetches_are_settled_in_one_shuffle_without_sorting(plan_of, name):
+    plan = plan_of(name)
+    assert "Sort" not in plan and "ObjectHashAggregate" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("from_json(") == 2
 
 
 def test_the_forecast_bundle_takes_one_scan_of_the_days(plan_of, monkeypatch):

@@ -13,10 +13,11 @@ from plumecast.definitions import has_definition, sql_definition
 from plumecast.jobs import JOBS
 from plumecast.sources.store import Store
 from plumecast.sources.tables import SCHEMAS
+from plumecast.streaming import live
 from plumecast.streaming.live import stream_live_alerts, stream_live_snapshot
 from plumecast.streaming.readings import stream_day_close
 from plumecast.streaming.runner import Pace
-from tests.building import copy_tables, hour, land_rows, live_body, tuples, write_tables
+from tests.building import copy_tables, hour, land_rows, listing, live_body, location_body, tuples, write_tables
 from tests.comparing import assert_same_rows, defined, run_sql
 
 # Each job's result store, and the tables that it reads as streams.
@@ -86,6 +87,33 @@ def test_a_snapshot_stream_survives_an_empty_city_list(spark, odd_dir, tmp_path)
     assert stream_live_snapshot(spark, write_tables(tmp_path, cities=[])).isEmpty()
 
 
+def test_the_snapshots_one_query_parses_once_and_keeps_state_for_locations_only(spark, tmp_path, monkeypatch):
+    def after(*polls):
+        rows = [(number, location, hour(number), status, live_body(*now)) for number, location, status, *now in polls]
+        emitted.clear()
+        return tuples(stream_live_snapshot(spark, land_rows(tmp_path, live_responses=rows), f"{tmp_path}/out"), "aqi")
+
+    def noting_run(stream, apply, *rest):
+        def noting_apply(batch, number):
+            queries[:] = spark.streams.active
+            emitted.extend(tuples(batch.cache(), "response_id", "verdict"))
+            apply(batch, number)
+
+        assert stream._jdf.queryExecution().analyzed().toString().count("from_json(StructField(code") == 1
+        run(stream, noting_apply, *rest)
+
+    emitted, queries, run = [], [], live.run_stream
+    monkeypatch.setattr(live, "run_stream", noting_run)
+    write_tables(tmp_path, cities=listing("甲"), location_responses=[(1, "甲", hour(0), 200, location_body("A"))])
+    assert after(*[(at, "A", 200, hour(at % 7), at) for at in range(500)], (900, "B", 502, hour(9), 1)) == [(496,)]
+    assert emitted == [(496, "ok"), (900, "http")]
+    assert after((901, "A", 200, hour(5), 1), (902, "A", 200, "NA", 1), (903, "A", 429, hour(9), 1)) == [(496,)]
+    assert emitted == [(903, "http")]
+    assert after((904, "A", 200, "9000-01-01T00:00+08:00", 7)) == [(7,)]
+    (query,) = queries
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1]
+
+
 def test_late_and_revised_answers_join_split_and_withdraw_alerts(spark, tmp_path):
     def after(poll, *observations):
         rows = [(poll * 100 + at, "A", hour(99 + poll), 200, live_body(hour(at), aqi)) for at, aqi in observations]
@@ -114,7 +142,7 @@ def test_a_continuous_stream_picks_up_files_until_it_is_stopped(spark, odd_dir,
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(stream_live_snapshot, spark, data_dir, out, Pace(every="100 milliseconds"))
         try:
-            while len(spark.streams.active) < 2 and not job.done():
+            while not spark.streams.active and not job.done():
                 time.sleep(0.1)
             arriving = Path(copy_tables(odd_dir, tmp_path, "live_responses"), "live_responses.parquet")
             arriving.rename(f"{data_dir}/live_responses.parquet/0.parquet")

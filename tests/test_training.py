@@ -1,7 +1,8 @@
 """Training across shards: that it learns, is reproducible, survives stops and saves what it says."""
 
 import math
-from dataclasses import replace
+import re
+from dataclasses import asdict, replace
 from datetime import date
 from pathlib import Path
 
@@ -14,10 +15,13 @@ from plumecast.columns import FEATURES
 from plumecast.errors import MissingInputError, ModelError, NoSequencesError
 from plumecast.model.forecaster import ModelStore, load_model
 from plumecast.model.scoring import score_sequences
-from plumecast.model.settings import COMPACT, FULL, UNTIL_PLATEAU
+from plumecast.model.settings import COMPACT, DEFAULT_NETWORKS, FULL, UNTIL_PLATEAU
+from plumecast.model.shards import VALIDATION, Piece, Shards
 from plumecast.model.training import train_forecasters
+from plumecast.operators.features import unscaled_features
 from plumecast.operators.metrics import grouped_metrics
-from plumecast.operators.sequences import split_sequences
+from plumecast.operators.scaling import Scale
+from plumecast.operators.sequences import index_sequences, split_sequences
 from plumecast.periods import HISTORY, Period
 from plumecast.plans import selection, training
 from plumecast.plans.inputs import history_panel
@@ -144,6 +148,63 @@ def test_epochs_and_shards_do_not_depend_on_the_size_of_the_data(spark, tmp_path
     assert (len(fit.epochs), fit.model.settings["epochs_trained"], fit.model.settings["shard_count"]) == (3, 3, 8)
 
 
+@pytest.fixture
+def jobs_run(monkeypatch):
+    """The shards, the leg and the number of models of every training or validation job."""
+    noted, average = [], Shards.average
+
+    def noting_average(shards, leg, work, states):
+        noted.append((shards, leg, len(states)))
+        return average(shards, leg, work, states)
+
+    monkeypatch.setattr(Shards, "average", noting_average)
+    return noted
+
+
+def test_an_epoch_reads_every_sequence_once_and_a_leg_only_its_own(spark, sample_dir, tmp_path, jobs_run, capsys):
+    settings = replace(TINY, max_epochs=1, batches_per_average=30)
+    with training.training_data(history_panel(spark, sample_dir, HISTORY), 14) as (indexed, scaler):
+        (fit,) = train_forecasters(indexed, scaler, [training.split_candidate(14)], settings, str(tmp_path))
+    shards = jobs_run[0][0]
+    assert shards.legs == 5 and sorted(leg for _, leg, _ in jobs_run) == [VALIDATION, *range(5)]
+    pieces = [Piece.unpacked(row.content) for row in shards.pieces.where(f"leg != {VALIDATION}").collect()]
+    assert sum(piece.uses.sum() for piece in pieces) == fit.train_sequences
+    assert max(piece.uses.sum() for piece in pieces) < 1.1 * 30 * settings.batch_size
+    # Beyond its sequences, a piece has only the 13 rows that lead into each block of 128.
+    assert sum(len(piece.rows) for piece in pieces) < 1.15 * fit.train_sequences
+    shards.pieces.where("leg = 3").explain("formatted")
+    assert re.search(r"PartitionFilters: .*leg#\d+L = 3", capsys.readouterr().out)
+
+
+def test_both_default_networks_learn_at_full_size(spark, sample_dir, sample_sequences, tmp_path):
+    predictions = training.train_default_networks(spark, sample_dir, str(tmp_path)).toPandas()
+    validation, mean = sample_sequences.query("split == 'val'"), sample_sequences.query("split == 'train'").y.mean()
+    for name, parameters in (("main", 847_361), ("fold", 218_881)):
+        own = validation.merge(predictions[predictions.network == name], on=["city", "target_date"])
+        assert len(own) == len(validation) == len(predictions) / 2
+        assert set(zip(own.parameter_count, own.epochs, strict=True)) == {(parameters, 2)}
+
+        model = load_model(spark, str(tmp_path), name)
+        center, spread = model.aqi_scale
+        assert model.settings.items() >= asdict(replace(DEFAULT_NETWORKS[name], max_epochs=2)).items()
+        errors = (own.predicted - own.actual) / spread
+        assert (errors**2).mean() < ((own.y - mean) ** 2).mean()
+        output, _ = by_hand.network(model.tensors, np.stack(own.x[0]))
+        assert own.predicted[0] == pytest.approx(output * spread + center)
+        losses = tuples(stored(spark, tmp_path, "network_epochs").where(f"network = '{name}'"), "val_loss")
+        assert len(losses) == 2 and losses[0][0] == pytest.approx(by_hand.huber(errors), 1e-4)
+
+
+def test_without_sequences_no_default_network_is_trained(spark, tmp_path):
+    result = training.train_default_networks(spark, series_tables(tmp_path, [50] * 15), str(tmp_path))
+    assert result.isEmpty() and len(result.columns) == 7 and ModelStore(spark, str(tmp_path)).versions() == {}
+
+
+def test_training_to_a_plateau_departs_from_a_folds_settings_in_size_and_dropout_only():
+    changed = dict(asdict(UNTIL_PLATEAU).items() - asdict(DEFAULT_NETWORKS["fold"]).items())
+    assert all(name in ("hidden_size", "batch_size") or name.endswith("_dropout") for name in changed)
+
+
 def test_a_rising_validation_loss_halves_the_rate_stops_and_keeps_the_early_weights(spark, tmp_path):
     # All training targets are high and all validation targets low, so whatever is learned does harm.
     data_dir, out = series_tables(tmp_path, [20] * 14 + [120] * 16 + [20] * 4, cities=3), f"{tmp_path}/out"
@@ -199,7 +260,7 @@ def test_cross_validation_scores_each_folds_own_range(spark, sample_dir, sample_
     assert all(row.mse < row.naive_mse for row in pooled.collect())
 
 
-def test_folds_can_have_their_own_scalers(spark, odd_dir):
+def test_folds_can_have_their_own_scalers_and_still_share_their_jobs(spark, odd_dir, jobs_run):
     plan = selection.FoldPlan(0.5, 0.25, 0.25)
     period, settings = Period.parse("2025-08-01:2025-12-31"), replace(TINY, max_epochs=1)
     shared, own = (
@@ -210,6 +271,18 @@ def test_folds_can_have_their_own_scalers(spark, odd_dir):
     ratios = (both.naive_mse_x / both.naive_mse_y).round(9)
     assert len(shared) == len(own)
     assert ratios.groupby(both.fold).nunique().tolist() == [1, 1] and ratios.nunique() == 2
+    assert [job[1:] for job in jobs_run] == [(0, 2), (VALIDATION, 2)] * 2
+
+
+def test_a_candidate_with_its_own_scaler_learns_as_it_would_alone_on_scaled_rows(spark, odd_dir, odd_data, tmp_path):
+    (indexed, scaler), candidate = odd_data, training.split_candidate(14)
+    (alone,) = train_forecasters(indexed, scaler, [candidate], TINY, str(tmp_path))
+    unscaled = index_sequences(unscaled_features(history_panel(spark, odd_dir, HISTORY)))
+    candidates = [replace(candidate, scaler=own) for own in (scaler, scaler | {"aqi": Scale(0.0, 500.0)})]
+    same, other = train_forecasters(unscaled, None, candidates, TINY, str(tmp_path))
+    assert same.model.scaler == scaler != other.model.scaler
+    assert same.epochs[-1] == pytest.approx(alone.epochs[-1], rel=1e-4)
+    assert other.epochs[-1] != pytest.approx(alone.epochs[-1], rel=0.01)
 
 
 def test_tuning_saves_the_variant_that_validates_best(spark, sample_dir, tmp_path):
