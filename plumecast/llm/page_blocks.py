@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 
@@ -21,7 +23,7 @@ _BLOCKS = HEADINGS | frozenset(
 _LINE_BREAKS = frozenset(["br", "hr"])
 _NEVER_NESTING = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 _FURNITURE = frozenset(
-    "aside audio button canvas dialog footer menu nav object search select svg template video".split()
+    "aside audio button canvas dialog footer form menu nav object search select svg template video".split()
 )
 # The open elements, besides a paragraph, that a start tag ends.
 _ENDS = {
@@ -33,12 +35,21 @@ _ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
-# Words by which classes, ids and roles mark what surrounds an article.
+# Words by which classes, ids and roles name what is never part of an article.
 _FURNITURE_WORD = re.compile(
-    r"ads?|adsense|adsbygoogle|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu\w*|breadcrumbs?|"
-    r"pagination|masthead|footer|contentinfo|sidebar|aside|complementary|widgets?|related|share|sharing|social|"
-    r"comments?|commentlist|reply|replies|disqus|cookies?|consent|gdpr|notice|alert|newsletter|subscribe|signup|"
-    r"popup|modal|dialog|search"
+    r"ads?|adsense|adsbygoogle|advert\w*|sponsor\w*|promo\w*|breadcrumbs?|pagination|related|share|sharing|social|"
+    r"comments?|commentlist|reply|replies|disqus|cookies?|consent|gdpr|notice|alert|newsletter|subscribe|signup|popup"
+)
+# Words for the parts of a layout, which also describe the wrappers that have such a part.
+_LAYOUT_WORD = re.compile(
+    r"banner|nav|navbar|navigation|menu\w*|masthead|footer|contentinfo|sidebar|aside|complementary|widgets?|modal|"
+    r"dialog|search"
+)
+# Words that say only where or in what form something stands. So do all words of up to three letters.
+_FILLER_WORD = re.compile(
+    r"(area|article|block|body|bottom|button|container|content|entry|form|global|google|header|icon|inline|inner|item|"
+    r"left|link|list|main|media|middle|mobile|page|panel|post|primary|right|secondary|section|site|slot|sticky|stories|"
+    r"text|this|thread|tool|unit|user|wrap|wrapper)s?|.{1,3}"
 )
 # Tags, classes and roles that mark an article, whose own header holds its headline.
 _ARTICLE_WORDS = frozenset(["article", "content", "entry", "main", "post", "story"])
@@ -56,6 +67,19 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _DESCRIBING = ("has-", "no-", "with-", "tag-", "category-")
 
 
+class Cue(IntEnum):
+    """How strongly the markup itself suggests that an element is page furniture."""
+
+    NONE = 0
+    # A furniture word is part of a name that may mean something else, as in "related-work".
+    HINT = 1
+    HEADER = 2
+    # A whole name is that of a part of the layout, as in "sidebar-right".
+    LAYOUT = 3
+    # The tag or a whole name says so, as in "comment-list", or the element is hidden.
+    SURE = 4
+
+
 def _token(label: str, within: int) -> int:
     return xxh64_intdigest(label.encode(errors="replace"), within) >> 1
 
@@ -64,18 +88,18 @@ def _token(label: str, within: int) -> int:
 class Element:
     """All block elements of a page that have one path of names and classes. ``token`` is a hash of that path.
 
-    ``cue`` says why the markup itself suggests page furniture: by "tag", by "name", or as a "header".
-    ``is_article`` says that it suggests an article.
+    ``is_article`` says that its markup suggests an article, and ``in_article`` that it is or lies in such an element.
     """
 
     token: int
     tag: str
     parent: Element | None
-    cue: str | None = None
+    cue: int = Cue.NONE
     is_article: bool = False
     count: int = 0
-    in_article: bool = False
-    furniture: bool = False
+
+    def __post_init__(self) -> None:
+        self.in_article = self.is_article or self.parent is not None and self.parent.in_article
 
     def and_ancestors(self) -> Iterator[Element]:
         element = self
@@ -98,11 +122,31 @@ class Block(NamedTuple):
 
 
 class Page(NamedTuple):
-    """``elements`` lists parents before children. ``blocks`` are in page order and leave out marked furniture."""
+    """``elements`` lists parents before children. ``blocks`` are in page order."""
 
     elements: list[Element]
     blocks: list[Block]
 
+    def own_prose(self) -> Counter[Element]:
+        prose = Counter()
+        for block in self.blocks:
+            prose[block.element] += block.prose
+        return prose
+
+    def packed(self) -> str:
+        """The page as JSON, which is a fraction of its HTML and is read back without another parse."""
+        places = {element: place for place, element in enumerate(self.elements)}
+        elements = [(e.token, e.tag, places.get(e.parent), e.cue, int(e.is_article), e.count) for e in self.elements]
+        blocks = [(places[element], *rest) for element, *rest in self.blocks]
+        return json.dumps([elements, blocks], ensure_ascii=False, separators=(",", ":"))
+
+    @classmethod
+    def unpacked(cls, packed: str) -> Page:
+        (listed, blocks), elements = json.loads(packed), []
+        for token, tag, parent, *rest in listed:
+            elements.append(Element(token, tag, None if parent is None else elements[parent], *rest))
+        return cls(elements, [Block(elements[place], *rest) for place, *rest in blocks])
+
 
 class _Open(NamedTuple):
     tag: str
@@ -111,21 +155,28 @@ class _Open(NamedTuple):
     linked: bool
 
 
-def _read_attributes(tag: str, source: str) -> tuple[str, str | None]:
+def _read_attributes(tag: str, source: str) -> tuple[str, Cue]:
     """An element's label within its path, and its cue."""
-    cue = "tag" if tag in _FURNITURE else "name" if tag == "form" else "header" if tag == "header" else None
+    cue = Cue.SURE if tag in _FURNITURE else Cue.HEADER if tag == "header" else Cue.NONE
     if not source:
         return tag, cue
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
-        return f"{tag} hidden", "tag"
+        return f"{tag} hidden", Cue.SURE
     # The id of a heading is usually made from its own words.
     naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
     names = [name for key in naming for name in values.get(key, "").split() if not name.startswith(_DESCRIBING)]
-    words = [word.lower() for name in names for word in _NAME_WORD.findall(name)]
-    if cue != "tag" and any(map(_FURNITURE_WORD.fullmatch, words)):
-        cue = "name"
-    return " ".join([tag, *words]), cue or ("header" if "header" in words else None)
+    worded = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
+    return " ".join([tag, *(word for words in worded for word in words)]), max([cue, *map(_cue_of_name, worded)])
+
+
+def _cue_of_name(words: list[str]) -> Cue:
+    telling = [word for word in words if _FURNITURE_WORD.fullmatch(word) or _LAYOUT_WORD.fullmatch(word)]
+    if not telling:
+        return Cue.HEADER if "header" in words else Cue.NONE
+    if not all(word in telling or _FILLER_WORD.fullmatch(word) for word in words):
+        return Cue.HINT
+    return Cue.SURE if any(map(_FURNITURE_WORD.fullmatch, telling)) else Cue.LAYOUT
 
 
 class _Reader:
@@ -160,14 +211,16 @@ class _Reader:
                 self.end(inner)
             _, parent, muted, linked = self.stack[-1]
             if not (element := self.elements.get((parent, label))):
-                element = self.elements[parent, label] = Element(_token(label, parent.token), tag, parent, cue)
-                element.is_article = not _ARTICLE_WORDS.isdisjoint(label.split())
+                token, is_article = _token(label, parent.token), not _ARTICLE_WORDS.isdisjoint(label.split())
+                element = self.elements[parent, label] = Element(token, tag, parent, cue, is_article)
             element.count += 1
         elif attributes.endswith("/") and tag != "a":
             return
         else:
             _, element, muted, linked = self.stack[-1]
-            muted, linked = muted or cue is not None, linked or tag == "a"
+            # Within code, names such as "comment" are those of the highlighter.
+            is_code = tag == "span" and (self.depths["pre"] or self.depths["code"]) and not label.endswith(" hidden")
+            muted, linked = muted or cue >= Cue.LAYOUT and not is_code, linked or tag == "a"
         self.depths[tag].append(len(self.stack))
         self.stack.append(_Open(tag, element, muted, linked))
 
@@ -197,9 +250,7 @@ def read_page(html: str | None) -> Page:
         if text:
             reader.text(text)
     reader.end_block()
-    elements = list(reader.elements.values())
-    _mark_furniture(elements, reader.blocks)
-    return Page(elements, [block for block in reader.blocks if not block.element.furniture])
+    return Page(list(reader.elements.values()), reader.blocks)
 
 
 def subtree_sums(elements: list[Element], own: dict[Element, float]) -> dict[Element, float]:
@@ -208,19 +259,3 @@ def subtree_sums(elements: list[Element], own: dict[Element, float]) -> dict[Ele
     for element in reversed(elements[1:]):
         sums[element.parent] += sums[element]
     return sums
-
-
-def _mark_furniture(elements: list[Element], blocks: list[Block]) -> None:
-    """Follow the cues, except those of wrappers around the headline and most of the text. Articles keep headlines."""
-    lengths = defaultdict(int)
-    for block in blocks:
-        lengths[block.element] += len(block.text)
-    lengths = subtree_sums(elements, lengths)
-    landmarks = subtree_sums(elements, {element: 1 for element in elements if element.tag in ("h1", "main")})
-    for element in elements[1:]:
-        parent = element.parent
-        element.in_article = element.is_article or parent.in_article
-        if element.tag in HEADINGS and parent.cue == "header" and parent.in_article:
-            parent = parent.parent
-        wrapper = element.cue == "name" and landmarks[element] and 2 * lengths[element] > lengths[elements[0]]
-        element.furniture = parent.furniture or (element.cue is not None and not wrapper)

@@ -9,45 +9,36 @@ A class that repeats within a page with several slots is a list of *records*, su
 A page's *layout* is its outer element paths, and its *shape* is all of them. A page is given only the classes of its
 shape, so their size follows that of a page, however many layouts and classes the host has.
 
+A page is parsed once and its blocks are stored, so its HTML is never shuffled.
 Vectors are never built: a sum of hashes stands for each, so a host of any size is reduced before the shuffle.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import takewhile
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh64_intdigest
 
-from plumecast.llm.frames import broadcast_if_small, stored
-from plumecast.llm.page_blocks import HEADINGS, Block, Element, Page, read_page, subtree_sums
+from plumecast.llm.frames import LONG_ROWS, broadcast_if_small, stored
+from plumecast.llm.page_blocks import Cue, Element, Page, read_page
+from plumecast.llm.page_slots import CONTAINERS, Known, article_text
 from plumecast.llm.url_rules import url_host
 from plumecast.llm.words import map_slices, text_slices
 
 MIN_PAGES = 4
 
-_CONTAINERS = frozenset(["article", "body", "div", "form", "main", "section", "td"])
-_FRAMES = _CONTAINERS | {"table", "tbody", "tr"}
-_RECORDS = frozenset(["article", "div", "li"])
+_FRAMES = CONTAINERS | {"table", "tbody", "tr"}
 _TOKEN = pa.struct(
     {"token": pa.int64(), "n": pa.int64(), "is_element": pa.bool_(), "place": pa.int64(), "prose": pa.int64()}
 )
-_OUTLINE = pa.struct({"layout": pa.int64(), "shape": pa.int64(), "tokens": pa.list_(_TOKEN)})
+_OUTLINE = pa.struct({"layout": pa.int64(), "shape": pa.int64(), "tokens": pa.list_(_TOKEN), "blocks": pa.string()})
 # Stands for all pages of a host together. The hash of a real layout is never negative.
 _ANY_LAYOUT = -1
-
-
-class _Known(NamedTuple):
-    """What a layout's pages show about a token: its class, and its mean count, place among the texts and prose."""
-
-    class_id: int
-    repeats: float
-    place: float
-    prose: float
+_PACKED_TIGHTLY = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -63,64 +54,57 @@ def extract_articles(pages: DataFrame, templates: DataFrame | None = None) -> Da
     """For every row of ``pages`` (``page_id``, ``url``, ``html``): ``page_id``, ``url`` and the article's ``text``.
 
     The text is the article's blocks in page order, one to a line, without scripts, styles, template text, records
-    and what the markup calls a menu, header, footer, sidebar, notice, advert, form or comment. ``templated`` tells
-    whether any part of the page is in a template; if not, it is judged by its own slots. ``templates`` are by default
-    deduced from ``pages``.
+    that follow it, and what a tag or a whole name calls a menu, footer, sidebar, notice, advert, form or comment. Of
+    its header, the headings and the lead stay, and so do the subheadings and labels that all articles share. Lists of
+    links stay only within an ``<article>``. ``templated`` tells whether any part of the page is in a template; if not,
+    it is judged by its own slots. ``templates`` are by default deduced from ``pages``.
 
     Null and empty HTML gives an empty text, and broken or very long HTML is read to its end. URLs that are null or
     have no host count as one host. Repeated rows and null ids are kept; where all pages of a host are copies, nothing
-    counts as template. An empty table gives an empty result. Other columns are ignored.
+    counts as template. Of equally heavy ``<article>`` elements with different paths, the first is taken. An empty table
+    gives an empty result. Other columns are ignored.
     """
 
-    @F.arrow_udf("bigint")
-    def shape(htmls: pa.Array) -> pa.Array:
-        kind = pa.int64()
-        return map_slices(lambda some: pa.array([_shape(read_page(html)) for html in some.to_pylist()], kind), htmls)
-
     @F.arrow_udf("string")
-    def article(htmls: pa.Array, hosts: pa.Array, shapes: pa.Array, entries: pa.Array, proses: pa.Array) -> pa.Array:
+    def article(blocks: pa.Array, hosts: pa.Array, shapes: pa.Array, entries: pa.Array, proses: pa.Array) -> pa.Array:
         texts = []
-        for rows in text_slices(htmls):
-            known: dict[tuple[str, int], dict[int, _Known]] = {}
+        for rows in text_slices(blocks):
+            known: dict[tuple[str, int], dict[int, Known]] = {}
             for row, key in enumerate(zip(hosts[rows].to_pylist(), shapes[rows].to_pylist(), strict=True), rows.start):
                 if key not in known:
-                    known[key] = {entry.pop("token"): _Known(**entry) for entry in entries[row].as_py() or ()}
-                texts.append(_article(read_page(htmls[row].as_py()), known[key], proses[row].as_py() or 0))
+                    known[key] = {entry.pop("token"): Known(**entry) for entry in entries[row].as_py() or ()}
+                texts.append(article_text(Page.unpacked(blocks[row].as_py()), known[key], proses[row].as_py() or 0))
         return pa.array(texts, pa.string())
 
     outlines = _outlines(pages)
     templates = stored(_classes(outlines, MIN_PAGES)) if templates is None else templates
     by_shape = stored(_shape_templates(outlines, templates))
-    hosted = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"), shape("html").alias("shape"))
-    joined = hosted.join(broadcast_if_small(by_shape, F.size("template")), ["host", "shape"], "left")
-    return joined.select(
+    return outlines.join(broadcast_if_small(by_shape, F.size("template")), ["host", "shape"], "left").select(
         "page_id",
         "url",
-        article("html", "host", "shape", "template", "layout_prose").alias("text"),
+        article("blocks", "host", "shape", "template", "layout_prose").alias("text"),
         F.col("template").isNotNull().alias("templated"),
     )
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
-    """The ``host``, ``layout``, ``shape`` and ``tokens`` of every ``page`` that has any HTML."""
+    """Every row with its ``host``, ``layout``, ``shape``, ``tokens`` and ``blocks``. ``page`` hashes its HTML."""
 
-    @F.arrow_udf(
-        "layout bigint, shape bigint, "
-        "tokens array<struct<token bigint, n bigint, is_element boolean, place bigint, prose bigint>>"
-    )
+    @F.arrow_udf(from_arrow_type(_OUTLINE))
     def outline(htmls: pa.Array) -> pa.Array:
         def outline_slice(some: pa.Array) -> pa.Array:
             read = map(read_page, some.to_pylist())
-            return pa.array([(_layout(page), _shape(page), _tokens(page)) for page in read], _OUTLINE)
+            return pa.array([(_layout(p), _paths_hash(p.elements), _tokens(p), p.packed()) for p in read], _OUTLINE)
 
         return map_slices(outline_slice, htmls)
 
-    hosted = pages.select(url_host(F.col("url")).alias("host"), "html").where("html != ''")
-    outlined = hosted.select("host", F.xxhash64("html").alias("page"), outline("html").alias("outline"))
-    return stored(outlined.select("host", "page", "outline.*"))
+    page = F.when(F.col("html") != "", F.xxhash64("html")).alias("page")
+    outlined = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), page, outline("html").alias("own"))
+    return stored(outlined.select("page_id", "url", "host", "page", "own.*"), LONG_ROWS | _PACKED_TIGHTLY)
 
 
 def _classes(outlines: DataFrame, min_pages: int) -> DataFrame:
+    outlines = outlines.where("page IS NOT NULL")
     sizes = outlines.groupBy("host", "layout").agg(F.count_distinct(F.xxhash64("tokens.token")).alias("different"))
     layouts = stored(sizes.where(F.col("different") >= min_pages).drop("different"))
     vectors = (
@@ -166,15 +150,11 @@ def _paths_hash(elements: list[Element]) -> int:
     return xxh64_intdigest(str(sorted(each.token for each in elements)).encode()) >> 1
 
 
-def _shape(page: Page) -> int:
-    return _paths_hash([each for each in page.elements if not each.furniture])
-
-
 def _layout(page: Page) -> int:
     """A hash of the containers into which the page first divides, below any wrappers around all of it."""
     children = defaultdict(list)
     for element in page.elements:
-        if not element.furniture:
+        if element.cue not in (Cue.HEADER, Cue.SURE) or element.tag == "form":
             children[element.parent].append(element)
     outer = page.elements[0]
     while len(inner := children[outer]) == 1 and inner[0].tag in _FRAMES and inner[0].tag != "article":
@@ -182,109 +162,7 @@ def _layout(page: Page) -> int:
     return _paths_hash([outer, *(each for each in inner if each.tag in _FRAMES)])
 
 
-def _own_prose(page: Page) -> Counter[Element]:
-    prose = Counter()
-    for block in page.blocks:
-        prose[block.element] += block.prose
-    return prose
-
-
 def _tokens(page: Page) -> list[tuple[int, int, bool, int, int]]:
-    prose, texts = _own_prose(page), Counter(block.token for block in page.blocks)
-    elements = [(each.token, each.count, True, 0, prose[each]) for each in page.elements if not each.furniture]
+    prose, texts = page.own_prose(), Counter(block.token for block in page.blocks)
+    elements = [(each.token, each.count, True, 0, prose[each]) for each in page.elements]
     return elements + [(token, count, False, place, 0) for place, (token, count) in enumerate(texts.items())]
-
-
-def _template_texts(page: Page, known: dict[int, _Known]) -> set[int]:
-    """The positions of the blocks that belong to valid classes."""
-    classes = defaultdict(list)
-    for position, block in enumerate(page.blocks):
-        if entry := known.get(block.token):
-            classes[entry.class_id].append(position)
-    fixed = set()
-    for class_id, positions in classes.items():
-        blocks = [page.blocks[position] for position in positions]
-        own = {each for each in page.elements if each.token in known and known[each.token].class_id == class_id}
-        places = [known[token].place for token in dict.fromkeys(block.token for block in blocks)]
-        if places == sorted(places) and not any(own.isdisjoint(block.element.and_ancestors()) for block in blocks):
-            fixed.update(positions)
-    return fixed
-
-
-def _article(page: Page, known: dict[int, _Known], layout_prose: float) -> str:
-    fixed = _template_texts(page, known)
-    if layout_prose == sum(page.blocks[position].prose for position in fixed):
-        # Nothing varies between the host's pages, so they say nothing about what is template.
-        fixed, known = set(), {}
-    prose = _own_prose(page)
-    for element in page.elements:
-        if element.token in known:
-            prose[element] = known[element.token].prose
-    for position in fixed:
-        prose[page.blocks[position].element] -= page.blocks[position].prose
-
-    prose = {element: max(amount, 0) for element, amount in prose.items()}
-    records = _records(page.elements, known, prose)
-    prose = {element: amount for element, amount in prose.items() if element not in records}
-    main = _main_container(page.elements, known, prose)
-    # Elements with hardly anything but links are menus, unless they are headings or the article's own paragraphs.
-    own = {each for each in prose if prose[each] or each.tag in HEADINGS or (each.tag == "p" and each.parent is main)}
-    slots = [block for at, block in enumerate(page.blocks) if at not in fixed and block.element in own]
-    inside = _with_descendants({main}, page.elements)
-    body = [block for block in slots if block.element in inside]
-    if all(block.element.tag != "h1" for block in body):
-        body = _lead_in(list(takewhile(lambda block: block.element not in inside, slots)), main, known) + body
-    return "\n".join(block.text for block in body)
-
-
-def _with_descendants(tops: set[Element], elements: list[Element]) -> set[Element]:
-    for element in elements:
-        if element.parent in tops:
-            tops.add(element)
-    return tops
-
-
-def _records(elements: list[Element], known: dict[int, _Known], prose: dict[Element, float]) -> set[Element]:
-    """The elements within records, unless those are nearly all that the host's pages have to say.
-
-    Repeated parts that begin with a heading of their own are an article's sections, and so are no records.
-    """
-    fields = defaultdict(list)
-    for element in elements:
-        if (entry := known.get(element.token)) and entry.repeats > 1:
-            fields[entry.class_id].append(element)
-    tops = set()
-    for top, *inner in fields.values():
-        slots = [each for each in (top, *inner) if known[each.token].prose and top in each.and_ancestors()]
-        if top.tag in _RECORDS and len(slots) > 1 and not any(each.tag in HEADINGS and prose[each] for each in slots):
-            tops.add(top)
-    within = _with_descendants(tops, elements)
-    return within if 10 * sum(prose.get(element, 0) for element in within) < 9 * sum(prose.values()) else set()
-
-
-def _main_container(elements: list[Element], known: dict[int, _Known], prose: dict[Element, float]) -> Element:
-    """A sizeable ``<article>``, or else the innermost container of most of the prose that a page has only once.
-
-    Where that lies within an element whose name suggests an article, it is only a part, and the nearest such is taken.
-    """
-    weights = subtree_sums(elements, prose)
-    root, total = elements[0], weights[elements[0]]
-    if articles := [each for each in elements if each.tag == "article" and 5 * weights[each] >= total]:
-        return max(articles, key=weights.get)
-    heavy = (each for each in reversed(elements) if each.tag in _CONTAINERS and 2 * weights[each] > total)
-    single = (each for each in heavy if (known[each.token].repeats if each.token in known else each.count) == 1)
-    main = next(single, root)
-    return next((each for each in main.and_ancestors() if each.is_article), main)
-
-
-def _lead_in(earlier: list[Block], main: Element, known: dict[int, _Known]) -> list[Block]:
-    """The headline among the slots before the main container, and the paragraphs beside that container after it.
-
-    Without a template, a headline that shares nothing but the page with the container may be the site's name.
-    """
-    for at in reversed(range(len(earlier))):
-        title, around = earlier[at].element, main.parent
-        if title.tag == "h1" and (title.token in known or (around.parent and around in title.and_ancestors())):
-            beside = [each for each in earlier[at:] if each.element.tag == "p" and each.element.parent is around]
-            return [earlier[at], *beside]
-    return []

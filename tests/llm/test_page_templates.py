@@ -2,13 +2,15 @@
 
 import re
 import time
+from collections import Counter, defaultdict
 from html import unescape
 
 import pyarrow.parquet as pq
 import pytest
 
 from plumecast.llm import frames
-from plumecast.llm.page_blocks import read_page
+from plumecast.llm.page_blocks import Page, read_page
+from plumecast.llm.page_slots import article_text
 from plumecast.llm.page_templates import deduce_templates, extract_articles
 from plumecast.llm.queries import page_articles
 from plumecast.session import small_frame
@@ -46,17 +48,15 @@ def unmarked_page(number, body):
         ('<script>"</p><p>x"</SCRIPT ><style>p{}</style><!-- <p>x --><title>x</title>y', ["y"]),
         ('<p title="a>b" class=\'c>\'>1 < 2 <3</p></div></span>', ["1 < 2 <3"]),
         ('<p>a<span class="ad">x<span>x</span>x</span> b<button>x</button><svg/>c', ["a bc"]),
-        (
-            '<div hidden>x</div><div style="display: none">x</div><div id="cookieBar">x</div><div class="shadow">y',
-            ["y"],
-        ),
+        ('<div hidden>x</div><div style="display: none">x</div><div id="cookieBar">x</div><p class="shadow">y', ["y"]),
         ("<p>kept<script>never closed <p>x", ["kept"]),
         ('<p>kept<a href="cut', ["kept"]),
         ('<form><nav>x</nav><h1>Title</h1><p>all of the page', ["Title", "all of the page"]),
     ],
 )
 def test_blocks(html, blocks):
-    assert [block.text for block in read_page(html).blocks] == blocks
+    page = Page.unpacked(read_page(html).packed())
+    assert article_text(page, {}, 0).split("\n") == blocks
 
 
 @pytest.mark.parametrize("piece", ["<div>", "<b>", "</i>", "<a ", '<a b="', "<!--", "<", "&", "<script "])
@@ -138,6 +138,70 @@ def test_a_page_alone_in_its_layout_uses_what_it_shares_with_its_host(spark, ded
     assert found.orderBy("page_id")["text", "templated"].collect() == [(text, text != stories[9]) for text in stories]
 
 
+# Markup that may pass for furniture, and the article in it. Numbers stand for texts that differ from page to page.
+STORY = "<h1>{0}</h1><p>{1}</p>"
+LOOKALIKES = {
+    '<div class="layout sidebar-right"><article><h2>{0}</h2><p>{1}</p></article><aside>{2}</aside></div>': "{0}|{1}",
+    '<div class="sidebar-left"><div><h2>{0}</h2><p>{1}<p>{2}</div><p class="widget">{3}</div><p>Imprint': "{0}|{1}|{2}",
+    f'<div class="b">{STORY}</div><div class="c">{{comments}}</div>': "{0}|{1}",
+    f"<article>{STORY}<h2>Readers say</h2>{{comments}}</article>": "{0}|{1}",
+    f'<div>{STORY}</div><div class="c"><ol><li><h4>{{2}}</h4><p>{{3}} {{4}}<li><h4>{{5}}</h4><p>{{6}}</ol>': "{0}|{1}",
+    f'<div>{STORY}</div><div id="comments"><article><h2>{{2}}</h2><p>{{3}} {{4}} {{5}}</article></div>': "{0}|{1}",
+    f'<div>{STORY}</div><div class="sidebar"><h2>{{2}}</h2><p>{{3}} {{4}} {{5}}</div>': "{0}|{1}",
+    f"<article>{STORY}<ol><li><b>Step</b><p>{{2}}</p><li><b>Step</b><p>{{3}}</p></ol>": "{0}|{1}|Step|{2}|Step|{3}",
+    f"<div>{STORY}<div><b>{{2}}</b><p>{{3}}</div><div><b>{{4}}</b><p>{{5}}</div><p>{{6}}": (
+        "{0}|{1}|{2}|{3}|{4}|{5}|{6}"
+    ),
+    "<h1>{0}</h1><div><div><b>{1}</b><p>{2}</div><div><b>{3}</b><p>{4}</div></div>": "{0}|{1}|{2}|{3}|{4}",
+    f'<article>{STORY}<section id="related-work"><h2>Related work</h2><p>{{2}}</section>': "{0}|{1}|Related work|{2}",
+    f'<article>{STORY}<div class="related-posts">{{2}}</div><p class="ad-slot top">{{3}}<p>{{4}}': "{0}|{1}|{4}",
+    '<article><h1>{0}</h1><p>{1} <span class="share-price">{2}</span> {3}</article>': "{0}|{1} {2} {3}",
+    f'<main>{STORY}<pre><span class="hljs-comment">{{2}}</span> <span class="token comment">{{3}}': "{0}|{1}|{2} {3}",
+    "<article><header><h1>{0}</h1><p>By A. Writer {page}</p><p>{1}</p></header><p>{2}</article>": "{0}|{1}|{2}",
+    f"<article>{STORY}<h2>Ingredients</h2><p>{{2}}<div>Advertisement</div><p>{{3}}": "{0}|{1}|Ingredients|{2}|{3}",
+    f'<article>{STORY}<ul><li><a href="/a">{{2}}</a><li><a href="/b">{{3}}</a></ul></article>': "{0}|{1}|{2}|{3}",
+    '<article class="one"><p>{0}</article><article class="two"><p>{0}</article>': "{0}",
+}
+
+
+@pytest.fixture(scope="module")
+def lookalikes(spark):
+    """What is extracted from twelve pages of each markup, and what should be."""
+    rows, expected = [], defaultdict(list)
+    for host, (markup, article) in enumerate(LOOKALIKES.items()):
+        for page in range(12):
+            texts, comments = [prose(15, 10 * page + at) for at in range(7)], unmarked_records(15 + page, 100 * page)
+            html = f"<nav>Home</nav>{markup.format(*texts, comments=comments, page=page)}<footer>Contact</footer>"
+            rows.append((page, f"https://{host}/", html))
+            expected[markup].append(article.format(*texts).replace("|", "\n"))
+    found = extract_articles(small_frame(spark, rows, PAGES)).orderBy("page_id").collect()
+    texts = [[row.text for row in found if row.url == f"https://{host}/"] for host in range(len(LOOKALIKES))]
+    return dict(zip(LOOKALIKES, texts, strict=True)), expected
+
+
+@pytest.mark.parametrize("markup", LOOKALIKES)
+def test_what_only_looks_like_furniture_stays_and_furniture_goes(lookalikes, markup):
+    found, expected = lookalikes
+    assert found[markup] == expected[markup]
+
+
+def test_classes_are_those_of_explicit_occurrence_vectors(spark):
+    bodies = [paragraphs(["Shared.", prose(9, at)][at % 2 :]) + unmarked_records(at % 4, at) for at in range(20)]
+    htmls = [unmarked_page(page, body + "<h3>Note</h3>" * (page % 3 == 0)) for page, body in enumerate(bodies)]
+    vectors, elements, classes = defaultdict(Counter), set(), defaultdict(set)
+    for number, page in enumerate(map(read_page, htmls)):
+        elements.update(element.token for element in page.elements)
+        for token, count in [*((e.token, e.count) for e in page.elements), *((b.token, 1) for b in page.blocks)]:
+            vectors[token][number] += count
+    for token, vector in vectors.items():
+        classes[frozenset(vector.items())].add(token)
+    expected = [sorted(tokens) for vector, tokens in classes.items() if len(vector) >= 4 and tokens & elements]
+    pages = small_frame(spark, [(0, "https://a/", html) for html in htmls], PAGES)
+    found = deduce_templates(pages).where("layout = -1")
+    assert sorted(sorted(tokens) for (tokens,) in found.select("tokens.token").collect()) == sorted(expected)
+    assert len(expected) >= 4
+
+
 def test_repeated_sections_with_headings_are_the_article(spark):
     stories = [[prose(20, 10 * page + line) for line in range(3 + 2 * (page % 3))] for page in range(9)]
     sections = "<div><h2>{}</h2><p>{}</p></div>".format
