@@ -1,4 +1,4 @@
-"""Sample a corpus to target shares of several margins at once, with built-in functions only.
+"""Sample a corpus to target shares of several margins at once, without Python on the executors.
 
 Documents are summed into *cells*, one for each combination of margin values. Iterative proportional fitting (Deming
 and Stephan, 1940) rescales the cells' token weights margin by margin until all margins meet their targets. A
@@ -7,6 +7,7 @@ document is then kept with the probability of its cell. Only cells are shuffled,
 
 from __future__ import annotations
 
+import math
 import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -15,10 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.llm.frames import MAX_BROADCAST_ROWS, broadcast_if_small, stored, uniform, unused_name
+from plumecast.llm.topics import Topics
 
 # The weight of a cell that is taken whole goes on rising while its margin asks for more; this keeps it finite.
 _MAX_WEIGHT = 1e9
 _CELLS_PER_TASK = 100_000
+# A sweep that leaves more than the first share of the miss is held back by something; beyond the second, it is stuck.
+_SLOW, _STUCK = 0.75, 0.995
 
 
 def word_count(text: Column) -> Column:
@@ -26,43 +30,26 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(F.nvl(text, F.lit("")), F.lit(r"\S+")).cast("bigint")
 
 
-def vocabulary_topic(text: Column, bits: int = 3) -> Column:
-    """One of ``2 ** bits`` topics for texts that have no topic label.
-
-    The topic is the side of each of ``bits`` random planes on which the counts of the text's longer words lie
-    (Charikar, 2002), so texts that use like words tend to share it. A text without such words has topic 0.
-    """
-    words = F.regexp_extract_all(F.lower(F.nvl(text, F.lit(""))), F.lit(r"\p{L}{5,}"), 0)
-
-    def sides(hashes: Column) -> Column:
-        def side(plane: int) -> Column:
-            above = F.size(F.filter(hashes, lambda word: F.bit_get(word, F.lit(plane)) == 1))
-            return (2 * above > F.size(hashes)).cast("int") * (1 << plane)
-
-        return sum(map(side, range(bits)), F.lit(0))
-
-    # As the only element of an array, the hashes are computed once for all planes.
-    return F.transform(F.array(F.transform(words, lambda word: F.xxhash64(word))), sides)[0]
-
-
 @dataclass(frozen=True)
 class Margin:
     """A property of documents, and the shares of the tokens that its values should have.
 
     ``shares`` gives them by value, as text or ``None``, in any unit; values that it leaves out are not sampled.
-    Without it, a value's share follows its tokens raised to ``exponent``: 1 keeps the corpus as it is, 0 makes all
-    values equal.
+    Without it, values up to the typical size keep their proportions, and larger ones grow only with their tokens
+    raised to ``exponent``. The typical size is the geometric mean over all tokens, which stray values do not move.
+    Shares are of the whole mix, or of each value of the earlier margin that ``within`` names.
     """
 
     value: Column
     shares: Mapping[str | None, float] | None = None
     exponent: float = 0.7
+    within: str | None = None
 
-    def claim(self, value: Column, tokens: Column) -> Column:
+    def claim(self, value: Column, tokens: Column, typical: Column) -> Column:
         """A value's share before the shares are scaled to add up to 1."""
-        if self.shares is None:
-            return F.when(tokens > 0, F.pow(tokens, self.exponent)).otherwise(0.0)
         claim = F.when(tokens == 0, 0.0)
+        if self.shares is None:
+            return claim.otherwise(F.least(tokens, typical * F.pow(tokens / typical, self.exponent)))
         for listed, share in self.shares.items():
             if share < 0:
                 raise ValueError(f"the share of {listed} is negative")
@@ -71,88 +58,95 @@ class Margin:
 
 
 def corpus_margins() -> dict[str, Margin]:
-    """Flatten sources, languages and topics alike, so that large ones dominate less."""
+    """Let large sources and languages dominate less, and likewise the large topics of each language."""
     return {
         "source": Margin(F.col("source")),
         "lang": Margin(F.col("lang")),
-        "topic": Margin(vocabulary_topic(F.col("text"))),
+        "topic": Margin(F.col("topic"), within="lang"),
     }
 
 
 @dataclass(frozen=True)
 class Mix:
-    """Calibrated sampling probabilities. ``cells`` has ``cell``, its ``tokens`` and its ``probability``.
+    """Calibrated sampling probabilities for some documents.
 
-    The draw follows from the seed, ``doc_id`` and ``text``, so repeated rows stay or go together and reruns agree.
+    ``cells`` has each ``cell`` with its ``tokens`` and its ``probability``. ``shares`` has each ``margin`` and
+    ``value`` with the share of the tokens that was its ``target``, and the one that the probabilities have
+    ``achieved``. The draw follows from the seed, ``doc_id`` and ``text``, so repeated rows stay or go together.
     """
 
-    cell: Column
-    tokens: Column
     cells: DataFrame
+    shares: DataFrame
+    _documents: DataFrame
+    _cell: Column
+    _topics: Topics | None
 
-    def decisions(self, docs: DataFrame, seed: int = 0) -> DataFrame:
+    def decisions(self, seed: int = 0) -> DataFrame:
         """For every row: ``doc_id``, its margin values, ``n_tokens``, ``probability`` and whether it is ``kept``."""
-        drawn = docs.select("doc_id", self.cell.alias("cell"), self.tokens.alias("n_tokens"), _draw(seed).alias("draw"))
-        probability = F.nvl("probability", F.lit(0.0))
-        return drawn.join(broadcast_if_small(self.cells), "cell", "left").select(
-            "doc_id",
-            "cell.*",
-            "n_tokens",
-            probability.alias("probability"),
-            (F.col("draw") < probability).alias("kept"),
-        )
+        kept = (uniform(F.lit(seed), "identity") < F.col("probability")).alias("kept")
+        placed = self._documents.join(broadcast_if_small(self.cells), "cell")
+        return placed.select("doc_id", "cell.*", "n_tokens", "probability", kept)
 
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """The kept rows of ``docs``, with all their columns."""
         cell, probability = unused_name(docs, "cell"), unused_name(docs, "probability")
         cells = broadcast_if_small(self.cells.select("cell", "probability").toDF(cell, probability))
-        joined = docs.withColumn(cell, self.cell).join(cells, cell)
-        return joined.where(_draw(seed) < F.col(probability)).drop(cell, probability)
+        labelled, added = (self._topics.label(docs), ["topic"]) if self._topics else (docs, [])
+        joined = labelled.withColumn(cell, self._cell).join(cells, cell)
+        return joined.where(uniform(F.lit(seed), _identity()) < F.col(probability)).drop(cell, probability, *added)
 
 
-def _draw(seed: int) -> Column:
-    return uniform(F.lit(seed), "doc_id", "text")
+def _identity() -> Column:
+    return F.xxhash64("doc_id", "text")
 
 
 def rake(
     docs: DataFrame,
     margins: Mapping[str, Margin] | None = None,
-    budget: float = 0.6,
+    budget: float | None = None,
     tokens: Column | None = None,
     tolerance: float = 1e-3,
     max_sweeps: int = 50,
+    max_cut: float = 0.5,
 ) -> Mix:
-    """Fit probabilities that keep the share ``budget`` of all ``tokens`` (by default words) and meet the ``margins``.
+    """Fit probabilities that meet the ``margins`` with as many ``tokens`` (by default words) as they allow.
 
-    No document is repeated: a cell that cannot supply its part is taken whole, and the other cells make up for it as
-    far as they can. Where targets contradict each other, the last margin is met. Fitting ends when a sweep moves no
-    probability by more than the fraction ``tolerance``, or with a warning after ``max_sweeps``.
+    No document is repeated, so the scarcest value bounds the total. If the margins cannot be met together at that
+    total, it is lowered until they can, by the share ``max_cut`` at most; if that does not suffice, it is not lowered.
+    A ``budget`` fixes it instead, as a share of all tokens. A cell that cannot supply its part is taken whole, and the
+    others make up for it. A target that is still missed by more than the fraction ``tolerance`` gives a warning. The
+    default margins use the column ``topic``; if there is none, topics are found by clustering the texts.
 
     Null is a margin value like any other. Null and empty texts weigh nothing and are drawn like the rest of their
-    cell; a value without any tokens is kept whole. Repeated rows each add their tokens. An empty table gives no
-    cells. Other columns are ignored.
+    cell; a value without any tokens is kept whole. A text of any length weighs all its words, and stays or goes whole.
+    Repeated rows each add their tokens. An empty table gives no cells. Other columns are ignored.
     """
-    if not 0 < budget <= 1:
+    if budget is not None and not 0 < budget <= 1:
         raise ValueError("expected 0 < budget <= 1")
-    margins = margins or corpus_margins()
     tokens = word_count(F.col("text")) if tokens is None else F.nvl(tokens, F.lit(0))
+    described, topics = ["doc_id", _identity().alias("identity"), tokens.alias("n_tokens")], None
+    if not margins and unused_name(docs, "topic") == "topic":
+        topics, docs = Topics.fit(docs.select(*described, "source", "lang", "text"))
+        described = ["doc_id", "identity", "n_tokens"]
+    margins = margins or corpus_margins()
     cell = F.struct(*[margin.value.cast("string").alias(name) for name, margin in margins.items()])
-    weighed = docs.select(cell.alias("cell"), tokens.alias("tokens"))
-    cells = stored(weighed.groupBy("cell").agg(F.sum("tokens").alias("tokens")))
-    n_cells, total = cells.agg(F.count("*"), F.nvl(F.sum("tokens"), F.lit(0))).first()
-    fitting = _Fitting(n_cells)
-    targeted = fitting.with_targets(fitting.gathered(cells), margins, budget * total)
-    cells = fitting.cut(targeted.withColumn("weight", F.lit(1.0)))
-    for _ in range(max_sweeps):
-        cells = cells.withColumn("before", _probability())
-        for name in margins:
-            cells = fitting.rescale(cells, name)
-        cells = fitting.cut(cells)
-        if cells.where(F.abs(_probability() - F.col("before")) > tolerance * F.col("before")).isEmpty():
-            break
-    else:
-        warnings.warn(f"the mix was still moving after {max_sweeps} sweeps", stacklevel=2)
-    return Mix(cell, tokens, cells.select("cell", "tokens", _probability().alias("probability")))
+    documents = stored(docs.select(*described, cell.alias("cell")))
+    supply = stored(documents.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")))
+    n_cells, all_tokens = supply.agg(F.count("*"), F.nvl(F.sum("tokens"), F.lit(0))).first()
+
+    fitting = _Fitting(margins, n_cells)
+    cells = fitting.with_targets(supply)
+    (allowed,) = fitting.totals(cells).agg(F.nvl(F.min(F.try_divide("expected", "target")), F.lit(0))).first()
+    total = allowed if budget is None else budget * all_tokens
+    cells = fitting.fit(cells, total, total * (1 - max_cut) if budget is None else total, tolerance, max_sweeps)
+
+    (kept,) = cells.agg(F.sum(F.col("tokens") * _probability())).first()
+    shares = fitting.totals(cells).withColumn("achieved", F.col("expected") / (kept or 1)).drop("expected", "is_short")
+    miss = F.abs(F.try_divide("achieved", "target") - 1)
+    if worst := shares.where(miss > 2 * tolerance).orderBy(miss.desc()).first():
+        problem = f"{worst.margin} {worst.value} gets {worst.achieved:.2%} of the mix instead of {worst.target:.2%}"
+        warnings.warn(f"the targets cannot all be met: {problem}", stacklevel=2)
+    return Mix(cells.select("cell", "tokens", _probability().alias("probability")), shares, documents, cell, topics)
 
 
 def _probability() -> Column:
@@ -161,37 +155,81 @@ def _probability() -> Column:
 
 @dataclass(frozen=True)
 class _Fitting:
-    """The steps of the fit, laid out for a table of ``n_cells`` rows."""
+    """The steps of the fit to some ``margins``, laid out for a table of ``n_cells`` rows."""
 
+    margins: Mapping[str, Margin]
     n_cells: int
 
-    def gathered(self, cells: DataFrame) -> DataFrame:
+    def with_targets(self, supply: DataFrame) -> DataFrame:
+        """Give each cell the ``weight`` 1, and for each margin the share of the mix that its value should have."""
+        cells, tokens = self._gathered(supply).withColumn("weight", F.lit(1.0)), F.col("tokens")
+        for name, margin in self.margins.items():
+            whole = F.max(f"target_{margin.within}" if margin.within else F.lit(1.0)).alias("whole")
+            values = cells.groupBy(self._value(name).alias("value")).agg(F.sum(tokens).alias("tokens"), whole)
+            group = F.slice("value", 1, F.size("value") - 1)
+            typical = F.exp(F.try_divide(F.sum(tokens * F.ln(tokens)), F.sum(tokens))).alias("typical")
+            claim = margin.claim(F.element_at("value", -1), tokens, F.col("typical"))
+            claims = self._with_sum(values, group, typical).withColumn("claim", claim)
+            target = F.nvl(F.try_divide(F.col("whole") * F.col("claim"), "claims"), F.lit(0.0)).alias(f"target_{name}")
+            targets = self._with_sum(claims, group, F.sum("claim").alias("claims")).select("value", target)
+            cells = self._cut(self._attach(cells, self._value(name), targets.withColumnRenamed("value", "key")))
+        return cells
+
+    def totals(self, cells: DataFrame) -> DataFrame:
+        """Each ``margin`` and ``value`` with its ``target``, its ``expected`` tokens, and if a cell ``is_short``."""
+
+        def place(name: str) -> Column:
+            target = F.col(f"target_{name}").alias("target")
+            return F.struct(F.lit(name).alias("margin"), self._value(name).alias("value"), target)
+
+        placed = cells.select("tokens", "weight", F.inline(F.array(*map(place, self.margins))))
+        by_value = placed.groupBy("margin", "value", "target")
+        return by_value.agg(self._expected(), (F.max("weight") > 1).alias("is_short"))
+
+    def fit(self, cells: DataFrame, total: float, least: float, tolerance: float, max_sweeps: int) -> DataFrame:
+        """Sweep until all margins are met at ``total`` tokens or, where cells run short, at fewer down to ``least``."""
+        miss, at_full_total = math.inf, None
+        for _ in range(max_sweeps):
+            for name in self.margins:
+                cells = self._rescale(cells, name, total)
+            cells, before = self._cut(cells), miss
+            error = F.abs(F.try_divide("expected", F.col("target") * total) - 1)
+            miss, is_short = self.totals(cells).agg(F.nvl(F.max(error), F.lit(0)), F.max("is_short")).first()
+            if miss <= tolerance:
+                return cells
+            if is_short and miss > _SLOW * before and total > least:
+                at_full_total = cells if at_full_total is None else at_full_total
+                total, miss = max(least, total * (1 - max(miss, 5 * tolerance))), math.inf
+                cells = cells.withColumn("weight", _probability())
+            elif miss > _STUCK * before:
+                break
+        return cells if at_full_total is None else at_full_total
+
+    def _value(self, name: str) -> Column:
+        """A cell's value of a margin, as a list that begins with its values of the margins that this one is within."""
+        own, within = F.array(F.col("cell")[name]), self.margins[name].within
+        return F.concat(self._value(within), own) if within else own
+
+    def _expected(self) -> Column:
+        return F.sum(F.col("tokens") * _probability()).alias("expected")
+
+    def _rescale(self, cells: DataFrame, name: str, total: float) -> DataFrame:
+        """Scale the weights so that one margin meets its targets."""
+        factor = F.nvl(F.try_divide(F.col(f"target_{name}") * total, "expected"), F.lit(1.0))
+        weight = F.least(F.col("weight") * factor, F.lit(_MAX_WEIGHT))
+        return self._with_sum(cells, self._value(name), self._expected()).withColumn("weight", weight).drop("expected")
+
+    def _with_sum(self, rows: DataFrame, key: Column, total: Column) -> DataFrame:
+        return self._attach(rows, key, rows.groupBy(key.alias("key")).agg(total))
+
+    def _attach(self, rows: DataFrame, key: Column, by_key: DataFrame) -> DataFrame:
+        side = F.broadcast(by_key) if self.n_cells <= MAX_BROADCAST_ROWS else by_key
+        return rows.withColumn("key", key).join(side, "key").drop("key")
+
+    def _gathered(self, cells: DataFrame) -> DataFrame:
         """As few tasks as the cells need. Where that is one, a sweep has no shuffle."""
         return cells.coalesce(1 + self.n_cells // _CELLS_PER_TASK)
 
-    def cut(self, cells: DataFrame) -> DataFrame:
+    def _cut(self, cells: DataFrame) -> DataFrame:
         """A written table, because a checkpoint keeps the planner's size estimate, which every self-join squares."""
-        return self.gathered(stored(self.gathered(cells)))
-
-    def with_targets(self, cells: DataFrame, margins: Mapping[str, Margin], wanted: float) -> DataFrame:
-        """Give each cell the tokens wanted for its value of each margin."""
-        targeted = cells
-        for name, margin in margins.items():
-            supply = cells.groupBy(F.col("cell")[name].alias("value")).agg(F.sum("tokens").alias("supply"))
-            claims = supply.select("value", margin.claim(F.col("value"), F.col("supply")).alias("claim"))
-            scale = wanted / (claims.agg(F.sum("claim")).first()[0] or 1.0)
-            targets = claims.select("value", (F.col("claim") * scale).alias(f"target_{name}"))
-            targeted = self._attach(targeted, name, targets)
-        return targeted
-
-    def rescale(self, cells: DataFrame, name: str) -> DataFrame:
-        """Scale the weights so that one margin meets its targets."""
-        expected = F.sum(F.col("tokens") * _probability()).alias("expected")
-        sums = cells.groupBy(F.col("cell")[name].alias("value")).agg(expected)
-        factor = F.nvl(F.try_divide(f"target_{name}", "expected"), F.lit(1.0))
-        weight = F.least(F.col("weight") * factor, F.lit(_MAX_WEIGHT))
-        return self._attach(cells, name, sums).withColumn("weight", weight).drop("expected")
-
-    def _attach(self, cells: DataFrame, name: str, by_value: DataFrame) -> DataFrame:
-        side = F.broadcast(by_value) if self.n_cells <= MAX_BROADCAST_ROWS else by_value
-        return cells.join(side, F.col("cell")[name].eqNullSafe(F.col("value"))).drop("value")
+        return self._gathered(stored(self._gathered(cells)))

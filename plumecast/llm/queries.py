@@ -80,8 +80,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability in a flatter mix of sources, languages and topics, and whether it is drawn."""
-    docs = corpus_table(spark, data_dir, "documents")
-    return rake(docs).decisions(docs)
+    return rake(corpus_table(spark, data_dir, "documents")).decisions()
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from plumecast.session import small_frame
 from tests.llm.corpus import DOCUMENTS, prose, with_clashing_columns, words
 
 CLEAN, JUNK, TOXIC = range(200), range(200, 240), range(240, 280)
-COPY, NEAR_COPY, LEAK, BLANK = 300, 301, 302, 303
+COPY, NEAR_COPY, LEAK, BLANK, LONG = 300, 301, 302, 303, 304
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +18,7 @@ def planted_dir(spark, tmp_path_factory):
     texts = [(seed, prose(120, seed)) for seed in CLEAN] + [(seed, "$$$ ".join(words(120, seed))) for seed in JUNK]
     texts += [(seed, f"{prose(120, seed)} blockhead") for seed in TOXIC]
     texts += [(COPY, prose(120, 1)), (NEAR_COPY, f"{prose(120, 2)} more"), (LEAK, f"{prose(99, 900)} {prose(15, 901)}")]
-    texts += [(BLANK, None), (BLANK, ""), (None, prose(120, 902)), texts[3]]
+    texts += [(BLANK, None), (BLANK, ""), (None, prose(120, 902)), texts[3], (LONG, prose(60_000, 903))]
     rows = [(*row, ["en", "de", None][at % 3], ["a", "a", "b", None][at % 4], None) for at, row in enumerate(texts)]
     labels = [(doc_id, int(doc_id not in JUNK), int(doc_id in TOXIC)) for doc_id in range(0, 280, 2)]
     tables = {
@@ -45,10 +45,10 @@ def stage_results(spark, planted_dir):
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(stage_results):
     kept = {name: [row.doc_id for row in rows] for name, rows in stage_results.items()}
-    assert kept["quality"] == [None, *sorted([*CLEAN, 3]), COPY, NEAR_COPY, LEAK]
-    assert kept["near_duplicates"] == [None, *CLEAN, LEAK]
-    assert kept["decontamination"] == [None, *CLEAN]
-    assert set(kept["mixing"]) < set(kept["decontamination"]) and 95 < len(kept["mixing"]) < 145
+    assert kept["quality"] == [None, *sorted([*CLEAN, 3]), COPY, NEAR_COPY, LEAK, LONG]
+    assert kept["near_duplicates"] == [None, *CLEAN, LEAK, LONG]
+    assert kept["decontamination"] == [None, *CLEAN, LONG]
+    assert set(kept["mixing"]) < set(kept["decontamination"]) and len(kept["mixing"]) > 160
     assert kept["token_files"] == kept["mixing"]
 
 
