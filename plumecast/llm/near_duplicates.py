@@ -2,13 +2,13 @@
 
 Texts that agree on a block of their parity sketches share a *bucket*. Pairs within a bucket are screened by size and
 Hamming distance, and the rest are verified on their shingle sets. No step can lose a link; shingles are compared as
-64-bit hashes.
+64-bit hashes. Texts that are much alike, such as form letters, share many buckets, which make a *family*. Where a
+family's buckets hold more pairs between them than its members have, they are joined as one, so no pair meets twice.
 
 Words are what stands between ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle is one
-shingle. Null and wordless texts have an empty set and link with nothing, and neither do rows with a null ``doc_id``.
-Rows that share a ``doc_id`` are one document, which has the links of all its texts. An empty table gives empty
-results. Columns other than ``doc_id`` and ``text`` play no part. The documents are scanned several times, and a
-retried task must meet them in the same order, so they should be a stored table and not the result of a shuffle.
+shingle, and one of any length is compared whole. Null and wordless texts have an empty set and link with nothing, and
+neither do rows with a null ``doc_id``. Rows that share a ``doc_id`` are one document, which has the links of all its
+texts. An empty table gives empty results. Columns other than ``doc_id`` and ``text`` play no part.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -48,9 +49,12 @@ def duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     join = _SketchJoin.prepare(docs, width, threshold)
     copies = connected_components(join.membership.selectExpr("doc_id AS a", "representative AS b"))
     groups, members, probes = copies.toDF("doc_id", "component"), join.members, FIRST_PROBES
-    while not (undecided := stored(_choose_probes(_with_component(members, groups), probes))).isEmpty():
-        groups = _merge(groups, join.links(undecided))
-        members = undecided.where("NOT probes").select(join.members.columns)
+    while not (undecided := stored(_undecided(_with_component(members, groups)))).isEmpty():
+        regrouped = _regrouped(undecided)
+        compared = stored(_choose_probes(regrouped, probes))
+        groups = _merge(groups, join.links(compared))
+        done = compared.where("probes").selectExpr("bucket AS group", "doc_id")
+        members = regrouped.join(done, ["group", "doc_id"], "left_anti").select(join.members.columns)
         probes *= PROBE_GROWTH
     labelled = _with_component(join.profiles.select("doc_id", "n_shingles"), groups)
     return labelled.withColumnRenamed("component", "component_id")
@@ -62,9 +66,9 @@ def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> tu
     The smallest id among the documents with the same set represents them in the links.
     """
     join = _SketchJoin.prepare(docs, width, threshold)
-    sizes = stored(join.members.groupBy("bucket").agg(F.count("*").alias("size")))
-    everyone = join.members.join(sizes, "bucket").selectExpr("*", "doc_id AS component", "true AS probes")
-    return join.links(everyone), join.membership
+    members = _in_groups(_regrouped(join.members.withColumn("component", F.col("doc_id"))))
+    sizes = stored(members.groupBy("bucket").agg(F.count("*").alias("size")))
+    return join.links(members.join(sizes, "bucket").withColumn("probes", F.lit(True))), join.membership
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -83,13 +87,14 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
 @dataclass(frozen=True)
 class _SketchJoin:
-    """The stored tables of a join. Only representatives of equal sets are ``members`` of buckets and have ``texts``."""
+    """The stored tables of a join. Only representatives of equal sets are ``members`` of buckets."""
 
     width: int
     threshold: Fraction
     profiles: DataFrame
     membership: DataFrame
     members: DataFrame
+    sketches: DataFrame
     texts: DataFrame
 
     @classmethod
@@ -112,7 +117,7 @@ class _SketchJoin:
         involved = broadcast_if_small(buckets.select("doc_id").distinct())
         sketches = linkable.join(involved, "doc_id", "left_semi").select("doc_id", "n_shingles", "sketch").distinct()
         texts = stored(docs.join(involved, "doc_id", "left_semi").distinct())
-        return cls(width, threshold, profiles, membership, stored(buckets.join(sketches, "doc_id")), texts)
+        return cls(width, threshold, profiles, membership, stored(_with_families(buckets)), stored(sketches), texts)
 
     def links(self, members: DataFrame) -> DataFrame:
         """The components ``a`` and ``b`` that a probe and another member of its bucket link, with their ``jaccard``."""
@@ -128,7 +133,7 @@ class _SketchJoin:
                     total.append(len(one) + len(other) - shared[-1])
             return pa.StructArray.from_arrays(list(np.array([shared, total], np.int64)), ["shared", "total"])
 
-        pairs = _screened_pairs(members, threshold)
+        pairs = _screened_pairs(members.join(self.sketches, "doc_id"), threshold)
         for side in ("low", "high"):
             pairs = pairs.join(self.texts.toDF(f"{side}_id", f"{side}_text"), f"{side}_id")
         measured = stored(pairs.select("a", "b", overlap("low_text", "high_text").alias("n")).select("a", "b", "n.*"))
@@ -166,7 +171,8 @@ def _shared_keys(docs: DataFrame, width: int, threshold: Fraction, common: Sieve
     """``bucket`` and ``doc_id`` for the keys that several rows have. Most keys are unique and end here.
 
     Keys travel in lists to the *slot* of their hash. A key that repeats within a batch goes there only once; its rows
-    go to a slot that differs from batch to batch, so no slot receives all rows of a hot key.
+    go to a slot that differs from batch to batch, so no slot receives all rows of a hot key. The lists are stored
+    before they are shuffled, since a retried task might cut other batches.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +195,7 @@ def _shared_keys(docs: DataFrame, width: int, threshold: Fraction, common: Sieve
         _, repeats = _firsts_and_repeats(keys)
         return pa.table({"bucket": keys[repeats], "doc_id": ids[repeats]})
 
-    dealt = docs.mapInArrow(deal, "slot bigint, keys array<bigint>, ids array<bigint>")
+    dealt = stored(docs.mapInArrow(deal, "slot bigint, keys array<bigint>, ids array<bigint>"))
     return dealt.groupBy("slot").applyInArrow(keep_shared, "bucket bigint, doc_id bigint")
 
 
@@ -212,30 +218,68 @@ def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(groups, "doc_id", "left").withColumn("component", F.nvl("component", "doc_id"))
 
 
-def _choose_probes(members: DataFrame, quota: int) -> DataFrame:
-    """Drop the buckets that hold one component. In the others, mark about ``quota`` members outside the largest."""
+def _with_families(entries: DataFrame) -> DataFrame:
+    """Name as a bucket's ``family`` the smallest id that shares any bucket with one of its members."""
+
+    def spread(rows: DataFrame, over: str) -> DataFrame:
+        return entries.join(stored(rows.groupBy(over).agg(F.min("family").alias("family"))), over)
+
+    return reduce(spread, ["bucket", "doc_id", "bucket"], entries.withColumn("family", F.col("doc_id")))
+
+
+def _undecided(members: DataFrame) -> DataFrame:
+    """The members of the buckets that hold more than one component."""
+    mixed = members.groupBy("bucket").agg(F.expr("min(component) < max(component) AS is_mixed")).where("is_mixed")
+    return members.join(stored(mixed), "bucket", "left_semi")
+
+
+def _regrouped(members: DataFrame) -> DataFrame:
+    """Add the ``group`` in which a member is compared: its family if that has fewer pairs than its buckets together."""
+
+    def pairs(rows: DataFrame) -> DataFrame:
+        parts = rows.groupBy("family", "bucket", "component").count().groupBy("family", "bucket")
+        return parts.agg(F.expr("pow(sum(count), 2) - sum(pow(count, 2)) AS pairs"))
+
+    as_one = pairs(members.selectExpr("family", "family AS bucket", "component", "doc_id").distinct())
+    saved = pairs(members).union(as_one.withColumn("pairs", -F.col("pairs"))).groupBy("family").sum("pairs")
+    merged = stored(saved.where("`sum(pairs)` > 0").selectExpr("family", "xxhash64(family) AS group"))
+    return members.join(broadcast_if_small(merged), "family", "left").withColumn("group", F.nvl("group", "bucket"))
+
+
+def _in_groups(regrouped: DataFrame) -> DataFrame:
+    return regrouped.selectExpr("group AS bucket", "doc_id", "component").distinct()
+
+
+def _choose_probes(regrouped: DataFrame, quota: int) -> DataFrame:
+    """The groups as buckets, with about ``quota`` members outside the largest component marked as ``probes``."""
+    members = stored(_in_groups(regrouped))
     parts = members.groupBy("bucket", "component").count()
     main = F.max(F.struct("count", "component")).alias("main")
-    buckets = parts.groupBy("bucket").agg(F.sum("count").alias("size"), main)
-    joined = members.join(stored(buckets.where("size > main.count")), "bucket")
+    joined = members.join(stored(parts.groupBy("bucket").agg(F.sum("count").alias("size"), main)), "bucket")
     drawn = uniform("doc_id") * F.expr("size - main.count") < quota
     return joined.withColumn("probes", F.expr("component != main.component") & drawn).drop("main")
 
 
-def _screened_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The probes and members of other components in their bucket whose sizes and sketches allow a link."""
+def _meetings(members: DataFrame) -> DataFrame:
+    """Each probe, as ``p``, with every member ``m`` of another component in its bucket. Two probes meet once."""
     pieces = F.ceil(F.col("size") / PIECE_MEMBERS)
     probes = members.where("probes").withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
     others = members.withColumn("piece", F.pmod(F.xxhash64("doc_id"), pieces))
-    part, whole = threshold.numerator, threshold.denominator
-    hamming = " + ".join(f"bit_count(p.sketch[{word}] ^ m.sketch[{word}])" for word in range(SKETCH_WORDS))
-    condition = F.expr(f"""
+    condition = F.expr("""
         p.bucket = m.bucket AND p.piece = m.piece AND p.component != m.component
         AND (NOT m.probes OR p.doc_id < m.doc_id)
-        AND {whole} * least(p.n_shingles, m.n_shingles) >= {part} * greatest(p.n_shingles, m.n_shingles)
+    """)
+    return probes.alias("p").join(others.alias("m"), condition)
+
+
+def _screened_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that meet and whose sizes and sketches allow a link. Spark screens them within the join."""
+    part, whole = threshold.numerator, threshold.denominator
+    hamming = " + ".join(f"bit_count(p.sketch[{word}] ^ m.sketch[{word}])" for word in range(SKETCH_WORDS))
+    pairs = _meetings(members).where(f"""
+        {whole} * least(p.n_shingles, m.n_shingles) >= {part} * greatest(p.n_shingles, m.n_shingles)
         AND {whole + part}L * ({hamming}) <= {whole - part} * (p.n_shingles + m.n_shingles)
     """)
-    pairs = probes.alias("p").join(others.alias("m"), condition)
     return pairs.selectExpr(
         "least(p.doc_id, m.doc_id) AS low_id",
         "greatest(p.doc_id, m.doc_id) AS high_id",

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from sys import intern
 from types import SimpleNamespace
 
 import numpy as np
@@ -23,10 +24,11 @@ from tests.llm.corpus import documents, prose, words
 
 def all_links(texts, width, threshold):
     cut = [text.lower().split() for text in texts]
-    sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, 1))} for own in cut]
+    sets = [{intern(" ".join(own[at : at + width])) for at in range(max(len(own) - width + 1, 1))} for own in cut]
     numbered = combinations(enumerate(sets), 2)
-    pairs = ((a, b, Fraction(len(one & other), len(one | other))) for (a, one), (b, other) in numbered)
-    return {(a, b): float(jaccard) for a, b, jaccard in pairs if jaccard >= Fraction(str(threshold))}
+    pairs = ((a, b, len(one & other), len(one) + len(other)) for (a, one), (b, other) in numbered)
+    part, whole = Fraction(str(threshold)).as_integer_ratio()
+    return {(a, b): n / (both - n) for a, b, n, both in pairs if whole * n >= part * (both - n)}
 
 
 def components(count, links):
@@ -99,6 +101,24 @@ def test_large_groups_and_a_common_passage_cost_few_comparisons(spark, monkeypat
     assert sum(compared) < 15_000
 
 
+def test_form_letters_meet_once_however_many_buckets_they_share(spark, monkeypatch):
+    def letter(number):
+        text = words(300, 0)
+        for at in random.Random(number).sample(range(300), 4):
+            text[at] = f"field{number}"
+        return " ".join(text)
+
+    def counting(members):
+        met.append((pairs := meetings(members)).count())
+        return pairs
+
+    texts, meetings, met = list(map(letter, range(1000))), near_duplicates._meetings, []
+    monkeypatch.setattr(near_duplicates, "_meetings", counting)
+    found = duplicate_groups(documents(spark, enumerate(texts)), 3, 0.9).orderBy("doc_id").collect()
+    assert [row.component_id for row in found] == components(1000, links := all_links(texts, 3, 0.9))
+    assert links and sum(met) <= 1000 * 999 / 2
+
+
 def test_odd_rows(spark):
     long, short = prose(150_000, 1), prose(30, 2)
     kept = [(1, None), (2, None), (3, ""), (4, " \t"), (5, long), (None, short), (7, short), (8, "a"), (11, "A\xa0b")]
