@@ -1,24 +1,26 @@
 """Greedy beam search on a neighbour graph that no single task holds.
 
 A search measures thousands of nodes in a step, so its one vector travels to the *shards* that hold theirs. Only ids
-and distances come back, and a node's neighbours are fetched only once it has entered the beam. All searches take
-their steps together, and every step is written to the shared folder.
+and distances come back, and a node's neighbours are fetched only once it has entered the beam. A search remembers
+the nodes that it has *visited*, and never measures one twice. All searches take their steps together, and every step
+is written to the shared folder.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.llm.edges import shard_of
-from plumecast.llm.frames import stored
+from plumecast.llm.frames import MAX_BROADCAST_ROWS, stored
 from plumecast.llm.ragged import Ragged, offsets_of
 
 # About the most that a task holds of a shard's vectors, and again of the requests to that shard.
@@ -42,41 +44,53 @@ def beam_search(nodes: DataFrame, starts: DataFrame, beam: int) -> DataFrame:
 
     ``nodes`` is a stored table of ``id``, ``vector`` and ``neighbours``. ``starts`` has a row for each ``query_id``,
     with its ``vector`` and the ids of the nodes that are ``wanted`` first. A search ends when it has measured the
-    neighbours of all nodes in its beam. Ties go to the smaller id, so the result does not depend on the sharding.
+    neighbours of all nodes in its beam, and says how many nodes it ``measured``. Ties go to the smaller id, so the
+    result does not depend on the sharding.
+    """
+    graph, results = _ShardedGraph.of(nodes), ["query_id", "nearest", "measured"]
+    blank = {"nearest": F.array().cast(_BEAM), "visited": F.lit(zlib.compress(b"")), "measured": F.lit(0)}
+    asking = stored(_unvisited(starts.withColumns(blank | {"vector": F.col("vector").cast("array<double>")})))
+    finished = asking.select(results).limit(0)
+    while (answers := graph.measure(asking, beam)) is not None:
+        advanced, goes_on = stored(_admit(asking, answers, beam)), F.exists("nearest", lambda node: node["fresh"])
+        finished = finished.union(advanced.where(~goes_on).select(results))
+        asking = stored(_unvisited(graph.with_neighbours(advanced.where(goes_on))))
+    return finished.union(asking.select(results))
+
+
+def _unvisited(searches: DataFrame) -> DataFrame:
+    """Cut ``wanted`` down to the nodes not ``visited`` before, in ascending order, and count those as visited.
+
+    Visited ids are kept as compressed differences, which take a byte or two each.
     """
-    graph = _ShardedGraph.of(nodes)
-    searches = stored(
-        starts.withColumns({"vector": F.col("vector").cast("array<double>"), "nearest": F.array().cast(_BEAM)})
-    )
-    finished = searches.select("query_id", "nearest").limit(0)
-    asking, demand = searches, F.size("wanted")
-    while teams := graph.teams_for(searches, demand):
-        advanced = stored(_admit(searches, graph.measure(asking, beam, teams), beam))
-        n_fresh = F.size(F.filter("nearest", lambda node: node["fresh"]))
-        finished = finished.unionByName(advanced.where(n_fresh == 0).drop("vector"))
-        searches = advanced.where(n_fresh > 0)
-        asking, demand = graph.with_neighbours(searches), n_fresh * graph.fan_out
-    return finished
+
+    @F.arrow_udf("wanted array<bigint>, visited binary")
+    def visit(wanted: pa.Array, visited: pa.Array) -> pa.Array:
+        news, packed = [], []
+        for ids, content in zip(Ragged.from_arrow(wanted).as_sets().lists(), visited, strict=True):
+            known = np.cumsum(np.frombuffer(zlib.decompress(content.as_py()), np.int64))
+            news.append(ids[np.searchsorted(known, ids, "left") == np.searchsorted(known, ids, "right")])
+            packed.append(zlib.compress(np.diff(np.sort(np.append(known, news[-1])), prepend=0), 1))
+        columns = [pa.array(news, pa.list_(pa.int64())), pa.array(packed, pa.binary())]
+        return pa.StructArray.from_arrays(columns, ["wanted", "visited"])
+
+    stepped = searches.select("query_id", "vector", "nearest", "measured", visit("wanted", "visited").alias("step"))
+    return stepped.selectExpr("query_id", "vector", "nearest", "measured + size(step.wanted) AS measured", "step.*")
 
 
 @dataclass(frozen=True)
 class _ShardedGraph:
-    """``nodes`` in so many ``shards`` that a task can hold one. No node has more than ``fan_out`` neighbours."""
+    """So many ``nodes`` as ``count``, in so many ``shards`` that a task can hold one."""
 
     nodes: DataFrame
+    count: int
     shards: int
-    fan_out: int
 
     @classmethod
     def of(cls, nodes: DataFrame) -> _ShardedGraph:
-        size, fan_out = nodes.agg(F.count("*") * F.max(F.size("vector")) * 8, F.max(F.array_size("neighbours"))).first()
-        shards = max(math.ceil((size or 0) / TILE_BYTES), nodes.sparkSession.sparkContext.defaultParallelism)
-        return cls(nodes, shards, fan_out or 1)
-
-    def teams_for(self, searches: DataFrame, demand: Column) -> int:
-        """In how many teams searches that want ``demand`` nodes each must come to a shard; 0 if there are none."""
-        values = demand + F.least(demand, F.lit(self.shards)).cast("bigint") * F.size("vector")
-        return math.ceil(8 * (searches.agg(F.sum(values)).first()[0] or 0) / self.shards / TILE_BYTES)
+        count, dimensions = nodes.agg(F.count("*"), F.nvl(F.max(F.size("vector")), F.lit(0))).first()
+        shards = max(math.ceil(8 * count * dimensions / TILE_BYTES), nodes.sparkSession.sparkContext.defaultParallelism)
+        return cls(nodes, count, shards)
 
     def with_neighbours(self, searches: DataFrame) -> DataFrame:
         """Add the neighbours of each search's fresh nodes as ``wanted``."""
@@ -84,16 +98,25 @@ class _ShardedGraph:
         lists = fresh.join(self.nodes.select("id", "neighbours"), "id").groupBy("query_id")
         return searches.join(lists.agg(F.flatten(F.collect_list("neighbours")).alias("wanted")), "query_id")
 
-    def measure(self, asking: DataFrame, beam: int, teams: int) -> DataFrame:
+    def measure(self, asking: DataFrame, beam: int) -> DataFrame | None:
         """From every shard, the ``ids`` and ``distances`` of the wanted nodes that could enter a search's beam.
 
-        Each team has its own copy of a shard, so nodes that all searches want are no hot key.
+        Searches come in teams, each with its own copy of a shard, so nodes that all of them want are no hot key. If
+        they want fewer nodes than there are, only those travel. If they want none, the answer is ``None``.
         """
+        demand = F.size("wanted")
+        values = demand + F.least(demand, F.lit(self.shards)).cast("bigint") * F.size("vector")
+        n_wanted, n_values = asking.agg(F.sum(demand), F.sum(values)).first()
+        if not n_wanted:
+            return None
+        nodes, teams = self.nodes, math.ceil(8 * n_values / self.shards / TILE_BYTES)
+        if n_wanted <= min(self.count, MAX_BROADCAST_ROWS):
+            nodes = nodes.join(F.broadcast(asking.select(F.explode("wanted").alias("id"))), "id", "left_semi")
         radius = F.nvl(F.get("nearest", beam - 1)["distance"], F.lit(math.inf)).alias("radius")
-        needs = asking.select("query_id", "vector", radius, F.col("nearest.id").alias("held"), "wanted")
+        needs = asking.select("query_id", "vector", radius, "wanted").where(demand > 0)
         requests = needs.mapInArrow(partial(_split_by_shard, shards=self.shards), _REQUESTS)
         teamed = requests.withColumn("team", F.pmod(F.xxhash64("query_id"), F.lit(teams)).cast("int"))
-        copies = self.nodes.select(
+        copies = nodes.select(
             "id",
             "vector",
             shard_of(F.col("id"), self.shards).alias("shard"),
@@ -104,15 +127,13 @@ class _ShardedGraph:
 
 
 def _split_by_shard(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """A request to each shard for those of a search's wanted nodes that are not in its beam, in ascending order."""
+    """A request to each shard for those of a search's wanted nodes that it holds."""
     for batch in batches:
         searches = batch.select(["query_id", "vector", "radius"])
-        wanted, held = Ragged.from_arrow(batch["wanted"]).as_sets(), Ragged.from_arrow(batch["held"])
-        for row, (ids, known) in enumerate(zip(wanted.lists(), held.lists(), strict=True)):
-            unknown = ids[~np.isin(ids, known, assume_unique=True)]
-            homes = shard_of(unknown, shards)
+        for row, ids in enumerate(Ragged.from_arrow(batch["wanted"]).lists()):
+            homes = shard_of(ids, shards)
             used, sizes = np.unique(homes, return_counts=True)
-            lists = Ragged(offsets_of(sizes), unknown[np.argsort(homes, kind="stable")])
+            lists = Ragged(offsets_of(sizes), ids[np.argsort(homes, kind="stable")])
             copies = searches.take(np.full(len(used), row))
             yield copies.append_column("shard", pa.array(used)).append_column("wanted", lists.to_arrow())
 
@@ -148,4 +169,4 @@ def _admit(searches: DataFrame, answers: DataFrame, beam: int) -> DataFrame:
     )
     merged = F.sort_array(F.concat(held, F.nvl(F.flatten(offered), F.array().cast(_BEAM))))
     nearest = F.slice(merged, 1, beam).alias("nearest")
-    return searches.join(gathered, "query_id", "left").select("query_id", "vector", nearest)
+    return searches.join(gathered, "query_id", "left").select("query_id", "vector", nearest, "measured", "visited")

@@ -60,6 +60,7 @@ class NeighbourGraph:
 
         A node's *circle* is its ``degree`` nearest known nodes and as many that have it among theirs. In each pass
         the members of every circle, all neighbours of a neighbour, are compared, and each node keeps its nearest.
+        Two members that were both in a circle in the pass before are not compared there again.
         """
         vectors = stored(usable_vectors(embeddings))
         points = stored(vectors.groupBy("vector").agg(F.min("id").alias("id")))
@@ -70,12 +71,13 @@ class NeighbourGraph:
         descent = _Descent(points, degree, dimensions, blocks)
 
         first = descent.first_lists(count)
-        lists, length = first, math.inf
+        lists, length, circles = first, math.inf, first.selectExpr("id", "others AS wanted").limit(0)
         for _ in range(max_passes):
             before, length = length, lists.select(F.explode("distances")).agg(F.avg("col")).first()[0]
             if not length or length > (1 - MIN_PROGRESS) * before:
                 break
-            lists = descent.improved(lists)
+            earlier, circles = circles, stored(descent.circles(lists))
+            lists = descent.improved(lists, _newcomers_first(circles, earlier))
 
         # The first pass's edges are long, and keep clusters that lie far apart within reach of each other.
         bridges = first.select("id", F.slice("others", -1, 1).alias("wanted"))
@@ -173,14 +175,14 @@ class _Descent:
 
     def first_lists(self, count: int) -> DataFrame:
         """Each node's nearest among those with which it shares a random circle."""
-        circles = _random_circles(self.points, count, 2 * self.degree)
+        circles = _random_circles(self.points, count, 2 * self.degree).withColumn("n_new", F.size("wanted"))
         proposed = self._proposals(circles, self.points.withColumn("radius", F.lit(math.inf)))
         return stored(shortest_lists(proposed, self.degree))
 
-    def improved(self, lists: DataFrame) -> DataFrame:
-        """Each node's nearest among its neighbours and theirs."""
+    def improved(self, lists: DataFrame, circles: DataFrame) -> DataFrame:
+        """Each node's nearest among its neighbours and those whom it meets in the ``circles``."""
         radii = lists.select("id", F.nvl(F.get("distances", self.degree - 1), F.lit(math.inf)).alias("radius"))
-        proposed = self._proposals(self.circles(lists), self.points.join(radii, "id"))
+        proposed = self._proposals(circles, self.points.join(radii, "id"))
         return stored(shortest_lists(as_parcels(lists, self.degree, self.shards).union(proposed), self.degree))
 
     def circles(self, lists: DataFrame) -> DataFrame:
@@ -208,18 +210,28 @@ def _random_circles(points: DataFrame, count: int, size: int) -> DataFrame:
     return dealt.groupBy(circle.alias("id")).agg(F.sort_array(F.collect_list("member")).alias("wanted"))
 
 
+def _newcomers_first(circles: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The circles that have members that they lacked ``earlier``. Those are the first ``n_new`` of ``wanted``."""
+    compared = circles.join(earlier.withColumnRenamed("wanted", "met"), "id", "left")
+    marked = compared.withColumn("new", F.expr("array_except(wanted, coalesce(met, array()))")).where("size(new) > 0")
+    return marked.selectExpr("id", "array_union(new, wanted) AS wanted", "size(new) AS n_new")
+
+
 def _compare_circles(circles: pa.Table, nodes: pa.Table, degree: int, dimensions: int) -> Edges:
     """The shortest edges within the circles that would bring a node nearer neighbours than it has."""
     ids, radii = nodes["id"].to_numpy(), nodes["radius"].to_numpy()
     vectors = Ragged.from_arrow(nodes["vector"]).padded(dimensions)
     wanted = Ragged.from_arrow(circles["wanted"])
     rosters, sizes = Ragged(wanted.offsets, np.searchsorted(ids, wanted.values)), wanted.sizes
-    pairs = [np.empty(0, np.int64)]
-    for size in np.unique(sizes[sizes > 1]).tolist():
-        alike = rosters.take(np.flatnonzero(sizes == size)).values.reshape(-1, size)
+    news, pairs = circles["n_new"].to_numpy(), [np.empty(0, np.int64)]
+    for size, n_new in np.unique(np.column_stack([sizes, news])[sizes > 1], axis=0).tolist():
+        alike = rosters.take(np.flatnonzero((sizes == size) & (news == n_new))).values.reshape(-1, size)
         for members in np.array_split(alike, alike.size * dimensions // 200_000 + 1):
-            sources, targets = _nearest_within(members, vectors, radii)
-            pairs.append(sources * len(ids) + targets)
+            squares = _squared_distances(vectors[members], n_new)
+            from_old = squares[:, :, n_new:].transpose(0, 2, 1).copy()
+            for own, proposers in ((squares, members[:, :n_new]), (from_old, members[:, n_new:])):
+                sources, targets = _nearest_fellows(own, proposers, members, radii)
+                pairs.append(sources * len(ids) + targets)
     pairs = np.sort(np.concatenate(pairs))
     sources, targets = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(ids))
     lengths = np.empty(len(sources), np.float32)
@@ -230,16 +242,23 @@ def _compare_circles(circles: pa.Table, nodes: pa.Table, degree: int, dimensions
     return Edges(ids[sources[best]], ids[targets[best]], lengths[best])
 
 
-def _nearest_within(members: np.ndarray, vectors: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For circles of one size, each member paired with its nearest few fellows that lie within its radius."""
+def _squared_distances(circles: np.ndarray, n_new: int) -> np.ndarray:
+    """Within circles of one size, from each of the first ``n_new`` vectors to all; infinite from one to itself."""
     with np.errstate(over="ignore", invalid="ignore"):
-        centred = vectors[members] - vectors[members[:, :1]]
-        squares = (centred @ centred.transpose(0, 2, 1)) * -2.0
-        norms = np.einsum("cii->ci", squares) / -2
-        squares += norms[:, :, None]
+        centred = circles - circles[:, :1]
+        squares = (centred[:, :n_new] @ centred.transpose(0, 2, 1)) * -2.0
+        norms = np.einsum("cij,cij->ci", centred, centred)
+        squares += norms[:, :n_new, None]
         squares += norms[:, None, :]
-    np.einsum("cii->ci", squares)[:] = np.inf
-    squares, flat = squares.reshape(-1, members.shape[1]), members.ravel()
+    np.einsum("cii->ci", squares[:, :, :n_new])[:] = np.inf
+    return squares
+
+
+def _nearest_fellows(
+    squares: np.ndarray, proposers: np.ndarray, members: np.ndarray, radii: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each of the ``proposers`` paired with the nearest few ``members`` of its circle that lie within its radius."""
+    squares, flat = squares.reshape(-1, squares.shape[2]), proposers.ravel()
     rows, limits, sources, targets = np.arange(len(flat)), np.square(radii[flat]), [], []
     for _ in range(PROPOSALS):
         fellows = squares[rows].argmin(axis=1)
@@ -247,5 +266,5 @@ def _nearest_within(members: np.ndarray, vectors: np.ndarray, radii: np.ndarray)
         rows, fellows = rows[nearer], fellows[nearer]
         squares[rows, fellows] = np.inf
         sources.append(flat[rows])
-        targets.append(members[rows // members.shape[1], fellows])
+        targets.append(members[rows // proposers.shape[1], fellows])
     return np.concatenate(sources), np.concatenate(targets)

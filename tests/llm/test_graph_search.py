@@ -15,17 +15,18 @@ STARTS = "query_id bigint, vector array<float>, wanted array<bigint>"
 
 
 def search_in_memory(graph, query, wanted, beam):
-    nearest, expanded = [], set()
+    nearest, expanded, met = [], set(), set()
     while wanted:
+        met.update(wanted)
         nearest = sorted({*nearest, *((math.dist(query, graph[node][0]), node) for node in wanted)})[:beam]
         fresh = {node for _, node in nearest} - expanded
         expanded |= fresh
         wanted = [other for node in fresh for other in graph[node][1] or ()]
-    return [node for _, node in nearest]
+    return [node for _, node in nearest], len(met)
 
 
 @pytest.mark.parametrize("tile_bytes", [graph_search.TILE_BYTES, 200])
-def test_any_tiling_finds_what_one_machine_finds(spark, monkeypatch, tile_bytes):
+def test_any_tiling_finds_what_one_machine_finds_and_measures_each_node_once(spark, monkeypatch, tile_bytes):
     """Points on a line tie often. Ids span all longs, all searches start at one node, and some nodes lead nowhere."""
     monkeypatch.setattr(graph_search, "TILE_BYTES", tile_bytes)
     rng = random.Random(0)
@@ -36,5 +37,5 @@ def test_any_tiling_finds_what_one_machine_finds(spark, monkeypatch, tile_bytes)
     starts += [(40, [30.0], [1]), (41, [30.0], [2, 2])]
 
     nodes = stored(small_frame(spark, [(node, *entry) for node, entry in graph.items()], NODES))
-    found = beam_search(nodes, small_frame(spark, starts, STARTS), beam=8).select("query_id", "nearest.id")
-    assert sorted(found.collect()) == [(number, search_in_memory(graph, *start, beam=8)) for number, *start in starts]
+    found = beam_search(nodes, small_frame(spark, starts, STARTS), beam=8).select("query_id", "nearest.id", "measured")
+    assert sorted(found.collect()) == [(number, *search_in_memory(graph, *start, beam=8)) for number, *start in starts]
