@@ -3,7 +3,7 @@
 The files in the subfolder ``ids`` hold consecutive ranges of ``doc_id``, a row for each document. ORC stores the ids
 with integer run-length encoding in stripes that tasks read side by side. Each stripe has a row index and Bloom filters
 on ``doc_id``, so a filter on ids skips files, stripes and row groups by their metadata alone. The subfolder ``shards``
-says how many ids come before each file. It is written last, so an export that was cut short cannot be read.
+says how many ids come before each file. Both are swapped in together, so an export that stops can simply be run again.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from plumecast.llm.ragged import Ragged
 from plumecast.llm.tokenizing import Encoder
 from plumecast.llm.words import text_slices
+from plumecast.sources.files import Folder
+from plumecast.sources.swap import Swap, finish_swap
 
 # ``shard`` numbers the files in order, and ``shard_start`` counts the ids before a document within its file.
 SCHEMA = "doc_id bigint, shard int, shard_start bigint, n_tokens bigint, token_ids array<int>"
@@ -37,7 +39,7 @@ def write_token_files(
     index_stride: int = 1000,
     compression: str = "zstd",
 ) -> None:
-    """Encode every whole text of ``docs`` (``doc_id``, ``text``), add ``end_id``, and write to a new folder ``path``.
+    """Encode every whole text of ``docs`` (``doc_id``, ``text``), add ``end_id``, and replace the export in ``path``.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library on the submitting machine. The row index and the
     Bloom filters have an entry for every ``index_stride`` documents.
@@ -81,8 +83,10 @@ def write_token_files(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
-    ordered.mapInArrow(encode, SCHEMA).write.options(**options).orc(f"{path}/ids")
-    _shard_offsets(docs.sparkSession.read.schema(SCHEMA).orc(f"{path}/ids")).write.orc(f"{path}/shards")
+    swap = Swap(Folder(docs.sparkSession, path))
+    ordered.mapInArrow(encode, SCHEMA).write.options(**options).orc(swap.staging("ids"))
+    _shard_offsets(docs.sparkSession.read.schema(SCHEMA).orc(swap.staging("ids"))).write.orc(swap.staging("shards"))
+    swap.commit(["ids", "shards"])
 
 
 def _shard_offsets(rows: DataFrame) -> DataFrame:
@@ -94,6 +98,7 @@ def _shard_offsets(rows: DataFrame) -> DataFrame:
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``token_ids`` of every document."""
+    finish_swap(Folder(spark, path))
     shards = F.broadcast(spark.read.schema(SHARDS_SCHEMA).orc(f"{path}/shards"))
     placed = spark.read.schema(SCHEMA).orc(f"{path}/ids").join(shards, "shard")
     return placed.selectExpr("doc_id", "before + shard_start AS start", "n_tokens", "token_ids")

@@ -65,6 +65,19 @@ def test_odd_rows_come_back_whole_and_in_order(spark, tmp_path, ids_of, uncoales
     assert read_token_files(spark, f"{tmp_path}/b").isEmpty()
 
 
+def test_a_stopped_export_leaves_the_earlier_one_and_can_be_run_again(spark, tmp_path, stop_at_commit):
+    def export(doc_id):
+        write_token_files(documents(spark, [(doc_id, "text")]), str(tmp_path), vocabulary(), end_id=1)
+
+    export(1)
+    stop_at_commit("ids")
+    with pytest.raises(InterruptedError):
+        export(2)
+    assert read_token_files(spark, str(tmp_path)).select("doc_id").collect() == [(1,)]
+    export(2)
+    assert read_token_files(spark, str(tmp_path)).select("doc_id").collect() == [(2,)]
+
+
 def test_stripes_are_read_in_parallel_and_skipped_by_their_metadata(spark, tmp_path):
     docs = spark.range(0, 40_000, 2, 1).selectExpr("id AS doc_id", "sha2(string(id), 512) AS text")
     write_token_files(docs, f"{tmp_path}/t", vocabulary(), end_id=1, stripe_bytes=256 << 10, compression="none")
