@@ -32,7 +32,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def balance_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample towards flatter shares of sources, languages and topics. Null is a source or language of its own."""
+    """Thin out the sources, languages and topics that dominate. Null is a source or language of its own."""
     return rake(docs).sample(docs)
 
 
