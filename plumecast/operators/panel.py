@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plumecast.columns import AIR, DAY_KEY, MEASURES, WEATHER
 from plumecast.operators.series import (
+    MAX_BROADCAST_CITIES,
     by_city,
     distinct_days,
     in_time_order,
@@ -25,11 +26,15 @@ _ROWS_PER_DAY = 3
 def join_weather(air: DataFrame, weather: DataFrame, cities: DataFrame | None = None) -> DataFrame:
     """Each distinct air row, of all cities or of some, with the weather of its day if there is any.
 
-    The join reuses the shuffles that remove copies.
+    The join reuses the shuffles that remove copies. If the ``cities`` are few, no other rows get that far.
     """
-    days, weather_days = distinct_days(air.select(*DAY_KEY, *AIR)), distinct_days(weather.select(*DAY_KEY, *WEATHER))
-    if cities is not None:
-        days, weather_days = select_cities(days, cities), select_cities(weather_days, cities)
+    sides = [air.select(*DAY_KEY, *AIR), weather.select(*DAY_KEY, *WEATHER)]
+    if cities is None:
+        days, weather_days = map(distinct_days, sides)
+    elif cities.count() <= MAX_BROADCAST_CITIES:
+        days, weather_days = (distinct_days(select_cities(side, F.broadcast(cities))) for side in sides)
+    else:
+        days, weather_days = (select_cities(distinct_days(side), cities) for side in sides)
     return days.join(weather_days, list(DAY_KEY), "left")
 
 
@@ -74,7 +79,9 @@ def likely_tails(air: DataFrame, weather: DataFrame, count: int) -> DataFrame:
     limit, sides = _ROWS_PER_DAY * count, air.select(*DAY_KEY, *AIR).withColumn("is_air", F.lit(True))
     sides = sides.unionByName(weather.select(*DAY_KEY, *WEATHER), allowMissingColumns=True)
     paired = [F.max(name).alias(name) for name in (*MEASURES, "is_air")]
-    days = with_finite_values(newest_rows(sides, limit)).groupBy(*DAY_KEY).agg(*paired, F.count("*").alias("copies"))
+    # Tasks sort by a hash of the name much faster than by the name.
+    newest = by_city(newest_rows(sides, limit, within=[F.xxhash64("city")]))
+    days = with_finite_values(newest).groupBy(*DAY_KEY).agg(*paired, F.count("*").alias("copies"))
     city = Window.partitionBy("city")
     is_cut, is_oldest = F.sum("copies").over(city) == limit, F.col("obs_date") == F.min("obs_date").over(city)
     marked = days.withColumns({"is_cut": is_cut, "is_oldest": is_oldest})

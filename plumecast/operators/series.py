@@ -17,6 +17,8 @@ from plumecast.functions.parsing import finite
 from plumecast.periods import Period
 from plumecast.session import key_partitions
 
+MAX_BROADCAST_CITIES = 500_000
+
 
 def in_time_order(key: str = "city", time: str = "obs_date") -> WindowSpec:
     """Each series from its oldest row to the current one."""
@@ -71,8 +73,7 @@ def select_period(rows: DataFrame, period: Period, day: str = "obs_date") -> Dat
 def select_cities(rows: DataFrame, cities: DataFrame | Sequence[str]) -> DataFrame:
     """The rows of the cities in a table or in a list of names.
 
-    Use it on reduced rows: Spark moves it below an aggregate only if the table is small enough to broadcast, so raw
-    rows are never shuffled by city.
+    Use it on reduced rows, or with a table that is broadcast, so that raw rows are never shuffled by city.
     """
     if isinstance(cities, DataFrame):
         return rows.join(cities.select("city"), "city", "left_semi")
@@ -100,7 +101,7 @@ def order_series(rows: DataFrame, name: str, newest_first: bool = False) -> Data
 
 def newest_rows(rows: DataFrame, count: int, within: Sequence[str | Column] = ()) -> DataFrame:
     """Each city's last ``count`` rows, or so many of each kind ``within`` it. Tasks send on only their own last."""
-    age = F.row_number().over(Window.partitionBy("city", *within).orderBy(F.desc("obs_date")))
+    age = F.row_number().over(Window.partitionBy(*within, "city").orderBy(F.desc("obs_date")))
     return rows.withColumn("_age", age).where(F.col("_age") <= count).drop("_age")
 
 

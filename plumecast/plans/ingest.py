@@ -14,8 +14,15 @@ from pyspark.sql import functions as F
 from plumecast.columns import DAY_KEY, HOURLY_POLLUTANTS, WEATHER
 from plumecast.operators.quality import missing_ranges
 from plumecast.operators.rollup import daily_aqi
-from plumecast.operators.series import order_series, pending_cities, select_cities, select_period, union_all
-from plumecast.operators.versions import newest_days, newest_hours
+from plumecast.operators.series import (
+    MAX_BROADCAST_CITIES,
+    order_series,
+    pending_cities,
+    select_cities,
+    select_period,
+    union_all,
+)
+from plumecast.operators.versions import newest_days, newest_hours, rank_fetches
 from plumecast.periods import AIR_COVERAGE, HISTORY, HOLDOUT, WEATHER_COVERAGE, Period
 from plumecast.session import cached, materialized, output_folder, run_together, use_all_cores
 from plumecast.sources.daily_stores import city_store
@@ -37,7 +44,6 @@ log = logging.getLogger(__name__)
 CITIES_PER_COMMIT = 1_000_000
 # Every wave of an incremental ingest scans the responses again, so a very large one gets larger waves, not more.
 MAX_WAVES = 8
-MAX_BROADCAST_CITIES = 500_000
 
 
 def judged_table(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
@@ -45,6 +51,11 @@ def judged_table(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     return judge_responses(use_all_cores(read_table(spark, data_dir, f"{source}_responses")), source)
 
 
+def _ranked_table(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    judged = accepted(judged_table(spark, data_dir, source))
+    return rank_fetches(judged, read_table(spark, data_dir, f"{source}_responses"))
+
+
 @contextmanager
 def screened(spark: SparkSession, data_dir: str, source: str, output_dir: str) -> Iterator[DataFrame]:
     """The judged responses of one source, parsed only once, after the rejected ones have gone into quarantine."""
@@ -68,18 +79,18 @@ def validate_responses(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def decode_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the accepted air responses into one row per city and hour; the newest fetch wins."""
-    hours = newest_hours(fetched_hours(judged_table(spark, data_dir, "air")))
+    hours = newest_hours(fetched_hours(_ranked_table(spark, data_dir, "air")))
     return hours.select("city", "ts", *HOURLY_POLLUTANTS, "response_id")
 
 
 def decode_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the accepted weather responses into one row per city and day; the newest fetch wins."""
-    days = newest_days(fetched_weather(judged_table(spark, data_dir, "weather")))
+    days = newest_days(fetched_weather(_ranked_table(spark, data_dir, "weather")))
     return days.select(*DAY_KEY, *WEATHER, "response_id")
 
 
 def _daily_rows(judged: DataFrame, period: Period, store_imputed: bool = False) -> DataFrame:
-    hours = newest_hours(select_period(fetched_hours(judged), period, "date(ts)"))
+    hours = newest_hours(select_period(fetched_hours(rank_fetches(judged)), period, "date(ts)"))
     return daily_aqi(hours, store_imputed).drop("readings")
 
 
@@ -201,7 +212,7 @@ def ingest_weather(
     with screened(spark, data_dir, "weather", out) as judged:
         if earlier.exists and accepted(judged).isEmpty():
             return earlier.read()
-        days = newest_days(select_period(fetched_weather(judged), period)).select(*DAY_KEY, *WEATHER)
+        days = newest_days(select_period(fetched_weather(rank_fetches(judged)), period)).select(*DAY_KEY, *WEATHER)
         return write_csv_table(select_cities(days, cities), earlier.path).read()
 
 

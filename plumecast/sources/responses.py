@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumecast.functions.dates import clock_micros
 from plumecast.functions.parsing import calendar_day, clock_minute, decimal_number, local_time, whole_number
 from plumecast.sources.verdicts import OK, accepted, first_failure, quarantine, rejected, select_parsed
 
@@ -121,31 +120,20 @@ def quarantine_responses(judged: DataFrame, source: str, output_dir: str) -> Non
     quarantine(rejected(judged).drop("payload"), output_dir, f"{source}_responses", "response_id", "fetched_at")
 
 
-def _fetch_version() -> Column:
-    """One number of fixed width that orders responses by ``fetched_at`` and then by ``response_id``."""
-    return (clock_micros("fetched_at").cast("decimal(19)") * F.expr(str(2**64)) + F.col("response_id")).alias("version")
-
-
 def _unzip(judged: DataFrame, series: _Series) -> DataFrame:
-    def last_of_each_time(ordered: Column) -> Column:
-        return F.filter(ordered, lambda each, at: ~each["time"].eqNullSafe(F.get(ordered, at + 1)["time"]))["entry"]
-
-    time, entries = series.time_column, F.arrays_zip(series.time_column, *series.keys)
-    placed = F.transform(entries, lambda entry, at: F.struct(entry[time].alias("time"), at, entry.alias("entry")))
-    # As the only element of an array, the entries are sorted once. That is needed only where a time is repeated.
-    settled = F.transform(F.array(F.sort_array(placed)), last_of_each_time)[0]
-    once_each = F.when(F.size(F.array_distinct(time)) == F.size(time), entries).otherwise(settled)
-    lists = accepted(judged).select("city", "response_id", _fetch_version(), "payload.*")
-    return lists.select("city", F.inline(once_each), "response_id", "version")
+    origin = [name for name in ("fetched_at", "response_id", "fetch_rank") if name in judged.columns]
+    lists = accepted(judged).select("city", *origin, "payload.*")
+    entries = F.posexplode(F.arrays_zip(series.time_column, *series.keys)).alias("position", "entry")
+    return lists.select("city", *origin, entries).select("city", "entry.*", *origin, "position")
 
 
 def fetched_hours(judged: DataFrame) -> DataFrame:
-    """The hours of every accepted air response, each as it is listed last. A newer fetch has a higher ``version``."""
+    """Every hour of every accepted air response, with its ``position`` in the lists. Fetches may overlap."""
     return _unzip(judged, _AIR)
 
 
 def fetched_weather(judged: DataFrame) -> DataFrame:
-    """The days of every accepted weather response, each as it is listed last, with the ``version`` of the fetch."""
+    """Every day of every accepted weather response, with its ``position`` in the lists. Fetches may overlap."""
     return _unzip(judged, _WEATHER)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plumecast.columns import DAY_KEY, READING_KEY
 from plumecast.operators.rollup import closed_days, daily_aqi, is_on_time, last_closed_day, rolling_aqi
-from plumecast.operators.versions import current_readings, distinct_versions, newest_hours
+from plumecast.operators.versions import current_readings, distinct_versions, newest_hours_so_far
 from plumecast.session import cached, output_folder, run_together, small_frame, use_all_cores
 from plumecast.sources.layouts import by_day, by_month_and_key
 from plumecast.sources.responses import fetched_hours, judge_responses, quarantine_responses
@@ -99,7 +99,7 @@ def stream_air_ingest(
 ) -> DataFrame:
     """Ingest air responses as they land, and upsert the days that they touch into the daily table."""
     out = f"{output_folder(spark, output_dir)}/stream_air_ingest"
-    hours = Journal(Store(spark, f"{out}/hours", by_month_and_key(spark, "ts"), ["city"]), newest_hours)
+    hours = Journal(Store(spark, f"{out}/hours", by_month_and_key(spark, "ts"), ["city"]), newest_hours_so_far)
     result = Store(spark, f"{out}/days", by_month_and_key(spark, "obs_date"))
 
     def apply(batch: DataFrame, number: int) -> None:

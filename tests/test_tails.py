@@ -17,8 +17,9 @@ from tests.by_hand import Model, assert_rows
 from tests.comparing import assert_same_rows, defined, run_sql
 
 
-@pytest.mark.parametrize("count", [1, 5])
-def test_tails_equal_the_end_of_the_whole_panel(spark, tmp_path, uncoalesced, count):
+@pytest.mark.parametrize(("count", "most_to_broadcast"), [(1, 1000), (5, 1000), (3, 0)])
+def test_tails_equal_the_end_of_the_whole_panel(spark, tmp_path, uncoalesced, monkeypatch, count, most_to_broadcast):
+    monkeypatch.setattr("plumecast.operators.panel.MAX_BROADCAST_CITIES", most_to_broadcast)
     chance, air, weather = random.Random(count), [], []
     for city in map(str, range(300)):
         days, gaps, copies = map(chance.choice, ([1, 4, 30, 60], [0, 0, 0.3, 0.95], [1, 1, 2, 9]))
