@@ -105,7 +105,10 @@ class Tournament:
     machines: np.ndarray
 
     def play(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each vector, the name with the most wins, and a confidence from its closest match."""
+        """For each vector, the name with the most wins, and a confidence from its closest match.
+
+        Equally many wins go to the name whose worst match was best, and then to the first name.
+        """
         margins = np.full((len(vectors), len(self.names), len(self.names)), np.inf)
         first, second = np.triu_indices(len(self.names), 1)
         margins[:, first, second] = vectors @ self.machines[:, :-1].T + self.machines[:, -1]

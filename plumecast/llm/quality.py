@@ -87,7 +87,7 @@ class QualityModel:
         apart. Only that sparse matrix is collected.
 
         Ratings with a null id or grade, or without a text, are ignored. A document rated several times has its lowest
-        grade, and of several texts under one id the first in order is used.
+        grade, and of several texts under one id the first in order is used. Empty tables give a model without grades.
         """
 
         @F.arrow_udf("array<bigint>")
@@ -132,7 +132,10 @@ class QualityModel:
         return graded.withField("keep", has_content & (graded["tail_probability"] >= min_probability))
 
     def grade(self, docs: DataFrame, **selection: float) -> DataFrame:
-        """``doc_id`` and the fields of ``judge`` for every row, also repeated ones. Other columns are ignored."""
+        """``doc_id`` and the fields of ``judge`` for every row, also repeated ones.
+
+        A text of any length is read whole. An empty table gives an empty result. Other columns are ignored.
+        """
         judged = self.judge(F.col("text"), **selection)
         return docs.select("doc_id", judged.alias("judged")).select("doc_id", "judged.*")
 

@@ -1,19 +1,24 @@
 """Ordinal regression, and grading documents with it."""
 
+import math
 import os
-from collections import Counter
+import string
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from plumecast.llm import ordinal
 from plumecast.llm.ordinal import fit_ordinal, penalised_loss
-from plumecast.llm.quality import QualityModel, graded_ratings
+from plumecast.llm.quality import QualityModel, graded_ratings, text_features
 from plumecast.llm.queries import corpus_table, quality_grades
 from plumecast.llm.ragged import Ragged, offsets_of
 from plumecast.session import small_frame
-from tests.llm.corpus import documents, plan_of, prose, words
+from tests.llm.corpus import alphanumeric_words, documents, plan_of, prose, words
 
 RATINGS = "doc_id bigint, grade int"
 
@@ -110,5 +115,51 @@ def test_held_out_accuracy(spark):
     assert kept[2] >= 0.99 and kept[1] <= 0.2 and kept[0] <= 0.03
 
 
-def test_every_document_of_the_sample_is_graded(spark, sample_dir):
-    assert quality_grades(spark, sample_dir).where("expected_grade BETWEEN 0 AND 2").count() == 1000
+def features_by_hand(text):
+    """A text's features under names of their own."""
+    spelled, cut = f"{text or ''} ".encode(), [word.encode() for word in alphanumeric_words(text)]
+    kinds = [string.ascii_uppercase, string.digits, " \t", "\r\n", string.punctuation, *string.punctuation]
+    shares = [sum(map(spelled.count, kind.encode())) / len(spelled) for kind in kinds]
+    shares.append(sum(one == other for one, other in pairwise(cut)) / max(len(cut), 1))
+    pairs = [(at // 100, *pair) for at, pair in enumerate(pairwise(cut))]
+    for grams in (pairs, [tuple(cut[at : at + 6]) for at in range(len(cut) - 5)]):
+        shares.append((len(grams) - len(set(grams))) / max(len(grams), 1))
+    steps = (0.01, 0.02, 0.04, 0.08, 0.12, 0.16, 0.2, 0.25, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+    reached = {(measure, step) for measure, share in enumerate(shares) for step in steps if share >= step}
+    return reached | {word[:length] for word in cut for length in (4, 6, None)}
+
+
+def holders(features):
+    """For each feature, the numbers of the texts that have it."""
+    texts = defaultdict(list)
+    for number, own in enumerate(features):
+        for feature in own:
+            texts[feature].append(number)
+    return texts
+
+
+def test_the_samples_features_and_grades_equal_a_plain_version(spark, sample_dir):
+    docs, labels = (pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist() for name in ("documents", "labels"))
+    features = {row["doc_id"]: features_by_hand(row["text"]) for row in docs}
+    hashed = holders(text_features(pa.array([row["text"] for row in docs])).to_arrow().to_pylist())
+    named = holders(features.values())
+    assert sorted(hashed.values()) == sorted(named.values())
+
+    grades, telling = np.array([row["quality"] * (2 - row["toxic"]) for row in labels]), []
+    for feature, texts in holders(features[row["doc_id"]] for row in labels).items():
+        if 3 <= len(texts) < len(labels):
+            table = np.array([having := np.bincount(grades[texts], minlength=3), np.bincount(grades) - having])
+            expected = np.outer(table.sum(axis=1), table.sum(axis=0)) / len(labels)
+            if ((table - expected) ** 2 / expected).sum() >= 16:
+                telling.append(named[feature])
+    ratings = graded_ratings(corpus_table(spark, sample_dir, "labels"))
+    fitted = QualityModel.fit(corpus_table(spark, sample_dir, "documents"), ratings)
+    assert sorted(hashed[feature] for feature in fitted.features) == sorted(telling)
+
+    scores, graded = np.zeros(len(docs)), {row.doc_id: row for row in quality_grades(spark, sample_dir).collect()}
+    for feature, weight in zip(fitted.features, fitted.weights, strict=True):
+        scores[hashed[feature]] += weight
+    assert graded.keys() == features.keys()
+    for doc_id, score in zip(features, scores, strict=True):
+        tails = [1 / (1 + math.exp(threshold - score)) for threshold in fitted.thresholds]
+        assert graded[doc_id][1:] == pytest.approx((score, sum(tails), tails[-1], tails[-1] >= 0.5))
