@@ -13,7 +13,8 @@ from plumecast.session import materialized
 MAX_BROADCAST_ROWS = 1_000_000
 
 # Spark sizes its batches for short rows, and holds several copies of each outside its heap while it talks to Python.
-LONG_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m", "spark.sql.parquet.columnarReaderBatchSize": "512"}
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+LONG_ROWS = SMALL_BATCHES | {"spark.sql.parquet.columnarReaderBatchSize": "512"}
 
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
