@@ -1,7 +1,8 @@
 """From raw documents to token files: keep good documents, once each, free of benchmark text, in a balanced mix.
 
 Every stage takes all that the one before it kept. All but the last return their input's columns unchanged, and treat
-nulls, repeats and empty tables as their operator's documentation says.
+nulls, repeats and empty tables as their operator's documentation says. Stages that run Python first make the session's
+Arrow batches small, since workers keep the memory of their largest batch while later stages fill the heap.
 """
 
 from __future__ import annotations
@@ -9,25 +10,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plumecast.llm.decontamination import drop_contaminated
-from plumecast.llm.frames import stored
+from plumecast.llm.frames import SMALL_BATCHES, stored
 from plumecast.llm.mixing import rake
 from plumecast.llm.near_duplicates import drop_near_duplicates
 from plumecast.llm.quality import QualityModel, graded_ratings
 from plumecast.llm.queries import corpus_table, export_tokens
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, value)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the ``labels`` takes for junk or toxic, and texts that are null or blank."""
+    _use_small_batches(spark)
     return QualityModel.fit(docs, graded_ratings(corpus_table(spark, sf_dir, "labels"))).select(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a similarity of 0.8 in five-word shingles, or by their id, keep the smallest id once."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that has ten consecutive words of a ``benchmark`` item, or all of a shorter one."""
+    _use_small_batches(spark)
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -38,6 +47,7 @@ def balance_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row to token files in the shared folder, and return its place, length and checksum in them."""
+    _use_small_batches(spark)
     return export_tokens(docs)
 
 
