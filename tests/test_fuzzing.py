@@ -11,7 +11,7 @@ from plumecast.session import small_frame
 from plumecast.sources.daily_files import HEADER, judge_daily_files
 from plumecast.sources.responses import AIR_KEYS, fetched_observations, judge_responses
 from plumecast.sources.tables import SCHEMAS
-from plumecast.sources.workbooks import judge_workbooks
+from plumecast.sources.workbooks import judge_workbooks, unzip_files
 from tests.building import air_body, hour, live_body, location_body, tuples, workbook
 
 LIVE = live_body(hour(0), 52, co="0.7")
@@ -111,6 +111,6 @@ def test_a_damaged_workbook_is_read_whole_or_not_at_all(spark):
         for at in range(len(content))
         for flip in (1, 6, 255)
     ]
-    judged = judge_workbooks(small_frame(spark, files, SCHEMAS["workbooks"]))
+    judged = judge_workbooks(unzip_files(small_frame(spark, files, SCHEMAS["workbooks"])))
     outcomes = tuples(judged, "verdict", "aqi")
     assert len(outcomes) == len(files) and set(outcomes) == {("ok", 7), ("format", None)}
