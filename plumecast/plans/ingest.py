@@ -90,7 +90,7 @@ def decode_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_rows(judged: DataFrame, period: Period, store_imputed: bool = False) -> DataFrame:
-    hours = newest_hours(select_period(fetched_hours(rank_fetches(judged)), period, "date(ts)"))
+    hours = newest_hours(select_period(fetched_hours(rank_fetches(accepted(judged))), period, "date(ts)"))
     return daily_aqi(hours, store_imputed).drop("readings")
 
 
@@ -212,7 +212,8 @@ def ingest_weather(
     with screened(spark, data_dir, "weather", out) as judged:
         if earlier.exists and accepted(judged).isEmpty():
             return earlier.read()
-        days = newest_days(select_period(fetched_weather(rank_fetches(judged)), period)).select(*DAY_KEY, *WEATHER)
+        fetched = fetched_weather(rank_fetches(accepted(judged)))
+        days = newest_days(select_period(fetched, period)).select(*DAY_KEY, *WEATHER)
         return write_csv_table(select_cities(days, cities), earlier.path).read()
 
 
