@@ -18,9 +18,6 @@ from plumecast.functions.parsing import finite
 FETCH_ORDER = ("fetched_at", "response_id")
 DELIVERY_ORDER = ("landed_at", "file_id", "line_no")
 
-# One number of fixed width that orders entries by their fetch, and then by their position in it.
-_VERSION = "shiftleft(fetch_rank, 31) + position"
-
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """For each key, the whole row that comes last in ``order``, where a null comes first.
@@ -43,31 +40,33 @@ def _highest(rows: DataFrame, key: Sequence[str], rank: str, *totals: Column) ->
 
 
 def rank_fetches(judged: DataFrame, landed: DataFrame | None = None) -> DataFrame:
-    """Each judged response once, with its ``fetch_rank`` among its city's: higher for a newer one.
+    """Each judged response once, with a ``fetch_rank`` that is higher for a newer one. Ranks have gaps.
 
-    Ranking moves only the responses' keys. Unless ``judged`` is cached, take those from the ``landed`` table, whose
-    bodies then need not be read again.
+    Ranking sorts only the responses' keys, by ranges and regardless of their city, so a city with most of the fetches
+    is spread over all tasks. Unless ``judged`` is cached, take the keys from the ``landed`` table, whose bodies then
+    need not be read again.
     """
-    keys = (judged if landed is None else landed).select("city", *FETCH_ORDER).distinct()
-    rank = f"bigint(row_number() OVER (PARTITION BY city ORDER BY {', '.join(FETCH_ORDER)})) AS fetch_rank"
+    keys = (judged if landed is None else landed).select(*FETCH_ORDER).distinct()
+    # No two keys tie, so a retried task numbers its range as before.
+    ranks = keys.orderBy(*FETCH_ORDER).select("response_id", F.monotonically_increasing_id().alias("fetch_rank"))
     copies = F.collect_set(F.struct(*judged.drop("response_id").columns))
     once_each = judged.groupBy("response_id").agg(copies[0].alias("response")).select("response_id", "response.*")
-    return once_each.join(keys.selectExpr("response_id", rank), "response_id")
+    return once_each.join(ranks, "response_id")
 
 
 def newest_hours(fetched: DataFrame) -> DataFrame:
     """One row per city and hour of ranked fetches, from the newest."""
-    return _highest(fetched, ("city", "ts"), _VERSION)
+    return _highest(fetched, ("city", "ts"), "fetch_rank")
 
 
 def newest_days(fetched: DataFrame) -> DataFrame:
     """One row per city and day of ranked fetches, from the newest."""
-    return _highest(fetched, DAY_KEY, _VERSION)
+    return _highest(fetched, DAY_KEY, "fetch_rank")
 
 
 def newest_hours_so_far(fetched: DataFrame) -> DataFrame:
     """``newest_hours`` for a stream, whose fetches have no final rank."""
-    return latest(fetched, ("city", "ts"), (*FETCH_ORDER, "position"))
+    return latest(fetched, ("city", "ts"), FETCH_ORDER)
 
 
 def preferred_days(sources: Mapping[str, DataFrame]) -> DataFrame:

@@ -121,10 +121,14 @@ def quarantine_responses(judged: DataFrame, source: str, output_dir: str) -> Non
 
 
 def _unzip(judged: DataFrame, series: _Series) -> DataFrame:
+    """Where a response lists a time more than once, only the last entry counts."""
     origin = [name for name in ("fetched_at", "response_id", "fetch_rank") if name in judged.columns]
-    lists = accepted(judged).select("city", *origin, "payload.*")
-    entries = F.posexplode(F.arrays_zip(series.time_column, *series.keys)).alias("position", "entry")
-    return lists.select("city", *origin, entries).select("city", "entry.*", *origin, "position")
+    lists, times = accepted(judged).select("city", *origin, "payload.*"), series.time_column
+    positions = F.sequence(F.lit(0), F.size(times) - 1).alias("position")
+    entries = F.sort_array(F.arrays_zip(times, positions, *series.keys)).alias("entry")
+    following = F.slice(F.sort_array(times), 2, F.size(times)).alias("following")
+    unzipped = lists.select("city", *origin, F.inline(F.arrays_zip(entries, following)))
+    return unzipped.where(f"NOT entry.{times} <=> following").select("city", "entry.*", *origin)
 
 
 def fetched_hours(judged: DataFrame) -> DataFrame:

@@ -70,9 +70,10 @@ def test_tails_are_cut_before_their_first_shuffle(spark, odd_dir, capsys):
 
 @pytest.mark.parametrize("name", ["decode_hourly", "decode_weather"])
 def test_overlapping_fetches_are_settled_without_sorting_their_entries(plan_of, name):
-    entries, responses = plan_of(name).split("Generate posexplode")
+    entries, responses = plan_of(name).split("Generate inline(arrays_zip")
     assert "Sort" not in entries and "ObjectHashAggregate" not in entries and entries.count("Exchange") == 1
     assert "SortAggregate" not in responses and responses.count("from_json(") == 2
+    assert "rangepartitioning(fetched_at" in responses and not re.search(r"Window|partitioning\(city", responses)
 
 
 def test_the_forecast_bundle_takes_one_scan_of_the_days(plan_of, monkeypatch):
