@@ -26,6 +26,7 @@ SOURCES_PER_BLOCK, CELLS_PER_TILE = 256, 2_000_000
 _MIN_CHUNK_TERMS = 5000
 
 _TILE = ("lang", "chunk", "low", "high")
+_BLOCKS = ("least(block, other) AS low", "greatest(block, other) AS high")
 _FINDINGS = "lang string, source string, part string, item string, value bigint"
 
 
@@ -85,19 +86,22 @@ def _tilings(stripes: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def _terms_by_tile(stripes: DataFrame) -> DataFrame:
-    summed = stripes.withColumn("lang_count", F.expr("aggregate(entries, 0L, (sum, entry) -> sum + entry.counts)"))
-    lows = summed.withColumn("low", F.expr("explode(sequence(0, blocks - 1))"))
-    tiled = lows.withColumn("high", F.expr("explode(sequence(low, blocks - 1))"))
-    within = "if(blocks = 1, entries, filter(entries, entry -> pmod(xxhash64(entry.sources), blocks) IN (low, high)))"
+    """A stripe goes only to the tiles in which some source uses its term, and to each of them once."""
+    home = "pmod(xxhash64(entry.sources), blocks)"
+    total = F.expr("aggregate(entries, 0L, (sum, entry) -> sum + entry.counts)")
+    used = F.expr(f"if(blocks = 1, array(0L), array_distinct(transform(entries, entry -> {home})))")
+    own = stripes.withColumns({"lang_count": total, "used": used}).withColumn("block", F.explode("used"))
+    others = F.expr("explode(array_except(sequence(0, blocks - 1), filter(used, each -> each < block)))")
+    within = f"if(size(used) = 1, entries, filter(entries, entry -> {home} IN (block, other))) AS entries"
     chunk = "pmod(xxhash64(term), chunks) AS chunk"
-    return tiled.selectExpr("lang", chunk, "low", "high", "term", "lang_count", f"{within} AS entries")
+    return own.withColumn("other", others).selectExpr("lang", chunk, *_BLOCKS, "term", "lang_count", within)
 
 
 def _sources_by_tile(totals: DataFrame) -> DataFrame:
     own = totals.withColumn("block", F.expr("pmod(xxhash64(source), blocks)"))
     paired = own.withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-    tile = ["explode(sequence(0, chunks - 1)) AS chunk", "least(block, other) AS low", "greatest(block, other) AS high"]
-    return paired.selectExpr("lang", *tile, "source", "block", "total", "vocabulary", "lang_total")
+    chunk = "explode(sequence(0, chunks - 1)) AS chunk"
+    return paired.selectExpr("lang", chunk, *_BLOCKS, "source", "block", "total", "vocabulary", "lang_total")
 
 
 def _compare_tile(terms: pa.Table, sources: pa.Table, smoothing: int, top_terms: int) -> pa.Table:
@@ -117,8 +121,11 @@ def _compare_tile(terms: pa.Table, sources: pa.Table, smoothing: int, top_terms:
 
     one_block = tile["low"] == tile["high"]
     sides = np.arange(len(names)) if one_block else sources["block"].to_numpy()
-    ones, others = np.nonzero(sides[:, None] != sides)
-    found = [findings("pair", ones, names.take(others), _pair_sums(share, uses, unused_share)[ones, others])]
+    # The first chunk lists every pair as if neither source used any term. All chunks add what use changes.
+    unused, is_first = _discrimination(unused_share[:, None], unused_share), tile["chunk"] == 0
+    sums = _excess_sums(share, uses, unused) + is_first * tile["vocabulary"] * unused
+    ones, others = np.nonzero((sides[:, None] != sides) & (is_first | (sums != 0)))
+    found = [findings("pair", ones, names.take(others), sums[ones, others])]
     if one_block:
         lang_share = shares(terms["lang_count"].to_numpy() + smoothing, tile["lang_total"] + added)
         rows, columns = np.nonzero(uses & (share > lang_share[:, None]))
@@ -129,9 +136,8 @@ def _compare_tile(terms: pa.Table, sources: pa.Table, smoothing: int, top_terms:
     return pa.concat_tables(found)
 
 
-def _pair_sums(share: np.ndarray, uses: np.ndarray, unused_share: np.ndarray) -> np.ndarray:
-    """The divergence of every two columns. Terms that neither uses all add the same, and so are not visited."""
-    unused = _discrimination(unused_share[:, None], unused_share)
+def _excess_sums(share: np.ndarray, uses: np.ndarray, unused: np.ndarray) -> np.ndarray:
+    """For every two columns, how much more the terms that either uses add to their divergence than ``unused`` ones."""
     excess = np.zeros_like(unused)
     for source in range(len(unused)):
         rows = np.flatnonzero(uses[:, source])
@@ -139,4 +145,4 @@ def _pair_sums(share: np.ndarray, uses: np.ndarray, unused_share: np.ndarray) ->
         # A term that both use has been counted for the earlier source.
         beyond[:, :source][uses[rows, :source]] = 0
         excess[source] = beyond.sum(axis=0)
-    return len(share) * unused + excess + excess.T
+    return excess + excess.T
