@@ -3,7 +3,7 @@
 Spark's ``overwrite`` deletes before it writes, so a job that stops midway leaves half a table. Here new data is first
 computed in the hidden folder ``_staged``. A small marker then lists the renames that bring it into place, and from
 that moment the change counts: if the job stops between two renames, whoever next opens a table of the folder makes
-the rest. What was replaced moves to ``_superseded``; nothing is deleted. A folder serves one job at a time.
+the rest. What was replaced moves to ``_superseded``; nothing is deleted. A folder serves one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ import threading
 import uuid
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
+
 from plumecast.sources.files import Folder
 
 _MARKER = "_pending.json"
@@ -53,8 +55,16 @@ def finish_swap(home: Folder) -> None:
         if not home.has(_MARKER):
             return
         change = json.loads(home.read(_MARKER))
-        for source, target in change["renames"]:
-            # A visible name is taken both before and after, so it is the hidden one that tells.
-            if home.has(source) if source.startswith("_staged/") else not home.has(target):
-                home.move(source, target)
-        home.move(_MARKER, f"_staged/{change['mark']}.json")
+        for source, target in [*change["renames"], (_MARKER, f"_staged/{change['mark']}.json")]:
+            try:
+                if _is_due(home, source, target):
+                    home.move(source, target)
+            except (OSError, Py4JJavaError):
+                # Another process that has just opened a table of the folder may have been quicker.
+                if _is_due(home, source, target):
+                    raise
+
+
+def _is_due(home: Folder, source: str, target: str) -> bool:
+    """A visible name is taken both before and after, so it is the name with the change's mark that tells."""
+    return home.has(source) if source.startswith("_staged/") else not home.has(target)
