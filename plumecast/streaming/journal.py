@@ -35,7 +35,7 @@ class Journal:
                 store.replace_parts(self._settle(news.unionByName(store.read(store.within(parts)))))
         return parts
 
-    def current(self, parts: Iterable[Part]) -> DataFrame:
-        """The rows that count, in some partitions."""
-        rows = self._store.read(self._store.within(parts))
+    def current(self, parts: Iterable[Part], keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows that count, in some partitions. ``keep`` filters them first, and must treat all versions alike."""
+        rows = keep(self._store.read(self._store.within(parts)))
         return rows if self._is_settled else self._settle(rows)

@@ -15,8 +15,9 @@ from plumecast.session import cached, output_folder, run_together, small_frame,
 from plumecast.sources.layouts import by_day, by_month_and_key
 from plumecast.sources.responses import fetched_hours, judge_responses, quarantine_responses
 from plumecast.sources.store import Part, Store
+from plumecast.streaming.city_days import touched_days
 from plumecast.streaming.journal import Journal
-from plumecast.streaming.runner import Pace, affected, landing, run_stream
+from plumecast.streaming.runner import Pace, landing, run_stream
 
 
 def _feed_journal(spark: SparkSession, output_dir: str) -> Journal:
@@ -32,7 +33,8 @@ def stream_daily_aqi(
 
     def apply(batch: DataFrame, number: int) -> None:
         days = readings.add(batch, number)
-        result.upsert(affected(daily_aqi(readings.current(days)), batch, result), DAY_KEY)
+        with touched_days(batch, result) as touched:
+            result.upsert(touched.select(daily_aqi(readings.current(days, touched.thin_out)), "obs_date"), DAY_KEY)
 
     run_stream(landing(spark, data_dir, "hourly_readings", pace), apply, f"{out}/checkpoint", pace)
     return result.read()
@@ -52,19 +54,21 @@ def stream_day_close(
     result, progress = Store(spark, f"{out}/days", by_day("obs_date")), Store(spark, f"{out}/last_closed_day")
 
     def apply(batch: DataFrame, number: int) -> None:
-        touched = run_together(
+        written = run_together(
             spark,
             lambda: on_time.add(batch.where(is_on_time(closing_hour)), number),
             lambda: late.merge(batch.where(~is_on_time(closing_hour)), READING_KEY, distinct_versions),
         )
-        days = set().union(*touched)
+        days = set().union(*written)
         before = progress.read().first().day if progress.exists else date.min
         until = max(before, batch.agg(last_closed_day(closing_hour)).first()[0] or before)
-        renewed = affected(closed_days(on_time.current(days), late.read(late.within(days))), batch, result)
-        if result.exists:
-            closing = result.read(f"part_day BETWEEN '{before}' AND '{until}' AND NOT is_closed")
-            renewed = renewed.unionByName(closing.drop("is_closed").join(renewed, list(DAY_KEY), "left_anti"))
-        result.upsert(renewed.withColumn("is_closed", F.expr(f"obs_date <= DATE '{until}'")), DAY_KEY)
+        with touched_days(batch, result) as touched:
+            figures = closed_days(on_time.current(days, touched.thin_out), late.read(late.within(days)))
+            renewed = touched.select(figures, "obs_date")
+            if result.exists:
+                closing = result.read(f"part_day BETWEEN '{before}' AND '{until}' AND NOT is_closed")
+                renewed = renewed.unionByName(closing.drop("is_closed").join(renewed, list(DAY_KEY), "left_anti"))
+            result.upsert(renewed.withColumn("is_closed", F.expr(f"obs_date <= DATE '{until}'")), DAY_KEY)
         if until > before:
             progress.replace(small_frame(spark, [(until,)], "day date"))
 
@@ -72,8 +76,8 @@ def stream_day_close(
     return result.read()
 
 
-def _and_neighbours(days: Iterable[Part], offset: int) -> set[Part]:
-    return {(str(date.fromisoformat(day) + timedelta(shift)),) for (day,) in days for shift in (0, offset)}
+def _and_neighbours(days: Iterable[Part]) -> set[Part]:
+    return {(str(date.fromisoformat(day) + timedelta(shift)),) for (day,) in days for shift in (-1, 0, 1)}
 
 
 def stream_rolling_aqi(
@@ -85,10 +89,10 @@ def stream_rolling_aqi(
 
     def apply(batch: DataFrame, number: int) -> None:
         # A reading lies in windows that end on its own day or the next, and each of those reaches one day back.
-        ending = _and_neighbours(readings.add(batch, number), 1)
-        windows = affected(rolling_aqi(readings.current(_and_neighbours(ending, -1))), batch, result)
-        whole = F.expr("string(date(window_end))").isin([day for (day,) in ending])
-        result.upsert(windows.where(whole), ["city", "window_end"])
+        days = _and_neighbours(readings.add(batch, number))
+        with touched_days(batch, result) as touched:
+            windows = rolling_aqi(readings.current(days, touched.widened(1, 1).thin_out))
+            result.upsert(touched.widened(0, 1).select(windows, "window_end"), ["city", "window_end"])
 
     run_stream(landing(spark, data_dir, "hourly_readings", pace), apply, f"{out}/checkpoint", pace)
     return result.read()
@@ -106,8 +110,9 @@ def stream_air_ingest(
         with cached(judge_responses(use_all_cores(batch), "air")) as judged:
             quarantine_responses(judged, "air", out)
             months = hours.add(fetched_hours(judged), number)
-            days = affected(daily_aqi(hours.current(months)), judged, result)
-            result.upsert(days.withColumnRenamed("readings", "hours"), DAY_KEY)
+            with touched_days(fetched_hours(judged), result) as touched:
+                days = touched.select(daily_aqi(hours.current(months, touched.thin_out)), "obs_date")
+                result.upsert(days.withColumnRenamed("readings", "hours"), DAY_KEY)
 
     run_stream(landing(spark, data_dir, "air_responses", pace), apply, f"{out}/checkpoint", pace)
     return result.read()

@@ -7,10 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumecast.operators.series import select_cities
 from plumecast.session import empty_frame
 from plumecast.sources.files import Folder
-from plumecast.sources.store import Store
 from plumecast.sources.tables import stream_table
 
 
@@ -31,11 +29,6 @@ def landing(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataF
     return stream_table(spark, data_dir, table, pace.files_per_batch)
 
 
-def affected(rows: DataFrame, batch: DataFrame, result: Store) -> DataFrame:
-    """The rows of the cities that a batch mentions. As long as there is no result, all cities are affected."""
-    return select_cities(rows, batch.select("city").distinct()) if result.exists else rows
-
-
 def run_stream(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_dir: str, pace: Pace) -> None:
     """Hand each micro-batch and its number to ``apply``, until the stream ends or fails.
 
