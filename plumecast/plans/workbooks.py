@@ -13,12 +13,15 @@ from plumecast.operators.panel import build_panel
 from plumecast.operators.series import order_series, pending_cities, with_listing
 from plumecast.operators.versions import topmost_days
 from plumecast.plans.inputs import air_days
-from plumecast.session import cached, output_folder, run_together, use_all_cores
+from plumecast.session import cached, materialized, output_folder, run_together, use_all_cores
+from plumecast.sources.daily_stores import city_store
 from plumecast.sources.exports import write_csv_table, write_table
+from plumecast.sources.layouts import by_key
+from plumecast.sources.store import Store
 from plumecast.sources.tables import read_table
-from plumecast.sources.verdicts import accepted
-from plumecast.sources.workbook_folders import city_of, read_folder, write_folder
-from plumecast.sources.workbooks import judge_workbooks, quarantine_sheet_rows, unzip_files
+from plumecast.sources.verdicts import accepted, rejected
+from plumecast.sources.workbook_folders import city_of, list_folder, read_files, read_folder, write_folder
+from plumecast.sources.workbooks import judge_workbooks, quarantine_sheet_rows, unzip_files, workbook_city
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +47,45 @@ def read_workbooks(
     return days.read()
 
 
+def refresh_workbooks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, workbook_dir: str | None = None
+) -> DataFrame:
+    """Keep a history by city in step with a folder of spreadsheet files, opening only the new and the changed ones.
+
+    The files lie in ``workbook_dir``, by default ``<data_dir>/city_workbooks``. One has changed if its size or its
+    time has. The store ``workbook_history`` ends up with the days that ``read_workbooks`` would find, numbered from
+    the newest by ``file_row``, so a city whose file is gone or unusable loses its days. Only the buckets of changed
+    cities are rewritten. The table ``workbook_changes`` lists the files that the last call had to deal with, and
+    ``quarantine/workbook_history`` what is wrong with the current ones.
+    """
+    out, folder = output_folder(spark, output_dir), workbook_dir or f"{data_dir}/city_workbooks"
+    listed, known = materialized(list_folder(spark, folder)), Store(spark, f"{out}/workbook_files")
+    history = city_store(spark, f"{out}/workbook_history", newest_first=True)
+    rejects = Store(spark, f"{out}/quarantine/workbook_history", by_key(spark, "file_name"))
+    earlier = known.read() if known.exists and history.exists else listed.limit(0)
+    due = write_table(_changed_files(listed, earlier), f"{out}/workbook_changes").read()
+    if history.exists and due.isEmpty():
+        return history.read()
+
+    # Due files are first noted without size and time. After a stop they are due again, whatever has become of them.
+    known.replace(listed.join(due, "file_name", "left_anti").unionByName(due.select("file_name"), True))
+    with cached(judge_workbooks(read_files(due.where("change != 'removed'"), folder))) as judged:
+        days = order_series(topmost_days(accepted(judged)), "file_row", newest_first=True)
+        cities = due.select(workbook_city(F.col("file_name")).alias("city")).dropna()
+        history.upsert(days, ["city"], scope=cities)
+        rejects.upsert(rejected(judged), ["file_name"], scope=due)
+    known.replace(listed)
+    return history.read()
+
+
+def _changed_files(listed: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The files in which two listings differ, each with its ``change``: ``new``, ``changed`` or ``removed``."""
+    version = F.struct("size", "modified_micros")
+    both = listed.join(earlier.select("file_name", version.alias("earlier")), "file_name", "full")
+    change = "CASE WHEN size IS NULL THEN 'removed' WHEN earlier IS NULL THEN 'new' ELSE 'changed' END AS change"
+    return both.where(F.isnull("size") | ~version.eqNullSafe(F.col("earlier"))).selectExpr(*listed.columns, change)
+
+
 def merge_workbooks(
     spark: SparkSession,
     data_dir: str,

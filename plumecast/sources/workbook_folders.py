@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
@@ -69,10 +69,14 @@ class _FolderReader(DataSourceReader):
         return [InputPartition(names[task::tasks]) for task in range(tasks)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(self._uri)
-        for name in partition.value:
-            is_workbook = name.startswith(FILE_PREFIX) and name.endswith(FILE_SUFFIX)
-            yield sheet_rows(name, _content(file_system, f"{root}/{name}") if is_workbook else b"")
+        return _open_each(self._uri, partition.value)
+
+
+def _open_each(uri: str, names: Iterable[str]) -> Iterator[pa.RecordBatch]:
+    file_system, root = FileSystem.from_uri(uri)
+    for name in names:
+        is_workbook = name.startswith(FILE_PREFIX) and name.endswith(FILE_SUFFIX)
+        yield sheet_rows(name, _content(file_system, f"{root}/{name}") if is_workbook else b"")
 
 
 def _content(file_system: FileSystem, path: str) -> bytes:
@@ -84,19 +88,57 @@ def _content(file_system: FileSystem, path: str) -> bytes:
         return b""
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The cells of all files in a folder. On a file system that only Hadoop knows, Spark's own scan fetches them."""
+def _existing(spark: SparkSession, folder: str) -> Folder:
     if not (home := Folder(spark, folder)).has():
         raise MissingInputError(f"there is no folder {folder}")
+    return home
+
+
+def _arrow_can_open(home: Folder) -> bool:
     try:
         FileSystem.from_uri(home.uri)
     except (OSError, pa.ArrowException):
-        files = spark.read.format("binaryFile").load(folder)
-        return unzip_files(files.selectExpr("substring_index(path, '/', -1) AS file_name", "content AS file_bytes"))
+        return False
+    return True
+
+
+def _scan_files(spark: SparkSession, home: Folder) -> DataFrame:
+    """Spark's own scan, which opens a file only if ``content`` is asked for. It takes its path for a pattern."""
+    files = spark.read.format("binaryFile").load(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", home.path))
+    return files.withColumn("file_name", F.substring_index("path", "/", -1))
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Each visible ``file_name`` with its ``size`` and ``modified_micros``, unopened. Empty files are left out."""
+    files = _scan_files(spark, _existing(spark, folder))
+    return files.selectExpr("file_name", "length AS size", "unix_micros(modificationTime) AS modified_micros")
+
+
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells of all files in a folder. On a file system that only Hadoop knows, Spark's own scan fetches them."""
+    if not _arrow_can_open(home := _existing(spark, folder)):
+        return unzip_files(_scan_files(spark, home).withColumnRenamed("content", "file_bytes"))
     spark.dataSource.register(WorkbookFolder)
     return spark.read.format("workbooks").option("tasks", spark.sparkContext.defaultParallelism).load(home.uri)
 
 
+def read_files(listed: DataFrame, folder: str) -> DataFrame:
+    """The cells of some stored rows of ``list_folder``. Only names are dealt out, and each task opens its own files.
+
+    On a file system that only Hadoop knows, the whole folder is read and the cells of the other files are dropped.
+    """
+    spark, names = listed.sparkSession, listed.select("file_name")
+    if not _arrow_can_open(home := _existing(spark, folder)):
+        return read_folder(spark, folder).join(names, "file_name", "left_semi")
+    uri, (size,) = home.uri, listed.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil((size or 0) / BYTES_PER_TASK))
+
+    def open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _open_each(uri, (name for batch in batches for name in batch["file_name"].to_pylist()))
+
+    return names.repartition(tasks).mapInArrow(open_files, from_arrow_schema(SHEET_ROW))
+
+
 def file_name_of(city: str) -> str:
     """The name of a city's workbook. A character that a name cannot hold becomes ``%`` and two hexadecimal digits."""
     return FILE_PREFIX + _UNFIT.sub(lambda unfit: f"%{ord(unfit[0]):02X}", city) + FILE_SUFFIX
