@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plumecast.columns import DAY_KEY, HOURLY_POLLUTANTS, WEATHER
 from plumecast.operators.quality import missing_ranges
+from plumecast.operators.revisions import revised_days
 from plumecast.operators.rollup import daily_aqi
 from plumecast.operators.series import (
     MAX_BROADCAST_CITIES,
@@ -83,6 +84,11 @@ def decode_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.select("city", "ts", *HOURLY_POLLUTANTS, "response_id")
 
 
+def fetch_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each city and day how many hours later fetches revised, and how far that moved its index and band."""
+    return revised_days(fetched_hours(_ranked_table(spark, data_dir, "air")))
+
+
 def decode_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the accepted weather responses into one row per city and day; the newest fetch wins."""
     days = newest_days(fetched_weather(_ranked_table(spark, data_dir, "weather")))
