@@ -76,7 +76,7 @@ def city_synchrony(
 ) -> DataFrame:
     """Correlation and mean absolute gap of the index for two cities of a province, over the dates that both have.
 
-    The result itself grows with the square of a province's size. ``airshed_groups`` does without it.
+    The result itself grows with the square of a province's size. ``closest_cities`` and ``airshed_groups`` do not.
     """
 
     def measure(tile: pa.Table) -> pa.Table:
@@ -102,6 +102,48 @@ def city_synchrony(
     )
 
 
+def closest_cities(
+    days: DataFrame,
+    cities: DataFrame,
+    partners: int = 3,
+    min_common_days: int = MIN_COMMON_DAYS,
+    block_cities: int = BLOCK_CITIES,
+) -> DataFrame:
+    """For each city, the ``partners`` cities of its province with whose index its own correlates most, by ``rank``.
+
+    Correlations that agree in nine decimals tie, and then the earlier listed city wins. A pair without a correlation,
+    because it has too few common days or a constant series, does not count. A tile reports only each city's best
+    partners within it, so the result is exact although most pairs never leave their task.
+    """
+    if partners < 1:
+        raise ValueError("expected at least one partner")
+
+    def shortlist(tile: pa.Table) -> pa.Table:
+        compared = _compare(tile, min_common_days)
+        cell = np.nonzero(compared.eligible & np.isfinite(compared.r))
+        ends = compared.left[cell[0]], compared.right[cell[1]]
+        one, other, r = np.concatenate(ends), np.concatenate(ends[::-1]), np.tile(compared.r[cell], 2)
+        closeness, ordinal = r.round(9), tile["ordinal"].to_numpy()[other]
+        order = np.lexsort((ordinal, -closeness, one))
+        best = order[np.arange(len(order)) - np.searchsorted(one[order], one[order]) < partners]
+        return pa.table(
+            {
+                "city": tile["city"].take(one[best]),
+                "partner": tile["city"].take(other[best]),
+                "common_days": np.tile(compared.common_days[cell], 2)[best].astype(np.int64),
+                "r": r[best],
+                "closeness": closeness[best],
+                "ordinal": ordinal[best],
+            }
+        )
+
+    shortlists = _tiles(days, cities, block_cities).applyInArrow(
+        shortlist, "city string, partner string, common_days bigint, r double, closeness double, ordinal bigint"
+    )
+    rank = "row_number() OVER (PARTITION BY city ORDER BY closeness DESC, ordinal) AS rank"
+    return shortlists.selectExpr("city", rank, "partner", "common_days", "r").where(F.col("rank") <= partners)
+
+
 def _smallest_reachable(labels: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Spread the smaller label along the edges ``one``-``other`` until both ends of every edge agree."""
     labels = labels.copy()

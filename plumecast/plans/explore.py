@@ -104,6 +104,11 @@ def city_synchrony(spark: SparkSession, data_dir: str) -> DataFrame:
     return synchrony.city_synchrony(*_days_and_cities(spark, data_dir))
 
 
+def closest_cities(spark: SparkSession, data_dir: str, partners: int = 3) -> DataFrame:
+    """Name for every city the few of its province that move most closely with it, and so can best stand in for it."""
+    return synchrony.closest_cities(*_days_and_cities(spark, data_dir), partners)
+
+
 def airshed_groups(spark: SparkSession, data_dir: str, min_r: float = 0.75) -> DataFrame:
     """Group the cities of each province whose pollution rises and falls together, directly or through others."""
     return synchrony.airshed_groups(*_days_and_cities(spark, data_dir), min_r)
