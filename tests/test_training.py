@@ -285,6 +285,40 @@ def test_a_candidate_with_its_own_scaler_learns_as_it_would_alone_on_scaled_rows
     assert other.epochs[-1] != pytest.approx(alone.epochs[-1], rel=0.01)
 
 
+def test_leakage_compares_two_cross_validations_that_share_their_jobs(spark, odd_dir, jobs_run):
+    plan = selection.FoldPlan(0.5, 0.25, 0.25)
+    options = Period.parse("2025-08-01:2025-12-31"), 14, plan, replace(TINY, max_epochs=1)
+    found = selection.scaler_leakage(spark, odd_dir, None, *options).orderBy("fold").toPandas()
+    assert [job[1:] for job in jobs_run] == [(0, 4), (VALIDATION, 4)]
+    naive = {}
+    for kind in ("shared", "own"):
+        alone = selection.walk_forward_cv(spark, odd_dir, None, *options, refit_scalers=kind == "own").toPandas()
+        sums = alone[["mse", "naive_mse"]].mul(alone.samples, axis=0).groupby(alone.fold).sum()
+        assert found.samples.tolist() == alone.groupby("fold").samples.sum().tolist()
+        np.testing.assert_allclose(found[f"{kind}_mse"] / found.naive_mse, sums.mse / sums.naive_mse, rtol=1e-6)
+        naive[kind] = sums.naive_mse
+    np.testing.assert_allclose(found.spread_ratio**2, naive["own"] / naive["shared"])
+    np.testing.assert_allclose(found.optimism, 1 - found.shared_mse / found.own_mse)
+
+
+def test_the_learning_curve_trains_on_growing_shares_in_shared_jobs(spark, sample_dir, sample_sequences, jobs_run):
+    settings = replace(COMPACT, max_epochs=2)
+    curve = selection.learning_curve(spark, sample_dir, shares=(1, 0.1, 0.1), settings=settings)
+    short, whole = curve.orderBy("history_share").collect()
+    counts = sample_sequences.query("split == 'train'").groupby("city").size()
+    validation = sample_sequences.query("split == 'val'")
+    assert (short.train_sequences, whole.train_sequences) == (np.ceil(counts * 0.1).sum(), counts.sum())
+    assert short.val_sequences == whole.val_sequences == len(validation)
+    assert whole.naive_mse == pytest.approx(((validation["last"] - validation.y) ** 2).mean())
+    assert whole.val_mse < short.val_mse and {job[2] for job in jobs_run} == {2}
+
+
+@pytest.mark.parametrize("job", [selection.learning_curve, selection.scaler_leakage])
+def test_a_comparison_needs_sequences(spark, tmp_path, job):
+    with pytest.raises(NoSequencesError):
+        job(spark, series_tables(tmp_path, [20, 30] * 7, cities=2))
+
+
 def test_tuning_saves_the_variant_that_validates_best(spark, sample_dir, tmp_path):
     rows = selection.tune_compact_forecaster(spark, sample_dir, str(tmp_path)).collect()
     assert sorted(row[:2] for row in rows) == [(14, "all"), (14, "best"), (30, "all"), (30, "best")]
