@@ -44,10 +44,12 @@ JOBS: dict[str, Job] = {
         ingest.ingest_weather,
         ingest.validate_responses,
         ingest.decode_hourly,
+        ingest.fetch_revisions,
         ingest.plan_backfill,
         ingest.decode_weather,
         workbooks.merge_workbooks,
         workbooks.read_workbooks,
+        workbooks.refresh_workbooks,
         workbooks.write_workbooks,
         deliveries.read_daily_files,
         deliveries.upsert_daily_files,
@@ -79,6 +81,7 @@ JOBS: dict[str, Job] = {
         explore.weather_adjusted_trend,
         explore.aqi_autocorrelation,
         explore.city_synchrony,
+        explore.closest_cities,
         explore.airshed_groups,
         gaps.estimate_missing_days,
         features.build_panel,
@@ -120,6 +123,8 @@ JOBS: dict[str, Job] = {
         training.fine_tune_forecaster,
         selection.walk_forward_cv,
         selection.compact_walk_forward_cv,
+        selection.scaler_leakage,
+        selection.learning_curve,
         selection.tune_forecaster,
         selection.tune_compact_forecaster,
         linear.robust_linear_forecaster,
