@@ -24,13 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.llm.frames import stored
-from plumecast.llm.ragged import Ragged, ranges
+from plumecast.llm.ragged import Ragged, bounded_slices, ranges
 
 log = logging.getLogger(__name__)
 
 # About the most that a task holds of a band, and again of the *team* of queries that it searches the band for.
 TILE_BYTES = 32 << 20
 WAVE_GROWTH = 8
+# The rotation takes memory by the square of the components that it turns. Later ones belong to the remaining length.
+ROTATED_COMPONENTS = 2048
 
 # A step bounds so many queries against at most so many vectors, and multiplies out so many components at a time.
 _STEP_QUERIES, _STEP_VECTORS, _STEP_COMPONENTS = 512, 2048, 1 << 20
@@ -53,8 +55,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, head_
     smaller id), ``vec_id`` and ``score``. Heads hold ``head_share`` of the squared lengths; it affects only the speed.
 
     Rows with a null id, a null vector or a null component take no part. Zero and empty vectors do, and shorter vectors
-    count as padded with zeros. Of several vectors under one id the smallest is used. A score beyond the range of a
-    long stops at its limit. Empty tables give an empty result. Other columns are ignored.
+    count as padded with zeros. Very long ones count in full. Of several vectors under one id the smallest is used. A
+    score beyond the range of a long stops at its limit. Empty tables give an empty result. Other columns are ignored.
     """
     if k < 1 or not 0 < head_share <= 1:
         raise ValueError("expected k >= 1 and 0 < head_share <= 1")
@@ -91,6 +93,7 @@ class _BandedVectors:
     rows: DataFrame
     longest: np.ndarray
     axes: np.ndarray
+    dimensions: int
 
     @classmethod
     def of(cls, vectors: DataFrame, k: int, head_share: float) -> _BandedVectors:
@@ -105,11 +108,12 @@ class _BandedVectors:
         rows = stored(by_length.withColumn("band", F.spark_partition_id()))
         tops = dict(rows.groupBy("band").agg(F.max("length")).collect())
         lengths = [tops.get(band, 0.0) for band in range(max(tops, default=-1), -1, -1)]
-        return cls(rows, np.maximum.accumulate(lengths)[::-1], head_axes(_gram_matrix(rows, dimensions), head_share))
+        axes = head_axes(_gram_matrix(rows, min(dimensions, ROTATED_COMPONENTS)), head_share)
+        return cls(rows, np.maximum.accumulate(lengths)[::-1], axes, dimensions)
 
     def search(self, queries: DataFrame, wave: range, k: int) -> DataFrame | None:
         """What beats the queries' floors in the bands of a ``wave``; ``None`` if no query needs these or later ones."""
-        shared = queries.sparkSession.sparkContext.broadcast((self.longest[: wave.stop], self.axes))
+        shared = queries.sparkSession.sparkContext.broadcast((self.longest[: wave.stop], self.axes, self.dimensions))
 
         @F.arrow_udf("int")
         def reach(lengths: pa.Array, floors: pa.Array) -> pa.Array:
@@ -117,9 +121,9 @@ class _BandedVectors:
             return pa.array(np.searchsorted(-shared.value[0], -needed, side="right"), pa.int32())
 
         def search_tile(team: pa.Table, band: pa.Table) -> pa.Table:
-            asked, axes = [team[name].to_numpy() for name in ("floor", "floor_id")], shared.value[1]
+            asked, space = [team[name].to_numpy() for name in ("floor", "floor_id")], shared.value[1:]
             by_length = band.sort_by([("length", "descending"), ("id", "ascending")])
-            return search_band(Rotated.of(team, axes), Rotated.of(by_length, axes), *asked, k)[0]
+            return search_band(Rotated.of(team, *space), Rotated.of(by_length, *space), *asked, k)[0]
 
         reaching = queries.withColumn("reach", reach("length", "floor"))
         travelling = stored(reaching.where(F.col("reach") > wave.start))
@@ -136,19 +140,29 @@ class _BandedVectors:
 
 
 def _gram_matrix(rows: DataFrame, dimensions: int) -> np.ndarray:
-    """The sum of the outer products of all vectors. Each task adds up its own, and Spark those of the tasks."""
+    """The sum of the outer products of all vectors' first ``dimensions`` components.
+
+    Each task adds up its own, and sends on the cells of the upper triangle that are not zero.
+    """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((dimensions, dimensions))
-        for batch in batches:
-            matrix = Ragged.from_arrow(batch["vector"]).padded(dimensions).astype(np.float64)
-            total += matrix.T @ matrix
-        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+        for batch in filter(len, batches):
+            width = min(dimensions, pc.max(batch["vector"].value_lengths()).as_py())
+            for some in bounded_slices(np.full(len(batch), width), _STEP_COMPONENTS):
+                matrix = _as_matrix(batch["vector"][some], width).astype(np.float64)
+                total[:width, :width] += matrix.T @ matrix
+        filled = np.flatnonzero(np.triu(total))
+        yield pa.record_batch({"cell": filled, "value": total.flat[filled]})
 
     cells = rows.select("vector").mapInArrow(add_up, "cell bigint, value double").groupBy("cell")
     sums, gram = cells.agg(F.sum("value").alias("value")).toArrow(), np.zeros((dimensions, dimensions))
     gram.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-    return gram
+    return gram + np.triu(gram, 1).T
+
+
+def _as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return Ragged.from_arrow(pc.list_slice(vectors, 0, max(width, 1))).padded(width)
 
 
 def head_axes(gram: np.ndarray, head_share: float) -> np.ndarray:
@@ -171,12 +185,13 @@ class Rotated(NamedTuple):
     bounding: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table, axes: np.ndarray) -> Rotated:
-        """Components of a query that no vector has add to no score, and are left out."""
-        exact = Ragged.from_arrow(pc.list_slice(rows["vector"], 0, len(axes))).padded(len(axes))
+    def of(cls, rows: pa.Table, axes: np.ndarray, dimensions: int | None = None) -> Rotated:
+        """A query's components beyond the table's ``dimensions``, by default those of the ``axes``, add to no score."""
+        exact = _as_matrix(rows["vector"], dimensions or len(axes))
         values = exact.astype(np.float64)
-        heads, lengths = values @ axes, np.linalg.norm(values, axis=1)
-        residuals = np.linalg.norm(values - heads @ axes.T, axis=1)
+        heads, lengths = values[:, : len(axes)] @ axes, np.linalg.norm(values, axis=1)
+        values[:, : len(axes)] -= heads @ axes.T
+        residuals = np.linalg.norm(values, axis=1)
         bounding = np.column_stack([heads, residuals, math.sqrt(_SLACK) * lengths])
         return cls(rows["id"].to_numpy(), exact, lengths, bounding)
 

@@ -97,6 +97,23 @@ def test_a_third_of_the_vectors_may_be_copies(spark):
     assert searched(spark, vectors.items(), queries.items(), 5) == best_by_hand(vectors, queries, 5)
 
 
+def test_components_beyond_the_rotation_count_in_full(spark, monkeypatch):
+    monkeypatch.setattr(inner_products, "ROTATED_COMPONENTS", 5)
+    vectors = embedding_like(400, length_spread=0.2)
+    assert searched(spark, vectors.items(), vectors.items(), 3) == best_by_hand(vectors, vectors, 3)
+
+
+def test_a_few_vectors_may_be_very_long(spark):
+    vectors = embedding_like(30, length_spread=0.2) | {50: [1] * 99_999 + [900], 51: [0] * 99_999 + [800]}
+    assert searched(spark, vectors.items(), vectors.items(), 2) == best_by_hand(vectors, vectors, 2)
+
+
+def test_the_gram_matrix_is_put_together_from_the_triangles_of_all_tasks(spark):
+    rows = small_frame(spark, [([1, -2, 3, 9],), ([],), ([4],), ([0, 5, 6],)], "vector array<bigint>").repartition(4)
+    matrix = np.array([[1, -2, 3], [4, 0, 0], [0, 5, 6]])
+    np.testing.assert_array_equal(inner_products._gram_matrix(rows, 3), matrix.T @ matrix)
+
+
 def test_quantizing_rounds_down(spark):
     rows = [[0.5, -0.001, 0.003], [], [1e30, -1e30], None, [1.0, None], [math.nan], [-math.inf]]
     found = small_frame(spark, [(row,) for row in rows], "embedding array<float>").select(quantized("embedding"))
