@@ -92,10 +92,13 @@ def ozone_peaks(readings: DataFrame, hours: int = 8, min_hours: int = 6) -> Data
 
     A window stays within the day and counts if ``min_hours`` of its hours have a value; the earliest wins a tie.
     """
-    per_hour = readings.where("o3 IS NOT NULL").groupBy("city", F.expr("date(ts) AS obs_date")).agg(
-        F.expr("avg(o3) AS o3_mean"),
-        *[F.expr(f"sum(if(hour(ts) = {hour}, o3, 0)) AS sum_{hour}") for hour in range(24)],
-        *[F.expr(f"count_if(hour(ts) = {hour}) AS count_{hour}") for hour in range(24)],
+    measured = readings.where("o3 IS NOT NULL").selectExpr("city", "date(ts) AS obs_date", "hour(ts) AS hour", "o3")
+    hourly = measured.groupBy(*DAY_KEY, "hour").agg(F.expr("sum(o3) AS total"), F.expr("count(*) AS readings"))
+    # A day's hours meet before they become one wide row. Otherwise every task would hold such a row for most days.
+    per_hour = hourly.repartition(*DAY_KEY).groupBy(*DAY_KEY).agg(
+        F.expr("sum(total) / sum(readings) AS o3_mean"),
+        *[F.expr(f"nvl(max(total) FILTER (WHERE hour = {hour}), 0) AS sum_{hour}") for hour in range(24)],
+        *[F.expr(f"nvl(max(readings) FILTER (WHERE hour = {hour}), 0) AS count_{hour}") for hour in range(24)],
     )
 
     def window_mean(start: int) -> str:

@@ -13,7 +13,7 @@ from plumecast.session import materialized, output_folder, run_together
 from plumecast.sources.exports import write_table
 from plumecast.sources.layouts import by_day
 from plumecast.sources.store import Store
-from plumecast.sources.tables import read_table
+from plumecast.sources.tables import read_table, sized_for_tables
 
 
 def _current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,8 @@ def reconcile_daily_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ozone_peak_8h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each day's highest eight-hour ozone mean, for which the scale is meant, beside the daily mean."""
-    return rollup.ozone_peaks(_current_readings(spark, data_dir))
+    with sized_for_tables(spark, data_dir, "hourly_readings"):
+        return materialized(rollup.ozone_peaks(_current_readings(spark, data_dir)))
 
 
 def approx_pollutant_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
