@@ -23,10 +23,10 @@ from plumecast.plans.ingest import ingest_air_history
 from plumecast.plans.inputs import air_days
 from plumecast.plans.readings import rollup_daily_aqi
 from plumecast.plans.workbooks import read_workbooks
-from plumecast.session import cached, key_partitions, output_folder, run_together
+from plumecast.session import cached, key_partitions, output_folder, run_together, task_count
 from plumecast.sources.exports import Export, as_json_map, release, write_table
 from plumecast.sources.store import Store
-from plumecast.sources.tables import SCHEMAS, read_csv_table, read_table
+from plumecast.sources.tables import SCHEMAS, read_csv_table, read_table, sized_for_tables
 
 PANEL_COLUMNS = ", ".join([SCHEMAS["daily_air"], *(f"{name} double" for name in WEATHER)])
 
@@ -37,6 +37,7 @@ DAY_SOURCES = {
     "response": ingest_air_history,
     "station": lambda spark, data_dir, _: rollup_daily_aqi(spark, data_dir),
 }
+_SOURCE_TABLES = ("daily_air", "daily_files", "workbooks", "air_responses", "hourly_readings")
 
 
 def publish_release(air: DataFrame, weather: DataFrame, model: Forecaster, folder: str) -> None:
@@ -73,7 +74,8 @@ def publish_outputs(
 def release_history(sources: Mapping[str, DataFrame], path: str) -> None:
     """Replace the daily history. A filter on the city skips files and row groups by their statistics, in any reader."""
     days = preferred_days(sources)
-    write_table(days.repartitionByRange(key_partitions(days.sparkSession), "city").sortWithinPartitions(*DAY_KEY), path)
+    ranges = max(key_partitions(days.sparkSession), task_count(days.sparkSession))
+    write_table(days.repartitionByRange(ranges, "city").sortWithinPartitions(*DAY_KEY), path)
 
 
 def publish_daily_history(
@@ -95,6 +97,7 @@ def publish_daily_history(
             release_history({"stored": air_days(spark, data_dir)}, path)
 
     jobs = [partial(DAY_SOURCES[name], spark, data_dir, out) for name in names]
-    _, *offered = run_together(spark, first_release, *jobs)
-    release_history(dict(zip(names, offered, strict=True)), path)
+    with sized_for_tables(spark, data_dir, *_SOURCE_TABLES):
+        _, *offered = run_together(spark, first_release, *jobs)
+        release_history(dict(zip(names, offered, strict=True)), path)
     return spark.read.parquet(path)
