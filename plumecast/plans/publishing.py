@@ -15,7 +15,7 @@ from plumecast.columns import DAY_KEY, WEATHER
 from plumecast.model.forecaster import CURRENT, Forecaster, load_model
 from plumecast.model.forecasting import forecast_next_day
 from plumecast.model.scoring import serving_inputs
-from plumecast.operators.panel import build_panel
+from plumecast.operators.panel import series_panel
 from plumecast.operators.series import in_series_order
 from plumecast.operators.versions import preferred_days
 from plumecast.plans.deliveries import apply_new_files, upsert_daily_files
@@ -42,7 +42,7 @@ _SOURCE_TABLES = ("daily_air", "daily_files", "workbooks", "air_responses", "hou
 
 def publish_release(air: DataFrame, weather: DataFrame, model: Forecaster, folder: str) -> None:
     """Replace the ``panel`` and the ``forecasts`` of a folder. If computing either fails, both stay as they were."""
-    with cached(build_panel(air, weather)) as panel:
+    with cached(series_panel(air, weather)) as panel:
         forecasts = as_json_map(forecast_next_day(serving_inputs(panel, model), model), "city", "forecast")
         release(air.sparkSession, folder, {"panel": Export(in_series_order(panel), "csv"), "forecasts": forecasts})
 
@@ -65,9 +65,10 @@ def publish_outputs(
     """
     out, forecaster = output_folder(spark, output_dir), load_model(spark, data_dir, model)
     folder, weather = f"{out}/published", read_table(spark, data_dir, "daily_weather")
-    if not Store(spark, f"{folder}/panel").exists:
-        publish_release(read_table(spark, data_dir, "daily_air"), weather, forecaster, folder)
-    publish_release(apply_new_files(spark, data_dir, out).read(), weather, forecaster, folder)
+    with sized_for_tables(spark, data_dir, "daily_air", "daily_weather", "daily_files"):
+        if not Store(spark, f"{folder}/panel").exists:
+            publish_release(read_table(spark, data_dir, "daily_air"), weather, forecaster, folder)
+        publish_release(apply_new_files(spark, data_dir, out).read(), weather, forecaster, folder)
     return read_release(spark, folder)
 
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plumecast.operators.series import by_city
+from plumecast.session import cached
 from plumecast.sources.layouts import by_key, by_month_and_key
-from plumecast.sources.store import Store
+from plumecast.sources.store import Part, Store
 
 
 def city_store(spark: SparkSession, path: str, newest_first: bool = False) -> Store:
@@ -27,6 +31,44 @@ def month_store(spark: SparkSession, path: str) -> Store:
     return Store(spark, path, by_month_and_key(spark, "obs_date"), ["city", "obs_date"])
 
 
+class SeriesStore(Store):
+    """A ``month_store`` for changes that may reach into every month. Keys must include the city.
+
+    A row moves once at most, to the task of its city. That task settles it and writes a file of its own to each month.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, by_month_and_key(spark, "obs_date"), ["city", "obs_date"])
+
+    def merge(self, rows: DataFrame, key: Sequence[str], settle: Callable[[DataFrame], DataFrame]) -> list[Part]:
+        """As in any store, given that ``settle`` leaves a settled row as it is."""
+        with cached(rows):
+            return self._rewrite(rows, lambda stored: settle(by_city(settle(rows).unionByName(stored))))
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], scope: DataFrame | None = None) -> Store:
+        """As in any store."""
+        if scope is not None:
+            return super().upsert(rows, key, scope)
+
+        def replace(stored: DataFrame) -> DataFrame:
+            both = rows.withColumn("_is_new", F.lit(True)).unionByName(stored.withColumn("_is_new", F.lit(False)))
+            marked = by_city(both).withColumn("_has_new", F.max("_is_new").over(Window.partitionBy(*key)))
+            return marked.where("_is_new = _has_new").select(rows.columns)
+
+        self._rewrite(rows, replace)
+        return self
+
+    def _rewrite(self, rows: DataFrame, change: Callable[[DataFrame], DataFrame]) -> list[Part]:
+        if not self.exists:
+            return self.replace_parts(change(rows.limit(0)))
+        if parts := self.parts_of(rows):
+            self.replace_parts(change(self.read(self.within(parts))), parts)
+        return parts
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return by_city(self.layout.label(rows)).sortWithinPartitions(*self.layout.columns, *self._order)
+
+
 def months_around(store: Store, starts: DataFrame, earlier: bool = False) -> Column:
     """The partitions of a ``month_store`` for each ``city``'s rows from its date ``since`` on, or ``earlier``."""
     labelled = store.layout.label(starts.withColumnRenamed("since", "obs_date"))
