@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plumecast.columns import DAY_KEY, FEATURES, LOOK_BACK_ROWS, WINDOW_ROWS
 from plumecast.model.forecaster import CURRENT, load_scaler
 from plumecast.operators import features, scaling, sequences
+from plumecast.operators.panel import series_panel
 from plumecast.operators.sequences import FoldPlan, index_sequences
 from plumecast.operators.series import by_city, in_series_order, select_period
 from plumecast.periods import HISTORY, HOLDOUT, Period
@@ -17,11 +18,11 @@ from plumecast.plans.deliveries import applied_files, apply_new_files, delivered
 from plumecast.plans.inputs import air_days, history_panel, isolated_panel, panel_until, recent_panel, whole_panel
 from plumecast.plans.rolling_panel import RollingPanel, earliest_changes
 from plumecast.session import cached, checkpointed, output_folder, run_together, small_frame
-from plumecast.sources.daily_stores import days_since, month_store
+from plumecast.sources.daily_stores import SeriesStore, days_since
 from plumecast.sources.exports import write_table
 from plumecast.sources.layouts import by_day
 from plumecast.sources.store import Store
-from plumecast.sources.tables import has_table, read_table
+from plumecast.sources.tables import has_table, read_table, sized_for_tables
 
 log = logging.getLogger(__name__)
 
@@ -91,24 +92,27 @@ def refresh_features(
     """
     out, scaler = output_folder(spark, output_dir), load_scaler(spark, data_dir, model)
     folder = serving_folder(out, scaler)
-    store = month_store(spark, f"{folder}/features")
+    store = SeriesStore(spark, f"{folder}/features")
     reflected = Store(spark, f"{folder}/reflected_files", by_day("landed_at"))
 
     def first_build() -> None:
         if not store.exists:
-            store.replace(features.build_features(whole_panel(spark, data_dir), scaler).drop("observed_aqi"))
-
-    days, _ = run_together(spark, lambda: apply_new_files(spark, data_dir, out), first_build)
-    news = applied_files(spark, out).read()
-    if reflected.exists:
-        news = news.join(reflected.read(), "file_id", "left_anti")
-    with cached(earliest_changes(delivered_by(days, news))) as starts:
-        panel = RollingPanel(spark, f"{folder}/panel")
-        panel.follow(days, read_table(spark, data_dir, "daily_weather"), starts)
-        fresh = features.build_features(by_city(panel.with_lead_in(starts, LOOK_BACK_ROWS)), scaler, keep=["since"])
-        changed = features.changed_features(fresh.where("obs_date >= since"), days_since(store, starts))
-        changes = write_table(changed, f"{folder}/changes").read()
-    store.upsert(changes.drop("change_kind"), DAY_KEY)
+            air, weather = (read_table(spark, data_dir, name) for name in ("daily_air", "daily_weather"))
+            store.replace(features.build_features(series_panel(air, weather), scaler).drop("observed_aqi"))
+
+    with sized_for_tables(spark, data_dir, "daily_air", "daily_weather", "daily_files"):
+        days, _ = run_together(spark, lambda: apply_new_files(spark, data_dir, out), first_build)
+        news = applied_files(spark, out).read()
+        if reflected.exists:
+            news = news.join(reflected.read(), "file_id", "left_anti")
+        with cached(earliest_changes(delivered_by(days, news))) as starts:
+            panel = RollingPanel(spark, f"{folder}/panel")
+            panel.follow(days, read_table(spark, data_dir, "daily_weather"), starts)
+            affected = by_city(panel.with_lead_in(starts, LOOK_BACK_ROWS))
+            fresh = features.build_features(affected, scaler, keep=["since"]).where("obs_date >= since")
+            changed = features.changed_features(fresh, by_city(days_since(store, starts)))
+            changes = write_table(changed, f"{folder}/changes").read()
+        store.upsert(changes.drop("change_kind"), DAY_KEY)
     reflected.merge(news.select("file_id", "landed_at"), ["file_id"], DataFrame.distinct)
     return changes
 

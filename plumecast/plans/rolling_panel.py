@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumecast.columns import DAY_KEY
-from plumecast.operators.panel import fill_weather, join_weather
+from plumecast.operators.panel import fill_weather, join_series, join_weather
 from plumecast.operators.series import by_city, newest_rows
 from plumecast.session import materialized
-from plumecast.sources.daily_stores import days_since, month_store, months_around
+from plumecast.sources.daily_stores import SeriesStore, days_since, month_store, months_around
 from plumecast.sources.store import Store
 
 
@@ -55,7 +55,8 @@ class RollingPanel:
     def follow(self, air: Store, weather: DataFrame, starts: DataFrame) -> None:
         """Catch up with a month store of ``air`` rows that has changed from ``starts`` on, given the whole weather."""
         if not self.exists:
-            self.rebuild(join_weather(air.read(), weather))
+            SeriesStore(air.spark, self._rows.path).replace(fill_weather(join_series(air.read(), weather)))
+            self._rows = month_store(air.spark, self._rows.path)
         elif earliest := starts.agg(F.min("since")).first()[0]:
             recent = weather.where(F.col("obs_date") >= earliest)
             self.refill(join_weather(days_since(air, starts), recent, starts), starts)
