@@ -3,6 +3,7 @@
 Every stage takes all that the one before it kept. All but the last return their input's columns unchanged, and treat
 nulls, repeats and empty tables as their operator's documentation says. Stages that run Python first make the session's
 Arrow batches small, since workers keep the memory of their largest batch while later stages fill the heap.
+Mixing fills it most and needs no Python, so the workers are ended before it.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plumecast.llm.decontamination import drop_contaminated
-from plumecast.llm.frames import SMALL_BATCHES, stored
+from plumecast.llm.frames import SMALL_BATCHES, release_python_workers, stored
 from plumecast.llm.mixing import rake
 from plumecast.llm.near_duplicates import drop_near_duplicates
 from plumecast.llm.quality import QualityModel, graded_ratings
@@ -37,7 +38,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that has ten consecutive words of a ``benchmark`` item, or all of a shorter one."""
     _use_small_batches(spark)
-    return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
+    clean = drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
+    release_python_workers(spark)
+    return clean
 
 
 def balance_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

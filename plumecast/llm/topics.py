@@ -13,7 +13,8 @@ from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumecast.llm.frames import stored
+from plumecast.llm.frames import LONG_ROWS, stored
+from plumecast.session import configured
 
 FEATURES, ITERATIONS = 1 << 13, 8
 
@@ -34,13 +35,14 @@ class Topics:
         Ask for about three times the topics that you expect; with fewer, a small one can end up within a large one.
         Null texts and others without a letter all get one topic. An empty table gives the single topic 0.
         """
-        counted = stored(_term_counts(docs, docs.drop("text").columns))
+        counted = stored(_term_counts(docs, docs.drop("text").columns), LONG_ROWS)
         if counted.isEmpty():
             return cls(None), cls(None)._assign(counted)
-        rarity = IDF(inputCol="counts", outputCol="features").fit(counted).idf + _LEAST_WEIGHT
-        weighing = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features")
         k_means = KMeans(k=count, distanceMeasure="cosine", maxIter=ITERATIONS, seed=seed, predictionCol="topic")
-        topics = cls(PipelineModel([weighing, k_means.fit(weighing.transform(counted))]))
+        with configured(docs.sparkSession, LONG_ROWS):
+            rarity = IDF(inputCol="counts", outputCol="features").fit(counted).idf + _LEAST_WEIGHT
+            weighing = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features")
+            topics = cls(PipelineModel([weighing, k_means.fit(weighing.transform(counted))]))
         return topics, topics._assign(counted)
 
     def label(self, docs: DataFrame) -> DataFrame:
