@@ -3,11 +3,14 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from plumecast.columns import FEATURES
 from plumecast.model.learner import Learner
 from plumecast.model.network import rows_read
+from plumecast.model.scoring import as_vectors
 from plumecast.model.settings import COMPACT
+from plumecast.model.shards import _cut_shard
 
 
 def with_peak_bytes(action):
@@ -33,3 +36,13 @@ def test_a_model_with_a_short_history_leaves_the_rest_of_the_piece_alone():
     state, peak = with_peak_bytes(lambda: trained(rows))
     np.testing.assert_array_equal(state, trained(rows[-33:]))
     assert peak < rows.nbytes / 4
+
+
+def test_cutting_a_shard_does_not_list_the_rows_of_every_window():
+    steps, places = 100, np.arange(20_000)
+    columns = {"vector": places.astype(np.float32), "trains": places >= steps, "validates": places < 0}
+    arrays = {name: as_vectors(values[:, None]) for name, values in columns.items()}
+    shard = pa.record_batch(arrays | {"y": columns["vector"], "own": places >= 0})
+    [(_, piece)], peak = with_peak_bytes(lambda: list(_cut_shard(shard, 1, steps)))
+    assert piece.rows[:, 0].tolist() == places[1:].tolist() and piece.uses.sum() == len(places) - steps
+    assert peak < steps * places.nbytes / 4
